@@ -1,0 +1,173 @@
+"""Unpacking one ZIP archive or workbook inside a task.
+
+Spark has no function for either, so this is the only Python that runs on executors. It hands back
+plain text; splitting, typing and checking that text is left to Spark. The module imports nothing
+from this package and travels with the job, so executors need no installation.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from itertools import dropwhile
+from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
+
+import pyarrow as pa
+
+Cells = tuple[str | int | None, ...]
+Unpacker = Callable[[ZipFile], Iterator[Cells]]
+
+# What a cut-off, garbled or encrypted file makes the standard library raise.
+_DAMAGE = (
+    BadZipFile,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    zlib.error,
+)
+
+# Output is handed on whenever it stands for this many compressed bytes, which bounds its memory.
+_FLUSH_BYTES = 2**20
+
+
+class Incomplete(Exception):
+    """The file opens, but lacks a member, sheet or header."""
+
+
+def zip_members(archive: ZipFile, paths: Sequence[str]) -> Iterator[Cells]:
+    """The path and UTF-8 text of each named member."""
+    _require(paths, archive.namelist(), "no member")
+    for path in paths:
+        yield path, archive.read(path).decode("utf-8-sig")
+
+
+def sheet_rows(
+    book: ZipFile, sheets: Sequence[str] | None, header_row: int, headers: Sequence[str]
+) -> Iterator[Cells]:
+    """The sheet, number and headed cells of each filled row below the header.
+
+    Without ``sheets``, the first sheet in tab order is read.
+    """
+    parts, strings = _workbook_parts(book)
+    if not parts:
+        raise Incomplete("no sheet")
+    sheets = list(parts)[:1] if sheets is None else sheets
+    _require(sheets, parts, "no sheet")
+    for sheet in sheets:
+        rows = dropwhile(lambda row: row[0] < header_row, _filled_rows(book, parts[sheet], strings))
+        number, cells = next(rows, (None, {}))
+        found = {text: place for place, text in reversed(cells.items()) if number == header_row}
+        _require(headers, found, f"sheet '{sheet}' has no header")
+        places = [found[header] for header in headers]
+        for number, cells in rows:
+            yield sheet, number, *map(cells.get, places)
+
+
+def unpack(content: bytes | None, unpacker: Unpacker) -> tuple[str, str | None, list[Cells]]:
+    """The status of a file, what is wrong with it, and its rows. A faulty file has none."""
+    if not content:
+        return "empty", "no content", []
+    try:
+        with ZipFile(io.BytesIO(content)) as container:
+            return "ok", None, list(unpacker(container))
+    except Incomplete as fault:
+        return "incomplete", str(fault), []
+    except _DAMAGE as fault:
+        return "damaged", f"{type(fault).__name__}: {fault}", []
+
+
+def unpack_batches(
+    batches: Iterator[pa.RecordBatch], unpacker: Unpacker, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Turn (file id, path, content) into one row with the file's status, then its data rows."""
+    no_cells = (None,) * (len(schema) - 4)
+    output, size = [], 0
+    for batch in batches:
+        for file_id, path, content in zip(*batch.to_pydict().values(), strict=True):
+            status, detail, rows = unpack(content, unpacker)
+            output.append((file_id, path, status, detail, *no_cells))
+            output.extend((file_id, path, None, None, *cells) for cells in rows)
+            size += len(content or b"")
+            if size >= _FLUSH_BYTES:
+                yield _to_batch(output, schema)
+                output, size = [], 0
+    if output:
+        yield _to_batch(output, schema)
+
+
+def _to_batch(rows: list[Cells], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+
+def _require(needed: Sequence[str], present: Sequence[str] | dict, complaint: str) -> None:
+    absent = [f"'{name}'" for name in needed if name not in present]
+    if absent:
+        raise Incomplete(f"{complaint} {', '.join(absent)}")
+
+
+def _workbook_parts(book: ZipFile) -> tuple[dict[str, str], list[str]]:
+    """The member that holds each sheet, in tab order, and the workbook's shared strings."""
+    members, strings = {}, []
+    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+        member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+        members[link.attrib["Id"]] = member
+        if link.get("Type", "").endswith("/sharedStrings") and member in book.namelist():
+            strings = [_text(item) for item in _elements(book, member, "si")]
+    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+    parts = {
+        sheet.attrib["name"]: members[link]
+        for sheet in sheets
+        for attribute, link in sheet.items()
+        if attribute.endswith("}id")
+    }
+    return parts, strings
+
+
+def _filled_rows(
+    book: ZipFile, member: str, strings: list[str]
+) -> Iterator[tuple[int, dict[int, str]]]:
+    """Each row's number and its values by column. One without an address follows the one before."""
+    number = 0
+    for row in _elements(book, member, "row"):
+        number = int(row.get("r", number + 1))
+        place, cells = 0, {}
+        for cell in row:
+            address = cell.get("r")
+            place = _column_number(address) if address else place + 1
+            for part in cell:
+                if part.tag.endswith("}is"):
+                    cells[place] = _text(part)
+                elif part.tag.endswith("}v") and part.text is not None:
+                    cells[place] = strings[int(part.text)] if cell.get("t") == "s" else part.text
+        if cells:
+            yield number, cells
+
+
+def _elements(book: ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream the elements of one kind, so that a large sheet is never held as a tree."""
+    suffix = "}" + tag
+    with book.open(member) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
+
+
+def _text(item: ElementTree.Element) -> str:
+    """Plain or formatted text, without its phonetic guides."""
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join(_text(part) for part in item if not part.tag.endswith("}rPh"))
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

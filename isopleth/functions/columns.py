@@ -42,6 +42,12 @@ def require_columns(df: DataFrame, names: Iterable[str], source: str = "the tabl
         raise ValueError(f"{source} has no column {', '.join(map(repr, absent))}")
 
 
+def select_required(df: DataFrame, names: Sequence[str], source: str) -> DataFrame:
+    """Select the columns that a job needs from a source, naming any that it lacks."""
+    require_columns(df, names, source)
+    return df.select(*columns(names))
+
+
 def with_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` that refuses to overwrite a column whose name differs only by case."""
     for existing in df.columns:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from isopleth.functions.columns import column
 _SECONDS_PER_DAY = 86_400
 
 
+def utc_instant(text: str) -> Column:
+    """A literal from an ISO date or time, such as ``2022-12-01``; UTC unless it gives an offset."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
 def utc_year(instant: str | Column) -> Column:
     """The year in which an instant falls in UTC."""
     day = F.floor(F.unix_seconds(column(instant)) / _SECONDS_PER_DAY).cast("int")

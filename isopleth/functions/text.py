@@ -41,17 +41,15 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_csv_record(text: Column) -> Column:
-    """The header record of CSV text, empty if there is none."""
-    return F.regexp_extract(text, _RECORD, 0)
+def csv_header(text: Column) -> Column:
+    """The column names in the first record of CSV text."""
+    return F.transform(csv_fields(F.regexp_extract(text, _RECORD, 0)), unquote)
 
 
 def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record, unquoted and otherwise unchanged."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    """The fields of one CSV record as written. Only those that are used need ``unquote``."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -59,7 +57,8 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a CSV field stands for."""
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, parts, 2)

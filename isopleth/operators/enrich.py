@@ -5,13 +5,12 @@ Each function takes the raw source and reduces it to one row per country before
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import Names, as_list, column, with_column
 from isopleth.operators.joins import lookup_join
+from isopleth.operators.reshape import union_all
 from isopleth.sources.debt import latest_debt_ratings
 from isopleth.sources.income import latest_income_levels
 from isopleth.sources.indicators import latest_population
@@ -55,7 +54,7 @@ def add_lookups(df: DataFrame, *lookups: DataFrame, code_col: str = "iso_code")
 
     They are merged at country grain first, so a large ``df`` moves at most once.
     """
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), lookups)
+    stacked = union_all(lookups)
     added = (name for name in stacked.columns if name != "iso_code")
     merged = stacked.groupBy("iso_code").agg(*(F.max(column(name)).alias(name) for name in added))
     return lookup_join(df, merged, code_col, "iso_code")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.operators.joins import lookup_join, rows_with, rows_without
+from isopleth.operators.reshape import union_all
 from isopleth.storage.folders import stage
 
 
@@ -77,18 +78,20 @@ def _climb(parents: DataFrame, loads: DataFrame, step: int) -> tuple[DataFrame,
     passing totals along the pointers doubles the reach. Also returns the nodes on circles, if any:
     they are the ones still pointed at when nothing else changes, and their totals are not valid.
     """
-    state = stage(lookup_join(_combine(_pass_on(loads, parents, step)), parents, "node"), "climb")
+    links = parents.dropna()
+    inner_nodes = links.select(F.col("parent").alias("node"))
+    first = _combine(union_all([_pass_on(loads, links, step), inner_nodes]))
+    state = stage(lookup_join(first, links, "node"), "climb")
     reach, pointed_at_before = 1, None
     while True:
-        totals, pointers = state.drop("parent"), state.select("node", "parent")
-        targets = pointers.select(F.col("parent").alias("node")).dropna().distinct()
+        pointing = state.where(F.col("parent").isNotNull())
+        targets = pointing.select(F.col("parent").alias("node")).distinct()
         pointed_at = targets.count()
         if pointed_at in (0, pointed_at_before):
-            return totals, targets if pointed_at else None
-        doubled = lookup_join(pointers, pointers.toDF("parent", "next"), "parent")
-        totals = _combine(totals.union(_pass_on(totals, pointers, reach * step)))
-        onward = doubled.select("node", F.col("next").alias("parent"))
-        state = stage(lookup_join(totals, onward, "node"), "climb")
+            return state.drop("parent").dropna(subset="members"), targets if pointed_at else None
+        doubled = lookup_join(state, pointing.selectExpr("node AS parent", "parent AS next"), "parent")
+        both = union_all([doubled.drop("parent"), _move_up(pointing, reach * step)])
+        state = stage(_combine(both, F.max("next").alias("parent")), "climb")
         reach, pointed_at_before = reach * 2, pointed_at
 
 
@@ -108,16 +111,20 @@ def _around_circles(links: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def _pass_on(loads: DataFrame, parents: DataFrame, steps: int) -> DataFrame:
-    return lookup_join(loads, parents.dropna(), "node", how="inner").select(
-        F.col("parent").alias("node"), "members", "amount", (F.col("depth") + steps).alias("depth")
-    )
+    return _move_up(lookup_join(loads, parents.dropna(), "node", how="inner"), steps)
+
+
+def _move_up(loads: DataFrame, steps: int) -> DataFrame:
+    depth = (F.col("depth") + steps).alias("depth")
+    return loads.select(F.col("parent").alias("node"), "members", "amount", depth)
 
 
-def _combine(loads: DataFrame) -> DataFrame:
+def _combine(loads: DataFrame, *also: Column) -> DataFrame:
     return loads.groupBy("node").agg(
         F.sum("members").alias("members"),
         F.sum("amount").alias("amount"),
         F.max("depth").alias("depth"),
+        *also,
     )
 
 

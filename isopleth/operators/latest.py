@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.functions.columns import Names, as_list, column, columns
+from isopleth.functions.columns import Names, as_list, column, columns, quoted
 from isopleth.operators.cleaning import drop_missing
 
 
@@ -20,20 +20,16 @@ def dedupe_by_key(
 ) -> DataFrame:
     """Keep each key's first or last whole row in ascending ``order``, in which nulls come first.
 
-    Null is a key like any other. Rows that tie on ``order`` should be copies. Every column of
-    ``df`` is carried through the shuffle, so select the needed ones first.
+    Null is a key like any other, and the remaining columns break ties. Every column of ``df`` is
+    carried through the shuffle, so select the needed ones first.
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
-    pick = F.min_by if keep == "first" else F.max_by
-    carried = [name for name in df.columns if name not in as_list(by)]
-    winner = pick(F.struct(*columns(carried)), F.struct(*columns(order)))
-    return (
-        df.groupBy(*columns(by))
-        .agg(winner.alias("_row"))
-        .select(*columns(by), "_row.*")
-        .select(*columns(df.columns))
-    )
+    keys, order = as_list(by), as_list(order)
+    pick = F.min if keep == "first" else F.max
+    rest = [name for name in df.columns if name not in keys + order]
+    winners = df.groupBy(*columns(keys)).agg(pick(F.struct(*columns(order + rest))).alias("_row"))
+    return winners.select(*(quoted(n) if n in keys else f"_row.{quoted(n)}" for n in df.columns))
 
 
 def latest_per_group(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
 from typing import Any
@@ -98,10 +98,14 @@ def latest_year_column(df: DataFrame, ids: Names, name: str) -> DataFrame:
     return df.select(*columns(ids), column(headers[-1]).alias(name))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. Columns that a table lacks are null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
 def union_tagged(parts: Mapping[Any, DataFrame], tag: str) -> DataFrame:
-    """Stack tables by column name, each row tagged with its part. Absent columns are null."""
-    tagged = (part.withColumn(tag, F.lit(label)) for label, part in parts.items())
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
+    """Stack tables by column name, each row tagged with the label of its part."""
+    return union_all(part.withColumn(tag, F.lit(label)) for label, part in parts.items())
 
 
 def align_indicators(

@@ -1,9 +1,13 @@
-"""Session settings that the jobs are tuned for."""
+"""Starting a session with the settings that the jobs are tuned for, and sharing it between jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has statistics, so merges skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,3 +33,15 @@ def get_session(
     """Start or reuse a session. The master is left to ``spark-submit`` unless one is given."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def side_by_side(
+    spark: SparkSession, jobs: Mapping[Any, Callable[[], Any]]
+) -> Iterator[dict[Any, Future]]:
+    """Submit independent Spark jobs at once, so that one's small stages leave no executor idle.
+
+    The jobs keep the caller's job group and scheduler pool. All have ended when the block is left.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        yield {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes, trim spaces and drop microseconds.
@@ -13,28 +13,30 @@ DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
 
-def write_csv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
-    """Overwrite the folder ``path`` with headed CSV; a missing value is an empty field.
+def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Overwrite the output ``name`` in a folder with headed CSV, and return it as written.
 
-    With ``order``, each file holds one range of the sort and file names follow the ranges, so the
-    output is ordered as a whole while all executors write it.
+    A missing value is an empty field. If ``df`` is sorted, each file holds one range of the sort
+    and file names follow the ranges, so the output is ordered while all executors write it.
     """
-    ordered = df.orderBy(*order) if order else df
-    ordered.write.mode("overwrite").options(**DIALECT).csv(path)
+    df.write.mode("overwrite").options(**DIALECT).csv(f"{folder}/{name}")
+    return read_csv(df.sparkSession, f"{folder}/{name}", df.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. Empty strings come back as null."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read what ``write_csv`` wrote."""
+    # Spark's default null marker is the empty string, which would turn a quoted "" into null too.
+    # A marker that no file holds leaves only the truly empty fields null.
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(schema).options(**DIALECT, **options).csv(path)
 
 
-def count_records(spark: SparkSession, path: str) -> int:
-    """The data records of a CSV output, whatever its columns; quoted line breaks add none."""
-    return spark.read.schema("first string").options(**DIALECT, multiLine=True).csv(path).count()
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row without columns for each data record of an output, whatever its header."""
+    return spark.read.schema("first string").options(**DIALECT, multiLine=True).csv(path).select()

@@ -9,29 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from isopleth.operators.joins import rows_without
+from isopleth.functions.columns import Names, as_list, columns
 from isopleth.operators.latest import dedupe_by_key
-from isopleth.operators.reshape import union_tagged
 from isopleth.storage.folders import is_complete, list_names
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored."""
-    df.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by)
-    )
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+def overwrite_table(df: DataFrame, folder: str, name: str, partition_by: Names = ()) -> DataFrame:
+    """Replace the table ``name`` in a folder, and return it as stored."""
+    path = f"{folder}/{name}"
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=as_list(partition_by))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
 
 
 class BatchTable:
     """An append-only table whose rows arrive in numbered batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Names = ()
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self._partition_by = as_list(partition_by)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending.
@@ -51,15 +52,23 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write one batch, replacing any earlier attempt at it."""
-        rows.write.parquet(self._folder(batch), mode="overwrite")
+        writer = rows.select(*columns(self.schema.names)).write
+        writer.option("partitionOverwriteMode", "static").parquet(
+            self._folder(batch), mode="overwrite", partitionBy=self._partition_by
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that arrived before a batch."""
-        return self.read_batches(*self.batches(before))
+        return self.read_batches(self.batches(before)).drop("batch")
 
-    def read_batches(self, *batches: int) -> DataFrame:
-        """The rows of just these batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of just these batches, each with its ``batch``."""
+        schema = StructType([*self.schema, StructField("batch", LongType())])
+        if not batches:
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches)).select(*columns(schema.names))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -69,51 +78,61 @@ class KeyedTable:
     """A table with one row per key, in which a batch replaces the rows of the keys it holds.
 
     A merge writes only the changed rows. Reads lay them over the last snapshot, and a new snapshot
-    is taken when ``snapshot_every`` batches have piled up. Rows that fail ``keep`` are deletions.
+    is taken when ``snapshot_every`` batches have piled up. Keys are never null.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        keep: Column | None = None,
+        schema: StructType,
+        keys: Names,
         snapshot_every: int = 16,
     ):
-        self.keys = list(keys)
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.keys = as_list(keys)
+        self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._keep = F.lit(True) if keep is None else keep
         self._snapshot_every = snapshot_every
 
     def next_batch(self) -> int:
         """The number after the last complete merge."""
-        return self.changes.next_batch()
+        return self._changes.next_batch()
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
         _, piled_up = self._layers(batch)
         if len(piled_up) >= self._snapshot_every:
             self._snapshots.write(self.read(before=batch), piled_up[-1])
-        self.changes.write(rows, batch)
+        self._changes.write(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one merge wrote."""
+        return self._changes.read_batches([batch]).drop("batch")
+
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch.
+
+        ``keys_of`` limits it to the keys of another table. If those are few, Spark filters the
+        stored rows as it scans them and shuffles none of the others.
+        """
         snapshot, later = self._layers(before)
         if snapshot is None:
-            table, later = self.changes.read_batches(*later[:1]), later[1:]
+            base, later = self._changes.read_batches(later[:1]), later[1:]
         else:
-            table = self._snapshots.read_batches(snapshot)
+            base = self._snapshots.read_batches([snapshot])
+        table = self._limited(base, keys_of)
         if later:
-            changes = union_tagged({n: self.changes.read_batches(n) for n in later}, "_batch")
+            changes = self._limited(self._changes.read_batches(later), keys_of)
+            untouched = table.join(changes, self.keys, "left_anti")
             if len(later) > 1:
-                changes = dedupe_by_key(changes, self.keys, "_batch", keep="last")
-            changes = changes.drop("_batch")
-            table = rows_without(table, changes, self.keys).unionByName(changes)
-        return table.where(self._keep)
+                changes = dedupe_by_key(changes, self.keys, "batch", keep="last")
+            table = untouched.unionByName(changes)
+        return table.select(*columns(self._changes.schema.names))
+
+    def _limited(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
+        return rows if keys_of is None else rows.join(keys_of, self.keys, "left_semi")
 
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         snapshot = max(self._snapshots.batches(before), default=None)
-        batches = self.changes.batches(before)
+        batches = self._changes.batches(before)
         return snapshot, [n for n in batches if snapshot is None or n > snapshot]
