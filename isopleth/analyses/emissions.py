@@ -21,9 +21,9 @@ def running_totals(country_panel: DataFrame, countries: DataFrame) -> DataFrame:
 
     Rows are summed by code, so a country that was renamed keeps one history.
     """
-    measured = drop_missing(panel_measures(country_panel, "co2"), "co2")
-    yearly = group_sum_count(keep_countries(measured, countries), ["iso_code", "year"], "co2")
-    world = yearly.groupBy("year").agg(F.sum("co2").alias("world_co2"))
+    measured = keep_countries(drop_missing(panel_measures(country_panel, "co2"), "co2"), countries)
+    yearly = group_sum_count(measured, ["iso_code", "year"], "co2")
+    world = measured.groupBy("year").agg(F.sum("co2").alias("world_co2"))
     so_far = Window.partitionBy("iso_code").orderBy("year")
     return lookup_join(yearly, world, "year").select(
         "iso_code",

@@ -42,15 +42,16 @@ def peer_groups(index_scores: DataFrame, groups: int = 5, seed: int = 0) -> Data
     """Cluster countries by their sector scores, with the ``distance`` to their group's mean."""
     points = stage(complete_scores(index_scores, SECTORS), "points")
     if points.isEmpty():
-        assigned = points.withColumn("peer_group", F.lit(0))
+        placed = _with_distance(points.withColumn("peer_group", F.lit(0)))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*SECTORS)))
-        means = KMeans(k=groups, seed=seed, predictionCol="peer_group", maxIter=50, tol=1e-3)
-        assigned = means.fit(vectors).transform(vectors)
-    centres = assigned.groupBy("peer_group").agg(*(F.avg(s).alias(f"mean_{s}") for s in SECTORS))
-    distance = F.sqrt(sum((F.col(s) - F.col(f"mean_{s}")) ** 2 for s in SECTORS))
-    placed = lookup_join(assigned, centres, "peer_group")
-    return placed.select("iso_code", "peer_group", distance.alias("distance"))
+        means = KMeans(k=groups, seed=seed, predictionCol="peer_group", maxIter=40, tol=2e-3)
+        model = means.fit(vectors)
+        placed = _with_distance(model.transform(vectors).drop("features"))
+        filled = {group for group, size in enumerate(model.summary.clusterSizes) if size}
+        for vacant in set(range(groups)) - filled:
+            placed = _with_distance(_found_group(placed, vacant))
+    return placed.select("iso_code", "peer_group", "distance")
 
 
 def affected_estimates(disasters: DataFrame, indicators: DataFrame, since: int = 2020) -> DataFrame:
@@ -106,6 +107,21 @@ def debt_risk(
         return union_all(part.result() for part in parts.values())
 
 
+def _with_distance(assigned: DataFrame) -> DataFrame:
+    centres = assigned.groupBy("peer_group").agg(*(F.avg(s).alias(f"mean_{s}") for s in SECTORS))
+    distance = F.sqrt(sum((F.col(s) - F.col(f"mean_{s}")) ** 2 for s in SECTORS))
+    placed = lookup_join(assigned, centres, "peer_group")
+    return placed.select("iso_code", *SECTORS, "peer_group", distance.alias("distance"))
+
+
+def _found_group(placed: DataFrame, vacant: int) -> DataFrame:
+    """Start a group that k-means left empty with the point that fits its own group worst."""
+    misfit = placed.orderBy(F.desc("distance"), "iso_code").first()
+    moves = F.array(*SECTORS) == F.lit([misfit[sector] for sector in SECTORS])
+    group = F.when(moves, vacant).otherwise(F.col("peer_group"))
+    return stage(placed.withColumn("peer_group", group), "points")
+
+
 def _score_fold(examples: DataFrame, fold: int, high: int, low: int) -> DataFrame:
     """Score one fold from the ``high`` and ``low`` ratings outside it."""
     held_out = examples.where(F.col("fold") == fold)

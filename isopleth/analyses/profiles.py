@@ -12,7 +12,7 @@ from isopleth.operators.countries import NAME_AND_CONTINENT, NOT_FOUND, join_cou
 from isopleth.operators.enrich import add_lookups
 from isopleth.operators.latest import most_recent_observation
 from isopleth.operators.ranking import ascending, descending, ordinal_rank
-from isopleth.operators.reshape import union_tagged, unpivot_measures, unpivot_years
+from isopleth.operators.reshape import unpivot_measures, unpivot_years
 from isopleth.sources.adaptation import BASE_PATH, member_scores
 from isopleth.sources.debt import latest_debt_ratings
 from isopleth.sources.disasters import current_climate_events
@@ -72,14 +72,14 @@ def fact_sheets(
     return fill_missing(sheets, {"climate_events": 0, "people_affected": 0})
 
 
-def long_panel(
+def long_panels(
     country_panel: DataFrame,
     indicators: DataFrame,
     index_scores: DataFrame,
     projections: DataFrame,
     countries: DataFrame,
-) -> DataFrame:
-    """Every filled cell of four sources, with its ``source``, ``indicator``, code and year."""
+) -> dict[str, DataFrame]:
+    """The filled cells of each of four sources, all as ``indicator``, code, year and value."""
     measures = [name for name, dtype in country_panel.dtypes if dtype == "double"]
     members = index_scores.withColumnsRenamed({"member_path": "indicator", "iso3": "iso_code"})
     projected = projections.where(F.col("variant") == MAIN_VARIANT)
@@ -91,8 +91,10 @@ def long_panel(
         "index_scores": unpivot_years(members, ["indicator", "iso_code"]),
         "projections": unpivot_measures(projected, keys, "population_1jan", "indicator"),
     }
-    cells = union_tagged(parts, "source").select("source", "indicator", *keys, "value")
-    return drop_missing(cells, ["iso_code", "value"])
+    return {
+        source: drop_missing(cells.select("indicator", *keys, "value"), ["iso_code", "value"])
+        for source, cells in parts.items()
+    }
 
 
 def rank_history(index_scores: DataFrame) -> DataFrame:

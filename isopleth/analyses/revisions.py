@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from isopleth.functions.instants import utc_instant
 from isopleth.operators.cleaning import drop_missing
 from isopleth.operators.runs import collapse_runs
-from isopleth.sources.indicators import CELL, MAIN_DATABASE, RECENCY, observations
+from isopleth.sources.indicators import CELL, CELL_KEY, MAIN_DATABASE, RECENCY, observations
 
 
 def cell_history(indicators: DataFrame) -> DataFrame:
     """Every value that a cell has had, with the period in which fetches returned it."""
     cells = drop_missing(indicators, "iso_code")
-    return collapse_runs(cells, CELL, "fetched_at", tie_break="seq", count_as="fetches")
+    versions = collapse_runs(cells, CELL_KEY, "fetched_at", tie_break="seq", count_as="fetches")
+    return versions.select(*CELL, "version", "value", "valid_from", "valid_to", "fetches")
 
 
 def cells_as_of(history: DataFrame, moment: str) -> DataFrame:
@@ -32,7 +33,7 @@ def changes_since(indicators: DataFrame, moment: str) -> DataFrame:
     earlier = F.when(F.col("fetched_at") < utc_instant(moment), observation)
     latest = (
         observations(indicators.where(F.col("db_code") == MAIN_DATABASE))
-        .groupBy("indicator", "iso_code")
+        .groupBy("iso_code", "indicator")
         .agg(F.max(earlier).alias("old"), F.max(observation).alias("new"))
     )
     old, new = F.col("old"), F.col("new")

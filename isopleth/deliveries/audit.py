@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.kinds import KINDS
+from isopleth.deliveries.kinds import KINDS, spread
 from isopleth.operators.joins import lookup_join
 
 UNKNOWN_KIND = {"status": "unknown", "detail": "no reader for this kind"}
@@ -14,7 +14,7 @@ UNKNOWN_KIND = {"status": "unknown", "detail": "no reader for this kind"}
 def audit_files(files: DataFrame) -> DataFrame:
     """The verdict on each file, its size, and whether its path has landed again since.
 
-    The content of all kinds is judged in one scan and is never shuffled.
+    The content of all kinds is judged in one pass.
     """
     kind, content = F.col("kind"), F.col("content")
     # Spark calls a Python function on every row, so each format is shown only its own files.
@@ -23,7 +23,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         for name, file_format in KINDS.items()
     )
     unknown = F.struct(*(F.lit(text).alias(name) for name, text in UNKNOWN_KIND.items()))
-    judged = files.select(
+    judged = spread(files).select(
         "file_id",
         "kind",
         "path",

@@ -1,8 +1,8 @@
 """Unpacking one ZIP archive or workbook inside a task.
 
-Spark has no function for either, so this is the only Python that runs on executors. It hands back
-plain text; splitting, typing and checking that text is left to Spark. The module imports nothing
-from this package and travels with the job, so executors need no installation.
+Spark has no function for either, so this runs in Python. It hands back plain text; splitting,
+typing and checking that text is left to Spark. The module imports nothing from this package and
+travels with the job, so executors need no installation.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ _DAMAGE = (
 
 # Output is handed on whenever it stands for this many compressed bytes, which bounds its memory.
 _FLUSH_BYTES = 2**20
+_XML_CHUNK_BYTES = 2**18
 
 
 class Incomplete(Exception):
@@ -118,7 +119,7 @@ def _workbook_parts(book: ZipFile) -> tuple[dict[str, str], list[str]]:
         member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         members[link.attrib["Id"]] = member
         if link.get("Type", "").endswith("/sharedStrings") and member in book.namelist():
-            strings = [_text(item) for item in _elements(book, member, "si")]
+            strings = [_text(item) for item in _children(book, member, "*")]
     sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
     parts = {
         sheet.attrib["name"]: members[link]
@@ -134,40 +135,52 @@ def _filled_rows(
 ) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row's number and its values by column. One without an address follows the one before."""
     number = 0
-    for row in _elements(book, member, "row"):
+    for row in _children(book, member, "*/{*}sheetData"):
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = namespace + "v", namespace + "is"
         number = int(row.get("r", number + 1))
         place, cells = 0, {}
         for cell in row:
-            address = cell.get("r")
-            place = _column_number(address) if address else place + 1
-            for part in cell:
-                if part.tag.endswith("}is"):
-                    cells[place] = _text(part)
-                elif part.tag.endswith("}v") and part.text is not None:
-                    cells[place] = strings[int(part.text)] if cell.get("t") == "s" else part.text
+            address, value = cell.get("r"), cell.findtext(value_tag)
+            place = _column_number(address.rstrip("0123456789")) if address else place + 1
+            if value:
+                cells[place] = strings[int(value)] if cell.get("t") == "s" else value
+            elif (inline := cell.find(inline_tag)) is not None:
+                cells[place] = _text(inline)
         if cells:
             yield number, cells
 
 
-def _elements(book: ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind, so that a large sheet is never held as a tree."""
-    suffix = "}" + tag
+def _children(book: ZipFile, member: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element, so that a large sheet is never held as a whole tree."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with book.open(member) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := xml.read(_XML_CHUNK_BYTES):
+            for parent in document.iterfind(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+            parser.feed(chunk)
+    parser.close()
+    for parent in document.iterfind(parent_path):
+        yield from parent
 
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or formatted text, without its phonetic guides."""
-    if item.tag.endswith("}t"):
-        return item.text or ""
-    return "".join(_text(part) for part in item if not part.tag.endswith("}rPh"))
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += _text(part)
+    return text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
+    """1 for A, 27 for AA."""
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters.encode():
+        number = number * 26 + letter - 64
     return number

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from isopleth.deliveries import containers
+from isopleth.functions.columns import column, columns, with_costly_columns
 from isopleth.functions.numbers import parse_decimal, parse_integer, parse_whole_number
 from isopleth.functions.text import (
     csv_fields,
     csv_header,
     csv_records,
     empty_to_null,
+    split_at,
     unquote,
     utf8_text,
     utf16_or_latin1_text,
@@ -83,20 +85,55 @@ class Format(ABC):
         """The verdict on every file, and the data rows of those that are accepted."""
 
 
+class Text(Format):
+    """A format that Spark's own string functions can read."""
+
+    damage = "not UTF-8 text"
+
+    def verdict(self, content: Column) -> Column:
+        # Inside a lambda the text is decoded once, however often the checks use it.
+        return F.transform(F.array(self._text(content)), lambda text: self._judge(content, text))[0]
+
+    def _text(self, content: Column) -> Column:
+        """The content as text; null if it is damaged."""
+        return utf8_text(content)
+
+    @abstractmethod
+    def _lack(self, text: Column) -> Column:
+        """What the text lacks; null if it has all that is needed."""
+
+    def _judge(self, content: Column, text: Column) -> Column:
+        def verdict(status: str, detail: Column | str | None) -> Column:
+            return F.struct(F.lit(status).alias("status"), F.lit(detail).alias("detail"))
+
+        lack = self._lack(text)
+        return (
+            F.when(content.isNull() | (F.length(content) == 0), verdict("empty", "no content"))
+            .when(text.isNull(), verdict("damaged", self.damage))
+            .when(lack.isNotNull(), verdict("incomplete", lack))
+            .otherwise(verdict(OK, None))
+        )
+
+    def _open(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``_verdict`` and, if it is accepted, its ``_text``."""
+        content, text = F.col("content"), F.col("_text")
+        return (
+            files.withColumn("_text", self._text(content))
+            .withColumn("_verdict", self._judge(content, text))
+            .withColumn("_text", F.when(F.col("_verdict.status") == OK, text))
+        )
+
+
 @dataclass(frozen=True)
-class Csv(Format):
+class Csv(Text):
     """Headed UTF-8 CSV with its columns in any order. ``row_no`` counts data records from 1."""
 
     fields: Sequence[Field] = ()
 
-    def verdict(self, content: Column) -> Column:
-        text = utf8_text(content)
-        lacking = _lacking(csv_header(text), self.fields)
-        return _judge(content, F.when(text.isNull(), "not UTF-8 text"), lacking)
-
     def decode(self, files: DataFrame) -> DataFrame:
         records = self._records(files, _places(F.col("_header"), self.fields))
-        return records.select(*VERDICT, "row_no", *_csv_values(self.fields))
+        values = _csv_values(self.fields)
+        return with_costly_columns(records, values).select(*VERDICT, "row_no", *columns(values))
 
     def named_cells(self, files: DataFrame) -> DataFrame:
         """One row per data record and column that has a real header, whatever the file's columns.
@@ -114,16 +151,18 @@ class Csv(Format):
             _csv_text(F.col("col.n")).alias("cell"),
         )
 
+    def _lack(self, text: Column) -> Column:
+        return _lacking(csv_header(text), self.fields)
+
     def _records(self, files: DataFrame, places: Column) -> DataFrame:
         """The ``_fields`` of each record, beside ``_places`` worked out once per file."""
-        opened = _open(files, self, utf8_text(F.col("content")))
-        headed = opened.withColumn("_header", csv_header(F.col("_text")))
+        headed = self._open(files).withColumn("_header", csv_header(F.col("_text")))
         records = _itemise(headed.withColumn("_places", places), csv_records(F.col("_text")))
         return records.withColumns({"row_no": F.col("_n"), "_fields": csv_fields(F.col("_item"))})
 
 
 @dataclass(frozen=True)
-class YearWideText(Format):
+class YearWideText(Text):
     """Delimited text without quoting, in UTF-16 or Latin-1, with one column per year.
 
     A line has its ``line_no`` and, beside the fields, its file's ``years`` and their ``cells`` as
@@ -134,25 +173,22 @@ class YearWideText(Format):
     separator: str = "\t"
     line_end: str = "\r\n"
 
-    def verdict(self, content: Column) -> Column:
-        text = utf16_or_latin1_text(content)
-        lacking = _lacking(self._header(text), self.fields)
-        return _judge(content, F.when(text.isNull(), "broken UTF-16 text"), lacking)
+    damage = "broken UTF-16 text"
 
     def decode(self, files: DataFrame) -> DataFrame:
         header, fields, text = F.col("_header"), F.col("_fields"), F.col("_text")
         headed = (
-            _open(files, self, utf16_or_latin1_text(F.col("content")))
+            self._open(files)
             .withColumn("_header", self._header(text))
             .withColumns({"_places": _places(header, self.fields), "_width": F.size(header)})
         )
-        lines = _itemise(_with_years(headed), F.split(text, self.line_end))
+        lines = _itemise(_with_years(headed), split_at(text, self.line_end))
         values = (
             field.typed(empty_to_null(F.get(fields, F.col("_places")[n]))).alias(field.name)
             for n, field in enumerate(self.fields)
         )
         return (
-            lines.withColumn("_fields", F.split("_item", self.separator))
+            with_costly_columns(lines, {"_fields": split_at(F.col("_item"), self.separator)})
             .where(F.col("status").isNotNull() | (F.size(fields) == F.col("_width")))
             .select(
                 *VERDICT,
@@ -163,36 +199,41 @@ class YearWideText(Format):
             )
         )
 
+    def _text(self, content: Column) -> Column:
+        return utf16_or_latin1_text(content)
+
+    def _lack(self, text: Column) -> Column:
+        return _lacking(self._header(text), self.fields)
+
     def _header(self, text: Column) -> Column:
-        return F.split(F.substring_index(text, self.line_end, 1), self.separator)
+        return split_at(F.substring_index(text, self.line_end, 1), self.separator)
 
 
 @dataclass(frozen=True)
-class JsonTable(Format):
+class JsonTable(Text):
     """A UTF-8 JSON array of rows, each an array of these columns. Row 0 is a header."""
 
     names: Sequence[str]
 
-    def verdict(self, content: Column) -> Column:
-        text = utf8_text(content)
-        # The parser stops after one value, so a marker behind it shows whether anything trails.
-        wrapped = self._parse(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
-        is_json = F.slice(wrapped, 2, 2).eqNullSafe(F.array(F.lit("end")))
-        is_table = F.forall(self._rows(text), lambda row: F.array_size(row) == len(self.names))
-        return _judge(
-            content,
-            F.when(~is_json, "not JSON in UTF-8"),
-            F.when(~is_table.eqNullSafe(True), f"no array of [{', '.join(self.names)}] rows"),
-        )
+    damage = "not JSON in UTF-8"
 
     def decode(self, files: DataFrame) -> DataFrame:
-        opened = _open(files, self, utf8_text(F.col("content")))
-        return _itemise(opened, self._rows(F.col("_text"))).select(
+        return _itemise(self._open(files), self._rows(F.col("_text"))).select(
             *VERDICT,
             F.col("_n").alias("position"),
-            *(F.col("_item")[n].alias(name) for n, name in enumerate(self.names)),
+            *(F.get("_item", n).alias(name) for n, name in enumerate(self.names)),
         )
 
+    def _text(self, content: Column) -> Column:
+        text = utf8_text(content)
+        # The parser stops after one value, so a marker behind it shows whether anything trails.
+        wrapped = self._parse(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
+        return F.when(F.slice(wrapped, 2, 2) == F.array(F.lit("end")), text)
+
+    def _lack(self, text: Column) -> Column:
+        is_table = F.forall(self._rows(text), lambda row: F.array_size(row) == len(self.names))
+        return F.when(~is_table.eqNullSafe(True), f"no array of [{', '.join(self.names)}] rows")
+
     def _rows(self, text: Column) -> Column:
         return self._parse(text, "array<array<string>>")
 
@@ -255,7 +296,7 @@ class ZippedCsv(Container):
                 *VERDICT,
                 "member_path",
                 "row_no",
-                *_csv_values(self.fields),
+                *(value.alias(name) for name, value in _csv_values(self.fields).items()),
                 "years",
                 F.transform("_year_places", _csv_text).alias("cells"),
                 header[last].alias("last_header"),
@@ -290,22 +331,7 @@ class Workbook(Container):
     def _typed(field: Field) -> Column:
         if field.dtype in ("int", "bigint"):
             return parse_whole_number(field.name, field.dtype)
-        return field.typed(F.col(field.name))
-
-
-def _judge(content: Column, damage: Column, lack: Column) -> Column:
-    """The first verdict that applies. ``damage`` and ``lack`` describe a fault, or are null."""
-
-    def verdict(status: Column, detail: Column) -> Column:
-        return F.struct(status.alias("status"), detail.alias("detail"))
-
-    no_bytes = F.coalesce(F.length(content), F.lit(0)) == 0
-    return (
-        F.when(no_bytes, verdict(F.lit("empty"), F.lit("no content")))
-        .when(damage.isNotNull(), verdict(F.lit("damaged"), damage))
-        .when(lack.isNotNull(), verdict(F.lit("incomplete"), lack))
-        .otherwise(verdict(F.lit(OK), F.lit(None).cast("string")))
-    )
+        return field.typed(column(field.name))
 
 
 def _lacking(header: Column, fields: Sequence[Field]) -> Column:
@@ -315,12 +341,6 @@ def _lacking(header: Column, fields: Sequence[Field]) -> Column:
     return F.concat(F.lit("no header '"), absent, F.lit("'"))
 
 
-def _open(files: DataFrame, file_format: Format, text: Column) -> DataFrame:
-    """Add each file's ``_verdict`` and, if it is accepted, its ``_text``."""
-    judged = files.withColumn("_verdict", file_format.verdict(F.col("content")))
-    return judged.withColumn("_text", F.when(F.col("_verdict.status") == OK, text))
-
-
 def _itemise(opened: DataFrame, items: Column) -> DataFrame:
     """One row per ``_item`` of a file. Item ``_n`` = 0, the header, carries the file's verdict."""
     rows = opened.select("*", F.posexplode_outer(items).alias("_n", "_item"))
@@ -338,13 +358,16 @@ def _with_years(headed: DataFrame) -> DataFrame:
     header = F.col("_header")
     marked = F.transform(header, lambda name, n: F.when(name.rlike(r"\A[0-9]{4}\z"), n))
     years = F.transform("_year_places", lambda n: header[n].cast("int"))
-    return headed.withColumn("_year_places", F.array_compact(marked)).withColumn("years", years)
+    placed = headed.withColumn("_year_places", F.array_compact(marked))
+    return with_costly_columns(placed, {"years": years})
 
 
 def _csv_text(place: Column) -> Column:
-    return empty_to_null(unquote(F.get("_fields", place)))
+    """The field at this place, unquoted; null if it is empty or absent."""
+    field = F.get("_fields", place)
+    return F.when(~field.isin("", '""', '"'), unquote(field))
 
 
-def _csv_values(fields: Sequence[Field]) -> list[Column]:
+def _csv_values(fields: Sequence[Field]) -> dict[str, Column]:
     places = F.col("_places")
-    return [field.typed(_csv_text(places[n])).alias(field.name) for n, field in enumerate(fields)]
+    return {field.name: field.typed(_csv_text(places[n])) for n, field in enumerate(fields)}

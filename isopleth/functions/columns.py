@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,16 @@ def with_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value)
 
 
+def with_costly_columns(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that must be computed only once per row.
+
+    Spark copies an ordinary column's expression into every later filter and join condition that
+    uses it. It cannot do so with the output of a generator.
+    """
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def year_columns(df: DataFrame) -> dict[str, int]:
     """The columns headed by a year (``2020``, ``y2020``, ``YR2020``), in schema order."""
     headers = (_YEAR_HEADER.fullmatch(name) for name in df.columns)

@@ -6,6 +6,8 @@ header and need their record numbers kept, so they are split with string functio
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +34,18 @@ def utf16_or_latin1_text(content: Column) -> Column:
     little_endian = r"\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
     big_endian = r"\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+"
     has_mark = F.substring(content, 1, 2).isin(b"\xff\xfe", b"\xfe\xff")
-    well_formed = one_char_per_byte.rlike(rf"(?s)\A(?:{little_endian}|{big_endian})\z")
+    whole_units = F.length(content) % 2 == 0
+    no_surrogates = r"[^\xd8-\xdf]*+"
+    form = rf"(?s)\A(?:{no_surrogates}|{little_endian}|{big_endian})\z"
+    well_formed = whole_units & one_char_per_byte.rlike(form)
     return F.when(~has_mark, one_char_per_byte).when(well_formed, F.decode(content, "UTF-16"))
 
 
+def split_at(text: Column, separator: str) -> Column:
+    """Split at a literal separator, keeping empty pieces."""
+    return F.split(text, re.escape(separator))
+
+
 def csv_records(text: Column) -> Column:
     """The records of CSV text. Line breaks inside quotes stay, and blank lines are no records."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

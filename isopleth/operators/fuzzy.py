@@ -28,14 +28,17 @@ def close_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
     The two tables hold distinct values in a column of that name.
     """
     text, target = F.col("text"), F.col("target")
-    texts, targets = texts.select(text), targets.select(target)
+    # Spark's size estimates do not see that signing multiplies the rows. So the number of tasks is
+    # fixed here, and the hint below rules out a broadcast.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.select(text).repartition(tasks, text)
+    targets = targets.select(target).repartition(tasks, target)
     probes = _deletions(texts.where(F.length(text) <= _SHORT + MAX_DISTANCE), text).union(
         _thirds(texts.where(F.length(text) > _SHORT - MAX_DISTANCE), text, slack=MAX_DISTANCE)
     )
     index = _deletions(targets.where(F.length(target) <= _SHORT), target).union(
         _thirds(targets.where(F.length(target) > _SHORT), target, slack=0)
     )
-    # Spark's size estimates do not see that signing multiplies the rows, so rule out a broadcast.
     return (
         probes.hint("merge")
         .join(index, "signature")

@@ -8,38 +8,37 @@ from __future__ import annotations
 
 from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isopleth.operators import stars
 from isopleth.operators.joins import lookup_join, rows_with, rows_without
 from isopleth.operators.reshape import union_all
 from isopleth.storage.folders import stage
 
+cloudpickle.register_pickle_by_value(stars)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that an edge (``a``, ``b``) links to another its ``component``.
 
-    A component is named after one of its nodes. In each pass every node merges into the neighbour,
-    or itself, with the lowest hash. That shrinks the graph by a constant factor even if it is one
+    A component is named after one of its nodes. In each pass every task first turns its own edges
+    into stars. Then every node merges into the centre with the lowest hash that it is tied to, and
+    the next pass works on the merged graph. Fresh hashes make it shrink quickly even if it is one
     long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    edges = stage(_simple(edges), "edges")
     for attempt in count():
+        hashes = (F.xxhash64(end, F.lit(attempt)) for end in ("a", "b"))
+        hashed = _simple(edges).select("a", "b", *hashes)
+        edges = stage(hashed.mapInArrow(stars.local_stars, hashed.select("a", "b").schema), "stars")
         if edges.isEmpty():
             break
-        a_first = F.xxhash64("a", F.lit(attempt)) < F.xxhash64("b", F.lit(attempt))
-        lower = F.when(a_first, F.col("a")).otherwise(F.col("b"))
-        merge = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-            .groupBy("node")
-            .agg(F.min(F.struct(F.xxhash64("lower", F.lit(attempt)), "lower")).alias("best"))
-            .select("node", F.col("best.lower").alias("component"))
-        )
-        merges.append(merge)
+        lowest = F.min(F.struct(F.xxhash64("b", F.lit(attempt)), "b"))["b"].alias("component")
+        merges.append(edges.groupBy(F.col("a").alias("node")).agg(lowest))
         for end in ("a", "b"):
-            edges = lookup_join(edges, merge, end, "node").withColumn(end, F.col("component"))
-        edges = stage(_simple(edges), "edges")
+            edges = lookup_join(edges, merges[-1], end, "node").withColumn(end, F.col("component"))
 
     labels = edges.toDF("node", "component")
     for merge in reversed(merges):

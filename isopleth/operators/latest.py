@@ -1,14 +1,15 @@
 """One row per key.
 
 These are aggregations rather than windows: each task reduces its own rows before the shuffle, so a
-key that holds a third of the table costs no more than any other.
+key that holds a third of the table costs no more than any other. They sort by key, which is
+fastest when the most distinctive key column is listed first.
 """
 
 from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import Names, as_list, column, columns, quoted
@@ -41,13 +42,16 @@ def latest_per_group(
     and rows with a null key are dropped.
     """
     date = column(date_col)
-    recency = F.struct(date.isNull(), date, *columns(tie_break))
-    last_known = [
-        F.max_by(column(name), F.when(column(name).isNotNull(), recency)).alias(name)
-        for name in df.columns
-        if name not in as_list(by)
-    ]
-    return drop_missing(df, by).groupBy(*columns(by)).agg(*last_known)
+    recency = [date.isNull(), date, *columns(tie_break)]
+
+    def last_known(name: str) -> Column:
+        if name == date_col:
+            return F.max(date)
+        dated = F.struct(*recency, column(name).alias("_value"))
+        return F.max(F.when(column(name).isNotNull(), dated))["_value"]
+
+    values = (last_known(name).alias(name) for name in df.columns if name not in as_list(by))
+    return drop_missing(df, by).groupBy(*columns(by)).agg(*values)
 
 
 def most_recent_observation(

@@ -7,14 +7,18 @@ resolves it, so rows never multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from isopleth.functions.columns import column
+from isopleth.functions.columns import column, with_costly_columns
+from isopleth.functions.patterns import is_valid_pattern, pattern_clues
 from isopleth.operators.cleaning import drop_missing
 from isopleth.operators.joins import lookup_join
 
-# The most patterns that are compiled into a query, and the size of a block when there are more.
+# The most patterns that travel inside a query, and the size of a block when there are more.
 MAX_INLINE_PATTERNS = 1_000
 
 
@@ -52,10 +56,8 @@ def match_names(
         .otherwise("pattern")
     )
     code = F.when(candidates == 1, F.coalesce("_equal_code", "_found_code"))
-    # As the output of a generator, the result stops Spark from copying the whole pattern search
-    # into every later filter and join condition.
-    result = F.inline(F.array(F.struct(outcome.alias("outcome"), code.alias("iso_code"))))
-    return searched.select(*map(column, names.columns), result)
+    result = {"outcome": outcome, "iso_code": code}
+    return with_costly_columns(searched, result).select(*map(column, [*names.columns, *result]))
 
 
 def resolve_country_names(
@@ -71,27 +73,19 @@ def resolve_country_names(
 
 
 def _usable_patterns(countries: DataFrame) -> DataFrame:
-    """Patterns that are neither empty nor invalid. ``rlike`` would fail the job on a bad one."""
     pattern = F.col("name_pattern")
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    return countries.select("iso3", "name_pattern").where(pattern != "").where(compiled.isNotNull())
+    usable = countries.where(is_valid_pattern(pattern))
+    return usable.select("iso3", pattern, F.explode(pattern_clues(pattern)).alias("clue"))
 
 
 def _search_patterns(names: DataFrame, patterns: DataFrame, max_inline: int) -> DataFrame:
-    """Add how many patterns are ``_found`` in ``_name``, and the code of one of them."""
-    few = patterns.limit(max_inline + 1).collect()
-    if len(few) <= max_inline:
-        return _search_inline(names, few)
-    return _search_in_blocks(names, patterns, max_inline)
-
-
-def _search_inline(names: DataFrame, patterns: list[Row]) -> DataFrame:
-    """Test the patterns as literals, which each task compiles once, with no shuffle."""
-    tests = ", ".join(
-        f"if(_name RLIKE {_text_literal(pattern)}, {_text_literal(code)}, NULL)"
-        for code, pattern in patterns
-    )
-    codes = F.array_compact(F.expr(f"array({tests})").cast("array<string>"))
+    """Add how many countries' patterns are ``_found`` in ``_name``, and the code of one of them."""
+    # Sorting makes the limit one pass; a bare limit would rerun the scan on ever more partitions.
+    few = patterns.orderBy("iso3").limit(max_inline + 1).collect()
+    if len(few) > max_inline:
+        return _search_in_blocks(names, patterns, max_inline)
+    literal = F.lit(json.dumps([pattern.asDict() for pattern in few]))
+    codes = _matching_codes(F.from_json(literal, ArrayType(patterns.schema)))
     return names.withColumn("_codes", F.when(F.col("_name").isNotNull(), codes)).withColumns(
         {"_found": F.array_size("_codes"), "_found_code": F.get("_codes", 0)}
     )
@@ -101,23 +95,25 @@ def _search_in_blocks(names: DataFrame, patterns: DataFrame, block_size: int) ->
     """Send each name to every block of patterns, for dimensions with too many to inline."""
     block_count = patterns.count() // block_size + 1
     blocks = patterns.groupBy(F.pmod(F.hash("iso3"), F.lit(block_count)).alias("_block")).agg(
-        F.collect_list(F.struct("iso3", "name_pattern")).alias("_patterns")
+        F.collect_list(F.struct(*patterns.columns)).alias("_patterns")
     )
     visits = (
         drop_missing(names.select("_name"), "_name")
         .distinct()
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     )
-    hits = F.filter("_patterns", lambda p: F.regexp_like("_name", p["name_pattern"]))
     found = (
         lookup_join(visits, blocks, "_block", how="inner")
-        .select("_name", F.inline(hits))
+        .select("_name", F.explode(_matching_codes(F.col("_patterns"))).alias("iso3"))
         .groupBy("_name")
         .agg(F.count("*").alias("_found"), F.min("iso3").alias("_found_code"))
     )
     return lookup_join(names, found, "_name")
 
 
-def _text_literal(text: str) -> str:
-    """A SQL literal that needs no escaping, whatever the text holds."""
-    return f"string(X'{text.encode().hex()}')"
+def _matching_codes(patterns: Column) -> Column:
+    name = F.col("_name")
+    hits = F.filter(
+        patterns, lambda p: name.contains(p["clue"]) & F.regexp_like(name, p["name_pattern"])
+    )
+    return F.array_distinct(hits["iso3"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.columns import Names, as_list, column, columns
 from isopleth.operators.joins import null_safe_join
-from isopleth.storage.folders import checkpoint
+from isopleth.storage.folders import stage
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
@@ -85,9 +85,9 @@ def ordinal_rank(
 
 def _number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     # Ranging by the input partition as well spreads a mass of tied rows over several ranges, and
-    # unlike a random salt it is the same when a lost task runs again. The checkpoint pins the
+    # unlike a random salt it is the same when a lost task runs again. Staging pins the
     # sampled ranges, so that they are the same when counted and when numbered.
-    ranges = checkpoint(
+    ranges = stage(
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)

@@ -35,6 +35,7 @@ def collapse_runs(
     if large.isEmpty():
         runs = _runs_by_window(readings, keys, order, value)
     else:
+        large = checkpoint(large)
         runs = _runs_by_window(rows_without(readings, large, keys), keys, order, value).unionByName(
             _runs_by_position(rows_with(readings, large, keys), keys, order, value)
         )
@@ -51,7 +52,7 @@ def collapse_runs(
 def _large_keys(df: DataFrame, keys: list[str], max_key_rows: int) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_KEY / max_key_rows)
     seen = df.sample(fraction, seed=0).groupBy(*columns(keys)).agg(F.count("*").alias("_seen"))
-    return checkpoint(seen.where(F.col("_seen") > max_key_rows * fraction).drop("_seen"))
+    return seen.where(F.col("_seen") > max_key_rows * fraction).drop("_seen")
 
 
 def _runs_by_window(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:

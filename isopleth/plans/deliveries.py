@@ -116,7 +116,8 @@ def disaster_workbook_rows(
 ) -> DataFrame:
     """The records in the newest delivery of each disaster workbook."""
     files = Sources(spark, data_dir).source_files
-    return _accepted(readers.read_kind(files, "disaster_xlsx", newest_only=True), output)
+    intake = readers.read_kind(files, "disaster_xlsx", newest_only=True)
+    return _accepted(intake, output).drop("sheet")
 
 
 def disaster_summary_from_workbooks(

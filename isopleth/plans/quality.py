@@ -15,14 +15,13 @@ from isopleth.storage.tables import overwrite_table
 def validate_disasters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the register into a clean table and a quarantine, and list the broken rules.
 
-    One pass writes both, as ``checked_disasters/table=clean`` and ``.../table=quarantine``.
+    One pass writes both, as ``checked_disasters/quarantined=false`` and ``.../quarantined=true``.
     """
     sources, output = Sources(spark, data_dir), output or work_folder(spark, "validation")
-    table = F.when(F.size("rules") == 0, "clean").otherwise("quarantine")
-    checked = quality.check_versions(sources.disasters, sources.countries).withColumn("table", table)
-    stored = overwrite_table(checked, output, "checked_disasters", partition_by="table")
-    quarantine = stored.where(F.col("table") == "quarantine")
-    return quarantine.select(*VERSION, F.explode("rules").alias("rule"), "copies")
+    checked = quality.check_versions(sources.disasters, sources.countries)
+    sorted_out = checked.withColumn("quarantined", F.size("rules") > 0)
+    stored = overwrite_table(sorted_out, output, "checked_disasters", partition_by="quarantined")
+    return stored.where("quarantined").select(*VERSION, F.explode("rules").alias("rule"), "copies")
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

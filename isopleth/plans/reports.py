@@ -11,10 +11,12 @@ from isopleth.sources.catalog import Sources
 from isopleth.storage.folders import work_folder
 
 
-def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options: Any
+) -> DataFrame:
     """Refresh the eight regular reports, log the update, and tell what was written."""
     output = output or work_folder(spark, "reports")
-    publish.refresh(Sources(spark, data_dir), output)
+    publish.refresh(spark, data_dir, output, **options)
     return publish.publication_status(spark, output).drop("published")
 
 

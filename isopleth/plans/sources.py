@@ -86,7 +86,7 @@ def indicator_series(
 def most_recent_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest observation of every development series for every economy."""
     cells = Sources(spark, data_dir).indicators.drop("fetched_at")
-    series = ["db_code", "indicator", "iso_code"]
+    series = ["iso_code", "indicator", "db_code"]
     return latest.most_recent_observation(cells, series, indicators.RECENCY).drop("seq")
 
 

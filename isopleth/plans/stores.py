@@ -24,10 +24,10 @@ from isopleth.sources.disasters import (
     is_climate_event,
     summarise_disasters,
 )
-from isopleth.sources.indicators import CELL, SERIES, load_series, store_series
+from isopleth.sources.indicators import CELL, CELL_KEY, SERIES, load_series, store_series
 from isopleth.storage.csv_files import write_csv
 from isopleth.storage.folders import work_folder
-from isopleth.storage.tables import overwrite_table
+from isopleth.storage.tables import overwrite_partitions, overwrite_table
 
 
 def indicator_store(
@@ -59,14 +59,14 @@ def summary_csv_export(spark: SparkSession, data_dir: str, output: str | None =
 def unified_long_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store four differently shaped sources as one long panel, divided by source."""
     sources, output = Sources(spark, data_dir), output or work_folder(spark, "panel")
-    cells = profiles.long_panel(
+    parts = profiles.long_panels(
         sources.country_panel,
         sources.indicators,
         sources.index_scores,
         sources.projections,
         sources.countries,
     )
-    return overwrite_table(cells, output, "long_panel", partition_by="source")
+    return overwrite_partitions(parts, output, "long_panel", "source")
 
 
 def country_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ def upsert_indicators(
     stored = [*CELL, "value", "seq", "fetched_at"]
     cells = drop_missing(Sources(spark, data_dir).indicators, "iso_code").select(*stored)
     path = f"{output or work_folder(spark, 'cells')}/current_cells"
-    table = CurrentRecords(spark, path, cells.schema, CELL, "seq")
+    table = CurrentRecords(spark, path, cells.schema, CELL_KEY, "seq")
     for fetches in _two_loads(cells, "fetched_at", cutoff):
         table.load(fetches)
     return drop_missing(table.read(), "value").select(*stored)

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.readers import read_temperatures
+from isopleth.functions.columns import select_required
+from isopleth.operators.latest import most_recent_observation
 from isopleth.operators.reshape import union_all
 from isopleth.reports import charts
+from isopleth.session import side_by_side
 from isopleth.sources.catalog import Sources
-from isopleth.storage.csv_files import DIALECT, csv_records, read_csv, write_csv
-from isopleth.storage.folders import is_complete
+from isopleth.sources.indicators import RECENCY, SERIES, select_series
+from isopleth.storage.csv_files import append_csv, csv_records, read_csv, write_csv
+from isopleth.storage.folders import checkpoint, is_complete, stage
 
 # The columns that reports read from each source. Measures and years are checked where they are used.
 _NEEDED = {
@@ -94,21 +99,30 @@ class ReportFailed(RuntimeError):
 
 
 def refresh(
-    sources: Sources, output: str, options: Mapping[str, Mapping[str, Any]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    locations: Mapping[str, str] | None = None,
+    options: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> None:
-    """Write the reports in order, then add the time to the update log.
+    """Compute the reports side by side, write them in order, and add the time to the update log.
 
-    The first failure raises ``ReportFailed``. Earlier outputs then stay written, later ones are
-    untouched and nothing is logged; running again needs no cleanup. ``options`` holds chart
-    options by report name.
+    The first failure in that order raises ``ReportFailed``. Earlier outputs then stay written,
+    later ones are untouched and nothing is logged; running again needs no cleanup. ``locations``
+    gives other paths for single sources, and ``options`` holds chart options by report name.
     """
-    for report in REFRESHED:
-        try:
-            report.publish(sources, output, **(options or {}).get(report.name, {}))
-        except Exception as cause:
-            raise ReportFailed(report.name, cause) from cause
-    entry = sources.spark.sql("SELECT current_timestamp() AS logged_at")
-    entry.write.mode("append").options(**DIALECT).csv(f"{output}/{_LOG}")
+    sources = _RefreshSources(spark, data_dir, locations)
+
+    def compute(report: Report) -> DataFrame:
+        return checkpoint(report.rows(sources, output, **(options or {}).get(report.name, {})))
+
+    with side_by_side(spark, {r.name: partial(compute, r) for r in REFRESHED}) as tables:
+        for name, table in tables.items():
+            try:
+                write_csv(table.result(), output, name)
+            except Exception as cause:
+                raise ReportFailed(name, cause) from cause
+    append_csv(spark.sql("SELECT current_timestamp() AS logged_at"), output, _LOG)
 
 
 def update_log(spark: SparkSession, output: str) -> DataFrame:
@@ -142,6 +156,17 @@ def publication_status(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+class _RefreshSources(Sources):
+    """Scans the indicators once for the four reports that need their newest observations."""
+
+    def _load(self, name: str) -> DataFrame:
+        table = super()._load(name)
+        if name != "indicators":
+            return table
+        cells = select_series(select_required(table, _NEEDED[name], name), list(SERIES.values()))
+        return stage(most_recent_observation(cells, ["iso_code", "indicator"], RECENCY), "newest")
+
+
 def _open(sources: Sources, name: str, output: str) -> DataFrame:
     table = sources.read(name, _NEEDED[name])
     return read_temperatures(table).set_aside(output) if name == "source_files" else table

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any
 
@@ -41,7 +42,21 @@ def side_by_side(
 ) -> Iterator[dict[Any, Future]]:
     """Submit independent Spark jobs at once, so that one's small stages leave no executor idle.
 
-    The jobs keep the caller's job group and scheduler pool. All have ended when the block is left.
+    The jobs keep the caller's job group and scheduler pool. Any that still run when the block is
+    left, because another has failed, are cancelled.
     """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def run(job: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        yield {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
+        futures = {
+            key: pool.submit(inheritable_thread_target(spark)(run), job) for key, job in jobs.items()
+        }
+        try:
+            yield futures
+        finally:
+            while wait(futures.values(), timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)

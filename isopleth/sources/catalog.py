@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,7 @@ class Sources:
         self.spark = spark
         self._paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in self._paths}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -76,8 +78,9 @@ class Sources:
 
     def read(self, name: str, needed: Iterable[str] = ()) -> DataFrame:
         """A whole table, with NaN as null. Raises ``ValueError`` if it lacks a needed column."""
-        if name not in self._opened:
-            self._opened[name] = nan_to_null(self.spark.read.parquet(self._paths[name]))
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = self._load(name)
         require_columns(self._opened[name], needed, name)
         return self._opened[name]
 
@@ -88,3 +91,6 @@ class Sources:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return nan_to_null(reader.parquet(f"{parent}/{{{leaf}}}"))
+
+    def _load(self, name: str) -> DataFrame:
+        return nan_to_null(self.spark.read.parquet(self._paths[name]))

@@ -20,7 +20,9 @@ SERIES = {
     "forest": "AG.LND.FRST.ZS",
 }
 
+# The columns that identify a cell: as tables show them, and in the order that sorts fastest.
 CELL = ("db_code", "indicator", "iso_code", "year")
+CELL_KEY = ("iso_code", "year", "indicator", "db_code")
 
 # A later year beats a later fetch.
 RECENCY = ("year", "seq")

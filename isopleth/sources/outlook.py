@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.functions.columns import Names, as_list, require_columns
+from isopleth.functions.columns import Names, as_list, require_columns, with_costly_columns
 from isopleth.functions.numbers import BILLION, parse_number_lenient, rescale
 from isopleth.operators.cleaning import drop_missing
 from isopleth.operators.reshape import unpivot_years
@@ -31,7 +31,7 @@ def outlook_cells(
     if subjects is not None:
         outlook = outlook.where(F.col("subject_code").isin(as_list(subjects)))
     cells = unpivot_years(outlook.withColumnsRenamed(_TIDY_NAMES), years=years, value="cell")
-    numeric = cells.withColumn("value", parse_number_lenient("cell", strip_minus=True))
+    numeric = with_costly_columns(cells, {"value": parse_number_lenient("cell", strip_minus=True)})
     signed = F.when(F.col("cell").contains("-"), parse_number_lenient("cell"))
     return (
         drop_missing(numeric, "value")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Spark's defaults escape with backslashes, trim spaces and drop microseconds.
+# RFC 4180 quoting. Spark's defaults escape with backslashes and trim spaces.
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -15,9 +15,11 @@ DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+# Only writers need this to keep microseconds; readers recognise it faster when they are not told.
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
 
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the output ``name`` in a folder with headed CSV, and return it as written.
@@ -25,8 +27,14 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     A missing value is an empty field. If ``df`` is sorted, each file holds one range of the sort
     and file names follow the ranges, so the output is ordered while all executors write it.
     """
-    df.write.mode("overwrite").options(**DIALECT).csv(f"{folder}/{name}")
-    return read_csv(df.sparkSession, f"{folder}/{name}", df.schema)
+    path = f"{folder}/{name}"
+    df.write.options(**DIALECT).csv(path, mode="overwrite", timestampFormat=_TIMESTAMP)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def append_csv(df: DataFrame, folder: str, name: str) -> None:
+    """Add rows to the output ``name`` in a folder, as further headed files."""
+    df.write.options(**DIALECT).csv(f"{folder}/{name}", mode="append", timestampFormat=_TIMESTAMP)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

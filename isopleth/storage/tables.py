@@ -7,13 +7,16 @@ replaces the attempt instead of doubling it. Each table expects one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from isopleth.functions.columns import Names, as_list, columns
 from isopleth.operators.latest import dedupe_by_key
+from isopleth.operators.reshape import union_tagged
+from isopleth.session import side_by_side
 from isopleth.storage.folders import is_complete, list_names
 
 
@@ -25,6 +28,23 @@ def overwrite_table(df: DataFrame, folder: str, name: str, partition_by: Names =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
 
 
+def overwrite_partitions(
+    parts: Mapping[str, DataFrame], folder: str, name: str, by: str
+) -> DataFrame:
+    """Replace partitions of the table ``name``, and return them as stored.
+
+    The parts are already divided, so they skip the sort that a partitioned write would need.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    writes = {
+        label: partial(overwrite_table, part, folder, f"{name}/{by}={label}")
+        for label, part in parts.items()
+    }
+    with side_by_side(spark, writes) as stored:
+        table = union_tagged({label: part.result() for label, part in stored.items()}, by)
+    return table.select(by, *columns(table.columns[:-1]))
+
+
 class BatchTable:
     """An append-only table whose rows arrive in numbered batches."""
 

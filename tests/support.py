@@ -1,4 +1,4 @@
-"""Comparing results, and running SQL over a folder of tables."""
+"""Building small tables, comparing results, and running SQL over a folder of tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from isopleth.sources.catalog import SCHEMAS
 
@@ -20,6 +23,23 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def make(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A table from tuples, or from mappings whose absent columns are null.
+
+    ``schema`` is DDL or the name of a source table.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    records = [r if isinstance(r, Mapping) else dict(zip(fields.names, r, strict=True)) for r in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def save(path: Path, schema: str, rows: Iterable[Mapping]) -> None:
+    """Write rows as one Parquet file."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), fields), path)
+
+
 def listed(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they come."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
