@@ -20,10 +20,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.command == "list":
         for name, job in jobs.items():
             print(f"{name:32} {job.__doc__.splitlines()[0]}")
-    elif given.job in jobs:
-        _run(jobs[given.job], given.data_dir, given.output, dict(given.set))
-    else:
+        return
+    if given.job not in jobs:
         parser.error(f"there is no job {given.job!r}; 'list' names them all")
+    job, options = jobs[given.job], dict(given.set)
+    try:
+        inspect.signature(job).bind_partial(**options)
+    except TypeError as mistake:
+        parser.error(f"{given.job} {mistake}")
+    _run(job, given.data_dir, given.output, options)
 
 
 def _run(job: Job, data_dir: str, output: str | None, options: dict[str, Any]) -> None:

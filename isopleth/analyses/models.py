@@ -45,8 +45,9 @@ def peer_groups(index_scores: DataFrame, groups: int = 5, seed: int = 0) -> Data
         placed = _with_distance(points.withColumn("peer_group", F.lit(0)))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*SECTORS)))
-        means = KMeans(k=groups, seed=seed, predictionCol="peer_group", maxIter=40, tol=2e-3)
-        model = means.fit(vectors)
+        # Unlike the default solver, this one copes with fewer distinct points than groups.
+        means = KMeans(k=groups, seed=seed, solver="row", maxIter=40, tol=2e-3)
+        model = means.setPredictionCol("peer_group").fit(vectors)
         placed = _with_distance(model.transform(vectors).drop("features"))
         filled = {group for group, size in enumerate(model.summary.clusterSizes) if size}
         for vacant in set(range(groups)) - filled:

@@ -26,7 +26,7 @@ def quoted(name: str) -> str:
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name, such as ``EG.ELC.ACCS.ZS``; expressions pass through."""
-    return F.col(quoted(name)) if isinstance(name, str) else name
+    return F.expr(quoted(name)) if isinstance(name, str) else name
 
 
 def columns(names: Names) -> list[str]:

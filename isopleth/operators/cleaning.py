@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.functions.columns import Names, as_list, column, require_columns, with_column
+from isopleth.functions.columns import Names, as_list, column, columns, require_columns, with_column
 
 # What pandas and Spark call a column whose header is blank.
 _UNNAMED = "Unnamed"
@@ -63,9 +63,7 @@ def exclude_label(df: DataFrame, name: str, label: Any) -> DataFrame:
 
 def drop_missing(df: DataFrame, names: Names) -> DataFrame:
     """Drop rows in which any of these columns is null. Unlike ``dropna``, it reaches the scan."""
-    for name in as_list(names):
-        df = df.where(column(name).isNotNull())
-    return df
+    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns(names)) or "true")
 
 
 def fill_missing(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
@@ -106,7 +104,9 @@ def recode_values(
         names = [name for name, dtype in df.dtypes if dtype == "string"]
 
     def recoded(value: Column) -> Column:
-        lookup = F.create_map(*(F.lit(text) for pair in mapping.items() for text in pair))
-        return F.when(value.isin(list(mapping)), lookup[value]).otherwise(value)
+        result = value
+        for old, new in mapping.items():
+            result = F.when(value == old, new).otherwise(result)
+        return result
 
     return df.withColumns({name: recoded(column(name)) for name in as_list(names)})

@@ -10,9 +10,6 @@ grouped by the join key would skip that shuffle and so switch the splitting off.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +35,8 @@ def lookup_join(
     lookup = drop_missing(lookup, lookup_key)
     if order:
         lookup = dedupe_by_key(lookup, lookup_key, order, keep="last").drop(*as_list(order))
-    added = [name for name in lookup.columns if name not in lookup_key]
-    return null_safe_join(df.drop(*added), lookup, key, lookup_key, how)
+    replaced = [name for name in lookup.columns if name not in lookup_key and name in df.columns]
+    return null_safe_join(df.drop(*replaced) if replaced else df, lookup, key, lookup_key, how)
 
 
 def null_safe_join(
@@ -53,8 +50,8 @@ def null_safe_join(
     aliases = {name: f"_key{n}" for n, name in enumerate(as_list(right_key or key))}
     require_columns(left, as_list(key))
     require_columns(right, aliases, "the joined table")
-    pairs = zip(as_list(key), aliases.values(), strict=True)
-    same_key = reduce(and_, (column(name).eqNullSafe(F.col(alias)) for name, alias in pairs))
+    pairs = zip(columns(key), aliases.values(), strict=True)
+    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in pairs))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

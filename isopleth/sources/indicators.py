@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import Names, as_list
-from isopleth.operators.cleaning import drop_missing, filter_rows
+from isopleth.operators.cleaning import drop_missing, fill_missing, filter_rows
 from isopleth.operators.latest import most_recent_observation
 from isopleth.sources.catalog import SCHEMAS
 
@@ -80,6 +80,8 @@ def load_series(
 ) -> DataFrame:
     """Read series from the store, opening no file of any other."""
     store = spark.read.schema(SCHEMAS["indicators"]).parquet(f"{folder}/series")
+    # Spark files an empty series code under null.
+    store = fill_missing(store, {"indicator": ""})
     return select_series(store, codes, database).select(
         "seq", "db_code", "indicator", "iso_code", "country_name", "year", "value", "fetched_at"
     )

@@ -31,7 +31,7 @@ CODES = [row[0] for row in COUNTRIES] + ["COD", "COD", "NER", None, "", " NER",
 NAMES = [
     *(row[2] for row in COUNTRIES),
     *(None, "", " ", "Total", "TOTAL", "Congo, D.R.", "Congo, Rep.", "  NIGER ", "ner", "NOR"),
-    *("Republic of Niger", "CÔTE D'IVOIRE", "Cote d'Ivoir", "Kenia", "Kenya ", "Norwaz"),
+    *("Republic of Niger", "CÔTE D'IVOIRE", "Cote d'Ivoir", "Kenia", "Kenya\u00a0", "Norwaz"),
     *("Gorgia", "1/ See the note on Nigeria,\nand \"others\"."),
 ]
 HAZARDS = ["Drought", "Storm", "Flood"] * 3 + ["Wildfire", "flood", " Storm", "", " ", "Total", None]

@@ -20,8 +20,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Queries on a few rows end long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
     session = get_session("isopleth tests", "local[*]", settings)

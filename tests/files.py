@@ -85,7 +85,7 @@ def odd_deliveries() -> list[dict]:
     """For every kind, files that are unusual but sound, and files that are broken in every way."""
     temperatures = "HadCRUT5 (degC),Year\r\n0.5,1999\r\n\r\n-1e-1,2000\nNA,2001\n0.7,2000\n1d,\n0.7,2004"
     panel = (
-        '﻿Unnamed: 0,year,"iso_code",country,,co2,co2_per_capita,unnamed source\n'
+        '\ufeffUnnamed: 0,year,"iso_code",country,,co2,co2_per_capita,unnamed source\n'
         '0,2020,NA,"Côte, ""d\'Or""",x,1.5,"2.5", padded \n'
         '1,20/21,,"two\r\n\r\nlines",,n/a,+.5,5" pipe\n\n'
         '2,99999999999,""\n \n,,,,,,,,surplus\n'
@@ -121,7 +121,7 @@ def odd_deliveries() -> list[dict]:
         ],
         "index_zip": [
             index_archive(),
-            index_archive(water="﻿ISO3,Name,2021\r\nBBB,Bb,1d\r\n\r\naaa,Aa,9\r\n"),
+            index_archive(water="\ufeffISO3,Name,2021\r\nBBB,Bb,1d\r\n\r\naaa,Aa,9\r\n"),
             index_archive(food=None),
             index_archive(health="ISO3,Name,2020\nAAA,Aa,1\n"),
             index_archive(habitat="ISO3,Name,2020\nAAA,Aa,1\nAAA,Aa,2\n"),
