@@ -1,5 +1,7 @@
 """Every job that has SQL beside it must return what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from isopleth.plans import all_jobs, sql_of
@@ -8,8 +10,24 @@ from tests.support import assert_matches_sql
 STATED = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases several at a time; one job on small tables leaves most cores idle."""
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), sql_of(job), folder)
+
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(case["tables"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, name): pool.submit(compare, STATED[name], request.getfixturevalue(tables))
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, folder), sql_of(STATED[name]), folder)
+def test_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
