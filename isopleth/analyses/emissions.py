@@ -14,6 +14,7 @@ from isopleth.operators.joins import lookup_join, rows_with
 from isopleth.operators.ranking import ascending, ordinal_rank
 from isopleth.sources.adaptation import member_scores
 from isopleth.sources.panel import panel_measures
+from isopleth.storage.folders import stage
 
 
 def running_totals(country_panel: DataFrame, countries: DataFrame) -> DataFrame:
@@ -21,18 +22,21 @@ def running_totals(country_panel: DataFrame, countries: DataFrame) -> DataFrame:
 
     Rows are summed by code, so a country that was renamed keeps one history.
     """
-    measured = keep_countries(drop_missing(panel_measures(country_panel, "co2"), "co2"), countries)
-    yearly = group_sum_count(measured, ["iso_code", "year"], "co2")
-    world = measured.groupBy("year").agg(F.sum("co2").alias("world_co2"))
+    measured = drop_missing(panel_measures(country_panel, "co2"), "co2")
+    # With one row per code and year left, no code is hot, and a plain equi-join lets the window
+    # below reuse its shuffle.
+    yearly = group_sum_count(measured, ["iso_code", "year"], "co2").join(
+        countries, F.col("iso_code") == F.col("iso3"), "left_semi"
+    )
     so_far = Window.partitionBy("iso_code").orderBy("year")
-    return lookup_join(yearly, world, "year").select(
-        "iso_code",
-        "year",
-        "co2",
+    histories = yearly.select(
+        "*",
         F.sum("co2").over(so_far).alias("cumulative_co2"),
         percent_change(year_before("co2", "iso_code"), "co2").alias("growth_pct"),
-        percent_of("co2", "world_co2").alias("share_global_pct"),
     )
+    world = stage(yearly.groupBy("year").agg(F.sum("co2").alias("world_co2")), "world")
+    shares = lookup_join(histories, world, "year")
+    return shares.withColumn("share_global_pct", percent_of("co2", "world_co2")).drop("world_co2")
 
 
 def continent_check(country_panel: DataFrame, countries: DataFrame, since: int = 1800) -> DataFrame:
@@ -89,7 +93,7 @@ def per_person_trends(
     # With years counted from the horizon, the line's intercept is the projection.
     year = F.col("year").cast("double") - horizon
     return (
-        keep_countries(drop_missing(recent, "co2_per_capita"), countries)
+        drop_missing(recent, ["iso_code", "co2_per_capita"])
         .groupBy("iso_code")
         .agg(
             F.count("*").alias("points"),
@@ -99,4 +103,5 @@ def per_person_trends(
         )
         .where(F.col("years") >= min_years)
         .drop("years")
+        .transform(keep_countries, countries)
     )

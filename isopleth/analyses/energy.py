@@ -21,9 +21,9 @@ def access_gaps(indicators: DataFrame, countries: DataFrame) -> DataFrame:
     services = ["electricity", "cooking"]
     people, access = F.col("population"), F.col("access")
     latest = latest_values(indicators, [*services, "population"]).where(people > 0)
-    by_service = unpivot_measures(
-        join_countries(latest, countries), ["continent", "population"], services, "service", "access"
-    )
+    located = join_countries(latest, countries)
+    keys = ["continent", "population"]
+    by_service = unpivot_measures(located, keys, services, "service", "access")
     return (
         drop_missing(by_service, "access")
         .groupingSets([["service", "continent"], ["service"]], "service", "continent")
@@ -68,7 +68,7 @@ def access_against_income(
     )
     income = F.log("gdp_per_capita")
     lines = points.groupBy("continent").agg(
-        F.regr_slope("electricity", income).alias("slope"),
+        F.when(F.min(income) < F.max(income), F.regr_slope("electricity", income)).alias("slope"),
         F.regr_intercept("electricity", income).alias("intercept"),
     )
     return lookup_join(points, lines, "continent").select(

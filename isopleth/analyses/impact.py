@@ -25,7 +25,8 @@ def worst_disasters(disasters: DataFrame, countries: DataFrame, top: int = 20) -
     """The events that affected most people, for each continent and climate hazard."""
     events = current_climate_events(disasters, "iso_code", "year", "total_affected")
     located = join_countries(drop_missing(events, "total_affected"), countries)
-    by, order = ["continent", "disaster_type"], [descending("total_affected"), ascending("record_id")]
+    by = ["continent", "disaster_type"]
+    order = [descending("total_affected"), ascending("record_id")]
     worst = top_k_per_group(located, top, by, order)
     return worst.select(*by, "position", "record_id", "country", "year", "total_affected")
 
@@ -85,7 +86,8 @@ def damage_against_gdp(
 ) -> DataFrame:
     """Each country's yearly damage as a percent of its GDP in that year or shortly before."""
     events = current_climate_events(disasters, "iso_code", "damage_kusd", since=since)
-    damage = group_sum_count(drop_missing(events, "damage_kusd"), ["iso_code", "year"], "damage_kusd")
+    costed = drop_missing(events, "damage_kusd")
+    damage = group_sum_count(costed, ["iso_code", "year"], "damage_kusd")
     history = gdp_history(outlook).withColumn("gdp_year", F.col("year"))
     return as_of_join(damage, history, "iso_code", max_age=max_gdp_age).withColumn(
         "damage_pct", percent_of(rescale("damage_kusd", THOUSAND), "gdp")
@@ -93,7 +95,7 @@ def damage_against_gdp(
 
 
 def affected_against_population(disasters: DataFrame, country_panel: DataFrame) -> DataFrame:
-    """People affected per country and year, over five years, and as a percent of its people then."""
+    """People affected per country and year, over five years, and in percent of its people then."""
     keys = ["iso_code", "year"]
     events = current_climate_events(disasters, *keys, "total_affected")
     counted = panel_measures(country_panel, "population").where(F.col("population") > 0)
@@ -117,7 +119,7 @@ def drought_zones(disasters: DataFrame, countries: DataFrame, since: int = 2000)
     """
     records = current_records(disasters, "disaster_id", "iso_code", "year", "disaster_type")
     droughts = records.where((F.col("disaster_type") == "Drought") & (F.col("year") >= since))
-    hit = stage(keep_countries(droughts, countries).select("disaster_id", "iso_code").distinct())
+    hit = stage(keep_countries(droughts.select("disaster_id", "iso_code").distinct(), countries))
     hubs = hit.groupBy("disaster_id").agg(F.min("iso_code").alias("hub"))
     links = lookup_join(hit, hubs, "disaster_id", how="inner").select("iso_code", "hub")
     components = connected_components(links.toDF("a", "b"))

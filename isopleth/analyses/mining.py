@@ -17,9 +17,11 @@ def supply_concentration(minerals: DataFrame, countries: DataFrame) -> DataFrame
     """
     lines = producer_lines(minerals).where(F.col("prod_2020") > 0)
     by_country = (
-        locate_producers(lines, countries)
-        .groupBy("mineral", "unit", "iso_code")
+        lines.groupBy("mineral", "unit", "country")
         .agg(F.sum("prod_2020").alias("amount"))
+        .transform(locate_producers, countries)
+        .groupBy("mineral", "unit", "iso_code")
+        .agg(F.sum("amount").alias("amount"))
     )
     amount, production = F.col("amount"), F.sum("amount")
     african = total(F.when(F.col("continent") == "Africa", amount))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from isopleth.operators.cleaning import drop_missing
 from isopleth.operators.countries import keep_countries
 from isopleth.operators.enrich import add_debt_distress, add_population
-from isopleth.operators.joins import lookup_join
 from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
 from isopleth.sources.adaptation import complete_scores
@@ -89,9 +88,10 @@ def debt_risk(
     """
     scores, rating = ["vulnerability", "readiness"], F.col("debt_distress")
     scored = keep_countries(complete_scores(index_scores, scores), countries)
+    high_risk = F.when(rating.isin(*HIGH_RISK), True).when(rating.isin(*LOW_RISK), False)
     labelled = add_debt_distress(scored, debt_grid, countries).select(
         "iso_code",
-        F.when(rating.isin(*HIGH_RISK), True).when(rating.isin(*LOW_RISK), False).alias("high_risk"),
+        high_risk.alias("high_risk"),
         F.pmod(F.xxhash64("iso_code"), F.lit(folds)).alias("fold"),
         *scores,
     )
@@ -111,7 +111,7 @@ def debt_risk(
 def _with_distance(assigned: DataFrame) -> DataFrame:
     centres = assigned.groupBy("peer_group").agg(*(F.avg(s).alias(f"mean_{s}") for s in SECTORS))
     distance = F.sqrt(sum((F.col(s) - F.col(f"mean_{s}")) ** 2 for s in SECTORS))
-    placed = lookup_join(assigned, centres, "peer_group")
+    placed = assigned.join(F.broadcast(centres), "peer_group")  # One row per requested group.
     return placed.select("iso_code", *SECTORS, "peer_group", distance.alias("distance"))
 
 

@@ -16,7 +16,7 @@ from isopleth.storage.folders import stage
 def aggregate_totals(
     projections: DataFrame, countries: DataFrame, year: int = END_YEAR, variant: str = MAIN_VARIANT
 ) -> DataFrame:
-    """Sum the countries beneath every aggregate, at any depth, ignoring its own published figure."""
+    """Sum the countries beneath every aggregate, at any depth, ignoring its published figure."""
     wanted = (F.col("variant") == variant) & (F.col("year") == year)
     locations = stage(
         projections.groupBy(F.col("loc_id").alias("node")).agg(

@@ -67,7 +67,7 @@ def fact_sheets(
         latest_values(indicators, ["population", "electricity", "forest"]),
         emissions.select("iso_code", "co2_per_capita"),
         member_scores(index_scores, "gain"),
-        impact.select("iso_code", "climate_events", F.col("total_affected").alias("people_affected")),
+        impact.selectExpr("iso_code", "climate_events", "total_affected AS people_affected"),
     )
     return fill_missing(sheets, {"climate_events": 0, "people_affected": 0})
 

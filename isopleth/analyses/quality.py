@@ -11,7 +11,7 @@ from isopleth.functions.columns import columns
 from isopleth.functions.instants import utc_year
 from isopleth.functions.numbers import total
 from isopleth.operators.joins import lookup_join
-from isopleth.operators.reshape import union_all, union_tagged, unpivot_measures
+from isopleth.operators.reshape import union_all, union_tagged
 from isopleth.sources.adaptation import BASE_PATH, MEMBER_PATHS, newest_scores
 from isopleth.sources.disasters import CLIMATE_HAZARDS, IMPACTS
 from isopleth.sources.indicators import observations
@@ -53,11 +53,11 @@ def code_problems(tables: Mapping[str, DataFrame], countries: DataFrame) -> Data
     A code is ``unknown`` if it is no country, and a country ``absent`` if the source never has it.
     ``no_code`` counts the rows without one. All sources are compared in one shuffle.
     """
-    codes = {name: df.select(F.col(CODE_COLUMNS[name]).alias("code")) for name, df in tables.items()}
-    codes["countries"] = countries.select(F.col("iso3").alias("code"))
+    codes = {name: df.select(CODE_COLUMNS[name]).toDF("code") for name, df in tables.items()}
+    codes["countries"] = countries.select("iso3").toDF("code")
     counts = (F.count_if(F.col("source") == name).alias(name) for name in codes)
     by_code = union_tagged(codes, "source").groupBy("code").agg(*counts)
-    by_source = unpivot_measures(by_code, ["code", "countries"], list(tables), "source", "row_count")
+    by_source = by_code.unpivot(["code", "countries"], list(tables), "source", "row_count")
     is_country, occurs = F.col("countries") > 0, F.col("row_count") > 0
     problem = F.when(is_country, "absent").when(F.col("code").isNull(), "no_code")
     return by_source.where(is_country != occurs).select(

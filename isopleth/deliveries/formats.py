@@ -5,7 +5,7 @@ decoded) or ``incomplete`` (it lacks something needed), and ``detail`` names the
 
 ``decode`` gives the verdicts and the data in one pass. Every file has exactly one row with a
 ``status``, and an accepted file also has its data rows, whose ``status`` is null. ``verdicts`` and
-``data_rows`` take the two apart. Files are independent, so decoding needs no shuffle.
+``data_rows`` take the two apart.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from isopleth.deliveries import containers
 from isopleth.functions.columns import column, columns, with_costly_columns
-from isopleth.functions.numbers import parse_decimal, parse_integer, parse_whole_number
+from isopleth.functions.numbers import parse_as, parse_whole_number
 from isopleth.functions.text import (
     csv_fields,
     csv_header,
@@ -68,9 +68,7 @@ class Field:
 
     def typed(self, text: Column) -> Column:
         """The value that a cell's text stands for."""
-        if self.dtype == "double":
-            return parse_decimal(text)
-        return text if self.dtype == "string" else parse_integer(text, self.dtype)
+        return parse_as(text, self.dtype)
 
 
 class Format(ABC):

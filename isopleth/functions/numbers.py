@@ -26,6 +26,13 @@ def parse_integer(text: str | Column, dtype: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
 
 
+def parse_as(text: str | Column, dtype: str) -> Column:
+    """Text as a value of any type; null where it is not one."""
+    if dtype in ("int", "bigint"):
+        return parse_integer(text, dtype)
+    return parse_decimal(text) if dtype == "double" else column(text).try_cast(dtype)
+
+
 def parse_whole_number(text: str | Column, dtype: str = "bigint") -> Column:
     """An integer from a spreadsheet cell, which may spell 1500 as ``1500.0`` or ``1.5E3``."""
     return F.coalesce(parse_integer(text, dtype), cast_integer(parse_decimal(text), dtype))

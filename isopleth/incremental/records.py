@@ -34,14 +34,13 @@ class CurrentRecords:
         """
         batch = self._table.next_batch() if batch is None else batch
         rows = rows.select(*columns([*self._keys, *self._values]))
-        stored = self._table.read(before=batch, keys_of=rows).select(
+        newest = dedupe_by_key(rows, self._keys, self._version, keep="last")
+        stored = self._table.read(before=batch, keys_of=newest).select(
             *columns(self._keys), F.struct(*columns(self._values)).alias("replaced")
         )
         stored_version = F.col("replaced")[self._version]
-        newer = (
-            dedupe_by_key(rows, self._keys, self._version, keep="last")
-            .join(stored, self._keys, "left")
-            .where(stored_version.isNull() | (column(self._version) > stored_version))
+        newer = newest.join(stored, self._keys, "left").where(
+            stored_version.isNull() | (column(self._version) > stored_version)
         )
         self._table.merge(newer.withColumn("loaded_in", F.lit(batch).cast("long")), batch)
         return self._table.changes(batch)

@@ -26,8 +26,7 @@ def keep_countries(
     ``scheme`` is the dimension's column that the codes follow: ``iso3`` or ``iso_numeric``.
     """
     require_columns(countries, [scheme], "countries")
-    codes = countries.select(column(scheme).alias("_code"))
-    return df.join(codes, column(code_col) == column("_code"), "left_semi")
+    return lookup_join(df, countries.select(column(scheme)), code_col, scheme, how="left_semi")
 
 
 def filter_countries(

@@ -55,9 +55,7 @@ def sum_beneath(parents: DataFrame, amounts: DataFrame) -> DataFrame:
     parents run in a circle, a member counts once for each ancestor and never for itself.
     """
     parents = parents.where(F.col("node") != F.col("parent"))
-    own = amounts.select(
-        "node", F.lit(1).cast("long").alias("members"), "amount", F.lit(0).cast("long").alias("depth")
-    )
+    own = amounts.selectExpr("node", "1L AS members", "amount", "0L AS depth")
     beneath, circling = _climb(parents, own, step=1)
     if circling is None:
         return beneath
@@ -88,7 +86,8 @@ def _climb(parents: DataFrame, loads: DataFrame, step: int) -> tuple[DataFrame,
         pointed_at = targets.count()
         if pointed_at in (0, pointed_at_before):
             return state.drop("parent").dropna(subset="members"), targets if pointed_at else None
-        doubled = lookup_join(state, pointing.selectExpr("node AS parent", "parent AS next"), "parent")
+        onward = pointing.selectExpr("node AS parent", "parent AS next")
+        doubled = lookup_join(state, onward, "parent")
         both = union_all([doubled.drop("parent"), _move_up(pointing, reach * step)])
         state = stage(_combine(both, F.max("next").alias("parent")), "climb")
         reach, pointed_at_before = reach * 2, pointed_at

@@ -75,7 +75,7 @@ def ordinal_rank(
     ranked = _number_rows(df, [*map(F.asc, groups), *order], name)
     if not groups:
         return ranked
-    starts = ranked.groupBy(*groups).agg(F.min(column(name)).alias("_start"))
+    starts = stage(ranked.groupBy(*groups).agg(F.min(column(name)).alias("_start")), "starts")
     return (
         null_safe_join(ranked, starts, by)
         .withColumn(name, column(name) - F.col("_start") + 1)

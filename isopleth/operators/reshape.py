@@ -40,7 +40,8 @@ def pivot_strict(
     cells, repeated = [], {}
     for n, (label, name) in enumerate(names.items()):
         given = column(on) == label
-        cells += [F.max(F.when(given, column(value))).alias(name), F.count_if(given).alias(f"_n{n}")]
+        cells.append(F.max(F.when(given, column(value))).alias(name))
+        cells.append(F.count_if(given).alias(f"_n{n}"))
         repeated[label] = F.col(f"_n{n}") > 1
     wide = df.where(column(on).isin(list(names))).groupBy(*keys).agg(*cells)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.functions.columns import Names, as_list, column, columns
 from isopleth.operators.joins import null_safe_join, rows_with, rows_without
 from isopleth.operators.ranking import ordinal_rank
-from isopleth.storage.folders import checkpoint
+from isopleth.storage.folders import stage
 
 _SAMPLED_ROWS_PER_LARGE_KEY = 100
 
@@ -35,7 +35,7 @@ def collapse_runs(
     if large.isEmpty():
         runs = _runs_by_window(readings, keys, order, value)
     else:
-        large = checkpoint(large)
+        large = stage(large, "large")
         runs = _runs_by_window(rows_without(readings, large, keys), keys, order, value).unionByName(
             _runs_by_position(rows_with(readings, large, keys), keys, order, value)
         )
@@ -90,7 +90,7 @@ def _runs_by_position(df: DataFrame, keys: list[str], order: list[str], value: s
         column(order[0]).alias("valid_to"),
         F.col("_position").alias("_next_position"),
     )
-    sizes = numbered.groupBy(*key_columns).agg(F.count("*").alias("_size"))
+    sizes = stage(numbered.groupBy(*key_columns).agg(F.count("*").alias("_size")), "sizes")
     runs = null_safe_join(starts, following, [*keys, "version"], how="left")
     return null_safe_join(runs, sizes, keys)
 

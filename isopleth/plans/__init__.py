@@ -7,9 +7,9 @@ A job that stores something takes an ``output`` folder; without one it uses a ne
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of this package's modules."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f".{found.name}", __name__) for found in iter_modules(__path__))
     return {
         name: job
         for module in modules

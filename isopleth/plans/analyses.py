@@ -63,7 +63,9 @@ def co2_continent_check(spark: SparkSession, data_dir: str, **options: Any) -> D
 def emissions_by_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How all-time emissions divide among fifths of countries by climate vulnerability."""
     sources = Sources(spark, data_dir)
-    return emissions.by_vulnerability(sources.index_scores, sources.country_panel, sources.countries)
+    return emissions.by_vulnerability(
+        sources.index_scores, sources.country_panel, sources.countries
+    )
 
 
 def emission_trends(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:

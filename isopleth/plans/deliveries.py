@@ -10,8 +10,10 @@ from isopleth.deliveries.audit import audit_files
 from isopleth.deliveries.formats import Csv, Field, data_rows, year_cells
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.deliveries.landing import land_files, landing_report
+from isopleth.deliveries.promotion import promote
 from isopleth.functions.numbers import parse_decimal, parse_number_lenient
 from isopleth.operators.cleaning import drop_missing
+from isopleth.operators.reshape import union_tagged
 from isopleth.sources.catalog import Sources
 from isopleth.sources.disasters import summarise_disasters
 from isopleth.storage.folders import work_folder
@@ -30,6 +32,13 @@ def land_source_files(spark: SparkSession, data_dir: str, output: str | None = N
     return landing_report(land_files(files, output or work_folder(spark, "landed")))
 
 
+def promote_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build source tables from the newest deliveries, and tell how many rows each has."""
+    tables = promote(Sources(spark, data_dir).source_files, output or work_folder(spark, "sources"))
+    sizes = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
+    return union_tagged(sizes, "source").select("source", "row_count")
+
+
 def temperature_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The temperature anomalies of all deliveries, superseded ones too."""
     files = Sources(spark, data_dir).source_files

@@ -95,7 +95,9 @@ def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.latest_population(Sources(spark, data_dir).indicators)
 
 
-def economic_outlook(spark: SparkSession, data_dir: str, subjects: Names | None = None) -> DataFrame:
+def economic_outlook(
+    spark: SparkSession, data_dir: str, subjects: Names | None = None
+) -> DataFrame:
     """The economic release as long numeric rows."""
     cells = outlook.outlook_cells(Sources(spark, data_dir).outlook, subjects)
     series = ["iso_code", "indicator", "indicator_name", "units", "scale"]
@@ -152,4 +154,5 @@ def map_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world map with each country's latest percent of forest."""
-    return geometries.attach_shapes(indicator_series(spark, data_dir), map_shapes(spark, data_dir))
+    shapes = geometries.first_shapes(Sources(spark, data_dir).geometries)
+    return geometries.attach_shapes(indicator_series(spark, data_dir), shapes)

@@ -4,7 +4,7 @@ WITH earlier AS (
     QUALIFY row_number() OVER (PARTITION BY indicator, iso_code ORDER BY year DESC, seq DESC) = 1
 )
 SELECT indicator, iso_code,
-    CASE WHEN old_year IS NULL THEN 'added' WHEN old_year <> year THEN 'newer_year' ELSE 'revised' END
+    if(old_year IS NULL, 'added', if(old_year <> year, 'newer_year', 'revised'))
         AS change,
     old_year, old_value, year AS new_year, value AS new_value
 FROM newest_observations LEFT JOIN earlier USING (indicator, iso_code)

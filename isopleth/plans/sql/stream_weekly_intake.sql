@@ -1,4 +1,4 @@
-SELECT date_trunc('week', fetched_at AT TIME ZONE 'UTC')::TIMESTAMP AT TIME ZONE 'UTC' AS week_start,
+SELECT timezone('UTC', date_trunc('week', timezone('UTC', fetched_at))::TIMESTAMP) AS week_start,
     db_code, indicator, count(*) AS cells, count(*) FILTER (value IS NULL) AS empty_cells,
     max(year) FILTER (value IS NOT NULL) AS newest_year
 FROM fetches GROUP BY 1, 2, 3

@@ -11,8 +11,8 @@ WITH pairs AS (
 nearest AS (
     SELECT plain, iso3,
         levenshtein(
-            coalesce(array_to_string([chr(list_position(letters, c)) FOR c IN a IF c <> ''], ''), ''),
-            coalesce(array_to_string([chr(list_position(letters, c)) FOR c IN b IF c <> ''], ''), '')
+            concat(array_to_string([chr(list_position(letters, c)) FOR c IN a IF c <> ''], '')),
+            concat(array_to_string([chr(list_position(letters, c)) FOR c IN b IF c <> ''], ''))
         ) AS edits
     FROM pairs QUALIFY edits = min(edits) OVER (PARTITION BY plain)
 )

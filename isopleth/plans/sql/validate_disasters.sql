@@ -2,7 +2,7 @@ SELECT record_id, updated_at, rule, count(*) AS copies
 FROM (
     SELECT record_id, updated_at, unnest([
         if(year IS NULL, 'missing_year', NULL),
-        if(year < 1900 OR year > year(make_timestamp(epoch_us(updated_at))), 'impossible_year', NULL),
+        if(year < 1900 OR year > year(timezone('UTC', updated_at)), 'impossible_year', NULL),
         if(coalesce(trim(disaster_type, ' '), '') = '', 'missing_type', NULL),
         if(disaster_type NOT IN ('Drought', 'Storm', 'Flood')
             AND lower(trim(disaster_type, ' ')) IN ('drought', 'storm', 'flood'),

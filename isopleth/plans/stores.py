@@ -97,7 +97,9 @@ def indicators_as_of(spark: SparkSession, data_dir: str, moment: str = "2022-12-
     return revisions.cells_as_of(history, moment).select(*CELL, "value")
 
 
-def latest_value_changes(spark: SparkSession, data_dir: str, since: str = "2022-12-01") -> DataFrame:
+def latest_value_changes(
+    spark: SparkSession, data_dir: str, since: str = "2022-12-01"
+) -> DataFrame:
     """The most recent indicator values that have changed since an earlier refresh."""
     return revisions.changes_since(Sources(spark, data_dir).indicators, since)
 

@@ -38,8 +38,9 @@ def stream_climate_alerts(
 ) -> DataFrame:
     """Alert once when a year's climate events have affected 1% of an African country's people."""
     sources, output = Sources(spark, data_dir), output or work_folder(spark, "alerts")
-    versions = sources.stream("disasters")
-    return disasters.raise_alerts(versions, sources.indicators, sources.countries, output, **options)
+    return disasters.raise_alerts(
+        sources.stream("disasters"), sources.indicators, sources.countries, output, **options
+    )
 
 
 def stream_latest_indicators(

@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isopleth.functions.columns import year_columns
 from isopleth.functions.numbers import (
     MILLION,
     THOUSAND,
@@ -38,7 +39,7 @@ from isopleth.operators.reshape import pivot_strict, unpivot_measures
 from isopleth.sources.adaptation import check_members, complete_scores
 from isopleth.sources.debt import LOW_RISK, latest_debt_ratings
 from isopleth.sources.disasters import is_climate_event
-from isopleth.sources.geometries import attach_shapes, shape_rows
+from isopleth.sources.geometries import attach_shapes, first_shapes
 from isopleth.sources.income import latest_income_levels
 from isopleth.sources.indicators import SERIES, latest_population, latest_series, latest_values
 from isopleth.sources.minerals import TRANSITION_MINERALS, locate_producers, producer_lines
@@ -143,7 +144,7 @@ def adaptation_ranking(
 def co2_by_continent(country_panel: DataFrame, start_year: int = 1800) -> DataFrame:
     """CO2 per person and year, with a column for each of the source's own continent rows."""
     emissions = panel_measures(country_panel, "co2_per_capita").where(F.col("year") >= start_year)
-    labels = {name: name.lower().replace(" ", "_") for name in PANEL_CONTINENTS}
+    labels = {name: _column_name(name) for name in PANEL_CONTINENTS}
     return pivot_strict(emissions, "year", "country", "co2_per_capita", labels).orderBy("year")
 
 
@@ -174,8 +175,8 @@ def renewables(
     """The latest fossil and renewable generation per country, greenest first, in long form."""
     bars = {"fossil_electricity": "fossil fuels", "renewables_electricity": "renewables"}
     latest = (
-        filter_countries(panel_measures(country_panel, list(bars)), countries, values=[continent])
-        .transform(latest_per_group, ["iso_code", "country"], "year")
+        latest_per_group(panel_measures(country_panel, list(bars)), ["iso_code", "country"], "year")
+        .transform(filter_countries, countries, values=[continent])
         .withColumnsRenamed(bars)
         .withColumn("share_renewables", share_of_parts("renewables", "fossil fuels"))
     )
@@ -212,7 +213,7 @@ def forest_cover(
     continent: str = "Africa",
 ) -> DataFrame:
     """The map of a continent with each country's latest percent of forest."""
-    shapes = filter_countries(shape_rows(geometries), countries, values=[continent])
+    shapes = filter_countries(first_shapes(geometries), countries, values=[continent])
     forest = attach_shapes(latest_series(indicators, SERIES["forest"]), shapes)
     mapped = forest.select("geom", "iso_code", "country_name", "year", "value")
     return tag_members(mapped, "iso_code", congo_basin, "congo_basin")
@@ -229,3 +230,13 @@ def mineral_producers(
         .orderBy(F.array_position(F.lit(list(names)), F.col("mineral")), "seq")
         .select("country", "unit", "prod_2020", "share_pct", "mineral", "iso_code", "continent")
     )
+
+
+def legend_headers(chart: DataFrame) -> dict[str, str]:
+    """How a legend spells the columns that are named after a continent, a group or a year."""
+    headers = {_column_name(label): label for label in (*PANEL_CONTINENTS, "Low income")}
+    return headers | {name: str(year) for name, year in year_columns(chart).items()}
+
+
+def _column_name(label: str) -> str:
+    return label.lower().replace(" ", "_")

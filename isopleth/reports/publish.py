@@ -21,7 +21,7 @@ from isopleth.sources.indicators import RECENCY, SERIES, select_series
 from isopleth.storage.csv_files import append_csv, csv_records, read_csv, write_csv
 from isopleth.storage.folders import checkpoint, is_complete, stage
 
-# The columns that reports read from each source. Measures and years are checked where they are used.
+# The columns that reports read from each source. Measures and years are checked where used.
 _NEEDED = {
     "countries": ("iso3", "name_short", "continent"),
     "country_panel": ("iso_code", "country", "year"),
@@ -48,9 +48,15 @@ class Report:
     chart: Callable[..., DataFrame]
     inputs: Sequence[str]
 
-    def rows(self, sources: Sources, output: str, **options: Any) -> DataFrame:
-        """Open and check the sources, and build the table. ``options`` go to the chart."""
-        return self.chart(*(_open(sources, name, output) for name in self.inputs), **options)
+    def rows(
+        self, sources: Sources, output: str, legend_headers: bool = False, **options: Any
+    ) -> DataFrame:
+        """Open and check the sources, and build the table. ``options`` go to the chart.
+
+        With ``legend_headers``, columns that a legend shows are headed as it spells them.
+        """
+        table = self.chart(*(_open(sources, name, output) for name in self.inputs), **options)
+        return table.withColumnsRenamed(charts.legend_headers(table)) if legend_headers else table
 
     def publish(self, sources: Sources, output: str, **options: Any) -> DataFrame:
         """Overwrite the report's CSV in the output folder, and return it as written."""
@@ -144,7 +150,8 @@ def publication_status(spark: SparkSession, output: str) -> DataFrame:
             count = csv_records(spark, path).agg(F.count("*").alias("row_count"))
         else:
             count = spark.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
-        counts.append(count.withColumns({"report": F.lit(report.name), "position": F.lit(position)}))
+        labels = {"report": F.lit(report.name), "position": F.lit(position)}
+        counts.append(count.withColumns(labels))
     log = update_log(spark, output)
     return union_all(counts).select(
         "report",

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so merges skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stream state grows with the economies, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -53,7 +58,8 @@ def side_by_side(
 
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(run), job) for key, job in jobs.items()
+            key: pool.submit(inheritable_thread_target(spark)(run), job)
+            for key, job in jobs.items()
         }
         try:
             yield futures

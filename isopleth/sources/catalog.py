@@ -7,7 +7,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isopleth.functions.columns import nan_to_null, require_columns
+from isopleth.functions.columns import nan_to_null, require_columns, year_columns
+from isopleth.functions.numbers import parse_decimal
+from isopleth.storage.csv_files import scan_csv
 
 # The fixed columns of each table. ``index_scores`` and ``outlook`` also have one column per year,
 # which jobs find from the stored schema.
@@ -60,7 +62,7 @@ class Sources:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
     Tables are attributes, as in ``Sources(spark, folder).disasters``, and are opened on first use.
-    ``locations`` gives other paths for single tables.
+    ``locations`` gives other paths for single tables, which may also be headed ``.csv`` files.
     """
 
     def __init__(
@@ -93,4 +95,10 @@ class Sources:
         return nan_to_null(reader.parquet(f"{parent}/{{{leaf}}}"))
 
     def _load(self, name: str) -> DataFrame:
-        return nan_to_null(self.spark.read.parquet(self._paths[name]))
+        path = self._paths[name]
+        if not path.endswith(".csv"):
+            return nan_to_null(self.spark.read.parquet(path))
+        types = dict(field.split() for field in SCHEMAS[name].split(","))
+        table = scan_csv(self.spark, path, types, multiLine=True)
+        scores = year_columns(table) if name == "index_scores" else {}
+        return table.withColumns({year: parse_decimal(year) for year in scores})

@@ -16,11 +16,15 @@ def shape_rows(geometries: DataFrame) -> DataFrame:
     return skip_rows(select_required(geometries, ["seq", "geom", "iso_code"], "geometries"), 1)
 
 
+def first_shapes(geometries: DataFrame) -> DataFrame:
+    """The first ``geom`` of each ``iso_code``."""
+    return dedupe_by_key(shape_rows(geometries), "iso_code", "seq").drop("seq")
+
+
 def attach_shapes(df: DataFrame, shapes: DataFrame, code_col: str = "iso_code") -> DataFrame:
-    """Join ``df`` onto the first of the ``shape_rows`` of each code.
+    """Join ``df`` onto a table with one shape per ``iso_code``.
 
     A map has to draw every country, so shapes without data stay, and data without a shape is lost.
     """
-    first = dedupe_by_key(shapes, "iso_code", "seq").drop("seq")
-    outline = first.withColumnRenamed("iso_code", code_col)
+    outline = shapes.withColumnRenamed("iso_code", code_col)
     return null_safe_join(outline, drop_missing(df, code_col), code_col, how="left")

@@ -16,7 +16,11 @@ EARLIEST_YEAR = 2018
 # The subject code of each GDP measure, and the unit in which it is published, in dollars.
 GDP_SUBJECTS = {"gdp": ("NGDPD", BILLION), "gdp_per_capita": ("NGDPDPC", 1.0)}
 
-_TIDY_NAMES = {"iso": "iso_code", "subject_code": "indicator", "subject_descriptor": "indicator_name"}
+_TIDY_NAMES = {
+    "iso": "iso_code",
+    "subject_code": "indicator",
+    "subject_descriptor": "indicator_name",
+}
 
 
 def outlook_cells(

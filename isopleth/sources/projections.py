@@ -26,12 +26,13 @@ def projected_change(
     """Each country's population in two years (``y2022``, say) and its ``change``, per variant."""
     year, population = F.col("year"), F.col("population_1jan")
     wide = (
-        keep_countries(projections.where(year.isin(start, end)), countries, "loc_id", "iso_numeric")
+        projections.where(year.isin(start, end))
         .groupBy("loc_id", "variant")
         .agg(
             F.min_by("location", year).alias("location"),
             *(F.max(F.when(year == y, population)).alias(f"y{y}") for y in (start, end)),
         )
+        .transform(keep_countries, countries, "loc_id", "iso_numeric")
     )
     named = recode_values(wide, _EVERYDAY_NAMES, "location")
     return named.withColumn("change", percent_change(f"y{start}", f"y{end}"))

@@ -1,12 +1,16 @@
-"""Headed CSV outputs that read back to the values that were written."""
+"""Headed CSV: outputs that read back to the values that were written, and publishers' files."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from isopleth.functions.numbers import parse_as
+
 # RFC 4180 quoting. Spark's defaults escape with backslashes and trim spaces.
 DIALECT = {
     "header": True,
@@ -48,3 +52,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """One row without columns for each data record of an output, whatever its header."""
     return spark.read.schema("first string").options(**DIALECT, multiLine=True).csv(path).select()
+
+
+def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str], **dialect: Any) -> DataFrame:
+    """Read a publisher's delimited files that share one header, however large they are.
+
+    Columns named in ``types`` are converted, with null for ``NA`` and other junk; the rest stay
+    text. ``dialect`` takes Spark's CSV options, such as ``sep`` and ``encoding``. Files are split
+    across tasks unless ``multiLine`` is set, which quoted line breaks need.
+    """
+    text = spark.read.options(**{"header": True, "escape": '"', **dialect}).csv(path)
+    return text.withColumns({n: parse_as(n, types[n]) for n in text.columns if n in types})

@@ -41,12 +41,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table on shared storage.
 
-    Unlike a checkpoint, the table tells the optimizer its real size. Loops need that, because
-    the estimates of their joins would otherwise multiply from one pass to the next.
+    Unlike a checkpoint, the table tells the optimizer its real size. A join with it is broadcast
+    exactly if it is small enough, and the estimates in a loop do not multiply from pass to pass.
+    The table's folder is new, and is removed when this application ends.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = work_folder(spark, label)
+    df.write.parquet(folder)
+    path, filesystem = _locate(spark, folder)
+    filesystem.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -132,8 +132,8 @@ class KeyedTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch.
 
-        ``keys_of`` limits it to the keys of another table. If those are few, Spark filters the
-        stored rows as it scans them and shuffles none of the others.
+        ``keys_of`` limits it to the distinct keys in another table. If those are few, Spark filters
+        the stored rows as it scans them and shuffles none of the others.
         """
         snapshot, later = self._layers(before)
         if snapshot is None:

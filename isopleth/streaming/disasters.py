@@ -41,7 +41,7 @@ def append_versions(
 def maintain_totals(
     disasters: DataFrame, folder: str, since: int = 2020, every: str | None = None
 ) -> DataFrame:
-    """Keep events and people affected per country and climate hazard, by each record's last word."""
+    """Keep events and people affected per country and climate hazard, as the records now stand."""
     facts, by = disasters.select(*FACTS), ["iso_code", "disaster_type"]
     totals = RunningSummary(
         facts, folder, "record_id", "updated_at", by, "total_affected", is_climate_event(since)
@@ -71,7 +71,14 @@ def raise_alerts(
     by, affected = ["iso_code", "year"], F.col("total_affected")
     reports = disasters.where(is_climate_event(since) & (affected > 0))
     reports = reports.select(*by, "record_id", "total_affected")
-    totals = RunningSummary(reports, folder, [*by, "record_id"], "total_affected", by, "total_affected")
+    totals = RunningSummary(
+        reports,
+        folder,
+        keys=["record_id", *by],
+        version="total_affected",
+        by=by,
+        measure="total_affected",
+    )
 
     def as_alerts(yearly: DataFrame) -> DataFrame:
         return (

@@ -34,8 +34,10 @@ NAMES = [
     *("Republic of Niger", "CÔTE D'IVOIRE", "Cote d'Ivoir", "Kenia", "Kenya\u00a0", "Norwaz"),
     *("Gorgia", "1/ See the note on Nigeria,\nand \"others\"."),
 ]
-HAZARDS = ["Drought", "Storm", "Flood"] * 3 + ["Wildfire", "flood", " Storm", "", " ", "Total", None]
-PLACES = [None, "", "NA", " padded ", 'a "quoted", place', "back\\slash\\", "two\r\nlines", "河口", "#1"]
+HAZARDS = ["Drought", "Storm", "Flood"] * 3
+HAZARDS += ["Wildfire", "flood", " Storm", "", " ", "Total", None]
+PLACES = [None, "", "NA", " padded ", 'a "quoted", place', "back\\slash\\", "two\r\nlines"]
+PLACES += ["河口", "#1"]
 AMOUNTS = [None, None, -1, 0, 5, 5, 70, 1200, 3_000_000_000]
 MEASURES = [None, NAN, 0.0, 0.25, 1.015, 2.5, 2.5, 47.125, 100.0, 5000.0]
 CELLS = [None, "", " ", "--", "n/a", "nan", "1d", "0", "1,234.500", "-3.200", " 7.5 ", "2.5e3"]

@@ -48,7 +48,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared: bool = True
     for n, (name, rows) in enumerate(sheets.items()):
         target = f"worksheets/sheet{len(sheets) - n}.xml"
         data = rows if isinstance(rows, str) else "".join(row(*r) for r in enumerate(rows, 1))
-        members[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        members[f"xl/{target}"] = sheet
         tabs += f'<sheet name={quoteattr(name)} r:id="r{n}"/>'
         links += f'<Relationship Id="r{n}" Type="{LINKS}/worksheet" Target="{target}"/>'
     book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
@@ -83,7 +84,9 @@ def deliveries(kind: str, *contents: bytes | None, first_id: int = 1) -> list[di
 
 def odd_deliveries() -> list[dict]:
     """For every kind, files that are unusual but sound, and files that are broken in every way."""
-    temperatures = "HadCRUT5 (degC),Year\r\n0.5,1999\r\n\r\n-1e-1,2000\nNA,2001\n0.7,2000\n1d,\n0.7,2004"
+    temperatures = (
+        "HadCRUT5 (degC),Year\r\n0.5,1999\r\n\r\n-1e-1,2000\nNA,2001\n0.7,2000\n1d,\n0.7,2004"
+    )
     panel = (
         '\ufeffUnnamed: 0,year,"iso_code",country,,co2,co2_per_capita,unnamed source\n'
         '0,2020,NA,"Côte, ""d\'Or""",x,1.5,"2.5", padded \n'
@@ -93,14 +96,23 @@ def odd_deliveries() -> list[dict]:
     )
     release = (
         "ISO\tWEO Subject Code\tCountry\t2021\t20222\t2022\r\n"
-        'ØRE\tNGDPD\t"Île\t1,234.5\tx\t n/a\r\nshort\tline\r\n\t\t\t\t\t-2\r\n\r\nEnd of release\r\n'
+        'ØRE\tNGDPD\t"Île\t1,234.5\tx\t n/a\r\n'
+        "short\tline\r\n\t\t\t\t\t-2\r\n\r\nEnd of release\r\n"
     )
     header = ["Rank", "Share in %", "Country", "unit", "Production 2020"]
     lines = [[1, 60.5, " Chile ", "t", 1200], [], [2, "n/a", None, "t", "none"], [3, 100, "Total"]]
     sheets = {name: [["Title"], header, *lines] for name in ["Gold", *TRANSITION_MINERALS]}
-    events = [[2020, "Flood", "AAA", 10], ["2020", "Flood", "AAA"], [], [2021.0, "Storm", None, 1.5e3]]
-    events += [["soon", " Drought", "B&B", "many"], [None, None, None, None, "note"], [1999, "Flood"]]
-    shapes = [["geometry", "code"], ['{"a": "é"}', "AAA"], ["again", "AAA"], [None, "B"], ["x", None]]
+    events = [
+        [2020, "Flood", "AAA", 10],
+        ["2020", "Flood", "AAA"],
+        [],
+        [2021.0, "Storm", None, 1.5e3],
+        ["soon", " Drought", "B&B", "many"],
+        [None, None, None, None, "note"],
+        [1999, "Flood"],
+    ]
+    shapes = [["geometry", "code"], ['{"a": "é"}', "AAA"], ["again", "AAA"]]
+    shapes += [[None, "B"], ["x", None]]
     sound = {
         "temperature_csv": [
             temperatures.encode(),
@@ -144,8 +156,15 @@ def odd_deliveries() -> list[dict]:
         "geometry_json": [
             json.dumps(shapes).encode(),
             json.dumps([shapes[0], ["newer", "B"]], indent=1, ensure_ascii=False).encode(),
-            *(b"[]", b"null", b'{"rows": 6}', b'[["geometry", "code"], ["lone"]]', b'[["a","b"], 5]'),
-            *(b"[['a', 'b']]", b'[["a", "b"]] trailing', b'[["a", "b"]], []', b" "),
+            b"[]",
+            b"null",
+            b'{"rows": 6}',
+            b'[["geometry", "code"], ["lone"]]',
+            b'[["a","b"], 5]',
+            b"[['a', 'b']]",
+            b'[["a", "b"]] trailing',
+            b'[["a", "b"]], []',
+            b" ",
         ],
         "shapefile": [b"whatever"],
     }

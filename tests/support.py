@@ -29,7 +29,10 @@ def make(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> D
     ``schema`` is DDL or the name of a source table.
     """
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    records = [r if isinstance(r, Mapping) else dict(zip(fields.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 

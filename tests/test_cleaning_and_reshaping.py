@@ -71,7 +71,8 @@ def test_latest_per_group_agrees_with_pandas(table):
 
 
 def test_dedupe_keeps_whole_rows_and_null_keys(table):
-    df = table("k string, seq int, v int", [("A", 2, None), ("A", 1, 7), (None, 3, 8), (None, 4, 9)])
+    rows = [("A", 2, None), ("A", 1, 7), (None, 3, 8), (None, 4, 9)]
+    df = table("k string, seq int, v int", rows)
     assert_rows(latest.dedupe_by_key(df, "k", "seq"), [("A", 1, 7), (None, 3, 8)])
     assert_rows(latest.dedupe_by_key(df, "k", "seq", "last"), [("A", 2, None), (None, 4, 9)])
     with pytest.raises(ValueError, match="keep"):

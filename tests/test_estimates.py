@@ -37,7 +37,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
         assert events == len(exact[key])
         for share, value in zip([0.5, 0.9, 0.99], quantiles, strict=True):
             assert value in exact[key]
-            assert np.mean(exact[key] < value) - 0.002 <= share <= np.mean(exact[key] <= value) + 0.002
+            assert np.mean(exact[key] < value) <= share + 0.002
+            assert np.mean(exact[key] <= value) >= share - 0.002
 
 
 def test_distinct_counts_are_close(spark, folder):
@@ -117,14 +118,16 @@ def test_risky_countries_get_the_higher_probability(spark, sample_dir):
 def test_a_countrys_own_rating_does_not_move_its_probability(table, size):
     random = Random(0)
     exposure = {f"C{n}": random.random() for n in range(size)}
-    members = MEMBER_PATHS["vulnerability"], MEMBER_PATHS["readiness"]
-    scores = table(SCORES, [(m, c, x + random.random()) for c, x in exposure.items() for m in members])
+    paths = MEMBER_PATHS["vulnerability"], MEMBER_PATHS["readiness"]
+    rows = [(member, code, x + random.random()) for code, x in exposure.items() for member in paths]
+    scores = table(SCORES, rows)
     countries = table("countries", [dict(iso3=code, name_short=code) for code in exposure])
     ratings = {code: "High" if x > 0.5 else "Low" for code, x in exposure.items()}
 
     def first_country(rating):
         lines = [dict(seq=0, c0=code, c2=own) for code, own in (ratings | {"C0": rating}).items()]
-        return debt_risk(scores, table("debt_grid", lines), countries).where("iso_code = 'C0'").first()
+        risks = debt_risk(scores, table("debt_grid", lines), countries)
+        return risks.where("iso_code = 'C0'").first()
 
     high, low = first_country("In debt distress"), first_country("Moderate")
     assert (high.high_risk, low.high_risk) == (True, False)

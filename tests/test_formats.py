@@ -16,7 +16,8 @@ from tests.support import assert_rows, listed
 
 
 def test_a_zipped_csv_is_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "a.zip").write_bytes(archive({"medium.csv": "Time,LocID,Total.1Jan\n2050,562,66.1\n"}))
+    projections = "Time,LocID,Total.1Jan\n2050,562,66.1\n"
+    (tmp_path / "a.zip").write_bytes(archive({"medium.csv": projections}))
     (tmp_path / "b.zip").write_bytes(archive({"high.csv": ""}))
     fields = [Field("LocID", "loc_id", "bigint"), Field("Total.1Jan", "people.k", "double")]
     decoded = ZippedCsv(["medium.csv"], fields).decode(files_in_folder(spark, str(tmp_path), "zip"))
@@ -28,7 +29,8 @@ def test_a_zipped_csv_is_read_from_a_folder(spark, tmp_path):
 def test_year_wide_text_in_another_dialect(table):
     files = table("source_files", deliveries("text", b"code|2020|2021\nA|1|\n"))
     rows = data_rows(YearWideText([Field("code", "code")], "|", "\n").decode(files))
-    assert_rows(year_cells(rows).select("code", "year", "cell"), [("A", 2020, "1"), ("A", 2021, None)])
+    cells = year_cells(rows).select("code", "year", "cell")
+    assert_rows(cells, [("A", 2020, "1"), ("A", 2021, None)])
 
 
 def test_cells_as_spreadsheet_programs_write_them(table):
@@ -66,12 +68,14 @@ def test_rejections_name_what_is_at_fault(table):
     twice = "ISO3,Name,2020\nAAA,Aa,1\nAAA,Aa,2\n"
     archives = index_archive(food=None), index_archive(water="ISO3\nA\n"), index_archive(gain=twice)
     files = table("source_files", deliveries("index_zip", *archives))
-    assert listed(readers.read_index_archives(files).rejected.orderBy("file_id").select("detail")) == [
+    rejected = readers.read_index_archives(files).rejected
+    assert listed(rejected.orderBy("file_id").select("detail")) == [
         ("no member 'resources/vulnerability/food.csv'",),
         ("resources/vulnerability/water.csv differs from resources/gain/gain.csv in length",),
         ("resources/gain/gain.csv repeats a code",),
     ]
     layout = Workbook([Field("Code", "code")], sheets=["List"])
-    books = table("source_files", deliveries("book", workbook({"Cover": []}), workbook({"List": []})))
+    contents = workbook({"Cover": []}), workbook({"List": []})
+    books = table("source_files", deliveries("book", *contents))
     details = verdicts(layout.decode(books)).select("detail")
     assert_rows(details, [("no sheet 'List'",), ("sheet 'List' has no header 'Code'",)])

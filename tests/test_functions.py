@@ -79,7 +79,8 @@ def test_calendar_follows_utc_not_the_session(table):
 
 
 def test_the_year_before_is_null_after_a_gap(table):
-    series = table("k int, year int, v int", [(1, 2000, 5), (1, 2001, 6), (1, 2003, 7), (2, 2004, 8)])
+    rows = [(1, 2000, 5), (1, 2001, 6), (1, 2003, 7), (2, 2004, 8)]
+    series = table("k int, year int, v int", rows)
     expected = [(5, None), (6, 5), (7, None), (8, None)]
     assert_rows(series.select("v", year_before("v", "k")), expected)
 
@@ -91,8 +92,8 @@ def test_clues_are_the_longest_fixed_texts(apply):
 
 def test_clues_never_rule_out_a_text_that_matches(table):
     random = Random(0)
-    pieces = [*"aaabbbc .|()[]^$?*+\\{}-&", "(?i)", "(?:", "(?!", "(?x)", "{0}", "{1,2}", "[^a]", "A"]
-    pieces += ["(a|b)", "[ab]", r"\b", r"\Q", r"\E", r"\1", r"\x61", r"\p{L}", "#"]
+    pieces = [*"aaabbbc .|()[]^$?*+\\{}-&", "(?i)", "(?:", "(?!", "(?x)", "{0}", "{1,2}", "[^a]"]
+    pieces += ["A", "(a|b)", "[ab]", r"\b", r"\Q", r"\E", r"\1", r"\x61", r"\p{L}", "#"]
     patterns = ["".join(random.choices(pieces, k=random.randint(1, 7))) for _ in range(20_000)]
     texts = {"".join(random.choices("aaabbc ]|)", k=random.randint(0, 5))) for _ in range(80)}
     pattern, text = F.col("pattern"), F.col("text")

@@ -20,7 +20,8 @@ def countries(table):
 
 def test_the_last_lookup_row_wins_and_no_row_is_added(table):
     df = table("code string, v int", [("A", 0), ("A", 0), ("B", 0), (None, 0)])
-    lookup = table("k string, v int, seq int", [("A", 1, 1), ("A", None, 2), ("B", 3, 3), (None, 4, 4)])
+    entries = [("A", 1, 1), ("A", None, 2), ("B", 3, 3), (None, 4, 4)]
+    lookup = table("k string, v int, seq int", entries)
     joined = joins.lookup_join(df, lookup, "code", "k", order="seq")
     assert_rows(joined, [("A", None), ("A", None), ("B", 3), (None, None)])
 
@@ -34,7 +35,8 @@ def test_natural_join_matches_missing_keys(table):
 
 
 def test_as_of_join_looks_back_only_so_far(table):
-    df = table("k string, year int", [("A", 1999), ("A", 2000), ("A", 2002), ("A", 2003), (None, 2000)])
+    rows = [("A", 1999), ("A", 2000), ("A", 2002), ("A", 2003), (None, 2000)]
+    df = table("k string, year int", rows)
     history = table("k string, year int, v int", [("A", 2000, 7), ("A", 2004, 8), (None, 2000, 9)])
     matched = joins.as_of_join(df, history, "k", max_age=2)
     assert [v for *_, v in listed(matched.orderBy("k", "year"))] == [None, None, 7, 7, None]
@@ -76,7 +78,7 @@ def test_names_resolve_by_equality_before_patterns(table, countries, max_inline_
         ("FJI", "exact", "FJI"),
         ("Georgia", "ambiguous", None),
         ("Republic of Niger", "ambiguous", None),
-        ("Kenya ", "unmatched", None),
+        ("Kenya\u00a0", "unmatched", None),
         ("(unclosed", "unmatched", None),
         ("", "unmatched", None),
         (None, "unmatched", None),
@@ -100,7 +102,8 @@ def test_close_pairs_misses_none_at_any_length(table):
     def misspell(text):
         for _ in range(random.randint(0, 3)):
             place = random.randint(0, len(text))
-            text = text[:place] + random.choice(["", *letters]) + text[place + random.randint(0, 1) :]
+            inserted, removed = random.choice(["", *letters]), random.randint(0, 1)
+            text = text[:place] + inserted + text[place + removed :]
         return text
 
     lengths = [0, 1, 2, 3, 5, 9, 38, 39, 40, 41, 42, 43, 70] * 2

@@ -30,12 +30,14 @@ def many_tasks(spark):
 @pytest.fixture
 def scores():
     random = Random(0)
-    return [(random.choice(["A", "A", "B", None]), random.choice([None, *range(9)])) for _ in range(400)]
+    groups, values = ["A", "A", "B", None], [None, *range(9)]
+    return [(random.choice(groups), random.choice(values)) for _ in range(400)]
 
 
 def ranked(scores, grouped):
     seen = Counter()
-    for group, score in sorted(scores, key=lambda row: (row[1] is None, -(row[1] or 0), row[0] or "Z")):
+    best_first = sorted(scores, key=lambda row: (row[1] is None, -(row[1] or 0), row[0] or "Z"))
+    for group, score in best_first:
         seen[group if grouped else 0] += 1
         yield group, score, seen[group if grouped else 0]
 

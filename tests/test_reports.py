@@ -56,7 +56,7 @@ def test_a_refresh_writes_eight_reports_in_order_and_logs_once(published):
 
 
 @pytest.mark.parametrize("report", REFRESHED, ids=lambda report: report.name)
-def test_a_refresh_writes_what_the_report_alone_does(spark, sample_dir, published, tmp_path, report):
+def test_a_refresh_writes_what_a_report_alone_does(spark, sample_dir, published, tmp_path, report):
     report.publish(Sources(spark, sample_dir), str(tmp_path))
     alone, refreshed = written(tmp_path, report.name), written(published[0], report.name)
     assert alone
@@ -82,11 +82,11 @@ def test_outputs_are_ordered_across_their_files(published, name):
 
 
 def test_population_growth_is_written_fastest_first(spark, sample_dir, tmp_path):
-    report_population_growth(spark, sample_dir, str(tmp_path), top=7, end=2100)
+    report_population_growth(spark, sample_dir, str(tmp_path), top=7, end=2100, legend_headers=True)
     records = written(tmp_path, "population_growth")
     changes = [float(record["change"]) for record in records]
     assert len(changes) == 7 and changes == sorted(changes, reverse=True)
-    assert "pop_2100" in records[0]
+    assert list(records[0]) == ["location", "2022", "2100", "change", "pop_2022", "pop_2100"]
 
 
 def test_a_failed_refresh_logs_nothing_and_needs_no_cleanup(spark, awkward_dir, tmp_path):
@@ -95,7 +95,8 @@ def test_a_failed_refresh_logs_nothing_and_needs_no_cleanup(spark, awkward_dir,
             refresh(spark, awkward_dir, str(tmp_path), {"index_scores": str(tmp_path / "absent")})
 
     def status():
-        return publication_status(spark, str(tmp_path)).select("position", "published", "log_entries")
+        reports = publication_status(spark, str(tmp_path))
+        return reports.select("position", "published", "log_entries")
 
     refresh_without_the_index()
     assert_rows(status(), [(n, n <= 2, 0) for n in range(1, 9)])
@@ -141,7 +142,8 @@ def test_storms_are_hidden_but_count_in_the_total(table, countries):
         ("NER", "Drought", 10, 1, "Niger", 1.0),
         ("NER", "Total", 65, 3, "Niger", 6.5),
     ]
-    assert_rows(charts.climate_events(*inputs, start_year=2021), [("NER", "Total", 55, 2, "Niger", 5.5)])
+    since_2021 = charts.climate_events(*inputs, start_year=2021)
+    assert_rows(since_2021, [("NER", "Total", 55, 2, "Niger", 5.5)])
 
 
 @pytest.mark.parametrize(

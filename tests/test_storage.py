@@ -20,7 +20,7 @@ from tests.support import assert_rows, at, listed, settings
 
 
 def test_any_text_survives_csv(spark, table, tmp_path):
-    characters = 'a",\r\n\\ #\0﻿'
+    characters = 'a",\r\n\\ #\0\ufeff'
     texts = [None, *("".join(text) for n in range(4) for text in product(characters, repeat=n))]
     rows = [(text, 40099462.1, at("2022-01-01T00:00:00.000001"), text) for text in texts]
     rows.append((None,) * 4)
@@ -40,13 +40,15 @@ def test_the_export_is_ordered_across_its_files(spark, awkward_dir, tmp_path):
         with part.open(newline="", encoding="utf-8") as text:
             for record in csv.DictReader(text):
                 code, affected = record["iso_code"], float(record["total_affected"] or "-inf")
-                keys.append((not code, code, -affected, int(record["record_id"]), record["updated_at"]))
+                version = int(record["record_id"]), record["updated_at"]
+                keys.append((not code, code, -affected, *version))
     assert len(parts) > 1 and keys == sorted(keys)
 
 
 def test_the_long_panel_reads_as_one_table_divided_by_source(spark, awkward_dir, tmp_path):
     panel = unified_long_panel(spark, awkward_dir, str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path / "long_panel")).select(panel.columns), listed(panel))
+    stored = spark.read.parquet(str(tmp_path / "long_panel"))
+    assert_rows(stored.select(panel.columns), listed(panel))
 
 
 def test_one_series_is_rewritten_and_loaded_without_the_others(spark, table, tmp_path):
@@ -103,7 +105,8 @@ def test_landing_skips_finished_files_and_redoes_a_stopped_batch(table, tmp_path
     files[0]["content"] = None
     tables = land_files(table("source_files", files), str(tmp_path))
     kind = "temperature_csv"
-    assert_rows(landing_report(tables), [(1, kind, True, 2), (2, kind, False, 0), (3, kind, True, 2)])
+    report = [(1, kind, True, 2), (2, kind, False, 0), (3, kind, True, 2)]
+    assert_rows(landing_report(tables), report)
     stored = landed_rows(tables[kind]).select("file_id", "row_no", "year")
     assert_rows(stored, [(1, 1, 2000), (1, 2, 2001), (3, 1, 2000), (3, 2, 2001)])
     rejected = tables[kind].where("section = 'rejected'").select("file_id", "detail")

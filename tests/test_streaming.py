@@ -99,7 +99,8 @@ def test_alerts_on_realistic_tables(spark, sample_dir):
 def test_an_alert_is_raised_in_the_batch_that_reaches_the_threshold(spark, table, tmp_path):
     people = dict(seq=1, db_code=2, indicator="SP.POP.TOTL", iso_code="NER", year=2021, value=1e3)
     context = table("indicators", [people]), table("countries", TABLES["countries"])
-    flood, alert = dict(iso_code="NER", year=2021, disaster_type="Flood"), ("NER", 2021, "Niger", 1e3, 10)
+    flood = dict(iso_code="NER", year=2021, disaster_type="Flood")
+    alert = ("NER", 2021, "Niger", 1e3, 10)
     batches = [([(1, 4), (1, 6)], []), ([(1, 2), (2, 4)], [alert]), ([(3, 50)], [alert])]
     for n, (reports, expected) in enumerate(batches):
         rows = [flood | dict(record_id=record, total_affected=hit) for record, hit in reports]
@@ -113,7 +114,8 @@ def test_each_workbook_is_ingested_once_and_a_bad_one_is_set_aside(spark, tmp_pa
     files = deliveries("disaster_xlsx", books[0], books[1][:99], books[2])
     for landed in (files[:2], files[2:], []):
         for file in landed:
-            save(tmp_path / f"source_files.parquet/{file['file_id']}.parquet", "source_files", [file])
+            part = tmp_path / f"source_files.parquet/{file['file_id']}.parquet"
+            save(part, "source_files", [file])
         stream = Sources(spark, str(tmp_path)).stream("source_files", bytes_per_batch=1)
         stored = ingest(stream, "disaster_xlsx", str(tmp_path / "output"))
     assert_rows(
