@@ -34,8 +34,8 @@ def running_totals(country_panel: DataFrame, countries: DataFrame) -> DataFrame:
         F.sum("co2").over(so_far).alias("cumulative_co2"),
         percent_change(year_before("co2", "iso_code"), "co2").alias("growth_pct"),
     )
-    world = stage(yearly.groupBy("year").agg(F.sum("co2").alias("world_co2")), "world")
-    shares = lookup_join(histories, world, "year")
+    world = keep_countries(measured, countries).groupBy("year").agg(F.sum("co2").alias("world_co2"))
+    shares = lookup_join(histories, stage(world, "world"), "year")
     return shares.withColumn("share_global_pct", percent_of("co2", "world_co2")).drop("world_co2")
 
 

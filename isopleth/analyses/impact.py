@@ -14,7 +14,7 @@ from isopleth.operators.graphs import connected_components
 from isopleth.operators.joins import as_of_join, lookup_join
 from isopleth.operators.latest import dedupe_by_key
 from isopleth.operators.ranking import ascending, descending, top_k_per_group
-from isopleth.sources.disasters import current_climate_events, current_records
+from isopleth.sources.disasters import current_climate_events, current_records_where
 from isopleth.sources.indicators import latest_population
 from isopleth.sources.outlook import gdp_history
 from isopleth.sources.panel import panel_measures
@@ -117,8 +117,9 @@ def drought_zones(disasters: DataFrame, countries: DataFrame, since: int = 2000)
     Each country of a drought is linked to just one of them, so links grow with the records and not
     with their pairs.
     """
-    records = current_records(disasters, "disaster_id", "iso_code", "year", "disaster_type")
-    droughts = records.where((F.col("disaster_type") == "Drought") & (F.col("year") >= since))
+    is_drought = (F.col("disaster_type") == "Drought") & (F.col("year") >= since)
+    needed = ["disaster_id", "iso_code", "year", "disaster_type"]
+    droughts = current_records_where(disasters, is_drought, *needed)
     hit = stage(keep_countries(droughts.select("disaster_id", "iso_code").distinct(), countries))
     hubs = hit.groupBy("disaster_id").agg(F.min("iso_code").alias("hub"))
     links = lookup_join(hit, hubs, "disaster_id", how="inner").select("iso_code", "hub")

@@ -62,7 +62,7 @@ def affected_estimates(disasters: DataFrame, indicators: DataFrame, since: int =
     """
     sizes = ["total_deaths", "damage_kusd", "population"]
     events = current_climate_events(disasters, "year", "iso_code", "total_affected", *sizes[:2])
-    events = add_population(drop_missing(events, "year"), indicators).drop("iso_code", "updated_at")
+    events = add_population(drop_missing(events, "year"), indicators).drop("iso_code")
     hazards = [(F.col("disaster_type") == name).cast("double") for name in CLIMATE_HAZARDS[1:]]
     terms = F.array(*hazards, *(term for name in sizes for term in _magnitude(name)))
     examples = stage(events, "events").withColumns(

@@ -9,7 +9,8 @@ from isopleth.functions.windows import year_before
 from isopleth.operators.aggregates import group_sum_count
 from isopleth.operators.cleaning import drop_missing, fill_missing, project
 from isopleth.operators.countries import NAME_AND_CONTINENT, NOT_FOUND, join_countries
-from isopleth.operators.enrich import add_lookups
+from isopleth.operators.enrich import add_lookups, merge_lookups
+from isopleth.operators.joins import lookup_join
 from isopleth.operators.latest import most_recent_observation
 from isopleth.operators.ranking import ascending, descending, ordinal_rank
 from isopleth.operators.reshape import unpivot_measures, unpivot_years
@@ -21,6 +22,7 @@ from isopleth.sources.indicators import MAIN_DATABASE, latest_population, latest
 from isopleth.sources.outlook import latest_gdp
 from isopleth.sources.panel import panel_measures
 from isopleth.sources.projections import MAIN_VARIANT
+from isopleth.storage.folders import stage
 
 
 def add_country_context(
@@ -31,15 +33,18 @@ def add_country_context(
     indicators: DataFrame,
     outlook: DataFrame,
 ) -> DataFrame:
-    """Add name, continent, income level, debt rating, population and GDP, in a single join."""
-    enriched = add_lookups(
-        df,
+    """Add name, continent, income level, debt rating, population and GDP, in a single join.
+
+    The context is stored first. Spark then knows its size, and leaves ``df`` in place if it can.
+    """
+    context = merge_lookups(
         _named(countries),
         latest_income_levels(income_groups),
         latest_debt_ratings(debt_grid, countries),
         latest_population(indicators),
         latest_gdp(outlook, measures="gdp").drop("gdp_year"),
     )
+    enriched = lookup_join(df, stage(context, "context"), "iso_code")
     return fill_missing(enriched, dict.fromkeys(NAME_AND_CONTINENT.values(), NOT_FOUND))
 
 

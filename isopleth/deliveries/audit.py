@@ -12,31 +12,31 @@ UNKNOWN_KIND = {"status": "unknown", "detail": "no reader for this kind"}
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """The verdict on each file, its size, and whether its path has landed again since.
+    """The diagnosis of each file, its size, and whether its path has landed again since.
 
-    The content of all kinds is judged in one pass.
+    The content of all kinds is examined in one pass.
     """
     kind, content = F.col("kind"), F.col("content")
     # Spark calls a Python function on every row, so each format is shown only its own files.
     by_kind = (
-        F.when(kind == name, file_format.verdict(F.when(kind == name, content)))
+        F.when(kind == name, file_format.diagnosis(F.when(kind == name, content)))
         for name, file_format in KINDS.items()
     )
     unknown = F.struct(*(F.lit(text).alias(name) for name, text in UNKNOWN_KIND.items()))
-    judged = spread(files).select(
+    examined = spread(files).select(
         "file_id",
         "kind",
         "path",
         F.length(content).cast("long").alias("size_bytes"),
-        F.coalesce(*by_kind, unknown).alias("verdict"),
+        F.coalesce(*by_kind, unknown).alias("diagnosis"),
     )
     newest = files.groupBy("kind", "path").agg(F.max("file_id").alias("newest_id"))
-    return lookup_join(judged, newest, ["kind", "path"]).select(
+    return lookup_join(examined, newest, ["kind", "path"]).select(
         "file_id",
         "kind",
         "path",
-        "verdict.status",
+        "diagnosis.status",
         "size_bytes",
         (F.col("newest_id") > F.col("file_id")).alias("superseded"),
-        "verdict.detail",
+        "diagnosis.detail",
     )

@@ -1,10 +1,10 @@
 """File formats, each described by the fields that a reader needs from it.
 
-``verdict`` judges a file's content: its ``status`` is ``ok``, ``empty``, ``damaged`` (it cannot be
-decoded) or ``incomplete`` (it lacks something needed), and ``detail`` names the fault.
+``diagnosis`` examines a file's content: its ``status`` is ``ok``, ``empty``, ``damaged`` (it cannot
+be decoded) or ``incomplete`` (it lacks something needed), and ``detail`` names the fault.
 
-``decode`` gives the verdicts and the data in one pass. Every file has exactly one row with a
-``status``, and an accepted file also has its data rows, whose ``status`` is null. ``verdicts`` and
+``decode`` gives the diagnoses and the data in one pass. Every file has exactly one row with a
+``status``, and an accepted file also has its data rows, whose ``status`` is null. ``diagnoses`` and
 ``data_rows`` take the two apart.
 """
 
@@ -39,12 +39,12 @@ from isopleth.operators.cleaning import is_unnamed
 cloudpickle.register_pickle_by_value(containers)
 
 OK = "ok"
-VERDICT = ("file_id", "path", "status", "detail")
+DIAGNOSIS = ("file_id", "path", "status", "detail")
 
 
-def verdicts(decoded: DataFrame) -> DataFrame:
+def diagnoses(decoded: DataFrame) -> DataFrame:
     """One row per file, with its ``status`` and ``detail``."""
-    return decoded.where(F.col("status").isNotNull()).select(*VERDICT)
+    return decoded.where(F.col("status").isNotNull()).select(*DIAGNOSIS)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -72,15 +72,15 @@ class Field:
 
 
 class Format(ABC):
-    """A way of judging and decoding the ``content`` of deliveries."""
+    """A way of examining and decoding the ``content`` of deliveries."""
 
     @abstractmethod
-    def verdict(self, content: Column) -> Column:
+    def diagnosis(self, content: Column) -> Column:
         """A struct of ``status`` and ``detail``."""
 
     @abstractmethod
     def decode(self, files: DataFrame) -> DataFrame:
-        """The verdict on every file, and the data rows of those that are accepted."""
+        """The diagnosis of every file, and the data rows of those that are accepted."""
 
 
 class Text(Format):
@@ -88,9 +88,9 @@ class Text(Format):
 
     damage = "not UTF-8 text"
 
-    def verdict(self, content: Column) -> Column:
+    def diagnosis(self, content: Column) -> Column:
         # Inside a lambda the text is decoded once, however often the checks use it.
-        return F.transform(F.array(self._text(content)), lambda text: self._judge(content, text))[0]
+        return F.transform(F.array(self._text(content)), partial(self._diagnose, content))[0]
 
     def _text(self, content: Column) -> Column:
         """The content as text; null if it is damaged."""
@@ -100,25 +100,25 @@ class Text(Format):
     def _lack(self, text: Column) -> Column:
         """What the text lacks; null if it has all that is needed."""
 
-    def _judge(self, content: Column, text: Column) -> Column:
-        def verdict(status: str, detail: Column | str | None) -> Column:
+    def _diagnose(self, content: Column, text: Column) -> Column:
+        def diagnosis(status: str, detail: Column | str | None) -> Column:
             return F.struct(F.lit(status).alias("status"), F.lit(detail).alias("detail"))
 
         lack = self._lack(text)
         return (
-            F.when(content.isNull() | (F.length(content) == 0), verdict("empty", "no content"))
-            .when(text.isNull(), verdict("damaged", self.damage))
-            .when(lack.isNotNull(), verdict("incomplete", lack))
-            .otherwise(verdict(OK, None))
+            F.when(content.isNull() | (F.length(content) == 0), diagnosis("empty", "no content"))
+            .when(text.isNull(), diagnosis("damaged", self.damage))
+            .when(lack.isNotNull(), diagnosis("incomplete", lack))
+            .otherwise(diagnosis(OK, None))
         )
 
     def _open(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``_verdict`` and, if it is accepted, its ``_text``."""
+        """Add each file's ``_diagnosis`` and, if it is accepted, its ``_text``."""
         content, text = F.col("content"), F.col("_text")
         return (
             files.withColumn("_text", self._text(content))
-            .withColumn("_verdict", self._judge(content, text))
-            .withColumn("_text", F.when(F.col("_verdict.status") == OK, text))
+            .withColumn("_diagnosis", self._diagnose(content, text))
+            .withColumn("_text", F.when(F.col("_diagnosis.status") == OK, text))
         )
 
 
@@ -131,7 +131,7 @@ class Csv(Text):
     def decode(self, files: DataFrame) -> DataFrame:
         records = self._records(files, _places(F.col("_header"), self.fields))
         values = _csv_values(self.fields)
-        return with_costly_columns(records, values).select(*VERDICT, "row_no", *columns(values))
+        return with_costly_columns(records, values).select(*DIAGNOSIS, "row_no", *columns(values))
 
     def named_cells(self, files: DataFrame) -> DataFrame:
         """One row per data record and column that has a real header, whatever the file's columns.
@@ -189,7 +189,7 @@ class YearWideText(Text):
             with_costly_columns(lines, {"_fields": split_at(F.col("_item"), self.separator)})
             .where(F.col("status").isNotNull() | (F.size(fields) == F.col("_width")))
             .select(
-                *VERDICT,
+                *DIAGNOSIS,
                 (F.col("_n") + 1).alias("line_no"),
                 *values,
                 "years",
@@ -217,7 +217,7 @@ class JsonTable(Text):
 
     def decode(self, files: DataFrame) -> DataFrame:
         return _itemise(self._open(files), self._rows(F.col("_text"))).select(
-            *VERDICT,
+            *DIAGNOSIS,
             F.col("_n").alias("position"),
             *(F.get("_item", n).alias(name) for n, name in enumerate(self.names)),
         )
@@ -247,20 +247,20 @@ class Container(Format):
     def _unpacker(self) -> containers.Unpacker:
         """The function that takes the rows out of one opened file."""
 
-    def verdict(self, content: Column) -> Column:
+    def diagnosis(self, content: Column) -> Column:
         unpacker = self._unpacker()
         unpack = containers.unpack
 
         @F.arrow_udf("status string, detail string")
-        def judge(contents: pa.Array) -> pa.Array:
+        def examine(contents: pa.Array) -> pa.Array:
             found = [unpack(content.as_py(), unpacker)[:2] for content in contents]
             return pa.array(found, pa.struct({"status": pa.string(), "detail": pa.string()}))
 
-        return judge(content)
+        return examine(content)
 
     def _unpack(self, files: DataFrame, cells: dict[str, pa.DataType]) -> DataFrame:
         text = pa.string()
-        schema = pa.schema({"file_id": pa.int64(), **dict.fromkeys(VERDICT[1:], text), **cells})
+        schema = pa.schema({"file_id": pa.int64(), **dict.fromkeys(DIAGNOSIS[1:], text), **cells})
         unpack = partial(containers.unpack_batches, unpacker=self._unpacker(), schema=schema)
         contents = files.select("file_id", "path", "content")
         return contents.mapInArrow(unpack, from_arrow_schema(schema))
@@ -291,7 +291,7 @@ class ZippedCsv(Container):
             .where(F.col("status").isNotNull() | (F.col("row_no") > 0))
             .withColumn("_fields", csv_fields(F.col("_record")))
             .select(
-                *VERDICT,
+                *DIAGNOSIS,
                 "member_path",
                 "row_no",
                 *(value.alias(name) for name, value in _csv_values(self.fields).items()),
@@ -340,10 +340,10 @@ def _lacking(header: Column, fields: Sequence[Field]) -> Column:
 
 
 def _itemise(opened: DataFrame, items: Column) -> DataFrame:
-    """One row per ``_item`` of a file. Item ``_n`` = 0, the header, carries the file's verdict."""
+    """One row per ``_item`` of a file. Item ``_n`` = 0, the header, carries the diagnosis."""
     rows = opened.select("*", F.posexplode_outer(items).alias("_n", "_item"))
-    verdict = F.when(F.coalesce("_n", F.lit(0)) == 0, F.col("_verdict"))
-    return rows.withColumns({"status": verdict["status"], "detail": verdict["detail"]})
+    diagnosis = F.when(F.coalesce("_n", F.lit(0)) == 0, F.col("_diagnosis"))
+    return rows.withColumns({"status": diagnosis["status"], "detail": diagnosis["detail"]})
 
 
 def _places(header: Column, fields: Sequence[Field]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.audit import UNKNOWN_KIND
-from isopleth.deliveries.formats import OK, VERDICT
+from isopleth.deliveries.formats import OK, DIAGNOSIS
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
@@ -66,5 +66,5 @@ def _decode(files: DataFrame, kind: str) -> DataFrame:
         decoded = KINDS[kind].decode(spread(of_kind(files, kind)))
         return decoded.withColumn("kind", F.lit(kind))
     strangers = files.where(~F.col("kind").isin(*KINDS))
-    verdict = {name: F.lit(text) for name, text in UNKNOWN_KIND.items()}
-    return strangers.withColumns(verdict).select(*VERDICT, "kind")
+    diagnosis = {name: F.lit(text) for name, text in UNKNOWN_KIND.items()}
+    return strangers.withColumns(diagnosis).select(*DIAGNOSIS, "kind")

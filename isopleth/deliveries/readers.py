@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import OK, VERDICT, Container, data_rows, verdicts, year_cells
+from isopleth.deliveries.formats import OK, DIAGNOSIS, Container, data_rows, diagnoses, year_cells
 from isopleth.deliveries.kinds import KINDS, newest_per_path, of_kind, spread
 from isopleth.functions.numbers import parse_decimal, parse_integer
 from isopleth.operators.cleaning import drop_missing, exclude_label
@@ -39,14 +39,14 @@ def read_kind(files: DataFrame, kind: str, *needed: str, newest_only: bool = Fal
         files = newest_per_path(files)
     decoded = file_format.decode(spread(files))
     if needed:
-        decoded = decoded.select(*VERDICT, *needed)
+        decoded = decoded.select(*DIAGNOSIS, *needed)
     if isinstance(file_format, Container):
         decoded = stage(decoded, kind)
-        judged = verdicts(decoded)
+        examined = diagnoses(decoded)
     else:
-        verdict = file_format.verdict(F.col("content"))
-        judged = files.select("file_id", "path", F.inline(F.array(verdict)))
-    return Intake(kind, data_rows(decoded), judged.where(F.col("status") != OK))
+        diagnosis = file_format.diagnosis(F.col("content"))
+        examined = files.select("file_id", "path", F.inline(F.array(diagnosis)))
+    return Intake(kind, data_rows(decoded), examined.where(F.col("status") != OK))
 
 
 def read_temperatures(files: DataFrame) -> Intake:
@@ -101,7 +101,7 @@ def read_index_archives(files: DataFrame) -> Intake:
 
 
 def _misaligned_archives(records: DataFrame) -> DataFrame:
-    """The verdict on each archive whose members cannot be set side by side."""
+    """The diagnosis of each archive whose members cannot be set side by side."""
     members = records.groupBy("file_id", "path", "member_path").agg(
         F.count("*").alias("length"), F.count_distinct(F.struct("iso_code")).alias("codes")
     )

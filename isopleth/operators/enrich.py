@@ -49,15 +49,16 @@ def add_debt_distress(
     return lookup_join(df, latest_debt_ratings(debt_grid, countries), code_col, "iso_code")
 
 
-def add_lookups(df: DataFrame, *lookups: DataFrame, code_col: str = "iso_code") -> DataFrame:
-    """Add several lookups, each with one row per ``iso_code``, in a single join.
-
-    They are merged at country grain first, so a large ``df`` moves at most once.
-    """
+def merge_lookups(*lookups: DataFrame) -> DataFrame:
+    """Set lookups that each have one row per ``iso_code`` side by side, in one shuffle."""
     stacked = union_all(lookups)
     added = (name for name in stacked.columns if name != "iso_code")
-    merged = stacked.groupBy("iso_code").agg(*(F.max(column(name)).alias(name) for name in added))
-    return lookup_join(df, merged, code_col, "iso_code")
+    return stacked.groupBy("iso_code").agg(*(F.max(column(name)).alias(name) for name in added))
+
+
+def add_lookups(df: DataFrame, *lookups: DataFrame, code_col: str = "iso_code") -> DataFrame:
+    """Add several lookups in a single join, so that a large ``df`` moves at most once."""
+    return lookup_join(df, merge_lookups(*lookups), code_col, "iso_code")
 
 
 def per_capita(

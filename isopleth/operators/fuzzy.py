@@ -15,32 +15,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isopleth.functions.numbers import total
 from isopleth.operators.names import match_names, name_key
 from isopleth.storage.folders import stage
 
 MAX_DISTANCE = 2
 _SHORT = 40
+_ROW_OVERHEAD_BYTES = 32
 
 
-def close_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
+def close_pairs(
+    texts: DataFrame, targets: DataFrame, max_broadcast_bytes: int = 32 * 2**20
+) -> DataFrame:
     """Every ``text`` and ``target`` that are at most two edits apart, with their ``distance``.
 
     The two tables hold distinct values in a column of that name.
     """
     text, target = F.col("text"), F.col("target")
+    longest = targets.agg(F.max(F.length(target))).scalar()
+    texts = stage(texts.select(text).where(F.length(text) <= longest + MAX_DISTANCE), "texts")
+
     # Spark's size estimates do not see that signing multiplies the rows. So the number of tasks is
-    # fixed here, and the hint below rules out a broadcast.
+    # fixed here, and the join is chosen by the measured size of the signed texts.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.select(text).repartition(tasks, text)
-    targets = targets.select(target).repartition(tasks, target)
-    probes = _deletions(texts.where(F.length(text) <= _SHORT + MAX_DISTANCE), text).union(
-        _thirds(texts.where(F.length(text) > _SHORT - MAX_DISTANCE), text, slack=MAX_DISTANCE)
-    )
-    index = _deletions(targets.where(F.length(target) <= _SHORT), target).union(
-        _thirds(targets.where(F.length(target) > _SHORT), target, slack=0)
-    )
+    probes = _signed(texts.repartition(tasks), text, slack=MAX_DISTANCE)
+    index = _signed(targets.select(target).repartition(tasks), target, slack=0)
+    [size] = probes.agg(total(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()
     return (
-        probes.hint("merge")
+        probes.hint("broadcast" if size <= max_broadcast_bytes else "merge")
         .join(index, "signature")
         .select(text, target, F.levenshtein(text, target, MAX_DISTANCE).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -59,7 +61,7 @@ def suggest_countries(df: DataFrame, countries: DataFrame, name_col: str = "name
         F.count("*").alias("holders"), F.min("iso3").alias("iso_code")
     )
     return (
-        close_pairs(stage(unmatched.select(F.col("name").alias("text"))), spellings)
+        close_pairs(unmatched.select(F.col("name").alias("text")), spellings)
         .join(spellings, "target")
         .groupBy(F.col("text").alias("name"), "distance")
         .agg(F.min("iso_code").alias("iso_code"), F.sum("holders").alias("candidates"))
@@ -69,6 +71,12 @@ def suggest_countries(df: DataFrame, countries: DataFrame, name_col: str = "name
     )
 
 
+def _signed(df: DataFrame, text: Column, slack: int) -> DataFrame:
+    """Sign short and long texts each their way; within ``slack`` of the limit, both ways."""
+    short, long = F.length(text) <= _SHORT + slack, F.length(text) > _SHORT - slack
+    return _deletions(df.where(short), text).union(_thirds(df.where(long), text, slack))
+
+
 def _deletions(df: DataFrame, text: Column) -> DataFrame:
     """Delete two positions in every way; position 0 stands for deleting nothing."""
     later, earlier = F.col("_later"), F.col("_earlier")

@@ -33,6 +33,19 @@ def dedupe_by_key(
     return winners.select(*(quoted(n) if n in keys else f"_row.{quoted(n)}" for n in df.columns))
 
 
+def last_row_if(df: DataFrame, by: Names, order: str, condition: Column) -> DataFrame:
+    """Keep each key's last row, without the ``order`` column, if that row meets the condition.
+
+    Filtering first would let an earlier row stand in. So rows that fail still compete, but they
+    are shuffled without their columns.
+    """
+    keys = columns(by)
+    rest = F.struct(*(quoted(name) for name in df.columns if name not in (*as_list(by), order)))
+    boxed = df.select(*keys, quoted(order), F.when(condition, rest).alias("_row"))
+    winners = boxed.groupBy(*keys).agg(F.max_by("_row", column(order)).alias("_row"))
+    return drop_missing(winners, "_row").select(*keys, "_row.*")
+
+
 def latest_per_group(
     df: DataFrame, by: Names, date_col: str = "date", tie_break: Names = ()
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,26 +35,13 @@ def pivot_strict(
     and a ``conflicts`` column counts such cells.
     """
     names = dict(labels) if isinstance(labels, Mapping) else {label: label for label in labels}
-    keys = columns(index)
-    cells, repeated = [], {}
-    for n, (label, name) in enumerate(names.items()):
-        given = column(on) == label
-        cells.append(F.max(F.when(given, column(value))).alias(name))
-        cells.append(F.count_if(given).alias(f"_n{n}"))
-        repeated[label] = F.col(f"_n{n}") > 1
-    wide = df.where(column(on).isin(list(names))).groupBy(*keys).agg(*cells)
-
+    wide = _pivot(df, index, on, value, list(names))
     if strict:
-        # The check is a filter, because an unused checking column would be optimised away.
-        first = F.coalesce(*(F.when(twice, str(label)) for label, twice in repeated.items()))
-        message = F.format_string("repeated cell: %s at %s", first, F.to_json(F.struct(*keys)))
-        checked = wide.where(F.assert_true(first.isNull(), message).isNull())
-        return checked.select(*keys, *columns(list(names.values())))
-    return wide.select(
-        *keys,
-        *(F.when(~repeated[label], column(name)).alias(name) for label, name in names.items()),
-        reduce(add, (twice.cast("int") for twice in repeated.values())).alias("conflicts"),
-    )
+        wide = _fail_on_repeats(wide, index, list(names))
+    headers = columns(list(names.values()))
+    cells = [f"if(_n{n} = 1, _v{n}, NULL) AS {header}" for n, header in enumerate(headers)]
+    conflicts = " + ".join(f"int(_n{n} > 1)" for n in range(len(names))) + " AS conflicts"
+    return wide.selectExpr(*columns(index), *cells, *([] if strict else [conflicts]))
 
 
 def unpivot_years(
@@ -118,12 +104,27 @@ def align_indicators(
     is that of left-joining them one by one, in a single shuffle. A key that a table repeats fails
     the job.
     """
-    require_columns(df, [*as_list(key), on, value])
-    # Boxing the value tells a row with an empty score from an absent row.
-    boxed = df.withColumn(value, F.struct(column(value).alias("cell")))
-    names = list(labels.values())
-    return (
-        pivot_strict(boxed, key, on, value, labels)
-        .where(column(names[0]).isNotNull())
-        .select(*columns(key), *(column(name)["cell"].alias(name) for name in names))
-    )
+    wide = _fail_on_repeats(_pivot(df, key, on, value, list(labels)), key, list(labels))
+    cells = (f"_v{n} AS {quoted(name)}" for n, name in enumerate(labels.values()))
+    return wide.where("_n0 > 0").selectExpr(*columns(key), *cells)
+
+
+def _pivot(df: DataFrame, index: Names, on: str, value: str, labels: list) -> DataFrame:
+    """For label ``i``, a value ``_v<i>`` and the number of rows ``_n<i>`` that gave one."""
+    require_columns(df, [*as_list(index), on, value])
+    slot = F.array_position(F.lit(labels), column(on)) - 1
+    slotted = df.where(column(on).isin(labels)).withColumn("_slot", slot)
+    figures = []
+    for n in range(len(labels)):
+        figures.append(F.expr(f"max(if(_slot = {n}, {quoted(value)}, NULL)) AS _v{n}"))
+        figures.append(F.expr(f"count(if(_slot = {n}, 1, NULL)) AS _n{n}"))
+    return slotted.groupBy(*columns(index)).agg(*figures)
+
+
+def _fail_on_repeats(wide: DataFrame, index: Names, labels: list) -> DataFrame:
+    """The check is a filter, because an unused checking column would be optimised away."""
+    repeats = " ".join(f"WHEN _n{n} > 1 THEN {n}" for n in range(len(labels)))
+    slot = F.expr(f"CASE {repeats} END")
+    cell = F.lit([str(label) for label in labels])[slot], F.to_json(F.struct(*columns(index)))
+    message = F.format_string("repeated cell: %s at %s", *cell)
+    return wide.where(F.assert_true(slot.isNull(), message).isNull())

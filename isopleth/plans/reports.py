@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from isopleth.reports import publish
+from isopleth.reports.changes import changed_figures
 from isopleth.sources.catalog import Sources
 from isopleth.storage.folders import work_folder
 
@@ -81,6 +82,11 @@ def report_population_growth(
     return _publish(publish.POPULATION_GROWTH, spark, data_dir, output, **options)
 
 
+def report_changes(spark: SparkSession, data_dir: str, since: str = "2022-12-01") -> DataFrame:
+    """The published country figures that differ from those of a refresh at an earlier time."""
+    return changed_figures(Sources(spark, data_dir, as_of=since), Sources(spark, data_dir))
+
+
 def _publish(
     report: publish.Report, spark: SparkSession, data_dir: str, output: str | None, **options: Any
 ) -> DataFrame:

@@ -1,0 +1,46 @@
+WITH states(state, moment) AS (
+    VALUES ('old', TIMESTAMPTZ '2022-12-01 00:00:00+00'), ('new', TIMESTAMPTZ 'infinity')
+),
+known AS (
+    SELECT state, iso_code, continent,
+        max(value) FILTER (indicator = 'SP.POP.TOTL') AS population,
+        max(value) FILTER (indicator = 'EG.ELC.ACCS.ZS') AS electricity,
+        max(value) FILTER (indicator = 'EG.CFT.ACCS.ZS') AS cooking,
+        max(value) FILTER (indicator = 'AG.LND.FRST.ZS') AS forest,
+        max(year) FILTER (indicator = 'AG.LND.FRST.ZS') AS forest_year
+    FROM (
+        SELECT * FROM fetches JOIN states ON fetched_at <= moment
+        WHERE db_code = 2 AND value IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY state, indicator, iso_code ORDER BY year DESC, seq DESC) = 1
+    )
+    JOIN countries ON iso_code = iso3 GROUP BY 1, 2, 3
+),
+impact AS (
+    SELECT state, iso_code, kind, sum(coalesce(total_affected, 0)) AS affected, count(*) AS events
+    FROM (
+        SELECT *, unnest([disaster_type, 'Total']) AS kind
+        FROM climate_rows JOIN states ON updated_at <= moment WHERE year >= 2020
+    )
+    WHERE kind <> 'Storm' GROUP BY 1, 2, 3
+),
+figures AS (
+    SELECT state, 'climate_events_africa' AS report, iso_code, kind AS disaster_type,
+        unnest(['total_affected', 'events', 'total_affected_per_capita']) AS figure,
+        unnest([affected, events, affected / population * 100]) AS amount
+    FROM impact JOIN known USING (state, iso_code)
+    WHERE continent = 'Africa' AND affected / nullif(population, 0) * 100 >= 1
+    UNION ALL
+    SELECT state, 'electricity_cooking', iso_code, NULL,
+        unnest(['cooking', 'electricity', 'population']),
+        unnest([cooking, round_even(electricity * 100, 0) / 100, population])
+    FROM known WHERE coalesce(cooking, electricity) IS NOT NULL
+    UNION ALL
+    SELECT state, 'forest_area', iso_code, NULL, unnest(['year', 'value']),
+        unnest([forest_year, forest])
+    FROM known JOIN shapes USING (iso_code) WHERE continent = 'Africa'
+)
+SELECT report, iso_code, disaster_type, figure,
+    max(amount) FILTER (state = 'old') AS "old", max(amount) FILTER (state = 'new') AS "new",
+    if("old" IS NULL, 'added', if("new" IS NULL, 'removed', 'revised')) AS change
+FROM figures GROUP BY 1, 2, 3, 4 HAVING "old" IS DISTINCT FROM "new"

@@ -109,15 +109,16 @@ def refresh(
     data_dir: str,
     output: str,
     locations: Mapping[str, str] | None = None,
+    as_of: str | None = None,
     options: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> None:
     """Compute the reports side by side, write them in order, and add the time to the update log.
 
     The first failure in that order raises ``ReportFailed``. Earlier outputs then stay written,
     later ones are untouched and nothing is logged; running again needs no cleanup. ``locations``
-    gives other paths for single sources, and ``options`` holds chart options by report name.
+    and ``as_of`` are those of ``Sources``, and ``options`` holds chart options by report name.
     """
-    sources = _RefreshSources(spark, data_dir, locations)
+    sources = _RefreshSources(spark, data_dir, locations, as_of)
 
     def compute(report: Report) -> DataFrame:
         return checkpoint(report.rows(sources, output, **(options or {}).get(report.name, {})))
@@ -175,5 +176,6 @@ class _RefreshSources(Sources):
 
 
 def _open(sources: Sources, name: str, output: str) -> DataFrame:
+    """A checked source. Of the deliveries, charts use only the decoded temperature series."""
     table = sources.read(name, _NEEDED[name])
     return read_temperatures(table).set_aside(output) if name == "source_files" else table

@@ -7,7 +7,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isopleth.functions.columns import nan_to_null, require_columns, year_columns
+from isopleth.functions.columns import column, nan_to_null, require_columns, year_columns
+from isopleth.functions.instants import utc_instant
 from isopleth.functions.numbers import parse_decimal
 from isopleth.storage.csv_files import scan_csv
 
@@ -54,6 +55,9 @@ SCHEMAS = {
     "source_files": "file_id bigint, kind string, path string, landed_at timestamp, content binary",
 }
 
+# When each row arrived, for the tables that only ever gain rows.
+_ARRIVAL = {"disasters": "updated_at", "indicators": "fetched_at", "source_files": "landed_at"}
+
 # A backlog is worked off in micro-batches of about this much Parquet, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -63,12 +67,17 @@ class Sources:
 
     Tables are attributes, as in ``Sources(spark, folder).disasters``, and are opened on first use.
     ``locations`` gives other paths for single tables, which may also be headed ``.csv`` files.
+    ``as_of``, an ISO date or time, hides the records, fetches and deliveries that arrived later.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: Mapping[str, str] | None = None,
+        as_of: str | None = None,
     ):
-        self.spark = spark
+        self.spark, self._as_of = spark, as_of
         self._paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self._paths}
@@ -96,9 +105,13 @@ class Sources:
 
     def _load(self, name: str) -> DataFrame:
         path = self._paths[name]
-        if not path.endswith(".csv"):
-            return nan_to_null(self.spark.read.parquet(path))
+        table = self._load_csv(name) if path.endswith(".csv") else self.spark.read.parquet(path)
+        if self._as_of and name in _ARRIVAL:
+            table = table.where(column(_ARRIVAL[name]) <= utc_instant(self._as_of))
+        return nan_to_null(table)
+
+    def _load_csv(self, name: str) -> DataFrame:
         types = dict(field.split() for field in SCHEMAS[name].split(","))
-        table = scan_csv(self.spark, path, types, multiLine=True)
+        table = scan_csv(self.spark, self._paths[name], types, multiLine=True)
         scores = year_columns(table) if name == "index_scores" else {}
         return table.withColumns({year: parse_decimal(year) for year in scores})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import select_required
 from isopleth.operators.aggregates import group_sum_count
 from isopleth.operators.cleaning import fill_missing
-from isopleth.operators.latest import dedupe_by_key
+from isopleth.operators.latest import dedupe_by_key, last_row_if
 
 # The hazards that count as climate events.
 CLIMATE_HAZARDS = ("Drought", "Storm", "Flood")
@@ -33,19 +35,20 @@ def is_climate_event(since: int | None = None) -> Column:
 
 def current_records(disasters: DataFrame, *needed: str) -> DataFrame:
     """The latest version of each record, once, with its key and the needed columns."""
-    versions = select_required(disasters, list(dict.fromkeys([*VERSION, *needed])), "disasters")
-    return dedupe_by_key(versions, "record_id", "updated_at", keep="last")
+    return dedupe_by_key(_versions(disasters, needed), "record_id", "updated_at", keep="last")
+
+
+def current_records_where(disasters: DataFrame, condition: Column, *needed: str) -> DataFrame:
+    """The records whose latest version meets a condition on the needed columns."""
+    return last_row_if(_versions(disasters, needed), "record_id", "updated_at", condition)
 
 
 def current_climate_events(
     disasters: DataFrame, *needed: str, since: int | None = None
 ) -> DataFrame:
-    """The records that are climate events as they now stand.
-
-    The filter has to follow the choice of version, because a revision can change type and year.
-    """
+    """The records that are climate events as they now stand; a revision can change that."""
     tested = ["disaster_type"] if since is None else ["disaster_type", "year"]
-    return current_records(disasters, *tested, *needed).where(is_climate_event(since))
+    return current_records_where(disasters, is_climate_event(since), *tested, *needed)
 
 
 def summarise_disasters(disasters: DataFrame, start_year: int = 2000) -> DataFrame:
@@ -57,3 +60,7 @@ def summarise_disasters(disasters: DataFrame, start_year: int = 2000) -> DataFra
     events = fill_missing(disasters.where(is_climate_event(start_year)), {"iso_code": NO_COUNTRY})
     by = ["year", "disaster_type", "iso_code"]
     return group_sum_count(events, by, "total_affected", count_as="events")
+
+
+def _versions(disasters: DataFrame, needed: Sequence[str]) -> DataFrame:
+    return select_required(disasters, list(dict.fromkeys([*VERSION, *needed])), "disasters")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import Names, as_list
-from isopleth.operators.cleaning import drop_missing, fill_missing, filter_rows
+from isopleth.operators.cleaning import drop_missing, filter_rows
 from isopleth.operators.latest import most_recent_observation
 from isopleth.sources.catalog import SCHEMAS
 
@@ -70,18 +70,24 @@ def store_series(indicators: DataFrame, folder: str) -> None:
 
     Rebalancing gathers each small series in one file and cuts a large one into several.
     """
-    series = ["db_code", "indicator"]
-    writer = indicators.hint("rebalance", *series).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{folder}/series", mode="overwrite", partitionBy=series)
+    folders = ["db_code", "series"]
+    filed = indicators.withColumn("series", _folder_name(F.col("indicator")))
+    writer = filed.hint("rebalance", *folders).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{folder}/indicators", mode="overwrite", partitionBy=folders)
 
 
 def load_series(
     spark: SparkSession, folder: str, codes: Names, database: int = MAIN_DATABASE
 ) -> DataFrame:
     """Read series from the store, opening no file of any other."""
-    store = spark.read.schema(SCHEMAS["indicators"]).parquet(f"{folder}/series")
-    # Spark files an empty series code under null.
-    store = fill_missing(store, {"indicator": ""})
-    return select_series(store, codes, database).select(
+    reader = spark.read.schema(f"{SCHEMAS['indicators']}, series string")
+    wanted = F.col("series").isin([_folder_name(F.lit(code)) for code in as_list(codes)])
+    stored = select_series(reader.parquet(f"{folder}/indicators").where(wanted), codes, database)
+    return stored.select(
         "seq", "db_code", "indicator", "iso_code", "country_name", "year", "value", "fetched_at"
     )
+
+
+def _folder_name(code: Column) -> Column:
+    """The code itself if every file system can hold it and tell it apart, else its digest."""
+    return F.when(code.rlike(r"\A[A-Z][A-Z0-9._-]{0,99}\z"), code).otherwise(F.md5(code))

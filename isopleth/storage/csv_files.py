@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isopleth.functions.numbers import parse_as
+from isopleth.storage.folders import MARK_COMPLETION
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes and trim spaces.
 DIALECT = {
@@ -21,8 +22,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Only writers need this to keep microseconds; readers recognise it faster when they are not told.
-_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+# Writers need the time format to keep microseconds; readers recognise it faster without being told.
+_WRITING = {**DIALECT, **MARK_COMPLETION, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -32,13 +33,13 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     and file names follow the ranges, so the output is ordered while all executors write it.
     """
     path = f"{folder}/{name}"
-    df.write.options(**DIALECT).csv(path, mode="overwrite", timestampFormat=_TIMESTAMP)
+    df.write.options(**_WRITING).csv(path, mode="overwrite")
     return read_csv(df.sparkSession, path, df.schema)
 
 
 def append_csv(df: DataFrame, folder: str, name: str) -> None:
     """Add rows to the output ``name`` in a folder, as further headed files."""
-    df.write.options(**DIALECT).csv(f"{folder}/{name}", mode="append", timestampFormat=_TIMESTAMP)
+    df.write.options(**_WRITING).csv(f"{folder}/{name}", mode="append")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

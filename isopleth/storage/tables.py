@@ -17,7 +17,7 @@ from isopleth.functions.columns import Names, as_list, columns
 from isopleth.operators.latest import dedupe_by_key
 from isopleth.operators.reshape import union_tagged
 from isopleth.session import side_by_side
-from isopleth.storage.folders import is_complete, list_names
+from isopleth.storage.folders import MARK_COMPLETION, is_complete, list_names
 
 
 def overwrite_table(df: DataFrame, folder: str, name: str, partition_by: Names = ()) -> DataFrame:
@@ -72,7 +72,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write one batch, replacing any earlier attempt at it."""
-        writer = rows.select(*columns(self.schema.names)).write
+        writer = rows.select(*columns(self.schema.names)).write.options(**MARK_COMPLETION)
         writer.option("partitionOverwriteMode", "static").parquet(
             self._folder(batch), mode="overwrite", partitionBy=self._partition_by
         )

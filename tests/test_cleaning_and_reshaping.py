@@ -79,6 +79,12 @@ def test_dedupe_keeps_whole_rows_and_null_keys(table):
         latest.dedupe_by_key(df, "k", "seq", "any")
 
 
+def test_an_earlier_row_never_stands_in_for_a_last_row_that_fails(table):
+    rows = [("A", 1, 5), ("A", 2, -1), ("B", 1, -1), ("B", 2, 6), ("C", 1, 7), ("C", 2, None)]
+    df = table("k string, seq int, v int", rows)
+    assert_rows(latest.last_row_if(df, "k", "seq", F.col("v") > 0), [("B", 6)])
+
+
 def test_latest_as_of_ignores_stale_and_later_figures(table):
     rows = [("A", 2017, 1), ("A", 2023, 2), ("B", 2018, 3), ("B", 2021, 4), ("B", 2022, None)]
     assert_rows(latest.latest_as_of(table("k string, year int, value int", rows), "k"), [rows[3]])

@@ -52,7 +52,7 @@ def years_of(cells):
     return [(int(name), cell) for name, cell in cells.items() if re.fullmatch("[0-9]{4}", name)]
 
 
-def test_audit_judges_every_file(spark, folder, files):
+def test_audit_examines_every_file(spark, folder, files):
     audit = jobs.source_file_audit(spark, folder)
     sizes = {f.id: len(f.content) for f in files if f.content is not None}
     expected = [(f.id, f.kind, f.path, f.status, sizes.get(f.id), f.superseded) for f in files]

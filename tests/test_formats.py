@@ -7,7 +7,7 @@ from isopleth.deliveries.formats import (
     YearWideText,
     ZippedCsv,
     data_rows,
-    verdicts,
+    diagnoses,
     year_cells,
 )
 from isopleth.deliveries.kinds import files_in_folder
@@ -22,8 +22,8 @@ def test_a_zipped_csv_is_read_from_a_folder(spark, tmp_path):
     fields = [Field("LocID", "loc_id", "bigint"), Field("Total.1Jan", "people.k", "double")]
     decoded = ZippedCsv(["medium.csv"], fields).decode(files_in_folder(spark, str(tmp_path), "zip"))
     assert listed(data_rows(decoded).select("loc_id", "`people.k`")) == [(562, 66.1)]
-    judged = verdicts(decoded).select("status", "detail")
-    assert_rows(judged, [("ok", None), ("incomplete", "no member 'medium.csv'")])
+    examined = diagnoses(decoded).select("status", "detail")
+    assert_rows(examined, [("ok", None), ("incomplete", "no member 'medium.csv'")])
 
 
 def test_year_wide_text_in_another_dialect(table):
@@ -77,5 +77,5 @@ def test_rejections_name_what_is_at_fault(table):
     layout = Workbook([Field("Code", "code")], sheets=["List"])
     contents = workbook({"Cover": []}), workbook({"List": []})
     books = table("source_files", deliveries("book", *contents))
-    details = verdicts(layout.decode(books)).select("detail")
+    details = diagnoses(layout.decode(books)).select("detail")
     assert_rows(details, [("no sheet 'List'",), ("sheet 'List' has no header 'Code'",)])

@@ -96,7 +96,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_close_pairs_misses_none_at_any_length(table):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**30])
+def test_close_pairs_misses_none_at_any_length(table, max_broadcast_bytes):
     random, letters = Random(0), "abé🌍 "
 
     def misspell(text):
@@ -111,5 +112,6 @@ def test_close_pairs_misses_none_at_any_length(table):
     texts = {misspell(target) for target in targets for _ in range(12)}
     similar = ((a, b) for a in texts for b in targets if abs(len(a) - len(b)) <= 2)
     distances = [(a, b, edit_distance(a, b)) for a, b in similar]
-    found = close_pairs(table("text string", zip(texts)), table("target string", zip(targets)))
+    sides = table("text string", zip(texts)), table("target string", zip(targets))
+    found = close_pairs(*sides, max_broadcast_bytes)
     assert_rows(found, [row for row in distances if row[2] <= 2])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isopleth.operators.enrich import per_capita
+from isopleth.operators.fuzzy import close_pairs
 from isopleth.plans import analyses, deliveries, lookups, quality, reshaping, sources
 from isopleth.reports import charts
 from isopleth.session import side_by_side
@@ -83,7 +84,6 @@ def test_a_release_is_decoded_once_per_file(spark, sample_dir, plan):
         deliveries.temperature_decades,
         lookups.enrich_disasters,
         lookups.resolve_country_names,
-        lookups.suggest_country_names,
         quality.source_coverage,
         reshaping.ordinal_rank,
     ],
@@ -95,6 +95,12 @@ def test_no_plan_needs_a_table_to_fit_on_one_machine(spark, awkward_dir, plan, j
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", text)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_signed_names_are_broadcast_only_if_they_measure_small(table, plan, limit, join):
+    sides = table("text string", [("kenia",)]), table("target string", [("kenya",)])
+    assert set(re.findall(r"\w+Join|Cartesian", plan(close_pairs(*sides, limit)))) == {join}
+
+
 def test_micro_batches_are_planned_adaptively_too(spark, awkward_dir, tmp_path):
     seen = []
     stream = Sources(spark, awkward_dir).stream("disasters")

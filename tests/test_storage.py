@@ -58,12 +58,13 @@ def test_one_series_is_rewritten_and_loaded_without_the_others(spark, table, tmp
     def loaded(*codes):
         return load_series(spark, str(tmp_path), codes).select("seq", "indicator")
 
-    store_series(cells((1, "A.B"), (2, "007"), (3, "a/b=%"), (4, "other"), (5, "")), str(tmp_path))
-    store_series(cells((6, "A.B")), str(tmp_path))
-    for part in (tmp_path / "series/db_code=2/indicator=other").glob("*.parquet"):
-        part.write_bytes(b"made unreadable for this test")
-    assert_rows(loaded("A.B", "007", "a/b=%", ""), [(6, "A.B"), (2, "007"), (3, "a/b=%"), (5, "")])
-    assert_rows(loaded("absent"), [])
+    awkward = [(2, "007"), (3, "a/b=%"), (4, ""), (5, "a.b"), (6, "é" * 300)]
+    store_series(cells((0, "A.B"), (1, "OTHER"), *awkward), str(tmp_path))
+    store_series(cells((7, "A.B")), str(tmp_path))
+    [part] = (tmp_path / "indicators/db_code=2/series=OTHER").glob("*.parquet")
+    part.write_bytes(b"made unreadable for this test")
+    assert_rows(loaded("A.B", *(code for _, code in awkward)), [(7, "A.B"), *awkward])
+    assert_rows(loaded("ABSENT"), [])
 
 
 def test_merges_are_laid_over_snapshots(spark, table, tmp_path):
@@ -79,6 +80,14 @@ def test_merges_are_laid_over_snapshots(spark, table, tmp_path):
     assert_rows(stored.read(keys_of=table("k int", [(99,), (7,)])), [(99, 5)])
 
 
+def test_merges_count_even_where_completion_marks_are_switched_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stored = KeyedTable(session, str(tmp_path), session.range(1).schema, "id")
+    stored.merge(session.range(1), 0)
+    assert stored.next_batch() == 1
+
+
 def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, table, tmp_path):
     rows = table("k int, v string", [(1, "old"), (2, "old")])
     stored = KeyedTable(spark, str(tmp_path), rows.schema, "k")
