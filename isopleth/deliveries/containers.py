@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import io
 import posixpath
+import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import dropwhile
+from lzma import LZMAError
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -26,9 +28,12 @@ _DAMAGE = (
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    LZMAError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
+    struct.error,
     zlib.error,
 )
 
@@ -36,6 +41,9 @@ _DAMAGE = (
 _FLUSH_BYTES = 2**20
 _XML_CHUNK_BYTES = 2**18
 
+# The greatest row number, and the most bytes of text, that a Spark column can hold.
+_INT_MAX = 2**31 - 1
+
 
 class Incomplete(Exception):
     """The file opens, but lacks a member, sheet or header."""
@@ -45,6 +53,8 @@ def zip_members(archive: ZipFile, paths: Sequence[str]) -> Iterator[Cells]:
     """The path and UTF-8 text of each named member."""
     _require(paths, archive.namelist(), "no member")
     for path in paths:
+        if archive.getinfo(path).file_size > _INT_MAX:
+            raise OverflowError(f"member '{path}' unpacks to more than 2 GB")
         yield path, archive.read(path).decode("utf-8-sig")
 
 
@@ -139,6 +149,8 @@ def _filled_rows(
         namespace = row.tag.removesuffix("row")
         value_tag, inline_tag = namespace + "v", namespace + "is"
         number = int(row.get("r", number + 1))
+        if not 0 < number <= _INT_MAX:
+            raise OverflowError(f"impossible row number {number}")
         place, cells = 0, {}
         for cell in row:
             address, value = cell.get("r"), cell.findtext(value_tag)

@@ -22,6 +22,7 @@ from isopleth.storage.folders import stage
 MAX_DISTANCE = 2
 _SHORT = 40
 _ROW_OVERHEAD_BYTES = 32
+_TEXTS_PER_TASK = 1_000
 
 
 def close_pairs(
@@ -32,15 +33,16 @@ def close_pairs(
     The two tables hold distinct values in a column of that name.
     """
     text, target = F.col("text"), F.col("target")
-    longest = targets.agg(F.max(F.length(target))).scalar()
-    texts = stage(texts.select(text).where(F.length(text) <= longest + MAX_DISTANCE), "texts")
-
-    # Spark's size estimates do not see that signing multiplies the rows. So the number of tasks is
-    # fixed here, and the join is chosen by the measured size of the signed texts.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = _signed(texts.repartition(tasks), text, slack=MAX_DISTANCE)
-    index = _signed(targets.select(target).repartition(tasks), target, slack=0)
-    [size] = probes.agg(total(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()
+    target_count, longest = targets.agg(F.count("*"), F.max(F.length(target))).first()
+    in_reach = F.length(text) <= (longest or 0) + MAX_DISTANCE
+    texts = stage(texts.select(text).where(in_reach), "texts")
+
+    # Spark's size estimates do not see that signing multiplies the rows, so the number of tasks and
+    # the kind of join are chosen here, from an upper bound on the size of the signed texts.
+    signed_bytes = _most_signatures(text) * (F.octet_length(text) + _ROW_OVERHEAD_BYTES)
+    text_count, size = texts.agg(F.count("*"), total(signed_bytes)).first()
+    probes = _signed(_spread(texts, text_count), text, slack=MAX_DISTANCE)
+    index = _signed(_spread(targets.select(target), target_count), target, slack=0)
     return (
         probes.hint("broadcast" if size <= max_broadcast_bytes else "merge")
         .join(index, "signature")
@@ -71,6 +73,16 @@ def suggest_countries(df: DataFrame, countries: DataFrame, name_col: str = "name
     )
 
 
+def _spread(df: DataFrame, rows: int) -> DataFrame:
+    most_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(min(rows // _TEXTS_PER_TASK + 1, most_tasks))
+
+
+def _most_signatures(text: Column) -> Column:
+    deletions = (F.least(F.length(text), F.lit(_SHORT + MAX_DISTANCE)) + 1) ** 2 / 2
+    return deletions + 3 * (2 * MAX_DISTANCE + 1) ** 2
+
+
 def _signed(df: DataFrame, text: Column, slack: int) -> DataFrame:
     """Sign short and long texts each their way; within ``slack`` of the limit, both ways."""
     short, long = F.length(text) <= _SHORT + slack, F.length(text) > _SHORT - slack

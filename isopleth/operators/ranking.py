@@ -30,7 +30,7 @@ def descending(name: str | Column) -> Column:
 def sort_missing_last(df: DataFrame, by: Names, descend: Names = ()) -> DataFrame:
     """Sort by these columns, downwards for those in ``descend``, with missing values last."""
     downwards = as_list(descend)
-    return df.orderBy(*(descending(n) if n in downwards else ascending(n) for n in as_list(by)))
+    return _sort(df, [descending(n) if n in downwards else ascending(n) for n in as_list(by)])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -83,16 +83,16 @@ def ordinal_rank(
     )
 
 
+def _sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    # Sorting by the input partition last spreads a mass of tied rows over several ranges, and
+    # unlike a random salt it is the same when a lost task runs again.
+    salted = df.withColumn("_origin", F.spark_partition_id())
+    return salted.orderBy(*order, "_origin").drop("_origin")
+
+
 def _number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    # Ranging by the input partition as well spreads a mass of tied rows over several ranges, and
-    # unlike a random salt it is the same when a lost task runs again. Staging pins the
-    # sampled ranges, so that they are the same when counted and when numbered.
-    ranges = stage(
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(*columns(df.columns), F.monotonically_increasing_id().alias("_id"))
-    )
+    # Staging pins the sampled ranges, so that they are the same when counted and when numbered.
+    ranges = stage(_sort(df, order).withColumn("_id", F.monotonically_increasing_id()), "ranges")
     range_no = F.shiftright("_id", _ROW_BITS).cast("int")
     row_in_range = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
 

@@ -18,7 +18,7 @@ from isopleth.reports import charts
 from isopleth.session import side_by_side
 from isopleth.sources.catalog import Sources
 from isopleth.sources.indicators import RECENCY, SERIES, select_series
-from isopleth.storage.csv_files import append_csv, csv_records, read_csv, write_csv
+from isopleth.storage.csv_files import append_csv, count_records, read_csv, write_csv
 from isopleth.storage.folders import checkpoint, is_complete, stage
 
 # The columns that reports read from each source. Measures and years are checked where used.
@@ -148,7 +148,7 @@ def publication_status(spark: SparkSession, output: str) -> DataFrame:
     for position, report in enumerate(REFRESHED, start=1):
         path = f"{output}/{report.name}"
         if is_complete(spark, path):
-            count = csv_records(spark, path).agg(F.count("*").alias("row_count"))
+            count = count_records(spark, path)
         else:
             count = spark.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
         labels = {"report": F.lit(report.name), "position": F.lit(position)}

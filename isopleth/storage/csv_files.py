@@ -50,9 +50,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**DIALECT, **options).csv(path)
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row without columns for each data record of an output, whatever its header."""
-    return spark.read.schema("first string").options(**DIALECT, multiLine=True).csv(path).select()
+def count_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``row_count`` of an output, whatever its columns: all records but each file's header."""
+    reader = spark.read.schema("first string").options(**DIALECT, multiLine=True)
+    records = reader.csv(path, header=False)
+    return records.selectExpr("count(*) - count(DISTINCT _metadata.file_name) AS row_count")
 
 
 def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str], **dialect: Any) -> DataFrame:

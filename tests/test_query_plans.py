@@ -2,12 +2,14 @@
 
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from isopleth.operators.enrich import per_capita
 from isopleth.operators.fuzzy import close_pairs
+from isopleth.operators.ranking import sort_missing_last
 from isopleth.plans import analyses, deliveries, lookups, quality, reshaping, sources
 from isopleth.reports import charts
 from isopleth.session import side_by_side
@@ -54,6 +56,13 @@ def test_a_join_splits_the_country_that_holds_a_third_of_the_rows(spark, plan):
         assert "SortMergeJoin(skew=true)" in plan(per_capita(facts, indicators, "damage"))
 
 
+def test_a_sort_spreads_the_copies_of_one_row(spark):
+    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS record_id")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = sort_missing_last(rows, "record_id").select(F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) < 6_000
+
+
 def test_the_events_report_scans_four_columns_of_the_register_once(spark, sample_dir, plan):
     tables = Sources(spark, sample_dir)
     text = plan(charts.climate_events(tables.disasters, tables.indicators, tables.countries))

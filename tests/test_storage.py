@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from isopleth.deliveries.landing import land_files, landed_rows, landing_report
 from isopleth.plans.stores import sorted_csv_export, unified_long_panel
 from isopleth.sources.indicators import load_series, store_series
-from isopleth.storage.csv_files import csv_records, write_csv
+from isopleth.storage.csv_files import count_records, write_csv
 from isopleth.storage.folders import shared_root, stage
 from isopleth.storage.tables import KeyedTable
 from tests.files import deliveries
@@ -28,7 +28,7 @@ def test_any_text_survives_csv(spark, table, tmp_path):
     (tmp_path / "neighbour.txt").write_text("not ours")
     for _ in range(2):
         assert_rows(write_csv(df, str(tmp_path), "out"), rows)
-    assert csv_records(spark, str(tmp_path / "out")).count() == len(rows)
+    assert listed(count_records(spark, str(tmp_path / "out"))) == [(len(rows),)]
     assert (tmp_path / "neighbour.txt").exists()
 
 

@@ -1,6 +1,8 @@
 """Streams whose rows arrive shuffled, in several files, with a crash and restarts between them."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -122,3 +124,21 @@ def test_each_workbook_is_ingested_once_and_a_bad_one_is_set_aside(spark, tmp_pa
         stored.where("section != 'accepted'").select("file_id", "status", "year"),
         [(1, None, 2020), (2, "damaged", None), (3, None, 2022)],
     )
+
+
+def test_a_continuous_stream_takes_files_until_it_is_stopped(spark, tmp_path):
+    job, source = streams.stream_latest_indicators, tmp_path / "indicators.parquet"
+    save(source / "0.parquet", "indicators", TABLES["indicators"][::2])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(tmp_path), every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            save(tmp_path / "1.parquet", "indicators", TABLES["indicators"][1::2])
+            (source / "1.parquet").hardlink_to(tmp_path / "1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), sql_of(job), str(tmp_path))
