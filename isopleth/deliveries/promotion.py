@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import year_cells
-from isopleth.deliveries.readers import read_kind
+from isopleth.deliveries.formats import Field, Workbook, ZippedCsv, year_cells
+from isopleth.deliveries.readers import Intake, read_kind
 from isopleth.functions.numbers import parse_decimal
 from isopleth.operators.cleaning import drop_missing, project
 from isopleth.operators.joins import lookup_join
@@ -22,6 +22,18 @@ from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
 from isopleth.storage.tables import overwrite_table
 
+# The publishers' headers in two releases that come too rarely to be among the regular kinds.
+_INCOME_SHEET = "List of economies"
+_INCOME_FIELDS = (Field("Code", "code"), Field("Income group", "income_group"))
+_PROJECTION_FIELDS = (
+    Field("LocID", "loc_id", "bigint"),
+    Field("ParentID", "parent_id", "bigint"),
+    Field("Location", "location"),
+    Field("Variant", "variant"),
+    Field("Time", "year", "int"),
+    Field("TPopulation1Jan", "population_1jan", "double"),
+)
+
 
 def promote(files: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the source tables that the deliveries feed to ``promoted/`` in a folder."""
@@ -43,9 +55,25 @@ def promote(files: DataFrame, folder: str) -> dict[str, DataFrame]:
         return {name: table.result() for name, table in jobs.items()}
 
 
+def read_income_groups(files: DataFrame, kind: str = "income_xlsx") -> Intake:
+    """The ``income_groups`` table from workbooks that list the economies."""
+    layout = Workbook(_INCOME_FIELDS, sheets=[_INCOME_SHEET])
+    intake = read_kind(files, kind, newest_only=True, layout=layout)
+    entries = _in_file_order(intake.rows, "row_no").select("seq", "code", "income_group")
+    return intake._replace(rows=entries)
+
+
+def read_projections(files: DataFrame, member: str, kind: str = "projections_zip") -> Intake:
+    """The ``projections`` table from archives that hold it as the named CSV member."""
+    names, keys = [field.name for field in _PROJECTION_FIELDS], ["loc_id", "variant", "year"]
+    layout = ZippedCsv([member], _PROJECTION_FIELDS)
+    intake = read_kind(files, kind, "row_no", *names, newest_only=True, layout=layout)
+    return intake._replace(rows=_last_delivered(intake.rows, keys).select(*names))
+
+
 def _panel(records: DataFrame) -> DataFrame:
     keys = ["country", "year"]
-    newest = dedupe_by_key(drop_missing(records, keys), keys, ["file_id", "row_no"], keep="last")
+    newest = _last_delivered(records, keys)
     return newest.select(*keys, "iso_code", "co2", "co2_per_capita")
 
 
@@ -65,7 +93,7 @@ def _geometries(pairs: DataFrame) -> DataFrame:
 
 def _index_scores(records: DataFrame) -> DataFrame:
     keys = ["iso_code", "member_path"]
-    newest = dedupe_by_key(drop_missing(records, keys), keys, ["file_id", "row_no"], keep="last")
+    newest = _last_delivered(records, keys)
     scores = (parse_decimal(cell).alias(name) for name, cell in _year_columns(records).items())
     return newest.select("member_path", F.col("iso_code").alias("iso3"), "name", *scores)
 
@@ -82,6 +110,10 @@ def _outlook(lines: DataFrame) -> DataFrame:
     return named.select("seq", "iso", "subject_code", "country", *cells)
 
 
+def _last_delivered(records: DataFrame, keys: list[str]) -> DataFrame:
+    return dedupe_by_key(drop_missing(records, keys), keys, ["file_id", "row_no"], keep="last")
+
+
 def _in_file_order(rows: DataFrame, *within_file: str, name: str = "seq") -> DataFrame:
     order = [ascending(key) for key in ("file_id", *within_file)]
     return ordinal_rank(rows.drop("path"), order, name=name).drop("file_id")

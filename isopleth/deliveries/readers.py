@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import OK, DIAGNOSIS, Container, data_rows, diagnoses, year_cells
+from isopleth.deliveries.formats import (
+    DIAGNOSIS,
+    OK,
+    Container,
+    Format,
+    data_rows,
+    diagnoses,
+    year_cells,
+)
 from isopleth.deliveries.kinds import KINDS, newest_per_path, of_kind, spread
 from isopleth.functions.numbers import parse_decimal, parse_integer
 from isopleth.operators.cleaning import drop_missing, exclude_label
@@ -31,9 +39,18 @@ class Intake(NamedTuple):
         return self.rows
 
 
-def read_kind(files: DataFrame, kind: str, *needed: str, newest_only: bool = False) -> Intake:
-    """Decode the deliveries of a kind, keeping all columns or just the needed ones."""
-    file_format = KINDS[kind]
+def read_kind(
+    files: DataFrame,
+    kind: str,
+    *needed: str,
+    newest_only: bool = False,
+    layout: Format | None = None,
+) -> Intake:
+    """Decode the deliveries of a kind, keeping all columns or just the needed ones.
+
+    ``layout`` stands in for the kind's usual one, or describes a kind of the caller's own.
+    """
+    file_format = layout or KINDS[kind]
     files = of_kind(files, kind)
     if newest_only:
         files = newest_per_path(files)

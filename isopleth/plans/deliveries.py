@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isopleth.deliveries import readers
 from isopleth.deliveries.audit import audit_files
-from isopleth.deliveries.formats import Csv, Field, data_rows, year_cells
+from isopleth.deliveries.formats import Csv, Field, year_cells
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.deliveries.landing import land_files, landing_report
 from isopleth.deliveries.promotion import promote
@@ -48,10 +48,11 @@ def temperature_series(spark: SparkSession, data_dir: str, output: str | None =
 def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error band around each anomaly, from the deliveries that state their uncertainty."""
     layout = Csv([*KINDS["temperature_csv"].fields, Field("Uncertainty", "margin", "double")])
-    files = of_kind(Sources(spark, data_dir).source_files, "temperature_csv")
+    files = Sources(spark, data_dir).source_files
+    readings = readers.read_kind(files, "temperature_csv", layout=layout).rows
     change, margin = F.col("temp_change"), F.col("margin")
     bounds = (change - margin).alias("low"), (change + margin).alias("high")
-    return data_rows(layout.decode(spread(files))).select("file_id", "row_no", "year", *bounds)
+    return readings.select("file_id", "row_no", "year", *bounds)
 
 
 def temperature_decades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Publishing the charts' tables as CSV. Further options are those of ``reports.charts``."""
+"""Publishing the charts' tables as CSV.
+
+Each report takes the options of its function in ``reports.charts``, ``legend_headers``, and the
+``locations`` and ``as_of`` of ``Sources``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +26,11 @@ def publish_reports(
     return publish.publication_status(spark, output).drop("published")
 
 
-def report_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_temperature(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options: Any
+) -> DataFrame:
     """The yearly anomalies of every delivered temperature series."""
-    return _publish(publish.TEMPERATURE, spark, data_dir, output)
+    return _publish(publish.TEMPERATURE, spark, data_dir, output, **options)
 
 
 def report_climate_events(
@@ -48,10 +55,10 @@ def report_co2_by_continent(
 
 
 def report_energy_access(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **options: Any
 ) -> DataFrame:
     """Access to electricity and clean cooking, beside GDP per person and population."""
-    return _publish(publish.ENERGY_ACCESS, spark, data_dir, output)
+    return _publish(publish.ENERGY_ACCESS, spark, data_dir, output, **options)
 
 
 def report_renewables(
@@ -84,11 +91,18 @@ def report_population_growth(
 
 def report_changes(spark: SparkSession, data_dir: str, since: str = "2022-12-01") -> DataFrame:
     """The published country figures that differ from those of a refresh at an earlier time."""
-    return changed_figures(Sources(spark, data_dir, as_of=since), Sources(spark, data_dir))
+    earlier = publish.SharedSources(spark, data_dir, as_of=since)
+    return changed_figures(earlier, publish.SharedSources(spark, data_dir))
 
 
 def _publish(
-    report: publish.Report, spark: SparkSession, data_dir: str, output: str | None, **options: Any
+    report: publish.Report,
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    locations: Mapping[str, str] | None = None,
+    as_of: str | None = None,
+    **options: Any,
 ) -> DataFrame:
     output = output or work_folder(spark, "reports")
-    return report.publish(Sources(spark, data_dir), output, **options)
+    return report.publish(Sources(spark, data_dir, locations, as_of), output, **options)

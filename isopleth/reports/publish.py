@@ -96,6 +96,17 @@ REFRESHED = (
 )
 
 
+class SharedSources(Sources):
+    """Sources for several reports. The indicators are cut to their newest observations, once."""
+
+    def _load(self, name: str) -> DataFrame:
+        table = super()._load(name)
+        if name != "indicators":
+            return table
+        cells = select_series(select_required(table, _NEEDED[name], name), list(SERIES.values()))
+        return stage(most_recent_observation(cells, ["iso_code", "indicator"], RECENCY), "newest")
+
+
 class ReportFailed(RuntimeError):
     """A refresh stopped at the named ``report``."""
 
@@ -118,7 +129,7 @@ def refresh(
     later ones are untouched and nothing is logged; running again needs no cleanup. ``locations``
     and ``as_of`` are those of ``Sources``, and ``options`` holds chart options by report name.
     """
-    sources = _RefreshSources(spark, data_dir, locations, as_of)
+    sources = SharedSources(spark, data_dir, locations, as_of)
 
     def compute(report: Report) -> DataFrame:
         return checkpoint(report.rows(sources, output, **(options or {}).get(report.name, {})))
@@ -164,17 +175,6 @@ def publication_status(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-class _RefreshSources(Sources):
-    """Scans the indicators once for the four reports that need their newest observations."""
-
-    def _load(self, name: str) -> DataFrame:
-        table = super()._load(name)
-        if name != "indicators":
-            return table
-        cells = select_series(select_required(table, _NEEDED[name], name), list(SERIES.values()))
-        return stage(most_recent_observation(cells, ["iso_code", "indicator"], RECENCY), "newest")
-
-
 def _open(sources: Sources, name: str, output: str) -> DataFrame:
     """A checked source. Of the deliveries, charts use only the decoded temperature series."""
     table = sources.read(name, _NEEDED[name])

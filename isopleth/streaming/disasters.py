@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.incremental.summary import RunningSummary
-from isopleth.operators.countries import add_country_attributes, join_countries
-from isopleth.operators.joins import lookup_join, rows_with
+from isopleth.operators.countries import add_country_attributes, join_countries, keep_countries
+from isopleth.operators.joins import lookup_join
 from isopleth.sources.disasters import FACTS, VERSION, is_climate_event
 from isopleth.sources.indicators import latest_population
 from isopleth.storage.folders import stage
@@ -90,7 +90,7 @@ def raise_alerts(
     alerts = BatchTable(disasters.sparkSession, f"{folder}/alerts", as_alerts(reports).schema)
 
     def check(rows: DataFrame, batch: int) -> None:
-        reached = as_alerts(totals.load(rows_with(rows, watched, "iso_code"), batch))
+        reached = as_alerts(totals.load(keep_countries(rows, chosen), batch))
         alerts.write(reached.join(alerts.read(before=batch), by, "left_anti"), batch)
 
     run(reports.writeStream.foreachBatch(check), folder, every)

@@ -43,6 +43,12 @@ def save(path: Path, schema: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), fields), path)
 
 
+def rows_of(folder: str, name: str) -> list[dict]:
+    """A source table as plain rows, with NaN as ``None``."""
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    return [{k: None if _is_nan(v) else v for k, v in row.items()} for row in rows]
+
+
 def listed(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they come."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -91,6 +97,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+def _is_nan(value: object) -> bool:
+    return isinstance(value, float) and math.isnan(value)
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

@@ -65,6 +65,21 @@ def test_landing_stores_the_rows_of_accepted_files(spark, folder, files):
     assert_rows(jobs.land_source_files(spark, folder), expected)
 
 
+def test_promotion_keeps_the_rows_of_the_newest_files(spark, folder, files):
+    def rows(kind):
+        return [row for file in of(files, kind, newest_only=True) for row in file.rows]
+
+    expected = {
+        "country_panel": len({row[2:4] for row in rows("panel_csv") if None not in row[2:4]}),
+        "disasters": len(rows("disaster_xlsx")),
+        "geometries": 1 + len(rows("geometry_json")),
+        "index_scores": len({(path, record["ISO3"]) for path, _, record in rows("index_zip")}),
+        "minerals": len(rows("mineral_xlsx")),
+        "outlook": len(rows("outlook_tsv")),
+    }
+    assert_rows(jobs.promote_deliveries(spark, folder), expected.items())
+
+
 def test_temperature_report_takes_the_newest_file_of_a_path(spark, folder, files, tmp_path):
     newest = of(files, "temperature_csv", newest_only=True)
     report = report_temperature(spark, folder, str(tmp_path))

@@ -13,7 +13,7 @@ from isopleth.plans.sources import adaptation_index, current_disasters
 from isopleth.sources.adaptation import MEMBER_PATHS
 from isopleth.sources.catalog import Sources
 from isopleth.sources.disasters import CLIMATE_HAZARDS
-from tests.support import assert_rows, listed, run_sql
+from tests.support import assert_rows, at, listed, rows_of, run_sql
 
 SCORES = "member_path string, iso3 string, y2020 double"
 
@@ -24,13 +24,13 @@ def folder(request):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
-    groups = run_sql(
-        """SELECT continent, disaster_type, list(total_affected)
-        FROM disasters JOIN countries ON iso_code = iso3
-        WHERE total_affected >= 0 AND disaster_type IS NOT NULL GROUP BY ALL""",
-        folder,
-    )
-    exact = {row[:2]: np.array(row[2]) for row in listed(groups)}
+    continents = {row["iso3"]: row["continent"] for row in rows_of(folder, "countries")}
+    groups = defaultdict(list)
+    for row in rows_of(folder, "disasters"):
+        *key, people = continents.get(row["iso_code"]), row["disaster_type"], row["total_affected"]
+        if None not in (*key, people) and people >= 0:
+            groups[tuple(key)].append(people)
+    exact = {key: np.array(values) for key, values in groups.items()}
     found = {row[:2]: row[2:] for row in listed(analyses.approx_affected_quantiles(spark, folder))}
     assert found.keys() == exact.keys()
     for key, (events, *quantiles) in found.items():
@@ -42,16 +42,16 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_distinct_counts_are_close(spark, folder):
-    exact = run_sql(
-        """SELECT db_code, indicator, count(*), min(year), max(year),
-            count(DISTINCT iso_code), count(DISTINCT (iso_code, year))
-        FROM indicators WHERE iso_code IS NOT NULL AND NOT isnan(value) GROUP BY ALL""",
-        folder,
-    )
-    found = sorted(listed(approx_series_coverage(spark, folder)))
-    for estimate, truth in zip(found, sorted(listed(exact)), strict=True):
-        assert estimate[:5] == truth[:5]
-        assert estimate[5:] == pytest.approx(truth[5:], rel=0.03)
+    series = defaultdict(list)
+    for row in rows_of(folder, "indicators"):
+        if None not in (row["iso_code"], row["value"]):
+            series[row["db_code"], row["indicator"]].append((row["iso_code"], row["year"]))
+    found = {row[:2]: row[2:] for row in listed(approx_series_coverage(spark, folder))}
+    assert found.keys() == series.keys()
+    for key, cells in series.items():
+        codes, years = zip(*cells, strict=True)
+        assert found[key][:3] == (len(cells), min(years), max(years))
+        assert found[key][3:] == pytest.approx((len(set(codes)), len(set(cells))), rel=0.03)
 
 
 def test_peer_groups_are_settled_and_tighter_than_bands_of_one_score(spark, sample_dir):
@@ -70,6 +70,21 @@ def test_peer_groups_are_settled_and_tighter_than_bands_of_one_score(spark, samp
     assert (distances**2).sum() <= 0.8 * ((points - bands) ** 2).to_numpy().sum()
 
 
+def test_planted_peer_groups_are_found_and_gaps_left_out(table):
+    random = Random(0)
+    rows = [
+        (MEMBER_PATHS[sector], f"{planted}-{n}", (planted == k) + random.gauss(0, 0.01))
+        for planted in range(5)
+        for n in range(20)
+        for k, sector in enumerate(SECTORS)
+    ]
+    rows += [(MEMBER_PATHS[sector], "absent", 0.5) for sector in SECTORS[1:]]
+    rows += [(MEMBER_PATHS[s], "empty", None if s == "food" else 0.5) for s in SECTORS]
+    pairs = {(code[0], group) for code, group, _ in listed(peer_groups(table(SCORES, rows)))}
+    assert sorted(planted for planted, _ in pairs) == list("01234")
+    assert sorted(group for _, group in pairs) == list(range(5))
+
+
 @pytest.mark.parametrize("levels", [[], [0.5] * 3, [0.0, 1e-7, 2e-7, 3e-7, 1.0] + [0.0] * 200])
 def test_each_distinct_point_gets_a_group_while_groups_are_free(table, levels):
     rows = [(MEMBER_PATHS[s], str(n), level) for n, level in enumerate(levels) for s in SECTORS]
@@ -91,6 +106,21 @@ def test_estimates_beat_the_average_on_later_years(spark, sample_dir):
     assert np.linalg.norm(np.log1p(known.estimate) - truth) <= 0.8 * np.linalg.norm(average - truth)
 
 
+@pytest.mark.parametrize("known", [1, 40])
+def test_a_planted_rule_is_learned_from_the_current_records(table, known):
+    def flood(record, year, deaths, affected, entered="2022-01-01"):
+        version = dict(record_id=record, updated_at=at(entered), year=year, disaster_type="Flood")
+        return version | dict(total_deaths=deaths, total_affected=affected)
+
+    rows = [flood(n, 2010, n, 100 * (n + 1) - 1) for n in range(9, 9 + known)]
+    rows += [flood(9, 2010, 9, 10**9, "2021-01-01"), flood(1, 2010, 5, -1), flood(2, None, 5, 1)]
+    rows += [flood(3, 2021, 9, None), flood(4, 2021, -1, 7)]
+    found = affected_estimates(table("disasters", rows), table("indicators", []))
+    (_, _, usual), (_, _, without_deaths) = sorted(listed(found))
+    assert usual == pytest.approx(999, rel=0.01)
+    assert 0 <= without_deaths < float("inf")
+
+
 def test_estimates_do_not_see_the_figures_that_they_estimate(spark, awkward_dir):
     sources = Sources(spark, awkward_dir)
     hidden = sources.disasters.selectExpr(
@@ -114,6 +144,20 @@ def test_risky_countries_get_the_higher_probability(spark, sample_dir):
     assert np.mean(np.subtract.outer(chances[True], chances[False]) > 0) >= 0.75
 
 
+def test_unrated_countries_are_scored_by_a_planted_rule(table):
+    exposure = {f"C{n}": n / 100 for n in range(100)} | {"unscored": None}
+    paths = MEMBER_PATHS["vulnerability"], MEMBER_PATHS["readiness"]
+    scores = table(SCORES, [(path, code, x) for code, x in exposure.items() for path in paths])
+    countries = table("countries", [dict(iso3=code, name_short=code) for code in exposure])
+    lines = [dict(seq=n, c0=f" c{n}", c2="High" if n >= 50 else "Low") for n in range(1, 100)]
+    lines += [dict(seq=100, c0="C99", c2="…"), dict(seq=101, c0=None, c2="High")]
+    risks = debt_risk(scores, table("debt_grid", lines), countries)
+    found = {row[0]: row[1:] for row in listed(risks)}
+    assert len(found) == 100
+    assert found["C0"] == (None, pytest.approx(0, abs=0.01))
+    assert found["C99"] == (None, pytest.approx(1, abs=0.01))
+
+
 @pytest.mark.parametrize("size", [2, 60])
 def test_a_countrys_own_rating_does_not_move_its_probability(table, size):
     random = Random(0)

@@ -2,13 +2,14 @@
 
 import json
 
-from isopleth.deliveries.promotion import promote
-from isopleth.reports import publish
+from isopleth.deliveries.promotion import promote, read_income_groups, read_projections
+from isopleth.reports import charts, publish
 from isopleth.sources.catalog import Sources
+from isopleth.sources.income import latest_income_levels
 from isopleth.sources.minerals import TRANSITION_MINERALS
 from isopleth.sources.outlook import latest_gdp
 from isopleth.storage.csv_files import scan_csv
-from tests.files import deliveries, disaster_book, index_archive, workbook
+from tests.files import archive, deliveries, disaster_book, index_archive, workbook
 from tests.support import assert_rows, listed
 
 # Made-up lookups, as a team might keep them by hand.
@@ -63,6 +64,22 @@ def test_reports_run_on_promoted_deliveries(spark, table, tmp_path):
     assert_rows(latest_gdp(sources.outlook), [("AAA", None, None, 1300.0, 2021)])
 
 
+def test_income_groups_come_from_their_workbook(table):
+    rows = [["Economy", "Code", "Income group"], ["Aa", "AAA", "Low income"], ["World", "WLD"]]
+    book = workbook({"Notes": [], "List of economies": rows})
+    entries = read_income_groups(table("source_files", deliveries("income_xlsx", book))).rows
+    assert listed(latest_income_levels(entries)) == [("AAA", "Low income")]
+
+
+def test_projections_come_from_their_archive(table):
+    text = "LocID,Location,Variant,Time,TPopulation1Jan\n"
+    text += "1,Aa,Medium,2022,2500\n1,Aa,Medium,2050,3750\n900,World,Medium,2022,9000\n"
+    files = table("source_files", deliveries("projections_zip", archive({"medium.csv": text})))
+    countries = table("countries", [dict(iso3="AAA", iso_numeric=1, name_short="Aa")])
+    growth = charts.population_growth(read_projections(files, "medium.csv").rows, countries)
+    assert listed(growth) == [("Aa", 2500.0, 3750.0, 50.0, 2, 4)]
+
+
 def test_a_large_release_is_read_in_its_own_dialect(spark, tmp_path):
     path = tmp_path / "release.txt"
     path.write_bytes("Country\t2021\t2022\nÎle\t1.5\tn/a\nNA\t1d\t\n".encode("latin-1"))

@@ -1,8 +1,9 @@
 """Streams whose rows arrive shuffled, in several files, with a crash and restarts between them."""
 
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from isopleth.plans import sql_of, streams
 from isopleth.sources.catalog import Sources
+from isopleth.sources.disasters import CLIMATE_HAZARDS
 from isopleth.storage.tables import BatchTable
 from isopleth.streaming.deliveries import ingest
 from isopleth.streaming.disasters import raise_alerts
 from tests.awkward_tables import draw_all
 from tests.files import deliveries, disaster_book
-from tests.support import assert_matches_sql, assert_rows, listed, run_sql, save
+from tests.support import assert_matches_sql, assert_rows, listed, rows_of, save
 
 TABLES = draw_all(seed=2)
 
@@ -67,27 +69,24 @@ def test_the_final_table_is_that_of_a_single_pass(replay, job, source, last_tabl
 
 def assert_alerts(alerts, folder):
     """One alert for each year that ends above the threshold, raised no sooner than it got there."""
-    due = run_sql(
-        """
-        SELECT iso_code, year, name_short, population, sum(peak)::BIGINT AS total
-        FROM (
-            SELECT iso_code, year, record_id, max(total_affected) AS peak FROM disasters
-            WHERE year >= 2020 AND disaster_type IN ('Drought', 'Storm', 'Flood')
-            GROUP BY ALL HAVING peak > 0
-        )
-        JOIN (
-            SELECT iso_code, last(value ORDER BY year, seq) AS population FROM indicators
-            WHERE db_code = 2 AND indicator = 'SP.POP.TOTL' AND NOT isnan(value) GROUP BY ALL
-        ) USING (iso_code)
-        JOIN countries ON iso3 = iso_code AND continent = 'Africa'
-        GROUP BY ALL HAVING population > 0 AND total * 100 >= population
-        """,
-        folder,
-    )
-    totals = {row[:4]: row[4] for row in listed(due)}
+    african = (c for c in rows_of(folder, "countries") if c["continent"] == "Africa")
+    names = {country["iso3"]: country["name_short"] for country in african}
+    people = {
+        cell["iso_code"]: cell["value"]
+        for cell in sorted(rows_of(folder, "indicators"), key=itemgetter("year", "seq"))
+        if (cell["db_code"], cell["indicator"]) == (2, "SP.POP.TOTL") and cell["value"] is not None
+    }
+    peaks = defaultdict(Counter)
+    for row in rows_of(folder, "disasters"):
+        code, year = row["iso_code"], row["year"] or 0
+        watched = code in names and people.get(code, 0) > 0
+        if watched and year >= 2020 and row["disaster_type"] in CLIMATE_HAZARDS:
+            report = Counter({row["record_id"]: row["total_affected"] or 0})
+            peaks[code, year, names[code], people[code]] |= report
+    due = [alert for alert, records in peaks.items() if records.total() * 100 >= alert[3]]
     raised = listed(alerts)
-    assert totals and Counter(row[:4] for row in raised) == Counter(list(totals))
-    assert all(row[3] / 100 <= row[4] <= totals[row[:4]] for row in raised)
+    assert due and sorted(row[:4] for row in raised) == sorted(due)
+    assert all(row[3] / 100 <= row[4] <= peaks[row[:4]].total() for row in raised)
 
 
 def test_alerts_are_neither_repeated_nor_missed(replay):
