@@ -8,6 +8,8 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from isopleth.plans import Job, all_jobs
 from isopleth.session import get_session
 from isopleth.storage.tables import overwrite_table
@@ -28,11 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind_partial(**options)
     except TypeError as mistake:
         parser.error(f"{given.job} {mistake}")
-    _run(job, given.data_dir, given.output, options)
+    spark = get_session(f"isopleth {given.job}", settings=dict(given.conf))
+    _run(spark, job, given.data_dir, given.output, options)
 
 
-def _run(job: Job, data_dir: str, output: str | None, options: dict[str, Any]) -> None:
-    spark = get_session(f"isopleth {job.__name__}")
+def _run(
+    spark: SparkSession, job: Job, data_dir: str, output: str | None, options: dict[str, Any]
+) -> None:
     if "output" in inspect.signature(job).parameters:
         result = job(spark, data_dir, output=output, **options)
     else:
@@ -58,13 +62,26 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="an option of the job; the value is JSON or plain text",
     )
+    run.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_pair,
+        metavar="NAME=VALUE",
+        help="a Spark setting; it overrides the ones that isopleth chooses",
+    )
     return parser
 
 
-def _option(text: str) -> tuple[str, Any]:
+def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _option(text: str) -> tuple[str, Any]:
+    name, value = _pair(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

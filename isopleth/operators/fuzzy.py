@@ -20,17 +20,17 @@ from isopleth.operators.names import match_names, name_key
 from isopleth.storage.folders import stage
 
 MAX_DISTANCE = 2
-_SHORT = 40
 _ROW_OVERHEAD_BYTES = 32
 _TEXTS_PER_TASK = 1_000
 
 
 def close_pairs(
-    texts: DataFrame, targets: DataFrame, max_broadcast_bytes: int = 32 * 2**20
+    texts: DataFrame, targets: DataFrame, max_broadcast_bytes: int = 32 * 2**20, short: int = 100
 ) -> DataFrame:
     """Every ``text`` and ``target`` that are at most two edits apart, with their ``distance``.
 
-    The two tables hold distinct values in a column of that name.
+    The two tables hold distinct values in a column of that name. Up to ``short`` characters, which
+    is more than any country's name has, a text is signed by its deletions.
     """
     text, target = F.col("text"), F.col("target")
     target_count, longest = targets.agg(F.count("*"), F.max(F.length(target))).first()
@@ -39,10 +39,10 @@ def close_pairs(
 
     # Spark's size estimates do not see that signing multiplies the rows, so the number of tasks and
     # the kind of join are chosen here, from an upper bound on the size of the signed texts.
-    signed_bytes = _most_signatures(text) * (F.octet_length(text) + _ROW_OVERHEAD_BYTES)
+    signed_bytes = _most_signatures(text, short) * (F.octet_length(text) + _ROW_OVERHEAD_BYTES)
     text_count, size = texts.agg(F.count("*"), total(signed_bytes)).first()
-    probes = _signed(_spread(texts, text_count), text, slack=MAX_DISTANCE)
-    index = _signed(_spread(targets.select(target), target_count), target, slack=0)
+    probes = _signed(_spread(texts, text_count), text, short, slack=MAX_DISTANCE)
+    index = _signed(_spread(targets.select(target), target_count), target, short, slack=0)
     return (
         probes.hint("broadcast" if size <= max_broadcast_bytes else "merge")
         .join(index, "signature")
@@ -78,15 +78,15 @@ def _spread(df: DataFrame, rows: int) -> DataFrame:
     return df.repartition(min(rows // _TEXTS_PER_TASK + 1, most_tasks))
 
 
-def _most_signatures(text: Column) -> Column:
-    deletions = (F.least(F.length(text), F.lit(_SHORT + MAX_DISTANCE)) + 1) ** 2 / 2
+def _most_signatures(text: Column, short: int) -> Column:
+    deletions = (F.least(F.length(text), F.lit(short + MAX_DISTANCE)) + 1) ** 2 / 2
     return deletions + 3 * (2 * MAX_DISTANCE + 1) ** 2
 
 
-def _signed(df: DataFrame, text: Column, slack: int) -> DataFrame:
+def _signed(df: DataFrame, text: Column, short: int, slack: int) -> DataFrame:
     """Sign short and long texts each their way; within ``slack`` of the limit, both ways."""
-    short, long = F.length(text) <= _SHORT + slack, F.length(text) > _SHORT - slack
-    return _deletions(df.where(short), text).union(_thirds(df.where(long), text, slack))
+    is_short, is_long = F.length(text) <= short + slack, F.length(text) > short - slack
+    return _deletions(df.where(is_short), text).union(_thirds(df.where(is_long), text, slack))
 
 
 def _deletions(df: DataFrame, text: Column) -> DataFrame:

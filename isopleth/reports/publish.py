@@ -129,10 +129,13 @@ def refresh(
     later ones are untouched and nothing is logged; running again needs no cleanup. ``locations``
     and ``as_of`` are those of ``Sources``, and ``options`` holds chart options by report name.
     """
+    options = options or {}
+    if strangers := options.keys() - {report.name for report in REFRESHED}:
+        raise ValueError(f"options for reports that are not refreshed: {sorted(strangers)}")
     sources = SharedSources(spark, data_dir, locations, as_of)
 
     def compute(report: Report) -> DataFrame:
-        return checkpoint(report.rows(sources, output, **(options or {}).get(report.name, {})))
+        return checkpoint(report.rows(sources, output, **options.get(report.name, {})))
 
     with side_by_side(spark, {r.name: partial(compute, r) for r in REFRESHED}) as tables:
         for name, table in tables.items():

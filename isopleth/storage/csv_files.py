@@ -30,7 +30,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the output ``name`` in a folder with headed CSV, and return it as written.
 
     A missing value is an empty field. If ``df`` is sorted, each file holds one range of the sort
-    and file names follow the ranges, so the output is ordered while all executors write it.
+    and part numbers follow the ranges, so the output is ordered while all executors write it.
     """
     path = f"{folder}/{name}"
     df.write.options(**_WRITING).csv(path, mode="overwrite")

@@ -8,8 +8,16 @@ from isopleth.plans import all_jobs
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(command_line, "get_session", lambda name: spark)
+def requested_settings(spark, monkeypatch):
+    """Hand out the tests' session, and note the settings that were asked for."""
+    requested = {}
+
+    def get_session(name, settings):
+        requested.update(settings)
+        return spark
+
+    monkeypatch.setattr(command_line, "get_session", get_session)
+    return requested
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,6 +40,11 @@ def test_a_report_is_published_to_the_output(awkward_dir, tmp_path, capsys):
     assert "congo_basin" in capsys.readouterr().out
 
 
+def test_spark_settings_are_passed_on(awkward_dir, requested_settings):
+    command_line.main(["run", "map_shapes", awkward_dir, "--conf", "spark.task.maxFailures=8"])
+    assert requested_settings == {"spark.task.maxFailures": "8"}
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -96,8 +96,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**30])
-def test_close_pairs_misses_none_at_any_length(table, max_broadcast_bytes):
+@pytest.mark.parametrize(("max_broadcast_bytes", "short"), [(0, 40), (2**30, 40), (0, 100)])
+def test_close_pairs_misses_none_at_any_length(table, max_broadcast_bytes, short):
     random, letters = Random(0), "abé🌍 "
 
     def misspell(text):
@@ -113,5 +113,5 @@ def test_close_pairs_misses_none_at_any_length(table, max_broadcast_bytes):
     similar = ((a, b) for a in texts for b in targets if abs(len(a) - len(b)) <= 2)
     distances = [(a, b, edit_distance(a, b)) for a, b in similar]
     sides = table("text string", zip(texts)), table("target string", zip(targets))
-    found = close_pairs(*sides, max_broadcast_bytes)
+    found = close_pairs(*sides, max_broadcast_bytes, short)
     assert_rows(found, [row for row in distances if row[2] <= 2])

@@ -113,6 +113,11 @@ def test_a_failed_refresh_logs_nothing_and_needs_no_cleanup(spark, awkward_dir,
     assert sorted((tmp_path / "minerals").iterdir()) == later_files
 
 
+def test_options_for_an_unknown_report_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="'gian'"):
+        refresh(spark, str(tmp_path), str(tmp_path), options={"gian": {"strict": True}})
+
+
 def test_a_report_names_the_column_that_its_source_lacks(spark, tmp_path):
     save(tmp_path / "disasters.parquet", "iso_code string, year int, disaster_type string", [])
     with pytest.raises(ValueError, match="disasters has no column 'total_affected'"):
