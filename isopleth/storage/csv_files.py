@@ -62,7 +62,7 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str], **dialect
 
     Columns named in ``types`` are converted, with null for ``NA`` and other junk; the rest stay
     text. ``dialect`` takes Spark's CSV options, such as ``sep`` and ``encoding``. Files are split
-    across tasks unless ``multiLine`` is set, which quoted line breaks need.
+    across tasks unless ``multiLine`` is set, which UTF-16 and quoted line breaks need.
     """
     text = spark.read.options(**{"header": True, "escape": '"', **dialect}).csv(path)
     return text.withColumns({n: parse_as(n, types[n]) for n in text.columns if n in types})

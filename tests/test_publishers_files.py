@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from isopleth.deliveries.promotion import promote, read_income_groups, read_projections
 from isopleth.reports import charts, publish
 from isopleth.sources.catalog import Sources
@@ -80,8 +82,10 @@ def test_projections_come_from_their_archive(table):
     assert listed(growth) == [("Aa", 2500.0, 3750.0, 50.0, 2, 4)]
 
 
-def test_a_large_release_is_read_in_its_own_dialect(spark, tmp_path):
+@pytest.mark.parametrize(("encoding", "unsplit"), [("ISO-8859-1", False), ("UTF-16", True)])
+def test_a_release_is_read_in_its_own_dialect(spark, tmp_path, encoding, unsplit):
     path = tmp_path / "release.txt"
-    path.write_bytes("Country\t2021\t2022\nÎle\t1.5\tn/a\nNA\t1d\t\n".encode("latin-1"))
-    release = scan_csv(spark, str(path), {"2021": "double"}, sep="\t", encoding="ISO-8859-1")
+    path.write_bytes("Country\t2021\t2022\nÎle\t1.5\tn/a\nNA\t1d\t\n".encode(encoding))
+    dialect = {"sep": "\t", "encoding": encoding, "multiLine": unsplit}
+    release = scan_csv(spark, str(path), {"2021": "double"}, **dialect)
     assert listed(release) == [("Île", 1.5, "n/a"), ("NA", None, None)]
