@@ -26,10 +26,11 @@ def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_hash = pc.sort_indices(pa.concat_arrays([a_hash, b_hash]))
         nodes = pa.concat_arrays([a, b]).take(by_hash).unique()
         ends = np.stack([pc.index_in(end, nodes).to_numpy() for end in (a, b)])
-        yield pa.record_batch({"a": nodes, "b": nodes.take(_lowest_reachable(ends, len(nodes)))})
+        yield pa.record_batch({"a": nodes, "b": nodes.take(lowest_reachable(ends, len(nodes)))})
 
 
-def _lowest_reachable(ends: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest one that the edges (two rows of ends) lead it to."""
     centre = np.arange(size)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
