@@ -5,21 +5,30 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import warnings
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Writer options without which a cluster might not leave the mark that ``is_complete`` looks for.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder. A cluster warns of a
+    ``file:`` path, unless ``spark.isopleth.sharedMount`` says that every machine mounts it.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        one_machine = context.master.startswith("local")
+        mounted = spark.conf.get("spark.isopleth.sharedMount", "false") == "true"
+        if root.startswith("file:") and not (one_machine or mounted):
+            warnings.warn(f"{root} must be mounted on every machine of the cluster", stacklevel=2)
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
@@ -53,7 +62,15 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     df.write.parquet(folder)
     path, filesystem = _locate(spark, folder)
     filesystem.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _STAGED[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free a table that ``stage`` returned, before the application ends. It cannot be read again."""
+    path, filesystem = _locate(table.sparkSession, _STAGED.pop(table))
+    filesystem.delete(path, True)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
