@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.functions.columns import columns
-from isopleth.storage.folders import stage
+from isopleth.storage.folders import discard, stage
 
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id long, key_hash long"
@@ -26,6 +26,11 @@ def document_key() -> dict[str, Column]:
     }
 
 
+def fresh_name() -> str:
+    """A name for a working column that no table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def keyed(docs: DataFrame, *more: str | Column) -> DataFrame:
     """The key of every row, followed by further columns."""
     return docs.select(*(value.alias(name) for name, value in document_key().items()), *more)
@@ -40,7 +45,7 @@ def attach(
     own, which lets Spark split a hot key.
     """
     key = document_key() | {name: F.col(name) for name in also}
-    ours, theirs = ({name: f"_{uuid.uuid4().hex}" for name in key} for _ in range(2))
+    ours, theirs = ({name: fresh_name() for name in key} for _ in range(2))
     filters = how in ("left_semi", "left_anti")
     added = [] if filters else [name for name in results.columns if name not in key]
     left = docs.withColumns({ours[name]: value for name, value in key.items()}).drop(*added)
@@ -51,25 +56,28 @@ def attach(
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same name."""
-    holder = f"_{uuid.uuid4().hex}"
+    holder = fresh_name()
     held = docs.withColumn(holder, struct)
     others = docs.drop(*held.schema[holder].dataType.names).columns
     return held.select(*columns(others), f"{holder}.*")
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
+def settle(df: DataFrame, label: str, replaces: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute ``df`` into a table on shared storage, and free the shuffle files that led to it.
 
     Later steps read the table, so they survive the loss of any executor, and a long job holds the
-    shuffle files of only one step at a time.
+    shuffle files of only one step at a time. ``replaces`` are settled tables that may now go.
     """
     settings = df.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES, "false")
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return stage(df, label)
+        table = stage(df, label)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+    for earlier in replaces:
+        discard(earlier)
+    return table
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def struct_column(**fields: np.ndarray) -> pa.Array:
+    """A struct column with these fields."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def items_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The items of a list column end to end, and the length of each list. Null is empty."""
     return column.flatten(), pc.list_value_length(column).fill_null(0).to_numpy()

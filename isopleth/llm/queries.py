@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.llm import mixing, quality
+from isopleth.llm import decontamination, mixing, near_duplicates, quality, substrings
+from isopleth.llm.spans import bytes_outside
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,6 +35,39 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left without it."""
+    marked = substrings.mark_repeats(read_table(spark, sf_dir, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return marked.withColumn("kept", bytes_outside("text", "repeats")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document come from the benchmark, and from which items."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.mark_overlap(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates.group_near_copies(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id AS kept")
+    )
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of the document's id falls in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
