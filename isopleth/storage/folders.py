@@ -87,6 +87,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path)]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, with the file system that Spark would take it to be on."""
+    path, filesystem = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
