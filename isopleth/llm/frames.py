@@ -5,8 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from isopleth.functions.columns import columns
 from isopleth.storage.folders import discard, stage
@@ -62,6 +65,11 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return held.select(*columns(others), f"{holder}.*")
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema, for a task that builds its batches from plain values."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def settle(df: DataFrame, label: str, replaces: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute ``df`` into a table on shared storage, and free the shuffle files that led to it.
 

@@ -42,6 +42,15 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in the order of the keys, and each item's number among them."""
+    order = np.argsort(keys)
+    heads = run_heads(keys[order])
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(heads) - 1
+    return order[heads], numbers
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each wanted value is among the keys, and the places of those that are."""
     places = np.searchsorted(sorted_keys, wanted)
@@ -81,6 +90,21 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array. Bytes of equal significance are put together first, which halves it."""
+    row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), row_bytes).T
+    return planes.size.to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, dtype: np.dtype, *row_shape: int) -> np.ndarray:
+    """The array that ``pack`` was given."""
+    planes = pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+    row_bytes = np.dtype(dtype).itemsize * int(np.prod(row_shape))
+    rows = np.frombuffer(planes, np.uint8).reshape(row_bytes, -1).T
+    return rows.ravel().view(dtype).reshape(-1, *row_shape)
+
+
 def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """A list column from its items end to end and the length of each list."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
@@ -106,11 +130,12 @@ def shards(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, rows: int = 1
+    batches: Iterable[pa.RecordBatch], key: str, rows: int = 1, max_bytes: int | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by a numeric key into batches that split no key.
 
-    Each ends with the group that brings it to ``rows`` rows, so by default it is one group.
+    Each ends with the group that brings it to ``rows`` rows, so by default it is one group. With
+    ``max_bytes``, a group that outgrows them is split after all.
     """
     held, count, last = [], 0, None
     for batch in filter(len, batches):
@@ -123,5 +148,8 @@ def whole_groups(
             held, count, start = [], 0, end
         held.append(batch.slice(start))
         count += len(batch) - start
+        if max_bytes and not len(heads) and sum(part.nbytes for part in held) > max_bytes:
+            yield pa.concat_batches(held)
+            held, count = [], 0
     if held:
         yield pa.concat_batches(held)

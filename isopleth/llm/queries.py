@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.llm import decontamination, mixing, near_duplicates, quality, substrings
+from isopleth.llm import (
+    captures,
+    decontamination,
+    extraction,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    substrings,
+    toxicity,
+    warc,
+)
 from isopleth.llm.spans import bytes_outside
+from isopleth.storage.folders import work_folder
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -35,6 +48,43 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels is held out, to measure the model by."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(4, 2)
+    model = toxicity.fit(documents, labels.where(~held_out))
+    return toxicity.add_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language. A third of the documents is held out, to measure the model by."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(3, 1)
+    network = language_id.fit(documents.where(~held_out))
+    return language_id.add_language(documents.select("doc_id", "text"), network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of the corpus."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(7, 2)
+    model = language_model.fit(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimator.layout.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left without it."""
     marked = substrings.mark_repeats(read_table(spark, sf_dir, "documents"))
@@ -68,6 +118,22 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every page, merge the capture index, and report each record as the index finds it."""
+    folder = output or work_folder(spark, "archives")
+    runs = warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    records = warc.read_records(captures.merge_runs(runs))
+    sized = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    return warc.resolve_revisits(sized, "payload_bytes").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without what its host puts around it."""
+    return extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of the document's id falls in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
