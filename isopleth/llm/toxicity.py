@@ -27,6 +27,8 @@ _STEM_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 2**19
 # The G statistic from which a term's link with the label starts to count as more than chance.
 _CHANCE = 15.0
+# Salient terms start with this weight, so that one counts even if others explain the sample.
+_PRIOR_WEIGHT = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -45,7 +47,7 @@ def fit(
     max_rows: int = 12_000,
     max_bytes: int = 24 * 2**20,
     rank: int = 4,
-    steps: int = 1_200,
+    steps: int = 800,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn ``toxic`` (0 or 1) from the texts of the labelled ``doc_id``s.
@@ -64,10 +66,11 @@ def fit(
     seen = np.stack([np.bincount(terms[side], minlength=2**_HASH_BITS) for side in (in_toxic, ~in_toxic)])
     kept = np.flatnonzero(seen.sum(axis=0) > 1)
     random = np.random.default_rng(seed)
+    salience = _salience(seen[:, kept], np.array([[toxic.sum()], [(~toxic).sum()]]))
     model = ToxicityModel(
         kept,
-        _salience(seen[:, kept], np.array([[toxic.sum()], [(~toxic).sum()]])),
-        np.zeros(len(kept), np.float32),
+        salience,
+        _PRIOR_WEIGHT * salience,
         random.normal(0, 0.03, (len(kept), rank)).astype(np.float32),
         np.log([(toxic.sum() + 1) / ((~toxic).sum() + 1)]),
     )
@@ -152,7 +155,7 @@ def _forward(model: ToxicityModel, rows: np.ndarray, counts: np.ndarray) -> tupl
     return (1 + np.tanh(logits / 2)) / 2, values, vectors, sums
 
 
-def _descend(model, rows, counts, toxic, importance, steps, random, rate=0.3, decay=1e-3) -> None:
+def _descend(model, rows, counts, toxic, importance, steps, random, rate=0.1, decay=1e-3) -> None:
     """Minimise the log loss in place, by AdaGrad on random batches of texts."""
     starts = arrays.offsets_of(counts)
     parameters = [model.weights, *model.factors.T]
