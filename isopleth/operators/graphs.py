@@ -6,6 +6,7 @@ shared storage, so a lost executor costs at most that pass.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
@@ -20,27 +21,30 @@ from isopleth.storage.folders import stage
 cloudpickle.register_pickle_by_value(stars)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Give every ``node`` that an edge (``a``, ``b``) links to another its ``component``.
 
     A component is named after one of its nodes. In each pass every task first turns its own edges
     into stars. Then every node merges into the centre with the lowest hash that it is tied to, and
     the next pass works on the merged graph. Fresh hashes make it shrink quickly even if it is one
-    long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+    pass that finds at most ``edges_per_task`` edges left is the last.
     """
     merges = []
     for attempt in count():
-        hashes = (F.xxhash64(end, F.lit(attempt)) for end in ("a", "b"))
-        hashed = _simple(edges).select("a", "b", *hashes)
-        edges = stage(hashed.mapInArrow(stars.local_stars, hashed.select("a", "b").schema), "stars")
-        if edges.isEmpty():
+        edges = stage(_simple(edges), "edges")
+        hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(attempt)) for end in ("a", "b")))
+        to_stars = partial(stars.local_stars, edges_at_once=edges_per_task)
+        if edges.count() <= edges_per_task:
             break
+        edges = stage(hashed.mapInArrow(to_stars, edges.schema), "stars")
         lowest = F.min(F.struct(F.xxhash64("b", F.lit(attempt)), "b"))["b"].alias("component")
         merges.append(edges.groupBy(F.col("a").alias("node")).agg(lowest))
         for end in ("a", "b"):
             edges = lookup_join(edges, merges[-1], end, "node").withColumn(end, F.col("component"))
 
-    labels = edges.toDF("node", "component")
+    remainder = hashed.coalesce(1).mapInArrow(to_stars, edges.schema)
+    labels = stage(remainder.toDF("node", "component"), "components")
     for merge in reversed(merges):
         onward = lookup_join(merge, labels.toDF("component", "final"), "component")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))

@@ -6,23 +6,23 @@ The module imports nothing from this package and travels with the job.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# With Spark's 10,000 rows per Arrow batch, a task holds at most a million edges at a time.
-_BATCHES_AT_ONCE = 100
 
-
-def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def local_stars(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
     """Turn edges (a, b, hash of a, hash of b) into stars that connect the same nodes.
 
     Every node ``a`` is tied to ``b``, the node of lowest hash that these edges lead it to.
     """
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        a, b, a_hash, b_hash = (c.combine_chunks() for c in pa.Table.from_batches(chunk).columns)
+    for first in batches:
+        chunk, size = [first], len(first)
+        while size < edges_at_once and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            size += len(batch)
+        a, b, a_hash, b_hash = pa.concat_batches(chunk).columns
         by_hash = pc.sort_indices(pa.concat_arrays([a_hash, b_hash]))
         nodes = pa.concat_arrays([a, b]).take(by_hash).unique()
         ends = np.stack([pc.index_in(end, nodes).to_numpy() for end in (a, b)])

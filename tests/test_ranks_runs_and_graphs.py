@@ -91,16 +91,18 @@ def test_runs_are_the_same_for_ordinary_and_large_keys(table, max_key_rows):
 
 def test_a_task_ties_each_node_to_the_lowest_hash_that_it_reaches():
     edges = pa.record_batch({"a": [*"abx"], "b": [*"bcy"], "ha": [5, 9, 2], "hb": [9, 1, 3]})
-    stars = pa.Table.from_batches(local_stars(iter([edges])))
+    stars = pa.Table.from_batches(local_stars(iter([edges]), 10))
     assert_rows(stars, [("a", "c"), ("b", "c"), ("c", "c"), ("x", "x"), ("y", "x")])
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(table):
+@pytest.mark.parametrize("edges_per_task", [3, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(table, edges_per_task):
     chain, hub, ring = range(500), range(1000, 1200), range(2000, 2005)
     edges = [*pairwise(chain), *((hub[0], n) for n in hub), *pairwise([*ring, ring[0]])]
     edges += [(1, 0), (3000, 3000), (4000, None)]
     members = defaultdict(list)
-    for node, component in listed(connected_components(table("a int, b int", edges))):
+    components = connected_components(table("a int, b int", edges), edges_per_task)
+    for node, component in listed(components):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(hub), list(ring)]
     assert all(component in nodes for component, nodes in members.items())
