@@ -20,26 +20,26 @@ def induced_sort(text: np.ndarray) -> np.ndarray:
     run_ends = np.flatnonzero(text[1:] != text[:-1])
     rising = text[run_ends] < text[run_ends + 1]
     smaller = np.append(np.repeat(rising, np.diff(run_ends, prepend=-1)), True)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     follows_smaller = np.append(False, smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
-    def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        larger_ones = _scan(text, ~smaller, seeds)
-        turning = larger_ones.compress(follows_smaller[larger_ones])
-        return larger_ones, _scan(text.max() - text, smaller, turning[::-1])[::-1]
+    order, names = _name_substrings(text, smaller, leftmost)
+    shared = np.bincount(names).take(names) > 1
+    if shared.any():
+        # A comparison ends at the first unique name, so the recursion needs no other unique ones.
+        needed = np.append(shared[:-1] | np.roll(shared, 1)[:-1], True)
+        renamed = np.cumsum(np.bincount(names[needed]) > 0, dtype=np.int32)[names[needed]] - 1
+        order[needed[order]] = np.flatnonzero(needed)[induced_sort(renamed)]
 
-    _, smaller_ones = induce(leftmost[np.argsort(text[leftmost], kind="stable")])
-    by_substring = (np.cumsum(is_leftmost) - 1)[smaller_ones.compress(is_leftmost[smaller_ones])]
-    names = _name_substrings(text, leftmost, by_substring)
-    order = by_substring if names.max() == len(names) - 1 else induced_sort(names)
-    larger_ones, smaller_ones = induce(leftmost[order])
+    larger_ones = _scan(text, ~smaller, leftmost.take(order))
+    turning = larger_ones.compress(follows_smaller.take(larger_ones))
+    smaller_ones = _scan(text.max() - text, smaller, turning[::-1])[::-1]
 
     # Among the suffixes that start with one symbol, the larger ones come first.
     suffixes = np.empty(len(text), np.int64)
     for part, other, shift in ((larger_ones, smaller, 0), (smaller_ones, ~smaller, 1)):
         others = offsets_of(np.bincount(text.compress(other), minlength=int(text.max()) + 1))
-        suffixes[np.arange(len(part)) + others[shift:][text[part]]] = part
+        suffixes[np.arange(len(part)) + others[shift:].take(text.take(part))] = part
     return suffixes
 
 
@@ -97,12 +97,12 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
     Every suffix that the scan passes appends its left neighbour to that symbol's bucket. All slots
     up to the first empty one are final, so they are passed in one vectorised step.
     """
-    alphabet = int(symbols.max()) + 1
+    alphabet, seed_symbols = int(symbols.max()) + 1, symbols.take(seeds)
     wanted_before = offsets_of(np.bincount(symbols.compress(wanted), minlength=alphabet))
-    free = (wanted_before + offsets_of(np.bincount(symbols[seeds], minlength=alphabet)))[:-1]
+    free = (wanted_before + offsets_of(np.bincount(seed_symbols, minlength=alphabet)))[:-1]
     queue = np.full(wanted_before[-1] + len(seeds), -1)
     counting = np.arange(len(queue))
-    queue[counting[: len(seeds)] + wanted_before[1:][symbols[seeds]]] = seeds
+    queue[counting[: len(seeds)] + wanted_before[1:].take(seed_symbols)] = seeds
     if wanted[-1]:  # Nothing follows the final zero that could induce it.
         queue[free[symbols[-1]]] = len(symbols) - 1
     induces = np.append(False, wanted[:-1])
@@ -112,27 +112,37 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
         if stretch[gap := stretch.argmin()] < 0:
             stretch = stretch[:gap]
         done, lookahead = done + len(stretch), 4 * len(stretch) + 512
-        induced = stretch.compress(induces[stretch]) - 1
+        induced = stretch.compress(induces.take(stretch)) - 1
         turns = counting[: len(induced)]
-        ordered = np.left_shift(symbols[induced], 32, dtype=np.int64) | turns
+        ordered = np.left_shift(symbols.take(induced), 32, dtype=np.int64) | turns
         ordered.sort()
         buckets = ordered >> 32
-        slots = free[buckets] + turns
+        slots = free.take(buckets) + turns
         slots[1:] -= np.maximum.accumulate(turns[1:] * (buckets[1:] != buckets[:-1]))
-        queue[slots] = induced[ordered & 0xFFFFFFFF]
+        queue[slots] = induced.take(ordered & 0xFFFFFFFF)
         free[buckets] = slots + 1
-    return queue.compress(wanted[queue])
+    return queue.compress(wanted.take(queue))
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Number the substrings between leftmost smaller suffixes by their order; equal ones alike."""
-    starts, lengths = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order]
-    differs = run_heads(lengths)
-    todo, offset = np.flatnonzero(~differs), 0
-    while len(todo):
-        unequal = text[starts[todo] + offset] != text[starts[todo - 1] + offset]
-        differs[todo] = unequal
-        todo, offset = todo.compress(~unequal & (lengths[todo] > offset)), offset + 1
-    names = np.empty(len(order), np.int32)
-    names[order] = np.cumsum(differs) - 1
-    return names
+def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> tuple:
+    """Sort the substrings between leftmost smaller suffixes, and name them by that order.
+
+    They are compared with their types, a machine word at a time. Looking past the end of one does no
+    harm, as it only tells equal substrings apart in the order of their suffixes.
+    """
+    typed = text.astype(np.min_scalar_type(2 * int(text.max()) + 1)) * 2 + smaller
+    bits, lengths = int(typed.max()).bit_length(), np.diff(leftmost, append=leftmost[-1])
+    order, slots = np.arange(len(leftmost)), np.arange(len(leftmost))
+    heads, compared = slots == 0, 0
+    while len(slots):
+        keys, starts = np.cumsum(heads[slots]) - 1, leftmost.take(order[slots])
+        for _ in range((63 - int(keys[-1]).bit_length()) // bits):
+            keys = keys << bits | typed.take(starts + compared, mode="clip")
+            compared += 1
+        by_key = np.argsort(keys)
+        order[slots] = tied = order[slots].take(by_key)
+        heads[slots] = new = run_heads(keys.take(by_key))
+        slots = slots.compress(~(new & np.roll(new, -1)) & (lengths.take(tied) >= compared))
+    names = np.empty(len(order), np.int64)
+    names[order] = np.cumsum(heads) - 1
+    return order, names
