@@ -69,7 +69,7 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
 
 def discard(table: DataFrame) -> None:
     """Free a table that ``stage`` returned, before the application ends. It cannot be read again."""
-    path, filesystem = _locate(table.sparkSession, _STAGED.pop(table))
+    path, filesystem = _locate(table.sparkSession, _STAGED[table])
     filesystem.delete(path, True)
 
 
