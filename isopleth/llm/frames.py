@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,11 @@ KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id long, key_hash long"
 LAST_ID = 2**63 - 1
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_SETTLED: ContextVar[list[DataFrame]] = ContextVar("settled")
 
 
 def document_key() -> dict[str, Column]:
@@ -77,17 +83,35 @@ def settle(df: DataFrame, label: str, replaces: Sequence[DataFrame] = ()) -> Dat
     shuffle files of only one step at a time. ``replaces`` are settled tables that may now go.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES, "false")
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for setting in _WHILE_SETTLING.items():
+            settings.set(*setting)
         table = stage(df, label)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for setting in before.items():
+            settings.set(*setting)
     for earlier in replaces:
         discard(earlier)
+    _SETTLED.get([]).append(table)
     return table
 
 
+def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator ``settle`` its result, and then free all the tables that led to it."""
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        scope = _SETTLED.set(tables := [])
+        try:
+            result = operator(*args, **options)
+        finally:
+            _SETTLED.reset(scope)
+        return settle(result, operator.__name__.strip("_"), replaces=tables)
+
+    return run
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal out a table that is read as fewer parts than there are cores, before costly work."""
     cores = df.sparkSession.sparkContext.defaultParallelism

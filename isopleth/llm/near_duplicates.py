@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isopleth.functions.columns import columns
 from isopleth.llm import frames
-from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, keyed, settle
+from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, keyed, settle, settled
 from isopleth.llm.kernels import arrays
 from isopleth.llm.kernels.minhash import MinHash
 from isopleth.operators.graphs import connected_components
@@ -38,6 +38,7 @@ _EDGES = "a long, b long"
 _SKETCH = f"{KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, signature binary"
 
 
+@settled
 def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 256) -> DataFrame:
     """For every row: its key, ``doc_id``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -96,6 +97,7 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     return single.union(numbered.where(F.col(turn) == 1).drop(turn))
 
 
+@settled
 def _candidate_links(nodes: DataFrame, minhash: MinHash, max_bucket: int) -> DataFrame:
     """Edges that connect all nodes that may match. A huge bucket is left to the tiles as a whole."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -110,7 +112,7 @@ def _candidate_links(nodes: DataFrame, minhash: MinHash, max_bucket: int) -> Dat
         .mapInArrow(partial(_estimate_links, minhash=minhash), _EDGES)
     )
     unsifted = shared.where(F.col("size") > max_bucket).select("node", "hub")
-    return settle(estimated.union(unsifted), "candidates")
+    return estimated.union(unsifted)
 
 
 def _with_shingles(texts: DataFrame, clustered: DataFrame, minhash: MinHash) -> DataFrame:

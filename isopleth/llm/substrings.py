@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, fresh_name, keyed, settle, spread
+from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, fresh_name, keyed, settle, settled, spread
 from isopleth.llm.kernels import arrays
 from isopleth.llm.kernels.anchors import anchored_pieces
 from isopleth.llm.kernels.suffixes import induced_sort, permuted_lcp
@@ -45,6 +45,7 @@ _RUN = f"{KEY_SCHEMA}, start int, windows int"
 _PIECE = f"anchor long, {KEY_SCHEMA}, start int, piece binary"
 
 
+@settled
 def find_repeats(docs: DataFrame, length: int = 100, pieces_per_anchor: int = 1_000) -> DataFrame:
     """The key and the ``repeats`` of each document that has any.
 
@@ -74,7 +75,7 @@ def find_repeats(docs: DataFrame, length: int = 100, pieces_per_anchor: int = 1_
     repeats = candidates.join(firsts, KEY, "left").mapInArrow(
         partial(_repeated_spans, length=length), f"{KEY_SCHEMA}, repeats {SPANS}"
     )
-    return settle(repeats.where(F.size("repeats") > 0), "repeats")
+    return repeats.where(F.size("repeats") > 0)
 
 
 def mark_repeats(docs: DataFrame, **options) -> DataFrame:
@@ -98,6 +99,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return cut.where(untouched | F.col("text").rlike(r"\S")).drop(spans)
 
 
+@settled
 def _runs_with_shared_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
     def anchor_runs(batches: Batches) -> Batches:
         for batch in arrays.shards(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -108,13 +110,15 @@ def _runs_with_shared_anchors(texts: DataFrame, length: int, width: int) -> Data
     runs = settle(runs, "anchors")
     shared = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
     listed = F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")
-    candidates = rows_with(runs, settle(shared, "shared"), "anchor").groupBy(*KEY).agg(listed)
-    return settle(candidates, "candidates", replaces=[runs])
+    return rows_with(runs, settle(shared, "shared"), "anchor").groupBy(*KEY).agg(listed)
 
 
+@settled
 def _combine(pieces: DataFrame) -> DataFrame:
+    # In the order in which they were cut, pieces overlap and take little room.
+    pieces = settle(pieces, "pieces")
     earliest = pieces.groupBy("anchor", "piece").agg(F.min(F.struct(*KEY, "start")).alias("at"))
-    return settle(earliest.select("anchor", "at.*", "piece"), "pieces")
+    return earliest.select("anchor", "at.*", "piece")
 
 
 def _split_crowded(pieces: DataFrame, length: int, widths: list[int], limit: int) -> DataFrame:
