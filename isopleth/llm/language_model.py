@@ -15,15 +15,16 @@ or vocabulary.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.llm.frames import KEY, KEY_SCHEMA, arrow_schema, keyed, settle, spread
@@ -34,12 +35,14 @@ from isopleth.llm.kernels.words import split_words
 from isopleth.operators.joins import null_safe_join
 from isopleth.operators.ranking import ordinal_rank
 from isopleth.operators.reshape import union_all
+from isopleth.storage.tables import overwrite_table
 
 Rows = Iterator[dict]
 
 _END = 0  # In place of a word's hash, for the token that ends a text.
 _BLOCK_BYTES = 2**23
 _SCORING_PASSES = 2  # Each asks its share of the shards, so its shuffle takes that share of disk.
+_TABLES = ("vocabulary", "ngrams", "backoffs", "spread_contexts")
 _DOCUMENT = f"{KEY_SCHEMA}, doc_id long, n_tokens long"
 _TALLY = "context long, shorter long, total double, kept double, shorter_kept double"
 
@@ -123,6 +126,22 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     return settle(scores, "scores", replaces=[blocks, contexts, *answers])
 
 
+def save(model: KatzModel, folder: str) -> None:
+    """Store a model beyond the end of this application, replacing one in the same folder."""
+    for name in _TABLES:
+        overwrite_table(getattr(model, name), folder, name)
+    settings = json.dumps(asdict(model.estimator), default=np.ndarray.tolist)
+    overwrite_table(model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings")
+
+
+def load(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that ``save`` stored."""
+    settings = json.loads(spark.read.parquet(f"{folder}/settings").first()[0])
+    steps = {name: np.array(settings["layout"][name], np.int64) for name in ("counts", "words")}
+    estimator = Estimator(Layout(**settings["layout"] | steps), settings["discounts"])
+    return KatzModel(estimator, *(spark.read.parquet(f"{folder}/{name}") for name in _TABLES))
+
+
 def _tokenise(docs: DataFrame) -> DataFrame:
     """Blocks of documents, each with its own list of ``words`` and its ``tokens`` as places in it."""
 
