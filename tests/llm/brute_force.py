@@ -127,9 +127,7 @@ class Katz:
     def probability(self, context: tuple, word: bytes) -> float:
         if word in self.seen(context):
             return self.seen(context)[word]
-        if not context:
-            return 1 - sum(self.seen(()).values())
-        return self.weight(context) * self.probability(context[1:], word)
+        return self.weight(context) * (self.probability(context[1:], word) if context else 1)
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(gram[:-1], gram[-1])) for gram in self.grams(text))
@@ -140,5 +138,5 @@ class Katz:
         return {word: self.discounted(len(context), n) / total for word, n in counts.items()}
 
     def _weight(self, context: tuple) -> float:
-        shorter = sum(self.probability(context[1:], word) for word in self.seen(context))
+        shorter = sum(self.probability(context[1:], word) for word in self.seen(context) if context)
         return (1 - sum(self.seen(context).values())) / (1 - shorter)
