@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes the session, what the stage before it kept, and the folder of source tables. All but
-the last return the columns that they were given.
+Each stage takes the session, what the stage before it kept, and the folder of source tables. All
+but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut 100-byte strings that occurred earlier. A text goes only if nothing else is left of it."""
+    """Cut 100-byte strings that occurred earlier. A text goes only if that leaves it blank."""
     return substrings.remove_repeats(docs)
 
 

@@ -1,8 +1,8 @@
 """Merging the sorted capture runs of many archives into one index, by URL key and time.
 
-The key space is cut into ranges of bounded size. Each task receives the slices that the runs have in
-its range and merges them with a tree of losers (Knuth, volume 3, section 5.4.1), at one comparison
-per level and capture. Ranges may divide a URL's captures, so one URL never fills a task.
+The key space is cut into ranges of bounded size. Each task receives the slices that the runs have
+in its range and merges them with a tree of losers (Knuth, volume 3, section 5.4.1), at one
+comparison per level and capture. Ranges may divide a URL's captures, so one URL never fills a task.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def merge_runs(runs: DataFrame, captures_per_task: int = 200_000) -> DataFrame:
     """
     ranges = runs.count() // captures_per_task + runs.sparkSession.sparkContext.defaultParallelism
     slices = runs.repartitionByRange(ranges, *ORDER).sortWithinPartitions("archive", "place")
-    merged = slices.mapInArrow(_merge_slices, runs.schema).withColumn("range", F.spark_partition_id())
-    merged = settle(merged, "index")
+    merged = slices.mapInArrow(_merge_slices, runs.schema)
+    merged = settle(merged.withColumn("range", F.spark_partition_id()), "index")
 
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")  # One row per task.
     bases = merged.groupBy("range").count().select("range", before.alias("before"))
@@ -52,7 +52,7 @@ def merge_runs(runs: DataFrame, captures_per_task: int = 200_000) -> DataFrame:
 
 
 def loser_tree_merge(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
-    """Merge sorted runs. Each inner node remembers who lost there, so a new item replays one path."""
+    """Merge sorted runs. Each node remembers who lost there, so a new item replays one path."""
     cursors = list(map(iter, runs))
     heads, size = [next(cursor, None) for cursor in cursors], len(cursors)
 

@@ -2,8 +2,8 @@
 
 Each task indexes its documents a shard at a time, where they lie. All windows of the benchmark are
 searched backwards through the index, their occurrences are located, and the hits merge into spans.
-Only these findings are shuffled. The benchmark reaches the tasks in blocks of bounded size, one pass
-over the documents per block, so it may be of any size.
+Only these findings are shuffled. The benchmark reaches the tasks in blocks of bounded size, one
+pass over the documents per block, so it may be of any size.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from isopleth.operators.reshape import union_all
 Batches = Iterator[pa.RecordBatch]
 
 _SHARD_BYTES = 2**21
-# The symbol that parts documents. Words that the benchmark lacks share it, since they match nothing.
+# The symbol that parts documents. Words that the benchmark lacks share it, as they match nothing.
 _OTHER = 1
 _EDGES = "array<struct<word: int, byte: int>>"
 _FINDINGS = f"{KEY_SCHEMA}, n_words long, opens {_EDGES}, closes {_EDGES}, items array<string>"
@@ -81,8 +81,9 @@ def find_overlap(
         return F.sort_array(F.flatten(F.collect_list(name))).alias(name)
 
     # Spans merge in one pass once their left and right edges are sorted separately.
-    opens = "filter(opens, (edge, n) -> n = 0 OR edge.word > get(closes, n - 1).word)"
-    closes = "filter(closes, (edge, n) -> n = size(opens) - 1 OR edge.word < get(opens, n + 1).word)"
+    opens = "filter(opens, (at, n) -> n = 0 OR at.word > get(closes, n - 1).word)"
+    closes = "filter(closes, (at, n) -> n = size(opens) - 1 OR at.word < get(opens, n + 1).word)"
+    lengths = "zip_with(opens, closes, (a, b) -> b.word - a.word)"
     return (
         union_all(passes)
         .distinct()
@@ -92,7 +93,7 @@ def find_overlap(
         .selectExpr(
             *KEY,
             "n_words",
-            "aggregate(zip_with(opens, closes, (a, b) -> b.word - a.word), 0L, (s, n) -> s + n) n_hit",
+            f"aggregate({lengths}, 0L, (total, length) -> total + length) AS n_hit",
             "zip_with(opens, closes, (a, b) -> struct(a.byte AS start, b.byte AS end)) hit_spans",
             "array_distinct(items) AS item_ids",
         )
@@ -133,11 +134,14 @@ def _windows(batches: Batches, window: int) -> Batches:
 
 def _as_phrases(block: pa.Table, window: int) -> _Phrases:
     ids = pc.dictionary_encode(block["item_id"].combine_chunks())
-    distinct = block.append_column("item", ids.indices).group_by("words").aggregate([("item", "list")])
+    numbered = block.append_column("item", ids.indices)
+    distinct = numbered.group_by("words").aggregate([("item", "list")])
     hashes = arrays.bytes_of(distinct["words"].combine_chunks())[0].view(np.uint64)
     words = pc.dictionary_encode(pa.array(hashes, mask=hashes == 0))
     symbols = words.indices.fill_null(-2).to_numpy().reshape(-1, window) + 2
-    return _Phrases(words.dictionary, symbols, distinct["item_list"].combine_chunks(), ids.dictionary)
+    return _Phrases(
+        words.dictionary, symbols, distinct["item_list"].combine_chunks(), ids.dictionary
+    )
 
 
 def _search(batches: Batches, shared: Broadcast) -> Batches:

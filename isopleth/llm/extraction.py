@@ -74,7 +74,7 @@ def _extract(batches: Batches, min_tokens: int, min_pages: int, size: int) -> Ba
         numbers: dict[tuple[int, Page], int] = {}
         of_row = [
             numbers.setdefault((shard, tuple(markup.split_blocks(html))), len(numbers))
-            for shard, html in zip(batch["shard"].to_pylist(), batch["html"].to_pylist(), strict=True)
+            for shard, html in zip(*batch.select(["shard", "html"]).to_pydict().values())
         ]
         shards, pages = zip(*numbers, strict=True)
         cover = zip(*_cover(np.array(shards), pages, min_tokens, min_pages), strict=True)

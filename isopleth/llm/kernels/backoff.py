@@ -110,7 +110,7 @@ def levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
 
 
 def divisor(total, kept):
-    """A context whose counts are all reliable counts one more event, to leave room for new words."""
+    """A context with only reliable counts gets one more, to leave room for new words."""
     return total + (kept == total)
 
 
@@ -161,9 +161,11 @@ class Estimator:
 
 
 class Shard:
-    """One shard's counts and weights, and the totals of the spread contexts that it is asked for."""
+    """One shard's counts and weights, and the spread contexts that it is asked about."""
 
-    def __init__(self, estimator: Estimator, grams, counts, weights, spread: tuple[np.ndarray, ...]):
+    def __init__(
+        self, estimator: Estimator, grams, counts, weights, spread: tuple[np.ndarray, ...]
+    ):
         self._unigrams, self._spread, self._levels = estimator.unigrams, spread, []
         for level, left in zip(levels(grams, counts), estimator.discounts[1:], strict=True):
             each = discounted(level.counts, left)

@@ -19,7 +19,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LABEL = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"]|"[^"]*")*?\shidden\b""")
+_HIDDEN = re.compile(
+    r"""display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"]|"[^"]*")*?\shidden\b"""
+)
 
 # HTML elements that do not break a line, that have no content, and that surround the main text.
 _INLINE = set(
@@ -88,7 +90,7 @@ def _zone(name: str, attributes: str, stack: list[Block]) -> int:
     if name in ("html", "body"):
         return around
     labels = " ".join(label.strip("\"'") for label in _LABEL.findall(attributes))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))}
+    words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))))
     if name == "main" or labels == "main":
         return max(around, MAIN)
     if name in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _HIDDEN.search(attributes):

@@ -11,9 +11,9 @@ from isopleth.llm.kernels.words import eight_bytes
 def induced_sort(text: np.ndarray) -> np.ndarray:
     """The suffix array by induced sorting (Nong, Zhang and Chan, 2009).
 
-    A suffix is "smaller" or "larger" than the one after it. The leftmost smaller suffixes are sorted
-    first, by recursion on the names of the substrings between them, and their order induces that of
-    all others in two linear scans.
+    A suffix is "smaller" or "larger" than the one after it. The leftmost smaller suffixes are
+    sorted first, by recursion on the names of the substrings between them, and their order induces
+    that of all others in two linear scans.
     """
     if len(text) == 1:
         return np.zeros(1, np.int64)
@@ -127,8 +127,8 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
 def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> tuple:
     """Sort the substrings between leftmost smaller suffixes, and name them by that order.
 
-    They are compared with their types, a machine word at a time. Looking past the end of one does no
-    harm, as it only tells equal substrings apart in the order of their suffixes.
+    They are compared with their types, a machine word at a time. Looking past the end of one does
+    no harm, as it only tells equal substrings apart in the order of their suffixes.
     """
     typed = text.astype(np.min_scalar_type(2 * int(text.max()) + 1)) * 2 + smaller
     bits, lengths = int(typed.max()).bit_length(), np.diff(leftmost, append=leftmost[-1])

@@ -59,7 +59,7 @@ def fit(
     """
     usable = docs.where(F.col("text").rlike(_ANY_LETTER)).selectExpr("text", "lang AS label")
     sample = balanced_sample(usable, None, max_rows, max_bytes)
-    languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
+    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
     random = np.random.default_rng(seed)
     taps = np.arange(max(widths)).repeat(_EMBEDDING)
@@ -165,7 +165,8 @@ def _train(network, texts, labels, in_use, steps, random, rate=0.02) -> None:
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=_WINDOWS_AT_ONCE)
         lengths = np.minimum(random.integers(8, 3 * _WINDOW // 2, len(rows)), _WINDOW)
-        starts = random.integers(offsets[rows], np.maximum(offsets[rows + 1] - lengths, offsets[rows]) + 1)
+        last_starts = np.maximum(offsets[rows + 1] - lengths, offsets[rows])
+        starts = random.integers(offsets[rows], last_starts + 1)
         windows = _cut(data, starts, np.minimum(starts + lengths, offsets[rows + 1]))
         slopes = _gradients(network, windows, labels[rows])
         slopes[1] *= in_use

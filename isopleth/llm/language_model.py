@@ -9,8 +9,8 @@ A word that is too frequent for one shard is spread over several by the word tha
 contexts that end in such a word are totalled across shards in an ordinary table.
 
 Scoring goes the same way: blocks send their distinct n-grams to the shards, the shards run the
-recursion, and the answers return to the blocks. Nothing is pruned, and no task holds the whole model
-or vocabulary.
+recursion, and the answers return to the blocks. Nothing is pruned, and no task holds the whole
+model or vocabulary.
 """
 
 from __future__ import annotations
@@ -103,7 +103,8 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     found = wanted.distinct().join(model.spread_contexts, "context").groupBy("shard")
     listed = F.collect_list(F.struct("context", "divisor", "weight")).alias("spread")
     parts = [model.ngrams, model.backoffs, contexts := settle(found.agg(listed), "asked")]
-    parts = [part.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")) for part in parts]
+    each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    parts = [part.withColumn("copy", each_copy) for part in parts]
 
     answers, packet = [], "block long, shard long"
     for turn in range(passes := min(_SCORING_PASSES, layout.n_shards)):
@@ -131,7 +132,9 @@ def save(model: KatzModel, folder: str) -> None:
     for name in _TABLES:
         overwrite_table(getattr(model, name), folder, name)
     settings = json.dumps(asdict(model.estimator), default=np.ndarray.tolist)
-    overwrite_table(model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings")
+    overwrite_table(
+        model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings"
+    )
 
 
 def load(spark: SparkSession, folder: str) -> KatzModel:
@@ -143,7 +146,7 @@ def load(spark: SparkSession, folder: str) -> KatzModel:
 
 
 def _tokenise(docs: DataFrame) -> DataFrame:
-    """Blocks of documents, each with its own list of ``words`` and its ``tokens`` as places in it."""
+    """Blocks of documents, each with its own ``words`` and its ``tokens`` as places among them."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.shards(batches, "text", _BLOCK_BYTES):
@@ -316,16 +319,19 @@ def _answer(mail: Rows, estimator: Estimator) -> Rows:
             if row["block"] is None:
                 parts |= {name: part for name, part in row.items() if part is not None}
                 continue
-            if shard is None:
-                across = parts["spread"].sort(by="context").flatten() if "spread" in parts else [[]] * 3
-                weights = unpack(parts["weights"], np.float32)
-                across = tuple(map(np.asarray, across))
-                shard = backoff.Shard(estimator, *_counts_of(parts, layout), weights, across)
+            shard = shard or _open_shard(parts, estimator)
             found = shard.probabilities(unpack(row["question"], layout.id_type, layout.order))
             answer = pack(np.log10(found).astype(np.float32))
             yield {"block": [row["block"]], "shard": [row["shard"]], "answer": [answer]}
 
 
+def _open_shard(parts: dict, estimator: Estimator) -> backoff.Shard:
+    contexts = parts["spread"].sort(by="context").flatten() if "spread" in parts else [[], [], []]
+    grams, counts = _counts_of(parts, estimator.layout)
+    weights = unpack(parts["weights"], np.float32)
+    return backoff.Shard(estimator, grams, counts, weights, tuple(map(np.asarray, contexts)))
+
+
 def _add_up(returned: Rows, layout: Layout) -> Rows:
     outcomes = layout.n_tokens + int(layout.words.sum()) + 1
     for _, (block, *answers) in groupby(returned, lambda row: row["block"]):

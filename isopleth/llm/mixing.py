@@ -6,8 +6,8 @@ released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``.
 the released block with the earliest deadline meets all deadlines, so after any ``t`` slots the
 source is less than one block away from ``w * t``.
 
-Weights are whole-number shares, so the schedule repeats after as many slots as the shares add up to.
-One such period is worked out, and every document finds its slot in it by arithmetic and a join.
+Weights are whole-number shares, so the schedule repeats after as many slots as the shares add up
+to. One such period is worked out, and every document finds its slot in it by arithmetic and a join.
 Everything here is built from Spark's own functions.
 """
 
@@ -40,7 +40,8 @@ def mix_sources(
     ``weights`` are in any unit, and a source that has none is left out. Without them, a source's
     weight follows its size raised to ``exponent``. The mix is ``total_size`` long, by default as
     long as the corpus. A source with too little is read again, which ``epoch`` counts from 0, and
-    one with too much gives a random part. ``size`` measures a document, by default in bytes of text.
+    one with too much gives a random part. ``size`` measures a document, by default in bytes of
+    text.
 
     A document is never cut: it goes with the ``block`` in which it starts. That block's ``release``
     and ``deadline`` and the source's ``target_weight`` come along. A null or empty text has size 1,

@@ -92,14 +92,14 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
 
     turn = frames.fresh_name()
     others = F.to_json(F.struct(*columns(docs.drop("text").columns)))
-    same_document = Window.partitionBy(*frames.document_key().values()).orderBy(others)
-    numbered = attach(docs, repeated, "left_semi").withColumn(turn, F.row_number().over(same_document))
+    same = Window.partitionBy(*frames.document_key().values()).orderBy(others)
+    numbered = attach(docs, repeated, "left_semi").withColumn(turn, F.row_number().over(same))
     return single.union(numbered.where(F.col(turn) == 1).drop(turn))
 
 
 @settled
 def _candidate_links(nodes: DataFrame, minhash: MinHash, max_bucket: int) -> DataFrame:
-    """Edges that connect all nodes that may match. A huge bucket is left to the tiles as a whole."""
+    """Edges that connect all nodes that may match. A huge bucket goes to the tiles whole."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
     shared = settle(banded.join(settle(buckets.where("size > 1"), "buckets"), "band"), "banded")
@@ -157,7 +157,8 @@ def _confirm_clusters(members: DataFrame, minhash: MinHash, tile: int) -> DataFr
     # Blocks of the rest are numbered from 0 and meet every block. Those of the mass are negative.
     in_mass = F.col("group") == F.col("mass")
     own = F.when(in_mass, -1 - _block("mass_blocks", 2)).otherwise(_block("rest_blocks", 2))
-    partners = F.sequence(F.when(in_mass, 0).otherwise(-F.col("mass_blocks")), F.col("rest_blocks") - 1)
+    first_partner = F.when(in_mass, 0).otherwise(-F.col("mass_blocks"))
+    partners = F.sequence(first_partner, F.col("rest_blocks") - 1)
     meetings = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
     open_clusters = so_far.join(settle(layout.where("rest_blocks > 0"), "layout"), "cluster")
     links = links.union(_confirm_tiles(open_clusters, meetings, minhash))

@@ -14,7 +14,7 @@ from isopleth.operators.joins import lookup_join
 def balanced_sample(
     docs: DataFrame, labels: DataFrame | None, max_rows: int, max_bytes: int
 ) -> pa.Table:
-    """Up to ``max_rows`` distinct pairs of ``text`` and ``label``, with up to ``max_bytes`` of text.
+    """Up to ``max_rows`` distinct pairs of ``text`` and ``label``, of up to ``max_bytes``.
 
     The label comes from ``labels`` by ``doc_id``, or without them from ``docs``. Every label gets
     about as many whole texts as any other, until it has no more; ``population`` is how many it has

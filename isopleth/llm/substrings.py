@@ -173,7 +173,7 @@ def _first_occurrences(batches: Batches, length: int) -> Batches:
         suffixes = induced_sort(text)
         group_starts = np.flatnonzero((permuted_lcp(text, suffixes) < length)[suffixes])
 
-        # A window that runs into the next piece is no window; it gets the position of the final zero.
+        # A window that runs into the next piece does not count; it is moved to the final zero.
         inside = arrays.covered(len(text), offsets[:-1], offsets[1:] - length + 1)
         positions = np.where(inside[suffixes], suffixes, len(data))
         is_first = np.zeros(len(text), bool)

@@ -59,11 +59,12 @@ def fit(
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     sample = balanced_sample(docs, verdicts, max_rows, max_bytes)
     toxic = np.array(sample["label"].to_pylist(), bool)
-    parts = [hashed_terms(texts) for texts in _slices(sample["text"].combine_chunks())]
-    terms, counts = (np.concatenate([np.zeros(0, np.int32), *(p[n] for p in parts)]) for n in (0, 1))
+    parts = map(hashed_terms, _slices(sample["text"].combine_chunks()))
+    terms, counts = map(np.concatenate, zip(*parts, strict=True))
 
     in_toxic = np.repeat(toxic, counts)
-    seen = np.stack([np.bincount(terms[side], minlength=2**_HASH_BITS) for side in (in_toxic, ~in_toxic)])
+    sides = terms[in_toxic], terms[~in_toxic]
+    seen = np.stack([np.bincount(side, minlength=2**_HASH_BITS).astype("i4") for side in sides])
     kept = np.flatnonzero(seen.sum(axis=0) > 1)
     random = np.random.default_rng(seed)
     salience = _salience(seen[:, kept], np.array([[toxic.sum()], [(~toxic).sum()]]))
@@ -88,9 +89,8 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def probabilities(texts: pa.Array) -> pa.Array:
         fitted = ToxicityModel(*shared.value)
-        table, found = _row_table(fitted), [np.zeros(0)]
-        for part in _slices(texts):
-            found.append(_forward(fitted, *_known(table, *hashed_terms(part)))[0])
+        table = _row_table(fitted)
+        found = [_forward(fitted, *_known(table, *hashed_terms(t)))[0] for t in _slices(texts)]
         return pa.array(np.concatenate(found))
 
     # Marked like this, the score is not computed again for each later use of it.
@@ -114,7 +114,7 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _slices(texts: pa.Array) -> list[pa.Array]:
     batch = pa.record_batch({"text": texts})
-    return [part["text"] for part in arrays.shards([batch], "text", _TEXT_BYTES_AT_ONCE)]
+    return [part["text"] for part in arrays.shards([batch], "text", _TEXT_BYTES_AT_ONCE)] or [texts]
 
 
 def _row_table(model: ToxicityModel) -> np.ndarray:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from isopleth.llm.captures import CAPTURE, ORDER
 from isopleth.llm.frames import arrow_schema, settle
+from isopleth.llm.kernels.arrays import shards
 from isopleth.llm.urls import url_key
 from isopleth.operators.joins import null_safe_join
 from isopleth.storage.folders import list_names, qualified
@@ -36,7 +37,7 @@ _GZIP = 31  # The window size that makes zlib read and write gzip members.
 _GAP = b"\r\n\r\n"
 _URI_CHARACTERS = "%!#$&'()*+,/:;=?@[]"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_READ_BYTES = 2**23
+_BYTES_AT_ONCE = 2**23
 _RECORD = (
     "page_id long, url string, captured_at string, record_id string, record_type string, "
     "original_id string, payload binary, payload_digest string"
@@ -89,7 +90,7 @@ def read_records(captures: DataFrame) -> DataFrame:
     All columns come from the archives. A response has its ``payload``, which must match the stored
     digest or the read fails. A revisit has none, but the ``original_id`` of its response.
     """
-    stretch = F.expr(f"offset DIV {_READ_BYTES}")
+    stretch = F.expr(f"offset DIV {_BYTES_AT_ONCE}")
     places = captures.select("archive", "offset", "length")
     tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = places.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
@@ -120,9 +121,9 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _write(batches: Batches, folder: str, limit: int, fields: pa.Schema) -> Batches:
-    """Names and contents depend only on the task's rows, so a retry replaces a file by its equal."""
+    """Files depend only on the task's rows, so a retry replaces each by its equal."""
     filesystem, directory = FileSystem.from_uri(folder)
-    rows = (row for b in batches for n in range(0, len(b), 256) for row in b.slice(n, 256).to_pylist())
+    rows = (row for part in shards(batches, "payload", _BYTES_AT_ONCE) for row in part.to_pylist())
     records = (next(equal) for _, equal in groupby(rows, itemgetter("record_id")))
     for number, first in enumerate(records):
         name = f"pages-{TaskContext.get().partitionId():06}-{number:04}.warc.gz"
@@ -183,8 +184,8 @@ def _member(headers: dict, block: bytes) -> bytes:
 
 def _read(batches: Batches, fields: pa.Schema) -> Batches:
     places = (row for batch in batches for row in batch.to_pylist())
-    for (archive, _), near in groupby(places, lambda p: (p["archive"], p["offset"] // _READ_BYTES)):
-        near = list(near)
+    stretches = groupby(places, lambda at: (at["archive"], at["offset"] // _BYTES_AT_ONCE))
+    for (archive, _), (*near,) in stretches:
         start, end = near[0]["offset"], near[-1]["offset"] + near[-1]["length"]
         filesystem, path = FileSystem.from_uri(archive)
         with filesystem.open_input_file(path) as file:
@@ -200,7 +201,7 @@ def _decode(member: memoryview) -> dict:
     if headers["WARC-Type"] == "response":
         payload = rest[: int(headers["Content-Length"])].partition(_GAP)[2]
         if hashlib.sha1(payload).digest() != base64.b32decode(digest):
-            raise ValueError(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
+            raise ValueError(f"{headers['WARC-Record-ID']} does not match its digest")
     return {
         "page_id": int(headers["Page-ID"]) if "Page-ID" in headers else None,
         "url": headers["WARC-Target-URI"],

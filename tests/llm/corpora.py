@@ -27,8 +27,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working columns and results.
-CLASHING = """key_id key_hash size count start anchor runs repeats node cluster group words kept label
-    draw range share block slot shard host parts payload n_hit toxicity lang_pred _key0 a.b""".split()
+CLASHING = """key_id key_hash size count start anchor runs repeats node cluster group words kept
+    label draw range share block slot shard host parts payload n_hit toxicity lang_pred _key0
+    a.b""".split()
 
 
 def prose(random: Random, words: int, syllables: str = "ka lo mi ne su ta ri po") -> str:

@@ -43,7 +43,8 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text_and_odd_rows_are_scored
     model = toxicity.fit(with_clashes(training), table(LABELS, verdicts))
     long = prose(random, 200_000)
     docs = table(TEXTS, [(1, f"{long} Zorp!"), (2, long), *((None, t) for t in ODD_TEXTS * 2)])
-    flagged = toxicity.add_toxicity(with_clashes(docs), model).selectExpr("doc_id", "toxicity > 0.3")
+    scored = toxicity.add_toxicity(with_clashes(docs), model)
+    flagged = scored.selectExpr("doc_id", "toxicity > 0.3")
     assert_rows(flagged, [(1, True), (2, False), *[(None, False)] * 2 * len(ODD_TEXTS)])
 
 
@@ -55,7 +56,8 @@ def test_languages_of_held_out_sample_documents(spark, sample_dir):
 
 
 def test_the_whole_text_votes_and_texts_without_letters_are_undetermined(table):
-    random, syllables = Random(0), {"aa": "ka lo mi", "bb": "ak ol im", "cc": "жа ро ти", None: "ka"}
+    random = Random(0)
+    syllables = {"aa": "ka lo mi", "bb": "ak ol im", "cc": "жа ро ти", None: "ka"}
     rows = [dict(text=prose(random, 30, s), lang=lang) for lang, s in [*syllables.items()] * 20]
     network = language_id.fit(with_clashes(table(DOCUMENTS, [*rows, dict(lang="zz")])), steps=200)
     mixed = f"{prose(random, 5000, syllables['aa'])} {prose(random, 50_000, syllables['bb'])}"

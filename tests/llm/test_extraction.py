@@ -26,9 +26,11 @@ def test_the_sample_pages(spark, sample_dir):
 @pytest.mark.parametrize("shard_bytes", [30_000, 2**22])
 def test_repetition_alone_finds_a_template_that_no_markup_declares(table, shard_bytes):
     random = Random(0)
-    notice, quotation, adverts = prose(random, 20), prose(random, 15), [prose(random, 9) for _ in "ab"]
+    notice, quotation, *adverts = (prose(random, words) for words in (20, 15, 9, 9))
     menu = "".join(f"<div><a href='/{name}'>{name}</a></div>" for name in ("Home", "News", "Shop"))
-    articles = [[prose(random, 30), *[quotation] * (n % 9 == 0), "Yes."[: n % 2 * 4]] for n in range(150)]
+    articles = [
+        [prose(random, 30), *[quotation] * (n % 9 == 0), "Yes."[: n % 2 * 4]] for n in range(150)
+    ]
     articles += [articles[1]] * 3
 
     def page(n, paragraphs):
@@ -58,9 +60,11 @@ def test_odd_rows_and_broken_markup(table):
         "": "",
         "<nav>Only a menu</nav>": "",
         "1 < 2 &amp;&nbsp;3\t&gt; &#x1F30D;": "1 < 2 & 3 > 🌍",
-        "<title>T</title><script>'</p>'</script><STYLE>p{}</STYLE><!-- <p>x -->a<b>b</b><br>c": "ab\nc",
-        "<p title='a>b'>kept<div hidden>no</div><form>no<input></form><p>too<a href='cut": "kept\ntoo",
-        "<header>no</header><article><header><h1>Title</h1>By me</header>Text</article>": "Title\nText",
+        "<title>T</title><script>'</p>'</script><STYLE>p{}</STYLE>a": "a",
+        "<!-- <p>x -->a<b>b</b><br>c": "ab\nc",
+        "<p title='a>b'>kept<div hidden>no</div><form>no<input></form>": "kept",
+        "<p>kept<p>too<a href='cut": "kept\ntoo",
+        "<header>no</header><article><header><h1>A</h1>By me</header>B</article>": "A\nB",
         "<div class='has-sidebar'>Text<div id=userComments><article>First!</article></div>": "Text",
         "<div class=ad>never closed<article>Rescued</article><footer>no": "Rescued",
         "<p>beside</p><main><ul><li>one<li>two</ul><aside>no</aside></main>": "one\ntwo",

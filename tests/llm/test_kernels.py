@@ -50,7 +50,9 @@ def test_the_index_locates_every_occurrence_of_a_phrase():
 
 
 def test_words_hash_alike_exactly_when_they_are_equal():
-    texts = [*ODD_TEXTS, prose(Random(0), 3000), " ".join("a" * n + "\0" * (n % 3) for n in range(40))]
+    texts = [
+        *ODD_TEXTS, prose(Random(0), 3000), " ".join("a" * n + "\0" * (n % 3) for n in range(40))
+    ]
     plain = [brute_force.words(text) for text in texts]
     words = split_words(pa.array(["left out", *texts])[1:])
     assert words.counts.tolist() == list(map(len, plain))

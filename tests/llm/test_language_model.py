@@ -30,12 +30,18 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (4, 150)])
 def test_a_stored_model_scores_alike_however_it_is_sharded(table, tmp_path, order, shard_tokens):
     random = Random(0)
-    training = [*ODD_TEXTS, *["always the same"] * 9, *(prose(random, 30, "a b c") for _ in range(60))]
-    texts = [*training, *(prose(random, 30, "a b c d") for _ in range(40)), prose(random, 9000, "a d")]
+    training = [
+        *ODD_TEXTS, *["always the same"] * 9, *(prose(random, 30, "a b c") for _ in range(60))
+    ]
+    texts = [
+        *training, *(prose(random, 30, "a b c d") for _ in range(40)), prose(random, 9000, "a d")
+    ]
     docs = with_clashes(table(TEXTS, [(None, text) for text in training]))
     language_model.save(language_model.fit(docs, order, shard_tokens), str(tmp_path))
     model = language_model.load(docs.sparkSession, str(tmp_path))
-    scored = language_model.score(table(TEXTS, [*enumerate(texts), (0, None)]).repartition(3), model)
+    scored = language_model.score(
+        table(TEXTS, [*enumerate(texts), (0, None)]).repartition(3), model
+    )
     rows, plain = listed(scored.select("doc_id", "score")), brute_force.Katz(training, order)
     assert Counter(doc_id for doc_id, _ in rows) == Counter([0, *range(len(texts))])
     assert [score for _, score in rows] == pytest.approx([plain.score(texts[n]) for n, _ in rows])

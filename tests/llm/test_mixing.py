@@ -16,7 +16,9 @@ from tests.support import assert_rows, listed, settings
 def test_every_prefix_is_within_one_block_of_the_weights(table):
     # With these shares, sorting by deadline alone would let the first source run two blocks ahead.
     shares = {"a": 12, "b": 3, "c": 2, **dict.fromkeys("defghi", 1)}
-    rows = [dict(doc_id=n, text=name, source=name) for name in [*shares, "unused"] for n in range(9)]
+    rows = [
+        dict(doc_id=n, text=name, source=name) for name in [*shares, "unused"] for n in range(9)
+    ]
     weights = {name: share / 7 for name, share in shares.items()}
     mix = mix_sources(table(DOCUMENTS, rows), weights, block_size=1, total_size=60)
     placed = mix.orderBy("slot").collect()

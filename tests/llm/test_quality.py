@@ -49,13 +49,17 @@ def test_one_text_is_usual_in_one_source_and_an_outlier_in_others(table):
 def test_merged_sketches_equal_the_sketch_of_the_whole_and_hold_its_quartiles(table):
     random = Random(0)
     texts = [prose(random, 12) for _ in range(400)]
-    measures = quality.measure(table(DOCUMENTS, [dict(doc_id=n, text=t) for n, t in enumerate(texts)]))
+    measures = quality.measure(
+        table(DOCUMENTS, [dict(doc_id=n, text=t) for n, t in enumerate(texts)])
+    )
     first, second = (quality.sketch(measures.where(f"doc_id % 2 = {n}")) for n in (0, 1))
     merged = quality.merge_sketches(first.union(second), quality.GROUP)
     assert_rows(merged, listed(quality.sketch(measures)))
     fence = quality.thresholds(merged, reach=0).first()["fences"]["word_length"]
     lengths = [np.mean(list(map(len, text.split()))) for text in texts]
-    assert fence == pytest.approx(np.quantile(lengths, [0.25, 0.75], method="inverted_cdf"), rel=0.01)
+    assert fence == pytest.approx(
+        np.quantile(lengths, [0.25, 0.75], method="inverted_cdf"), rel=0.01
+    )
 
 
 def test_an_empty_table_has_no_verdicts(table):

@@ -29,7 +29,9 @@ def test_shared_lines_in_many_contexts(table, length, pieces_per_anchor):
     line = prose(random, 40)
     texts = [*ODD_TEXTS, *ODD_TEXTS, line[:60], line[60:120], prose(random, 20_000) * 2]
     for _ in range(200):
-        texts.append(prose(random, 9, "a b") + line[: random.randint(40, 130)] + prose(random, 9, "a"))
+        texts.append(
+            prose(random, 9, "a b") + line[: random.randint(40, 130)] + prose(random, 9, "a")
+        )
     by_id = dict(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
     docs = table(TEXTS, by_id.items()).repartition(3)
     marked = mark_repeats(docs, length=length, pieces_per_anchor=pieces_per_anchor)
@@ -38,12 +40,16 @@ def test_shared_lines_in_many_contexts(table, length, pieces_per_anchor):
 
 
 def test_cutting_keeps_whole_characters_and_drops_only_what_it_empties(table):
-    rows = [(1, "abcdefé"), (1, "abcdefé"), (2, "<abcdefè>"), (None, " abcdefé"), (3, None), (3, "")]
+    rows = [
+        (1, "abcdefé"), (1, "abcdefé"), (2, "<abcdefè>"), (None, " abcdefé"), (3, None), (3, "")
+    ]
     docs = table(DOCUMENTS, [dict(doc_id=n, text=text, n_chars=99) for n, text in rows])
     cut = remove_repeats(with_clashes(docs), length=6)
     expected = [(1, "abcdefé", 99), (1, "abcdefé", 99), (2, "<>", 2), (3, None, 99), (3, "", 99)]
     assert cut.columns == with_clashes(docs).columns
-    assert_rows(cut.select("doc_id", "text", "n_chars", "repeats"), [(*r, "mine") for r in expected])
+    assert_rows(
+        cut.select("doc_id", "text", "n_chars", "repeats"), [(*r, "mine") for r in expected]
+    )
 
 
 def test_an_empty_table_has_no_repeats(table):

@@ -21,10 +21,8 @@ PAGES = "page_id long, url string, html string"
 def test_the_sample_pages_make_archives_that_any_reader_can_walk(spark, sample_dir, tmp_path):
     pages = listed(queries.read_table(spark, sample_dir, "pages"))
     payloads = {page_id: html.encode() for page_id, _, html in pages}
-    expected = [
-        (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response", None)
-        for n, payload in payloads.items()
-    ]
+    digests = {n: base64.b32encode(hashlib.sha1(data).digest()) for n, data in payloads.items()}
+    expected = [(n, len(payloads[n]), digests[n].decode(), "response", None) for n in payloads]
     assert_rows(queries.archived_pages(spark, sample_dir, str(tmp_path)), expected)
 
     walked = {}
@@ -60,12 +58,15 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(table, tmp_path)
 def test_the_runs_of_two_crawls_merge_into_ordered_histories(table, tmp_path):
     random = Random(0)
     paths = ["hot"] * 6 + ["é", "🌍", "￿", "a", "a/b", "b?x=1"]
+    days = [at(f"2020-01-0{day}") for day in range(1, 10)]
     rows = [
-        (n, f"http://s.example/{random.choice(paths)}", str(n), at(f"2020-01-0{random.randint(1, 9)}"))
+        (n, f"http://s.example/{random.choice(paths)}", str(n), random.choice(days))
         for n in range(300)
     ]
     first, second = (
-        warc.write_archives(table(f"{PAGES}, seen timestamp", crawl), str(tmp_path / name), "seen", 0, 5000)
+        warc.write_archives(
+            table(f"{PAGES}, seen timestamp", crawl), str(tmp_path / name), "seen", 0, 5000
+        )
         for name, crawl in (("a", rows[:200]), ("b", rows[200:]))
     )
     index = captures.merge_runs(first.union(second), 40).orderBy("position").collect()
