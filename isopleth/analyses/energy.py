@@ -14,6 +14,7 @@ from isopleth.operators.joins import lookup_join
 from isopleth.operators.reshape import unpivot_measures
 from isopleth.sources.indicators import latest_values
 from isopleth.sources.panel import panel_measures
+from isopleth.storage.folders import stage
 
 
 def access_gaps(indicators: DataFrame, countries: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def access_gaps(indicators: DataFrame, countries: DataFrame) -> DataFrame:
     services = ["electricity", "cooking"]
     people, access = F.col("population"), F.col("access")
     latest = latest_values(indicators, [*services, "population"]).where(people > 0)
-    located = join_countries(latest, countries)
+    located = join_countries(latest, countries, grouped=True)
     keys = ["continent", "population"]
     by_service = unpivot_measures(located, keys, services, "service", "access")
     return (
@@ -62,16 +63,17 @@ def access_against_income(
     """
     points = (
         latest_values(indicators, "electricity")
-        .transform(add_gdp, outlook, per_capita=True)
+        .transform(add_gdp, outlook, per_capita=True, grouped=True)
         .where(F.col("gdp_per_capita") > 0)
-        .transform(join_countries, countries)
+        .transform(join_countries, countries, {"continent": "continent"}, grouped=True)
+        .transform(stage, "points")
     )
     income = F.log("gdp_per_capita")
     lines = points.groupBy("continent").agg(
         F.when(F.min(income) < F.max(income), F.regr_slope("electricity", income)).alias("slope"),
         F.regr_intercept("electricity", income).alias("intercept"),
     )
-    return lookup_join(points, lines, "continent").select(
+    return lookup_join(points, stage(lines, "lines"), "continent").select(
         "iso_code",
         "continent",
         "electricity",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -33,9 +34,6 @@ SECTORS = (
     "governance",
 )
 
-# No disaster affects more people than there are; this keeps a wild extrapolation finite.
-_MOST_PEOPLE = 1e10
-
 
 def peer_groups(index_scores: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     """Cluster countries by their sector scores, with the ``distance`` to their group's mean."""
@@ -74,7 +72,7 @@ def affected_estimates(disasters: DataFrame, indicators: DataFrame, since: int =
         predicted = recent.withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-6).fit(training).transform(recent)
-    estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_MOST_PEOPLE))
+    estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
     return predicted.select("record_id", "total_affected", estimate.alias("estimate"))
 
 

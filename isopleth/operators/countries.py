@@ -60,10 +60,11 @@ def join_countries(
     attributes: Mapping[str, str] = NAME_AND_CONTINENT,
     code_col: str = "iso_code",
     scheme: str = "iso3",
+    grouped: bool = False,
 ) -> DataFrame:
     """Keep the rows of real countries and add their attributes, in one join."""
     lookup = _attributes(countries, attributes, scheme)
-    return lookup_join(df, lookup, code_col, "_code", how="inner")
+    return lookup_join(df, lookup, code_col, "_code", how="inner", grouped=grouped)
 
 
 def _attributes(countries: DataFrame, attributes: Mapping[str, str], scheme: str) -> DataFrame:

@@ -35,11 +35,15 @@ def add_gdp(
     code_col: str = "iso_code",
     per_capita: bool = False,
     year: int = TARGET_YEAR,
+    grouped: bool = False,
 ) -> DataFrame:
-    """Add ``gdp`` or ``gdp_per_capita``, in dollars, as of one year."""
+    """Add ``gdp`` or ``gdp_per_capita`` in dollars, as of one year.
+
+    ``grouped`` is that of ``lookup_join``.
+    """
     measure = "gdp_per_capita" if per_capita else "gdp"
     lookup = latest_gdp(outlook, year, measures=measure).select("iso_code", measure)
-    return lookup_join(df, lookup, code_col, "iso_code")
+    return lookup_join(df, lookup, code_col, "iso_code", grouped=grouped)
 
 
 def add_debt_distress(
@@ -56,9 +60,11 @@ def merge_lookups(*lookups: DataFrame) -> DataFrame:
     return stacked.groupBy("iso_code").agg(*(F.max(column(name)).alias(name) for name in added))
 
 
-def add_lookups(df: DataFrame, *lookups: DataFrame, code_col: str = "iso_code") -> DataFrame:
+def add_lookups(
+    df: DataFrame, *lookups: DataFrame, code_col: str = "iso_code", grouped: bool = False
+) -> DataFrame:
     """Add several lookups in a single join, so that a large ``df`` moves at most once."""
-    return lookup_join(df, merge_lookups(*lookups), code_col, "iso_code")
+    return lookup_join(df, merge_lookups(*lookups), code_col, "iso_code", grouped=grouped)
 
 
 def per_capita(

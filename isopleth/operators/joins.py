@@ -25,18 +25,25 @@ def lookup_join(
     lookup_key: Names | None = None,
     order: Names | None = None,
     how: str = "left",
+    grouped: bool = False,
 ) -> DataFrame:
     """Add the lookup's other columns to ``df``, replacing columns of the same name.
 
     A null key matches nothing. The lookup must hold each key once, unless ``order`` is given: the
     last row in that order then wins. ``how="inner"`` drops the rows without a match.
+    ``grouped`` says that ``df`` too holds each key once. Nothing then needs splitting, and both
+    sides keep the partitioning that grouping gave them.
     """
     lookup_key = as_list(lookup_key or key)
+    if how in ("inner", "left_semi"):
+        require_columns(df, as_list(key))
+        df = drop_missing(df, key)
     lookup = drop_missing(lookup, lookup_key)
     if order:
         lookup = dedupe_by_key(lookup, lookup_key, order, keep="last").drop(*as_list(order))
     replaced = [name for name in lookup.columns if name not in lookup_key and name in df.columns]
-    return null_safe_join(df.drop(*replaced) if replaced else df, lookup, key, lookup_key, how)
+    df = df.drop(*replaced) if replaced else df
+    return _join(df, lookup, key, lookup_key, how, "=" if grouped else "<=>")
 
 
 def null_safe_join(
@@ -47,12 +54,7 @@ def null_safe_join(
     how: str = "inner",
 ) -> DataFrame:
     """An equi-join in which null matches null. The key columns come once, from the left."""
-    aliases = {name: f"_key{n}" for n, name in enumerate(as_list(right_key or key))}
-    require_columns(left, as_list(key))
-    require_columns(right, aliases, "the joined table")
-    pairs = zip(columns(key), aliases.values(), strict=True)
-    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in pairs))
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return _join(left, right, key, right_key or key, how, "<=>")
 
 
 def natural_inner_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -100,3 +102,14 @@ def as_of_join(
     if max_age is not None:
         match = F.when(column(year).cast("long") - match[year] <= max_age, match)
     return matched.select(*columns(df.columns), *(match[name].alias(name) for name in added))
+
+
+def _join(
+    left: DataFrame, right: DataFrame, key: Names, right_key: Names, how: str, equals: str
+) -> DataFrame:
+    aliases = {name: f"_key{n}" for n, name in enumerate(as_list(right_key))}
+    require_columns(left, as_list(key))
+    require_columns(right, aliases, "the joined table")
+    pairs = zip(columns(key), aliases.values(), strict=True)
+    same_key = F.expr(" AND ".join(f"{name} {equals} {alias}" for name, alias in pairs))
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
