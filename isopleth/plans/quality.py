@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isopleth.analyses import quality
 from isopleth.sources.catalog import Sources
 from isopleth.sources.disasters import VERSION
-from isopleth.storage.folders import work_folder
+from isopleth.storage.folders import list_names, work_folder
 from isopleth.storage.tables import overwrite_table
 
 
@@ -16,11 +16,15 @@ def validate_disasters(spark: SparkSession, data_dir: str, output: str | None =
     """Split the register into a clean table and a quarantine, and list the broken rules.
 
     One pass writes both, as ``checked_disasters/quarantined=false`` and ``.../quarantined=true``.
+    Each can be read as a table, even if it has no rows.
     """
     sources, output = Sources(spark, data_dir), output or work_folder(spark, "validation")
     checked = quality.check_versions(sources.disasters, sources.countries)
     sorted_out = checked.withColumn("quarantined", F.size("rules") > 0)
     stored = overwrite_table(sorted_out, output, "checked_disasters", partition_by="quarantined")
+    folder = f"{output}/checked_disasters"
+    for part in {"quarantined=false", "quarantined=true"} - set(list_names(spark, folder)):
+        overwrite_table(checked.limit(0), folder, part)
     return stored.where("quarantined").select(*VERSION, F.explode("rules").alias("rule"), "copies")
 
 

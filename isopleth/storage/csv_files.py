@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isopleth.functions.numbers import parse_as
-from isopleth.storage.folders import MARK_COMPLETION
+from isopleth.storage.folders import MARK_COMPLETION, Draft
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes and trim spaces.
 DIALECT = {
@@ -32,9 +32,16 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     A missing value is an empty field. If ``df`` is sorted, each file holds one range of the sort
     and part numbers follow the ranges, so the output is ordered while all executors write it.
     """
-    path = f"{folder}/{name}"
-    df.write.options(**_WRITING).csv(path, mode="overwrite")
-    return read_csv(df.sparkSession, path, df.schema)
+    draft = draft_csv(df, folder, name)
+    draft.publish()
+    return read_csv(df.sparkSession, draft.target, df.schema)
+
+
+def draft_csv(df: DataFrame, folder: str, name: str) -> Draft:
+    """Write like ``write_csv``, but leave the old output in place until the draft is published."""
+    draft = Draft(df.sparkSession, f"{folder}/{name}")
+    df.write.options(**_WRITING).csv(draft.path, mode="append")
+    return draft
 
 
 def append_csv(df: DataFrame, folder: str, name: str) -> None:
@@ -62,7 +69,9 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str], **dialect
 
     Columns named in ``types`` are converted, with null for ``NA`` and other junk; the rest stay
     text. ``dialect`` takes Spark's CSV options, such as ``sep`` and ``encoding``. Files are split
-    across tasks unless ``multiLine`` is set, which UTF-16 and quoted line breaks need.
+    across tasks unless ``multiLine`` is set, which UTF-16 and quoted line breaks need. A file with
+    another header fails the read.
     """
-    text = spark.read.options(**{"header": True, "escape": '"', **dialect}).csv(path)
+    options = {"header": True, "escape": '"', "enforceSchema": False, **dialect}
+    text = spark.read.options(**options).csv(path)
     return text.withColumns({n: parse_as(n, types[n]) for n in text.columns if n in types})

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-import warnings
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folders that this process has made. The library removes no others.
+_OWN: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder. A cluster warns of a
+    Only a local session may leave it unset; it then gets a temporary folder. A cluster refuses a
     ``file:`` path, unless ``spark.isopleth.sharedMount`` says that every machine mounts it.
     """
     context = spark.sparkContext
@@ -28,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
         one_machine = context.master.startswith("local")
         mounted = spark.conf.get("spark.isopleth.sharedMount", "false") == "true"
         if root.startswith("file:") and not (one_machine or mounted):
-            warnings.warn(f"{root} must be mounted on every machine of the cluster", stacklevel=2)
+            raise RuntimeError(f"spark.checkpoint.dir is local to one machine: {root}")
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
@@ -68,7 +69,7 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def discard(table: DataFrame) -> None:
-    """Free a table that ``stage`` returned, before the application ends. It cannot be read again."""
+    """Free a table that ``stage`` returned. It cannot be read again."""
     path, filesystem = _locate(table.sparkSession, _STAGED[table])
     filesystem.delete(path, True)
 
@@ -87,6 +88,64 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to that folder."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    path, filesystem = _locate(spark, f"{literal}/{pattern}")
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(path))
+    depth = pattern.count("/") + 1
+    return ["/".join(entry.toString().split("/")[-depth:]) for entry in found or ()]
+
+
+def claim(folder: str) -> None:
+    """Note that this process has just written a folder, which lets it ``retire`` it later."""
+    _OWN.add(folder)
+
+
+def retire(spark: SparkSession, folder: str, part: str = "") -> None:
+    """Remove a folder, or one part of it, if this process made it. Any other stays."""
+    if folder in _OWN:
+        path, filesystem = _locate(spark, f"{folder}/{part}")
+        filesystem.delete(path, True)
+        if not part:
+            _OWN.discard(folder)
+
+
+class Draft:
+    """A new version of the folder ``target``, to be written at ``path`` beside it.
+
+    Until ``publish``, readers see the old version, so a write that fails loses nothing. A replaced
+    version from an earlier run is kept under ``_replaced``, which Spark's readers skip.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        parent, _, name = target.rstrip("/").rpartition("/")
+        version = f"{name.replace('=', '-')}-{uuid.uuid4().hex}"
+        self._spark, self.target = spark, target
+        self.path, self._replaced = f"{parent}/_draft-{version}", f"{parent}/_replaced/{version}"
+        path, filesystem = _locate(spark, self.path)
+        filesystem.mkdirs(path)
+        filesystem.deleteOnExit(path)
+
+    def publish(self) -> None:
+        """Put the draft in the target's place, and mark it as complete from now."""
+        target, filesystem = _locate(self._spark, self.target)
+        if filesystem.exists(target):
+            self._move(self.target, self._replaced)
+            if self.target in _OWN:
+                claim(self._replaced)
+        self._move(self.path, self.target)
+        filesystem.create(_locate(self._spark, f"{self.target}/_SUCCESS")[0]).close()
+        claim(self.target)
+        retire(self._spark, self._replaced)
+
+    def _move(self, source: str, destination: str) -> None:
+        path, filesystem = _locate(self._spark, destination)
+        filesystem.mkdirs(path.getParent())
+        if not filesystem.rename(_locate(self._spark, source)[0], path):
+            raise OSError(f"could not move {source} to {destination}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, with the file system that Spark would take it to be on."""
     path, filesystem = _locate(spark, location)

@@ -7,25 +7,31 @@ replaces the attempt instead of doubling it. Each table expects one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from isopleth.functions.columns import Names, as_list, columns
+from isopleth.functions.columns import Names, as_list, column, columns
 from isopleth.operators.latest import dedupe_by_key
 from isopleth.operators.reshape import union_tagged
 from isopleth.session import side_by_side
-from isopleth.storage.folders import MARK_COMPLETION, is_complete, list_names
+from isopleth.storage import folders
+from isopleth.storage.folders import MARK_COMPLETION, Draft, is_complete, list_names
+
+_BUCKET = "key_bucket"
 
 
 def overwrite_table(df: DataFrame, folder: str, name: str, partition_by: Names = ()) -> DataFrame:
-    """Replace the table ``name`` in a folder, and return it as stored."""
-    path = f"{folder}/{name}"
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=as_list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
+    """Replace the table ``name`` in a folder once the new one is whole, and return it as stored."""
+    draft = Draft(df.sparkSession, f"{folder}/{name}")
+    df.write.parquet(draft.path, mode="append", partitionBy=as_list(partition_by))
+    draft.publish()
+    return df.sparkSession.read.schema(df.schema).parquet(draft.target).select(*columns(df.columns))
 
 
 def overwrite_partitions(
@@ -76,6 +82,7 @@ class BatchTable:
         writer.option("partitionOverwriteMode", "static").parquet(
             self._folder(batch), mode="overwrite", partitionBy=self._partition_by
         )
+        folders.claim(self._folder(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that arrived before a batch."""
@@ -83,12 +90,34 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of just these batches, each with its ``batch``."""
+        return self.read_parts((batch, "") for batch in batches)
+
+    def parts(self, before: int | None = None) -> dict[str, list[int]]:
+        """For each partition, such as ``day=3``, the complete batches that have it, in order."""
+        complete, found = set(self.batches(before)), defaultdict(list)
+        for name in folders.matching(self.spark, self.path, "batch=*/*=*") if complete else ():
+            batch, _, part = name.removeprefix("batch=").partition("/")
+            if int(batch) in complete:
+                found[part].append(int(batch))
+        return {part: sorted(batches) for part, batches in found.items()}
+
+    def read_parts(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of these partitions of these batches. No other folder is listed or opened."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batches:
+        paths = [f"{self._folder(batch)}/{part}" for batch, part in parts]
+        if not paths:
             # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches)).select(*columns(schema.names))
+        return reader.parquet(*paths).select(*columns(schema.names))
+
+    def retire(self, parts: Iterable[tuple[int, str]]) -> None:
+        """Remove these partitions, and then empty batches, as far as this process wrote them."""
+        for batch, part in parts:
+            folders.retire(self.spark, self._folder(batch), part)
+        filled = {batch for batches in self.parts().values() for batch in batches}
+        for batch in set(self.batches()[:-1]) - filled:  # The newest tells the next number.
+            folders.retire(self.spark, self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -97,8 +126,10 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, in which a batch replaces the rows of the keys it holds.
 
-    A merge writes only the changed rows. Reads lay them over the last snapshot, and a new snapshot
-    is taken when ``snapshot_every`` batches have piled up. Keys are never null.
+    Keys are never null, and are hashed into ``buckets``: by default as many as the session has
+    shuffle partitions when the table is first written. A merge writes only the changed rows, and
+    reads lay them over each bucket's last snapshot. A bucket in which ``snapshot_every`` batches
+    have piled up gets a new snapshot, and the files that it replaces are retired.
     """
 
     def __init__(
@@ -108,11 +139,18 @@ class KeyedTable:
         schema: StructType,
         keys: Names,
         snapshot_every: int = 16,
+        buckets: int | None = None,
     ):
-        self.keys = as_list(keys)
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.keys, self._names = as_list(keys), columns(schema.names)
         self._snapshot_every = snapshot_every
+        layouts = (name.partition("-") for name in list_names(spark, path))
+        chosen = [count for count, _, unit in layouts if unit == "buckets"]
+        self._buckets = int([*chosen, buckets or spark.conf.get("spark.sql.shuffle.partitions")][0])
+        stored = StructType([*schema, StructField(_BUCKET, IntegerType())])
+        self._changes, self._snapshots = (
+            BatchTable(spark, f"{path}/{self._buckets}-buckets/{layer}", stored, _BUCKET)
+            for layer in ("changes", "snapshots")
+        )
 
     def next_batch(self) -> int:
         """The number after the last complete merge."""
@@ -120,39 +158,74 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
-        _, piled_up = self._layers(batch)
-        if len(piled_up) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch), piled_up[-1])
-        self._changes.write(rows, batch)
+        layers = self._layers(batch).items()
+        piled = {bucket: own for bucket, own in layers if len(own.changes) >= self._snapshot_every}
+        if piled:
+            self._write(self._snapshots, self._overlay(piled), batch - 1)
+        self._write(self._changes, rows, batch)
+        if piled:
+            self._changes.retire((n, bucket) for bucket in piled for n in piled[bucket].changes)
+            self._snapshots.retire((n, bucket) for bucket in piled for n in piled[bucket].snapshot)
 
     def changes(self, batch: int) -> DataFrame:
-        """The rows that one merge wrote."""
-        return self._changes.read_batches([batch]).drop("batch")
+        """The rows that the newest merge, number ``batch``, wrote."""
+        return self._changes.read_batches([batch]).select(*self._names)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch.
+        """The table as it is, or as it was before its newest or next batch.
 
-        ``keys_of`` limits it to the distinct keys in another table. If those are few, Spark filters
-        the stored rows as it scans them and shuffles none of the others.
+        ``keys_of`` limits it to the keys in another table. Only their buckets are opened, and if
+        they are few, Spark filters the stored rows as it scans them and shuffles none of the
+        others.
         """
-        snapshot, later = self._layers(before)
-        if snapshot is None:
-            base, later = self._changes.read_batches(later[:1]), later[1:]
-        else:
-            base = self._snapshots.read_batches([snapshot])
-        table = self._limited(base, keys_of)
+        layers = self._layers(before)
+        if layers and keys_of is not None:
+            numbers = keys_of.select(self._bucket()).distinct().collect()
+            wanted = {f"{_BUCKET}={number}" for (number,) in numbers}
+            layers = {bucket: own for bucket, own in layers.items() if bucket in wanted}
+        return self._overlay(layers, keys_of)
+
+    def _overlay(
+        self, layers: Mapping[str, _Layers], keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        def limited(rows: DataFrame) -> DataFrame:
+            return rows if keys_of is None else rows.join(keys_of, self.keys, "left_semi")
+
+        # A bucket without a snapshot has its first batch as the base, which is usually the largest.
+        snapshots, firsts, later = [], [], []
+        for bucket, own in layers.items():
+            changes = [(batch, bucket) for batch in own.changes]
+            snapshots += [(batch, bucket) for batch in own.snapshot]
+            firsts += changes[: 1 - len(own.snapshot)]
+            later += changes[1 - len(own.snapshot) :]
+        base = self._snapshots.read_parts(snapshots).union(self._changes.read_parts(firsts))
+        table = limited(base)
         if later:
-            changes = self._limited(self._changes.read_batches(later), keys_of)
-            untouched = table.join(changes, self.keys, "left_anti")
-            if len(later) > 1:
-                changes = dedupe_by_key(changes, self.keys, "batch", keep="last")
-            table = untouched.unionByName(changes)
-        return table.select(*columns(self._changes.schema.names))
-
-    def _limited(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
-        return rows if keys_of is None else rows.join(keys_of, self.keys, "left_semi")
-
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        snapshot = max(self._snapshots.batches(before), default=None)
-        batches = self._changes.batches(before)
-        return snapshot, [n for n in batches if snapshot is None or n > snapshot]
+            changed = limited(self._changes.read_parts(later))
+            untouched = table.join(changed, self.keys, "left_anti")
+            if len({batch for batch, _ in later}) > 1:
+                changed = dedupe_by_key(changed, self.keys, "batch", keep="last")
+            table = untouched.unionByName(changed)
+        return table.select(*self._names)
+
+    def _write(self, layer: BatchTable, rows: DataFrame, batch: int) -> None:
+        layer.write(rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET), batch)
+
+    def _bucket(self) -> Column:
+        stored = (column(key).cast(self._changes.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.hash(*stored), F.lit(self._buckets))
+
+    def _layers(self, before: int | None) -> dict[str, _Layers]:
+        snapshots, changes = self._snapshots.parts(before), self._changes.parts(before)
+        layers = {}
+        for bucket in snapshots | changes:
+            newest = snapshots.get(bucket, [])[-1:]
+            layers[bucket] = _Layers(newest, [n for n in changes.get(bucket, []) if [n] > newest])
+        return layers
+
+
+class _Layers(NamedTuple):
+    """The batches that make up one bucket: its last snapshot, if any, and the changes since."""
+
+    snapshot: list[int]
+    changes: list[int]
