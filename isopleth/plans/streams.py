@@ -38,8 +38,12 @@ def stream_climate_alerts(
 ) -> DataFrame:
     """Alert once when a year's climate events have affected 1% of an African country's people."""
     sources, output = Sources(spark, data_dir), output or work_folder(spark, "alerts")
+
+    def fetched_so_far() -> DataFrame:
+        return Sources(spark, data_dir).indicators
+
     return disasters.raise_alerts(
-        sources.stream("disasters"), sources.indicators, sources.countries, output, **options
+        sources.stream("disasters"), fetched_so_far, sources.countries, output, **options
     )
 
 

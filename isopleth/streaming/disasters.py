@@ -6,7 +6,9 @@ That would outgrow a state store, and they keep the records in Parquet tables in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.incremental.summary import RunningSummary
@@ -14,28 +16,38 @@ from isopleth.operators.countries import add_country_attributes, join_countries,
 from isopleth.operators.joins import lookup_join
 from isopleth.sources.disasters import FACTS, VERSION, is_climate_event
 from isopleth.sources.indicators import latest_population
-from isopleth.storage.folders import stage
 from isopleth.storage.tables import BatchTable
 from isopleth.streaming.sinks import run
 
+_DAYS_PER_FOLDER = 32
+
 
 def append_versions(
     disasters: DataFrame, countries: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
-    """Append each version of a record once, with its country and continent."""
+    """Append each version of a record once, with its country and continent.
+
+    Copies share their time, so a batch is compared only with the stored rows of its own days. The
+    table has a folder for about every month, with files sorted by day.
+    """
     facts = disasters.select(*FACTS)
-    schema = add_country_attributes(facts, countries).schema
-    table = BatchTable(disasters.sparkSession, f"{folder}/versions", schema)
+    day = F.floor(F.unix_seconds("updated_at") / 86_400).cast("int")
+    dates = {"day": day, "period": F.floor(day / _DAYS_PER_FOLDER).cast("int")}
+    schema = add_country_attributes(facts.withColumns(dates), countries).schema
+    path = f"{folder}/versions"
+    table = BatchTable(disasters.sparkSession, path, schema, partition_by="period")
 
     def append(rows: DataFrame, batch: int) -> None:
-        # Copies share their time, so stored files that end before this batch begins are skipped.
-        earliest = rows.agg(F.min("updated_at")).scalar()
-        stored = table.read(before=batch).where(F.col("updated_at") >= earliest)
+        rows = rows.withColumns(dates)
+        days = [number for (number,) in rows.select("day").dropna().distinct().collect()]
+        periods = {number // _DAYS_PER_FOLDER for number in days}
+        stored = table.read(before=batch).where(_among("period", periods) & _among("day", days))
         unseen = rows.distinct().join(stored, list(VERSION), "left_anti")
-        table.write(add_country_attributes(unseen, countries), batch)
+        named = add_country_attributes(unseen, countries).hint("rebalance", "period")
+        table.write(named.sortWithinPartitions("period", "day"), batch)
 
     run(facts.writeStream.foreachBatch(append), folder, every)
-    return table.read()
+    return table.read().drop(*dates)
 
 
 def maintain_totals(
@@ -52,7 +64,7 @@ def maintain_totals(
 
 def raise_alerts(
     disasters: DataFrame,
-    indicators: DataFrame,
+    indicators: DataFrame | Callable[[], DataFrame],
     countries: DataFrame,
     folder: str,
     since: int = 2020,
@@ -63,11 +75,11 @@ def raise_alerts(
     """Append one alert when a year's climate events have affected a percent of a country's people.
 
     A record counts once, at the highest figure reported for it, so an alert is never withdrawn.
+    Populations arrive late and are revised too, so all stored totals, one per country and year, are
+    tested when a run starts and after every batch. A run that keeps going should be given
+    ``indicators`` as a function that opens them anew.
     """
-    inhabited = latest_population(indicators).where(F.col("population") > 0)
     chosen = countries.where(F.col("continent") == continent)
-    watched = stage(join_countries(inhabited, chosen, {"name_short": "country"}), "watched")
-
     by, affected = ["iso_code", "year"], F.col("total_affected")
     reports = disasters.where(is_climate_event(since) & (affected > 0))
     reports = reports.select(*by, "record_id", "total_affected")
@@ -80,18 +92,30 @@ def raise_alerts(
         measure="total_affected",
     )
 
-    def as_alerts(yearly: DataFrame) -> DataFrame:
+    def due() -> DataFrame:
+        people = latest_population(indicators() if callable(indicators) else indicators)
+        watched = join_countries(people.where("population > 0"), chosen, {"name_short": "country"})
         return (
-            lookup_join(yearly, watched, "iso_code", how="inner")
+            lookup_join(totals.read(), watched, "iso_code", how="inner")
             .where(affected * 100.0 >= F.col("population") * percent)
             .select(*by, "country", "population", affected.alias("affected_at_alert"))
         )
 
-    alerts = BatchTable(disasters.sparkSession, f"{folder}/alerts", as_alerts(reports).schema)
+    alerts = BatchTable(disasters.sparkSession, f"{folder}/alerts", due().schema)
+
+    def unraised() -> DataFrame:
+        return due().join(alerts.read(), by, "left_anti")
 
     def check(rows: DataFrame, batch: int) -> None:
-        reached = as_alerts(totals.load(keep_countries(rows, chosen), batch))
-        alerts.write(reached.join(alerts.read(before=batch), by, "left_anti"), batch)
+        totals.load(keep_countries(rows, chosen), batch)
+        alerts.write(unraised(), alerts.next_batch())
 
+    if not unraised().isEmpty():
+        alerts.write(unraised(), alerts.next_batch())
     run(reports.writeStream.foreachBatch(check), folder, every)
     return alerts.read()
+
+
+def _among(name: str, numbers: Collection[int]) -> Column:
+    """``isin``, which for thousands of values is far quicker to state as text."""
+    return F.expr(f"{name} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
