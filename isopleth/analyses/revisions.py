@@ -18,12 +18,6 @@ def cell_history(indicators: DataFrame) -> DataFrame:
     return versions.select(*CELL, "version", "value", "valid_from", "valid_to", "fetches")
 
 
-def cells_as_of(history: DataFrame, moment: str) -> DataFrame:
-    """The version of each cell that was valid at an ISO date or time, from ``cell_history``."""
-    then, ended = utc_instant(moment), F.col("valid_to")
-    return history.where((F.col("valid_from") <= then) & (ended.isNull() | (ended > then)))
-
-
 def changes_since(indicators: DataFrame, moment: str) -> DataFrame:
     """The most recent observations that differ from those known before an ISO date or time.
 

@@ -21,26 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from isopleth.deliveries import containers
-from isopleth.functions.columns import column, columns, with_costly_columns
+from isopleth.deliveries import decoding, delimited, workbooks
+from isopleth.functions.columns import column
 from isopleth.functions.numbers import parse_as, parse_whole_number
-from isopleth.functions.text import (
-    csv_fields,
-    csv_header,
-    csv_records,
-    empty_to_null,
-    split_at,
-    unquote,
-    utf8_text,
-    utf16_or_latin1_text,
-)
-from isopleth.operators.cleaning import is_unnamed
-
-cloudpickle.register_pickle_by_value(containers)
+from isopleth.functions.text import empty_to_null, utf8_text
+
+for module in (decoding, delimited, workbooks):
+    cloudpickle.register_pickle_by_value(module)
 
 OK = "ok"
 DIAGNOSIS = ("file_id", "path", "status", "detail")
 
+# Patterns for the headers of wide columns: years, and anything but a leftover index column.
+YEARS = "[0-9]{4}"
+NAMED = "(?s)(?!.*Unnamed).+"
+
+_TEXT = pa.string()
+_WIDE = {"headers": pa.list_(_TEXT), "cells": pa.list_(_TEXT), "last_header": _TEXT}
+
 
 def diagnoses(decoded: DataFrame) -> DataFrame:
     """One row per file, with its ``status`` and ``detail``."""
@@ -52,23 +50,41 @@ def data_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status").isNull()).drop("status", "detail")
 
 
+def wide_cells(rows: DataFrame) -> DataFrame:
+    """Turn wide rows into a row per ``header`` and ``cell``, with its ``position`` from 1."""
+    long = rows.select("*", F.posexplode("headers").alias("position", "header"))
+    placed = {"cell": F.col("cells")[F.col("position")], "position": F.col("position") + 1}
+    return long.withColumns(placed).drop(*_WIDE)
+
+
 def year_cells(rows: DataFrame) -> DataFrame:
-    """Turn the ``years`` and ``cells`` of year-wide rows into a row per ``year`` and ``cell``."""
-    long = rows.select("*", F.posexplode("years").alias("_n", "year"))
-    return long.withColumn("cell", F.col("cells")[F.col("_n")]).drop("years", "cells", "_n")
+    """Turn year-wide rows into a row per ``year`` and ``cell``."""
+    long = wide_cells(rows).withColumn("year", F.col("header").cast("int"))
+    return long.drop("position", "header")
+
+
+def cell_under(header: str) -> Column:
+    """A wide row's cell under this header; null if its file has none."""
+    return F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
+
+
+def wide_headers(rows: DataFrame) -> list[str]:
+    """The headers that any of these wide rows has, sorted."""
+    layouts = rows.select("headers").distinct()
+    return sorted(name for (name,) in layouts.select(F.explode("headers")).distinct().collect())
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column that is found by its exact ``header``. A cell that is not of its type is null."""
+    """A column that is found by its exact ``header``, or in delimited text by its position.
+
+    A cell that is not of its type is null, and so is a whole column that is absent and not needed.
+    """
 
-    header: str
+    header: str | int
     name: str
     dtype: str = "string"
-
-    def typed(self, text: Column) -> Column:
-        """The value that a cell's text stands for."""
-        return parse_as(text, self.dtype)
+    needed: bool = True
 
 
 class Format(ABC):
@@ -83,289 +99,177 @@ class Format(ABC):
         """The diagnosis of every file, and the data rows of those that are accepted."""
 
 
-class Text(Format):
-    """A format that Spark's own string functions can read."""
-
-    damage = "not UTF-8 text"
-
-    def diagnosis(self, content: Column) -> Column:
-        # Inside a lambda the text is decoded once, however often the checks use it.
-        return F.transform(F.array(self._text(content)), partial(self._diagnose, content))[0]
+class Tabular(Format):
+    """A format that a reader in Python takes apart. That is slow, so decode a file only once."""
 
-    def _text(self, content: Column) -> Column:
-        """The content as text; null if it is damaged."""
-        return utf8_text(content)
+    fields: Sequence[Field]
 
     @abstractmethod
-    def _lack(self, text: Column) -> Column:
-        """What the text lacks; null if it has all that is needed."""
-
-    def _diagnose(self, content: Column, text: Column) -> Column:
-        def diagnosis(status: str, detail: Column | str | None) -> Column:
-            return F.struct(F.lit(status).alias("status"), F.lit(detail).alias("detail"))
-
-        lack = self._lack(text)
-        return (
-            F.when(content.isNull() | (F.length(content) == 0), diagnosis("empty", "no content"))
-            .when(text.isNull(), diagnosis("damaged", self.damage))
-            .when(lack.isNotNull(), diagnosis("incomplete", lack))
-            .otherwise(diagnosis(OK, None))
-        )
+    def _reader(self) -> decoding.Reader:
+        """The function that takes the rows out of one file."""
 
-    def _open(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``_diagnosis`` and, if it is accepted, its ``_text``."""
-        content, text = F.col("content"), F.col("_text")
-        return (
-            files.withColumn("_text", self._text(content))
-            .withColumn("_diagnosis", self._diagnose(content, text))
-            .withColumn("_text", F.when(F.col("_diagnosis.status") == OK, text))
-        )
+    @abstractmethod
+    def _place(self) -> dict[str, pa.DataType]:
+        """The columns that tell where a row stands in its file."""
 
+    def diagnosis(self, content: Column) -> Column:
+        examine = partial(decoding.examine, reader=self._reader())
 
-@dataclass(frozen=True)
-class Csv(Text):
-    """Headed UTF-8 CSV with its columns in any order. ``row_no`` counts data records from 1."""
+        @F.arrow_udf("status string, detail string")
+        def diagnose(contents: pa.Array) -> pa.Array:
+            found = [examine(content.as_py())[:2] for content in contents]
+            return pa.array(found, pa.struct({"status": pa.string(), "detail": pa.string()}))
 
-    fields: Sequence[Field] = ()
+        return diagnose(content)
 
     def decode(self, files: DataFrame) -> DataFrame:
-        records = self._records(files, _places(F.col("_header"), self.fields))
-        values = _csv_values(self.fields)
-        return with_costly_columns(records, values).select(*DIAGNOSIS, "row_no", *columns(values))
-
-    def named_cells(self, files: DataFrame) -> DataFrame:
-        """One row per data record and column that has a real header, whatever the file's columns.
-
-        ``position`` counts those columns from 1.
-        """
-        headers = F.transform("_header", lambda name, n: F.struct(name.alias("name"), n.alias("n")))
-        named = F.filter(headers, lambda header: ~is_unnamed(header["name"]))
-        cells = data_rows(self._records(files, named)).select("*", F.posexplode("_places"))
-        return cells.select(
-            "file_id",
-            "row_no",
-            (F.col("pos") + 1).alias("position"),
-            F.col("col.name").alias("column_name"),
-            _csv_text(F.col("col.n")).alias("cell"),
+        schema = pa.schema(
+            {"file_id": pa.int64(), **dict.fromkeys(DIAGNOSIS[1:], _TEXT), **self._place()}
+            | {field.name: _TEXT for field in self.fields}
+            | (_WIDE if getattr(self, "wide", None) else {})
         )
+        decode = partial(decoding.decode_batches, reader=self._reader(), schema=schema)
+        contents = files.select("file_id", "path", "content")
+        rows = contents.mapInArrow(decode, from_arrow_schema(schema))
+        return rows.withColumns({field.name: self._typed(field) for field in self.fields})
 
-    def _lack(self, text: Column) -> Column:
-        return _lacking(csv_header(text), self.fields)
+    def _typed(self, field: Field) -> Column:
+        return parse_as(field.name, field.dtype)
 
-    def _records(self, files: DataFrame, places: Column) -> DataFrame:
-        """The ``_fields`` of each record, beside ``_places`` worked out once per file."""
-        headed = self._open(files).withColumn("_header", csv_header(F.col("_text")))
-        records = _itemise(headed.withColumn("_places", places), csv_records(F.col("_text")))
-        return records.withColumns({"row_no": F.col("_n"), "_fields": csv_fields(F.col("_item"))})
+    def _sources(self) -> dict[str, str | int]:
+        return {field.name: field.header for field in self.fields}
+
+    def _needed(self) -> list[str]:
+        return [f.header for f in self.fields if f.needed and isinstance(f.header, str)]
 
 
 @dataclass(frozen=True)
-class YearWideText(Text):
-    """Delimited text without quoting, in UTF-16 or Latin-1, with one column per year.
+class Csv(Tabular):
+    """Headed UTF-8 CSV with its columns in any order. ``row_no`` counts data records from 1.
 
-    A line has its ``line_no`` and, beside the fields, its file's ``years`` and their ``cells`` as
-    text. Lines that are not as wide as the header, such as footers, are no data.
+    Further columns whose header matches ``wide`` come as ``headers`` and their ``cells``, as text.
     """
 
-    fields: Sequence[Field]
-    separator: str = "\t"
-    line_end: str = "\r\n"
-
-    damage = "broken UTF-16 text"
-
-    def decode(self, files: DataFrame) -> DataFrame:
-        header, fields, text = F.col("_header"), F.col("_fields"), F.col("_text")
-        headed = (
-            self._open(files)
-            .withColumn("_header", self._header(text))
-            .withColumns({"_places": _places(header, self.fields), "_width": F.size(header)})
-        )
-        lines = _itemise(_with_years(headed), split_at(text, self.line_end))
-        values = (
-            field.typed(empty_to_null(F.get(fields, F.col("_places")[n]))).alias(field.name)
-            for n, field in enumerate(self.fields)
-        )
-        return (
-            with_costly_columns(lines, {"_fields": split_at(F.col("_item"), self.separator)})
-            .where(F.col("status").isNotNull() | (F.size(fields) == F.col("_width")))
-            .select(
-                *DIAGNOSIS,
-                (F.col("_n") + 1).alias("line_no"),
-                *values,
-                "years",
-                F.transform("_year_places", lambda n: empty_to_null(fields[n])).alias("cells"),
-            )
-        )
-
-    def _text(self, content: Column) -> Column:
-        return utf16_or_latin1_text(content)
+    fields: Sequence[Field] = ()
+    wide: str | None = None
+    needs_wide: bool = False
 
-    def _lack(self, text: Column) -> Column:
-        return _lacking(self._header(text), self.fields)
+    def _reader(self) -> decoding.Reader:
+        selection = delimited.Selection(self._sources(), self._needed(), self.wide, self.needs_wide)
+        return partial(delimited.read_csv, selection=selection)
 
-    def _header(self, text: Column) -> Column:
-        return split_at(F.substring_index(text, self.line_end, 1), self.separator)
+    def _place(self) -> dict[str, pa.DataType]:
+        return {"row_no": pa.int32()}
 
 
 @dataclass(frozen=True)
-class JsonTable(Text):
-    """A UTF-8 JSON array of rows, each an array of these columns. Row 0 is a header."""
-
-    names: Sequence[str]
-
-    damage = "not JSON in UTF-8"
+class ZippedCsv(Tabular):
+    """Named members of a ZIP archive, of any size, each read like ``Csv``."""
 
-    def decode(self, files: DataFrame) -> DataFrame:
-        return _itemise(self._open(files), self._rows(F.col("_text"))).select(
-            *DIAGNOSIS,
-            F.col("_n").alias("position"),
-            *(F.get("_item", n).alias(name) for n, name in enumerate(self.names)),
-        )
-
-    def _text(self, content: Column) -> Column:
-        text = utf8_text(content)
-        # The parser stops after one value, so a marker behind it shows whether anything trails.
-        wrapped = self._parse(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
-        return F.when(F.slice(wrapped, 2, 2) == F.array(F.lit("end")), text)
-
-    def _lack(self, text: Column) -> Column:
-        is_table = F.forall(self._rows(text), lambda row: F.array_size(row) == len(self.names))
-        return F.when(~is_table.eqNullSafe(True), f"no array of [{', '.join(self.names)}] rows")
-
-    def _rows(self, text: Column) -> Column:
-        return self._parse(text, "array<array<string>>")
-
-    @staticmethod
-    def _parse(text: Column, dtype: str) -> Column:
-        return F.from_json(text, dtype, {"allowSingleQuotes": "false"})
-
-
-class Container(Format):
-    """A format that Python has to unpack. That is slow, so do not decode such a file twice."""
-
-    @abstractmethod
-    def _unpacker(self) -> containers.Unpacker:
-        """The function that takes the rows out of one opened file."""
-
-    def diagnosis(self, content: Column) -> Column:
-        unpacker = self._unpacker()
-        unpack = containers.unpack
-
-        @F.arrow_udf("status string, detail string")
-        def examine(contents: pa.Array) -> pa.Array:
-            found = [unpack(content.as_py(), unpacker)[:2] for content in contents]
-            return pa.array(found, pa.struct({"status": pa.string(), "detail": pa.string()}))
+    members: Sequence[str]
+    fields: Sequence[Field]
+    wide: str | None = None
 
-        return examine(content)
+    def _reader(self) -> decoding.Reader:
+        selection = delimited.Selection(self._sources(), self._needed(), self.wide)
+        return partial(delimited.read_zipped_csv, members=list(self.members), selection=selection)
 
-    def _unpack(self, files: DataFrame, cells: dict[str, pa.DataType]) -> DataFrame:
-        text = pa.string()
-        schema = pa.schema({"file_id": pa.int64(), **dict.fromkeys(DIAGNOSIS[1:], text), **cells})
-        unpack = partial(containers.unpack_batches, unpacker=self._unpacker(), schema=schema)
-        contents = files.select("file_id", "path", "content")
-        return contents.mapInArrow(unpack, from_arrow_schema(schema))
+    def _place(self) -> dict[str, pa.DataType]:
+        return {"member_path": _TEXT, "row_no": pa.int32()}
 
 
 @dataclass(frozen=True)
-class ZippedCsv(Container):
-    """Named CSV members of a ZIP archive. A field that a member lacks is null.
+class YearWideText(Tabular):
+    """Delimited text without quoting, in UTF-16 or Latin-1, with one wide column per year.
 
-    A record has its ``member_path`` and ``row_no`` and, beside the fields, the member's ``years``
-    and their ``cells``, and the ``last_header`` with its ``last_cell``.
+    Lines that are not as wide as the header, such as footers, are no data.
     """
 
-    members: Sequence[str]
     fields: Sequence[Field]
+    separator: str = "\t"
+    line_end: str = "\r\n"
+    wide: str = YEARS
 
-    def decode(self, files: DataFrame) -> DataFrame:
-        header, text = F.col("_header"), F.col("_text")
-        members = (
-            self._unpack(files, {"member_path": pa.string(), "_text": pa.string()})
-            .withColumn("_header", csv_header(text))
-            .withColumn("_places", _places(header, self.fields))
-        )
-        last = F.array_size(header) - 1
-        return (
-            _with_years(members)
-            .select("*", F.posexplode_outer(csv_records(text)).alias("row_no", "_record"))
-            .where(F.col("status").isNotNull() | (F.col("row_no") > 0))
-            .withColumn("_fields", csv_fields(F.col("_record")))
-            .select(
-                *DIAGNOSIS,
-                "member_path",
-                "row_no",
-                *(value.alias(name) for name, value in _csv_values(self.fields).items()),
-                "years",
-                F.transform("_year_places", _csv_text).alias("cells"),
-                header[last].alias("last_header"),
-                _csv_text(last).alias("last_cell"),
-            )
-        )
+    def _reader(self) -> decoding.Reader:
+        selection = delimited.Selection(self._sources(), self._needed(), self.wide)
+        dialect = {"separator": self.separator, "end": self.line_end}
+        return partial(delimited.read_lines, selection=selection, **dialect)
 
-    def _unpacker(self) -> containers.Unpacker:
-        return partial(containers.zip_members, paths=list(self.members))
+    def _place(self) -> dict[str, pa.DataType]:
+        return {"line_no": pa.int32()}
 
 
 @dataclass(frozen=True)
-class Workbook(Container):
+class Workbook(Tabular):
     """Named sheets of an XLSX workbook, or its first. A row has its ``sheet`` and ``row_no``."""
 
     fields: Sequence[Field]
     header_row: int = 1
     sheets: Sequence[str] | None = None
 
-    def decode(self, files: DataFrame) -> DataFrame:
-        cells = dict.fromkeys((field.name for field in self.fields), pa.string())
-        rows = self._unpack(files, {"sheet": pa.string(), "row_no": pa.int32(), **cells})
-        return rows.withColumns({field.name: self._typed(field) for field in self.fields})
-
-    def _unpacker(self) -> containers.Unpacker:
-        headers = [field.header for field in self.fields]
+    def _reader(self) -> decoding.Reader:
         return partial(
-            containers.sheet_rows, sheets=self.sheets, header_row=self.header_row, headers=headers
+            workbooks.read_sheets,
+            sheets=self.sheets,
+            header_row=self.header_row,
+            fields=self._sources(),
+            needed=self._needed(),
         )
 
-    @staticmethod
-    def _typed(field: Field) -> Column:
+    def _place(self) -> dict[str, pa.DataType]:
+        return {"sheet": _TEXT, "row_no": pa.int32()}
+
+    def _typed(self, field: Field) -> Column:
         if field.dtype in ("int", "bigint"):
             return parse_whole_number(field.name, field.dtype)
-        return field.typed(column(field.name))
-
+        return parse_as(empty_to_null(column(field.name)), field.dtype)
 
-def _lacking(header: Column, fields: Sequence[Field]) -> Column:
-    """A complaint that names the needed headers which are absent; null if there are none."""
-    needed = F.array(*(F.lit(field.header) for field in fields)).cast("array<string>")
-    absent = F.nullif(F.array_join(F.array_except(needed, header), "', '"), F.lit(""))
-    return F.concat(F.lit("no header '"), absent, F.lit("'"))
 
+@dataclass(frozen=True)
+class JsonTable(Format):
+    """A UTF-8 JSON array of rows, each an array of these columns. Row 0 is a header."""
 
-def _itemise(opened: DataFrame, items: Column) -> DataFrame:
-    """One row per ``_item`` of a file. Item ``_n`` = 0, the header, carries the diagnosis."""
-    rows = opened.select("*", F.posexplode_outer(items).alias("_n", "_item"))
-    diagnosis = F.when(F.coalesce("_n", F.lit(0)) == 0, F.col("_diagnosis"))
-    return rows.withColumns({"status": diagnosis["status"], "detail": diagnosis["detail"]})
-
+    names: Sequence[str]
 
-def _places(header: Column, fields: Sequence[Field]) -> Column:
-    """Where each field stands in a header, from 0; -1 if it is absent."""
-    return F.array(*((F.array_position(header, f.header) - 1).cast("int") for f in fields))
+    def diagnosis(self, content: Column) -> Column:
+        # Inside a lambda the text is decoded once, however often the checks use it.
+        return F.transform(F.array(self._text(content)), partial(self._diagnose, content))[0]
 
+    def decode(self, files: DataFrame) -> DataFrame:
+        content, text = F.col("content"), F.col("_text")
+        opened = files.withColumn("_text", self._text(content))
+        opened = opened.withColumn("_diagnosis", self._diagnose(content, text))
+        rows = self._rows(F.when(F.col("_diagnosis.status") == OK, text))
+        diagnosis = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("_diagnosis"))
+        return opened.select("*", F.posexplode_outer(rows).alias("position", "_row")).select(
+            "file_id",
+            "path",
+            *(diagnosis[name].alias(name) for name in ("status", "detail")),
+            "position",
+            *(F.get("_row", n).alias(name) for n, name in enumerate(self.names)),
+        )
 
-def _with_years(headed: DataFrame) -> DataFrame:
-    """Add the four-digit headers as ``years``, and where they stand as ``_year_places``."""
-    header = F.col("_header")
-    marked = F.transform(header, lambda name, n: F.when(name.rlike(r"\A[0-9]{4}\z"), n))
-    years = F.transform("_year_places", lambda n: header[n].cast("int"))
-    placed = headed.withColumn("_year_places", F.array_compact(marked))
-    return with_costly_columns(placed, {"years": years})
+    def _diagnose(self, content: Column, text: Column) -> Column:
+        def diagnosis(status: str, detail: str | None) -> Column:
+            return F.struct(F.lit(status).alias("status"), F.lit(detail).alias("detail"))
 
+        is_table = F.forall(self._rows(text), lambda row: F.array_size(row) == len(self.names))
+        return (
+            F.when(content.isNull() | (F.length(content) == 0), diagnosis("empty", "no content"))
+            .when(text.isNull(), diagnosis("damaged", "not JSON in UTF-8"))
+            .when(is_table, diagnosis(OK, None))
+            .otherwise(diagnosis("incomplete", f"no array of [{', '.join(self.names)}] rows"))
+        )
 
-def _csv_text(place: Column) -> Column:
-    """The field at this place, unquoted; null if it is empty or absent."""
-    field = F.get("_fields", place)
-    return F.when(~field.isin("", '""', '"'), unquote(field))
+    def _text(self, content: Column) -> Column:
+        text = utf8_text(content)
+        # The parser stops after one value, so a marker behind it shows whether anything trails.
+        wrapped = self._parse(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
+        return F.when(F.slice(wrapped, 2, 2) == F.array(F.lit("end")), text)
 
+    def _rows(self, text: Column) -> Column:
+        return self._parse(text, "array<array<string>>")
 
-def _csv_values(fields: Sequence[Field]) -> dict[str, Column]:
-    places = F.col("_places")
-    return {field.name: field.typed(_csv_text(places[n])) for n, field in enumerate(fields)}
+    @staticmethod
+    def _parse(text: Column, dtype: str) -> Column:
+        return F.from_json(text, dtype, {"allowSingleQuotes": "false"})

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.formats import (
+    NAMED,
+    YEARS,
     Csv,
     Field,
     Format,
@@ -14,20 +16,24 @@ from isopleth.deliveries.formats import (
     YearWideText,
     ZippedCsv,
 )
-from isopleth.functions.columns import select_required
+from isopleth.functions.columns import require_columns
 from isopleth.sources.adaptation import MEMBER_PATHS
 from isopleth.sources.minerals import TRANSITION_MINERALS
 
-# The layout of each kind, with the publisher's own headers.
+_PANEL_KEYS = [
+    Field("iso_code", "iso_code"),
+    Field("country", "country"),
+    Field("year", "year", "int"),
+]
+
+# The layout of each kind in ``source_files``, with the publisher's own headers.
 KINDS: dict[str, Format] = {
     "temperature_csv": Csv(
         [Field("Year", "year", "int"), Field("HadCRUT5 (degC)", "temp_change", "double")]
     ),
     "panel_csv": Csv(
         [
-            Field("iso_code", "iso_code"),
-            Field("country", "country"),
-            Field("year", "year", "int"),
+            *_PANEL_KEYS,
             Field("co2", "co2", "double"),
             Field("co2_per_capita", "co2_per_capita", "double"),
         ]
@@ -37,10 +43,19 @@ KINDS: dict[str, Format] = {
             Field("ISO", "iso_code"),
             Field("WEO Subject Code", "indicator"),
             Field("Country", "country"),
+            Field("Subject Descriptor", "subject_descriptor", needed=False),
+            Field("Units", "units", needed=False),
+            Field("Scale", "scale", needed=False),
         ]
     ),
     "index_zip": ZippedCsv(
-        list(MEMBER_PATHS.values()), [Field("ISO3", "iso_code"), Field("Name", "name")]
+        list(MEMBER_PATHS.values()),
+        [
+            Field("ISO3", "iso_code", needed=False),
+            Field("Name", "name", needed=False),
+            Field(-1, "last_cell"),
+        ],
+        wide=YEARS,
     ),
     "disaster_xlsx": Workbook(
         [
@@ -64,28 +79,60 @@ KINDS: dict[str, Format] = {
     "geometry_json": JsonTable(["geom", "iso_code"]),
 }
 
+# The same for ``release_files``.
+RELEASE_KINDS: dict[str, Format] = {
+    "measures_csv": Csv(_PANEL_KEYS, wide=NAMED),
+    "indicator_csv": Csv([Field(0, "iso_code"), Field(1, "country_name")], YEARS, needs_wide=True),
+    "income_xlsx": Workbook(
+        [
+            Field("Code", "code"),
+            Field("Income group", "income_group"),
+            Field("Economy", "economy", needed=False),
+            Field("Region", "region_name", needed=False),
+        ],
+        sheets=["List of economies"],
+    ),
+    "projection_zip": ZippedCsv(
+        ["WPP2022_Demographic_Indicators_Medium.csv"],
+        [
+            Field("LocID", "loc_id", "bigint"),
+            Field("ParentID", "parent_id", "bigint", needed=False),
+            Field("Location", "location"),
+            Field("Variant", "variant"),
+            Field("Time", "year", "int"),
+            Field("TPopulation1Jan", "population_1jan", "double"),
+            Field("MedianAgePop", "median_age", "double", needed=False),
+        ],
+    ),
+}
+
 
-def files_in_folder(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
-    """Files on any Spark-readable storage, as deliveries of one kind.
+def files_in_folder(spark: SparkSession, pattern: str, kind: str | None = None) -> DataFrame:
+    """The files under a path on any Spark-readable storage, as deliveries.
 
-    A file keeps its ``file_id`` from run to run until it is modified.
+    Without ``kind``, a file's kind is the innermost folder above it that is named after one. Its
+    ``file_id`` is the second of its last modification followed by a hash of its path, so it grows
+    with landing time and stays the same from run to run.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.lit(kind).alias("kind"),
-            "path",
-            F.col("modificationTime").alias("landed_at"),
-            "content",
-        )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    tie_break = F.xxhash64("path", "modificationTime").bitwiseAND(2**31 - 1)
+    from_folder = F.regexp_extract("path", f".*/({'|'.join(KINDS | RELEASE_KINDS)})/", 1)
+    deliveries = files.select(
+        (F.unix_seconds("modificationTime") * 2**31 + tie_break).alias("file_id"),
+        (F.lit(kind) if kind else from_folder).alias("kind"),
+        "path",
+        F.col("modificationTime").alias("landed_at"),
+        "content",
     )
+    paths = deliveries.groupBy("file_id").agg(F.min("path").alias("a"), F.max("path").alias("b"))
+    if clash := paths.where("a != b").first():
+        raise ValueError(f"{clash.a} and {clash.b} get the same id; touch one of them")
+    return deliveries
 
 
 def of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The deliveries of one kind."""
-    files = select_required(files, ["file_id", "kind", "path", "content"], "source_files")
+    require_columns(files, ["file_id", "kind", "path", "content"], "source_files")
     return files.where(F.col("kind") == kind)
 
 

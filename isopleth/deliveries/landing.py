@@ -2,18 +2,20 @@
 
 Each kind has a table of its own, divided into the sections ``rows``, ``accepted`` and ``rejected``.
 The last two list the finished files. One write commits a file's rows together with its entry in
-those lists, so a run can stop anywhere without losing or doubling a row.
+those lists, so a run can stop anywhere without losing or doubling a row. A large backlog is
+committed in slices, and a stop costs only the slice in hand.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.audit import UNKNOWN_KIND
-from isopleth.deliveries.formats import OK, DIAGNOSIS
+from isopleth.deliveries.formats import DIAGNOSIS, OK
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
@@ -32,12 +34,14 @@ def landed_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("section") == "rows").drop("status", "detail", "section")
 
 
-def land_files(files: DataFrame, folder: str) -> dict[str, DataFrame]:
+def land_files(files: DataFrame, folder: str, slice_files: int = 20_000) -> dict[str, DataFrame]:
     """Decode the deliveries that the folder does not hold yet, and return its tables by kind.
 
-    Files of no known kind are listed in the table ``unknown``.
+    Files of no known kind are listed in the table ``unknown``. About ``slice_files`` files of a
+    kind are committed at a time.
     """
-    jobs = {kind: partial(_land_kind, files, folder, kind) for kind in [*KINDS, "unknown"]}
+    land = partial(_land_kind, files, folder, slice_files)
+    jobs = {kind: partial(land, kind) for kind in [*KINDS, "unknown"]}
     with side_by_side(files.sparkSession, jobs) as tables:
         return {kind: table.result() for kind, table in tables.items()}
 
@@ -51,20 +55,30 @@ def landing_report(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _land_kind(files: DataFrame, folder: str, kind: str) -> DataFrame:
-    spark, path = files.sparkSession, f"{folder}/{kind}"
-    listing = files.select("file_id", F.lit("").alias("section")).schema
-    finished = BatchTable(spark, path, listing).read().where(F.col("section") != "rows")
-    decoded = with_section(_decode(files.join(finished, "file_id", "left_anti"), kind))
-    table = BatchTable(spark, path, decoded.schema, partition_by="section")
-    table.write(decoded, table.next_batch())
+def _land_kind(files: DataFrame, folder: str, slice_files: int, kind: str) -> DataFrame:
+    own = of_kind(files, kind) if kind in KINDS else files.where(~F.col("kind").isin(*KINDS))
+    schema = _decode(own, kind).schema
+    table = BatchTable(files.sparkSession, f"{folder}/{kind}", schema, partition_by="section")
+    pending = own.join(table.read().where(F.col("section") != "rows"), "file_id", "left_anti")
+    for low, high in _id_ranges(pending, slice_files):
+        in_slice = pending.where(F.col("file_id").between(low, high))
+        table.write(_decode(in_slice, kind), table.next_batch())
     return table.read()
 
 
+def _id_ranges(files: DataFrame, size: int) -> list[tuple[int, int]]:
+    """Ranges of ids with about ``size`` files each. Unlike a hash, a range prunes the scan."""
+    count, first, last = files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    if not count:
+        return []
+    starts = {first}
+    if shares := [n / count for n in range(size + 1, count + 1, size)]:
+        starts.update(files.agg(F.percentile_approx("file_id", shares)).first()[0])
+    return [(low, following - 1) for low, following in pairwise([*sorted(starts), last + 1])]
+
+
 def _decode(files: DataFrame, kind: str) -> DataFrame:
     if kind in KINDS:
-        decoded = KINDS[kind].decode(spread(of_kind(files, kind)))
-        return decoded.withColumn("kind", F.lit(kind))
-    strangers = files.where(~F.col("kind").isin(*KINDS))
+        return with_section(KINDS[kind].decode(spread(files)).withColumn("kind", F.lit(kind)))
     diagnosis = {name: F.lit(text) for name, text in UNKNOWN_KIND.items()}
-    return strangers.withColumns(diagnosis).select(*DIAGNOSIS, "kind")
+    return with_section(files.withColumns(diagnosis).select(*DIAGNOSIS, "kind"))

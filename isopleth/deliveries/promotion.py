@@ -1,125 +1,122 @@
 """Turning deliveries into source tables, so that reports can run on publishers' own files.
 
-Only the newest delivery of each path is used. Where files overlap, the greater ``file_id`` wins.
+Only the newest delivery of each path is used. Where files overlap, the greater ``file_id`` wins,
+and ``seq`` runs by file and then by place in the file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import Field, Workbook, ZippedCsv, year_cells
-from isopleth.deliveries.readers import Intake, read_kind
+from isopleth.deliveries import readers, releases
+from isopleth.deliveries.formats import cell_under, wide_headers
+from isopleth.deliveries.kinds import of_kind
 from isopleth.functions.numbers import parse_decimal
-from isopleth.operators.cleaning import drop_missing, project
-from isopleth.operators.joins import lookup_join
+from isopleth.operators.cleaning import drop_missing
 from isopleth.operators.latest import dedupe_by_key
-from isopleth.operators.ranking import ascending, descending, ordinal_rank
+from isopleth.operators.ranking import ascending, ordinal_rank
 from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
+from isopleth.sources.catalog import SCHEMAS
+from isopleth.sources.outlook import TARGET_YEAR
 from isopleth.storage.tables import overwrite_table
 
-# The publishers' headers in two releases that come too rarely to be among the regular kinds.
-_INCOME_SHEET = "List of economies"
-_INCOME_FIELDS = (Field("Code", "code"), Field("Income group", "income_group"))
-_PROJECTION_FIELDS = (
-    Field("LocID", "loc_id", "bigint"),
-    Field("ParentID", "parent_id", "bigint"),
-    Field("Location", "location"),
-    Field("Variant", "variant"),
-    Field("Time", "year", "int"),
-    Field("TPopulation1Jan", "population_1jan", "double"),
-)
-
 
 def promote(files: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the source tables that the deliveries feed to ``promoted/`` in a folder."""
-    layouts: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-        "country_panel": ("panel_csv", _panel),
-        "disasters": ("disaster_xlsx", partial(_disasters, files=files)),
-        "geometries": ("geometry_json", _geometries),
-        "index_scores": ("index_zip", _index_scores),
-        "minerals": ("mineral_xlsx", _minerals),
-        "outlook": ("outlook_tsv", _outlook),
+    """Write the source tables that the deliveries feed to ``promoted/`` in a folder.
+
+    Each has all the columns that the catalog declares, null where no file gives them. Files that
+    cannot be used are listed under ``rejected/``.
+    """
+    builders = {
+        "country_panel": _panel,
+        "disasters": _disasters,
+        "geometries": _geometries,
+        "income_groups": _income_groups,
+        "index_scores": _index_scores,
+        "indicators": _indicators,
+        "minerals": _minerals,
+        "outlook": _outlook,
+        "projections": _projections,
     }
 
     def write(name: str) -> DataFrame:
-        kind, to_table = layouts[name]
-        rows = read_kind(files, kind, newest_only=True).set_aside(folder)
-        return overwrite_table(to_table(rows), folder, f"promoted/{name}.parquet")
-
-    with side_by_side(files.sparkSession, {name: partial(write, name) for name in layouts}) as jobs:
-        return {name: table.result() for name, table in jobs.items()}
-
+        table = builders[name](files, folder)
+        declared = dict(field.split() for field in SCHEMAS[name].split(","))
+        absent = {n: F.lit(None).cast(t) for n, t in declared.items() if n not in table.columns}
+        return overwrite_table(table.withColumns(absent), folder, f"promoted/{name}.parquet")
 
-def read_income_groups(files: DataFrame, kind: str = "income_xlsx") -> Intake:
-    """The ``income_groups`` table from workbooks that list the economies."""
-    layout = Workbook(_INCOME_FIELDS, sheets=[_INCOME_SHEET])
-    intake = read_kind(files, kind, newest_only=True, layout=layout)
-    entries = _in_file_order(intake.rows, "row_no").select("seq", "code", "income_group")
-    return intake._replace(rows=entries)
+    jobs = {name: partial(write, name) for name in builders}
+    with side_by_side(files.sparkSession, jobs) as tables:
+        return {name: table.result() for name, table in tables.items()}
 
 
-def read_projections(files: DataFrame, member: str, kind: str = "projections_zip") -> Intake:
-    """The ``projections`` table from archives that hold it as the named CSV member."""
-    names, keys = [field.name for field in _PROJECTION_FIELDS], ["loc_id", "variant", "year"]
-    layout = ZippedCsv([member], _PROJECTION_FIELDS)
-    intake = read_kind(files, kind, "row_no", *names, newest_only=True, layout=layout)
-    return intake._replace(rows=_last_delivered(intake.rows, keys).select(*names))
+def _panel(files: DataFrame, folder: str) -> DataFrame:
+    return releases.merge_panels([part.set_aside(folder) for part in releases.read_panels(files)])
 
 
-def _panel(records: DataFrame) -> DataFrame:
-    keys = ["country", "year"]
-    newest = _last_delivered(records, keys)
-    return newest.select(*keys, "iso_code", "co2", "co2_per_capita")
+def _disasters(files: DataFrame, folder: str) -> DataFrame:
+    """Workbooks carry no record numbers, so a record is a row of a path, entered when it landed."""
+    books = of_kind(files, "disaster_xlsx")
+    rows = readers.read_kind(books, "disaster_xlsx", newest_only=True).set_aside(folder)
+    records = rows.withColumn("record_id", F.xxhash64("path", "row_no"))
+    dated = releases.with_landing_time(records, books, "updated_at")
+    return dated.drop("file_id", "path", "sheet", "row_no")
 
 
-def _disasters(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Workbooks carry no record numbers, so each row is a record, entered when its file landed."""
-    landed = project(files, {"file_id": "file_id", "landed_at": "updated_at"})
-    records = _in_file_order(lookup_join(rows, landed, "file_id"), "row_no", name="record_id")
-    return records.drop("row_no", "sheet")
+def _geometries(files: DataFrame, folder: str) -> DataFrame:
+    """The table opens with a header row, as its readers expect."""
+    shapes = readers.read_shapes(files, newest_only=True).set_aside(folder)
+    header = files.sparkSession.sql("SELECT 0L AS seq, 'geometry' AS geom, 'code' AS iso_code")
+    return union_all([header, _in_file_order(shapes, "position")])
 
 
-def _geometries(pairs: DataFrame) -> DataFrame:
-    """The first shape of a code counts, so newer files go first. The table opens with a header."""
-    shapes = ordinal_rank(pairs, [descending("file_id"), ascending("position")], name="seq")
-    header = pairs.sparkSession.sql("SELECT 0L AS seq, 'geometry' AS geom, 'code' AS iso_code")
-    return union_all([header, shapes]).select(*header.columns)
+def _income_groups(files: DataFrame, folder: str) -> DataFrame:
+    entries = releases.read_income_lists(files, newest_only=True).set_aside(folder)
+    return _in_file_order(entries, "row_no")
 
 
-def _index_scores(records: DataFrame) -> DataFrame:
+def _index_scores(files: DataFrame, folder: str) -> DataFrame:
+    """Archives end in different years, so each row also has its own ``newest_score``."""
+    records = readers.read_index_records(files, newest_only=True).set_aside(folder)
     keys = ["iso_code", "member_path"]
-    newest = _last_delivered(records, keys)
-    scores = (parse_decimal(cell).alias(name) for name, cell in _year_columns(records).items())
-    return newest.select("member_path", F.col("iso_code").alias("iso3"), "name", *scores)
+    newest = dedupe_by_key(drop_missing(records, keys), keys, ["file_id", "row_no"], keep="last")
+    return newest.select(
+        "member_path",
+        F.col("iso_code").alias("iso3"),
+        "name",
+        *(parse_decimal(cell_under(year)).alias(f"y{year}") for year in wide_headers(records)),
+        parse_decimal("last_cell").alias("newest_score"),
+    )
 
 
-def _minerals(lines: DataFrame) -> DataFrame:
-    numbered = _in_file_order(lines.withColumn("workbook_id", F.col("file_id")), "sheet", "row_no")
-    return numbered.withColumnRenamed("prod_2020", "production_2020").drop("row_no")
+def _indicators(files: DataFrame, folder: str) -> DataFrame:
+    cells = releases.read_indicator_exports(files, newest_only=True).set_aside(folder)
+    return _in_file_order(cells.withColumn("column", F.col("year")), "row_no", "column")
 
 
-def _outlook(lines: DataFrame) -> DataFrame:
-    numbered = _in_file_order(lines, "line_no")
-    cells = (cell.alias(name) for name, cell in _year_columns(numbered).items())
-    named = numbered.withColumnsRenamed({"iso_code": "iso", "indicator": "subject_code"})
-    return named.select("seq", "iso", "subject_code", "country", *cells)
+def _minerals(files: DataFrame, folder: str) -> DataFrame:
+    lines = readers.read_kind(files, "mineral_xlsx", newest_only=True).set_aside(folder)
+    lines = lines.withColumns({"workbook_id": F.col("file_id"), "tab": F.col("sheet")})
+    return _in_file_order(lines, "tab", "row_no").withColumnRenamed("prod_2020", "production_2020")
 
 
-def _last_delivered(records: DataFrame, keys: list[str]) -> DataFrame:
-    return dedupe_by_key(drop_missing(records, keys), keys, ["file_id", "row_no"], keep="last")
+def _outlook(files: DataFrame, folder: str) -> DataFrame:
+    lines = readers.read_kind(files, "outlook_tsv", newest_only=True).set_aside(folder)
+    years = wide_headers(lines) or [str(TARGET_YEAR)]
+    wide = lines.withColumns({f"y{year}": cell_under(year) for year in years})
+    named = wide.withColumnsRenamed({"iso_code": "iso", "indicator": "subject_code"})
+    return _in_file_order(named.drop("headers", "cells", "last_header"), "line_no")
 
 
-def _in_file_order(rows: DataFrame, *within_file: str, name: str = "seq") -> DataFrame:
-    order = [ascending(key) for key in ("file_id", *within_file)]
-    return ordinal_rank(rows.drop("path"), order, name=name).drop("file_id")
+def _projections(files: DataFrame, folder: str) -> DataFrame:
+    return releases.read_projections(files).set_aside(folder)
 
 
-def _year_columns(rows: DataFrame) -> dict[str, Column]:
-    """A row's cell for each year that any file has. Years have four digits, so they are few."""
-    years = sorted(year for (year,) in year_cells(rows).select("year").distinct().collect())
-    return {f"y{y:04}": F.expr(f"get(cells, int(array_position(years, {y})) - 1)") for y in years}
+def _in_file_order(rows: DataFrame, *within_file: str) -> DataFrame:
+    """Replace the columns that place a row by its ``seq``."""
+    place = ["file_id", *within_file]
+    return ordinal_rank(rows.drop("path"), list(map(ascending, place)), name="seq").drop(*place)

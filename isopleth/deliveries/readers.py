@@ -7,16 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import (
-    DIAGNOSIS,
-    OK,
-    Container,
-    Format,
-    data_rows,
-    diagnoses,
-    year_cells,
-)
-from isopleth.deliveries.kinds import KINDS, newest_per_path, of_kind, spread
+from isopleth.deliveries.formats import DIAGNOSIS, OK, Format, data_rows, diagnoses, year_cells
+from isopleth.deliveries.kinds import KINDS, RELEASE_KINDS, newest_per_path, of_kind, spread
 from isopleth.functions.numbers import parse_decimal, parse_integer
 from isopleth.operators.cleaning import drop_missing, exclude_label
 from isopleth.operators.latest import dedupe_by_key
@@ -46,24 +38,19 @@ def read_kind(
     newest_only: bool = False,
     layout: Format | None = None,
 ) -> Intake:
-    """Decode the deliveries of a kind, keeping all columns or just the needed ones.
+    """Decode the deliveries of a kind once, keeping all columns or just the needed ones.
 
     ``layout`` stands in for the kind's usual one, or describes a kind of the caller's own.
     """
-    file_format = layout or KINDS[kind]
+    file_format = layout or (KINDS | RELEASE_KINDS)[kind]
     files = of_kind(files, kind)
     if newest_only:
         files = newest_per_path(files)
     decoded = file_format.decode(spread(files))
     if needed:
         decoded = decoded.select(*DIAGNOSIS, *needed)
-    if isinstance(file_format, Container):
-        decoded = stage(decoded, kind)
-        examined = diagnoses(decoded)
-    else:
-        diagnosis = file_format.diagnosis(F.col("content"))
-        examined = files.select("file_id", "path", F.inline(F.array(diagnosis)))
-    return Intake(kind, data_rows(decoded), examined.where(F.col("status") != OK))
+    decoded = stage(decoded, kind)
+    return Intake(kind, data_rows(decoded), diagnoses(decoded).where(F.col("status") != OK))
 
 
 def read_temperatures(files: DataFrame) -> Intake:
@@ -85,9 +72,9 @@ def read_producers(files: DataFrame) -> Intake:
     return intake._replace(rows=lines.drop("path").withColumnRenamed("sheet", "mineral"))
 
 
-def read_shapes(files: DataFrame) -> Intake:
+def read_shapes(files: DataFrame, newest_only: bool = False) -> Intake:
     """One shape per code: the first in the newest file that has the code."""
-    intake = read_kind(files, "geometry_json")
+    intake = read_kind(files, "geometry_json", newest_only=newest_only)
     pairs = drop_missing(intake.rows, "iso_code").select(
         "iso_code", "file_id", "position", "geom", (-F.col("position")).alias("_earliness")
     )
@@ -95,13 +82,20 @@ def read_shapes(files: DataFrame) -> Intake:
     return intake._replace(rows=shapes.drop("_earliness"))
 
 
-def read_index_archives(files: DataFrame) -> Intake:
-    """The newest score of every index member, per archive and country of the overall score.
+def read_index_records(files: DataFrame, *needed: str, newest_only: bool = False) -> Intake:
+    """The records of the index archives whose members can be set side by side.
 
     An archive is also rejected if a member repeats a code or differs from the others in length.
     """
-    intake = read_kind(files, "index_zip", "member_path", "iso_code", "last_header", "last_cell")
+    intake = read_kind(files, "index_zip", *needed, newest_only=newest_only)
     misaligned = stage(_misaligned_archives(intake.rows), "misaligned")
+    rows = intake.rows.join(misaligned, "file_id", "left_anti")
+    return Intake(intake.kind, rows, intake.rejected.unionByName(misaligned))
+
+
+def read_index_archives(files: DataFrame) -> Intake:
+    """The newest score of every index member, per archive and country of the overall score."""
+    intake = read_index_records(files, "member_path", "iso_code", "last_header", "last_cell")
     member, score = F.col("member_path"), parse_decimal("last_cell")
     base_header = F.when(member == BASE_PATH, F.col("last_header"))
     aligned = (
@@ -112,9 +106,8 @@ def read_index_archives(files: DataFrame) -> Intake:
             *(F.max(F.when(member == path, score)).alias(n) for n, path in MEMBER_PATHS.items()),
         )
         .where("_in_base")
-        .join(misaligned, "file_id", "left_anti")
     )
-    return Intake(intake.kind, aligned.drop("_in_base"), intake.rejected.unionByName(misaligned))
+    return intake._replace(rows=aligned.drop("_in_base"))
 
 
 def _misaligned_archives(records: DataFrame) -> DataFrame:

@@ -1,127 +1,75 @@
-"""Unpacking one ZIP archive or workbook inside a task.
-
-Spark has no function for either, so this runs in Python. It hands back plain text; splitting,
-typing and checking that text is left to Spark. The module imports nothing from this package and
-travels with the job, so executors need no installation.
-"""
+"""A reader for the cell values of XLSX workbooks, for which Spark has no source."""
 
 from __future__ import annotations
 
 import io
 import posixpath
-import struct
-import zlib
-from collections.abc import Callable, Iterator, Sequence
-from itertools import dropwhile
-from lzma import LZMAError
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import dropwhile, islice
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 import pyarrow as pa
 
-Cells = tuple[str | int | None, ...]
-Unpacker = Callable[[ZipFile], Iterator[Cells]]
-
-# What a cut-off, garbled or encrypted file makes the standard library raise.
-_DAMAGE = (
-    BadZipFile,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    LZMAError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-    struct.error,
-    zlib.error,
-)
-
-# Output is handed on whenever it stands for this many compressed bytes, which bounds its memory.
-_FLUSH_BYTES = 2**20
-_XML_CHUNK_BYTES = 2**18
+from isopleth.deliveries.decoding import CHUNK_BYTES, Chunk, Incomplete, require
 
-# The greatest row number, and the most bytes of text, that a Spark column can hold.
+_XML_CHUNK_BYTES = 2**18
+_CHUNKS_HELD = 16
 _INT_MAX = 2**31 - 1
 
 
-class Incomplete(Exception):
-    """The file opens, but lacks a member, sheet or header."""
-
-
-def zip_members(archive: ZipFile, paths: Sequence[str]) -> Iterator[Cells]:
-    """The path and UTF-8 text of each named member."""
-    _require(paths, archive.namelist(), "no member")
-    for path in paths:
-        if archive.getinfo(path).file_size > _INT_MAX:
-            raise OverflowError(f"member '{path}' unpacks to more than 2 GB")
-        yield path, archive.read(path).decode("utf-8-sig")
+def read_sheets(
+    content: bytes,
+    sheets: Sequence[str] | None,
+    header_row: int,
+    fields: Mapping[str, str],
+    needed: Sequence[str],
+) -> Iterable[Chunk]:
+    """The ``sheet``, ``row_no`` and named fields of each filled row below the header.
 
-
-def sheet_rows(
-    book: ZipFile, sheets: Sequence[str] | None, header_row: int, headers: Sequence[str]
-) -> Iterator[Cells]:
-    """The sheet, number and headed cells of each filled row below the header.
-
-    Without ``sheets``, the first sheet in tab order is read.
+    Without ``sheets``, the first sheet in tab order is read. Damage shows only in parsing, so a
+    workbook whose rows are too many to hold is parsed twice.
     """
+    book = ZipFile(io.BytesIO(content))
+    kinds = {"sheet": pa.string(), "row_no": pa.int32(), **dict.fromkeys(fields, pa.string())}
+
+    def chunks() -> Iterator[Chunk]:
+        rows = _sheet_rows(book, sheets, header_row, list(fields.values()), needed)
+        for first in rows:
+            held, size = [first], 0
+            while size < CHUNK_BYTES and (row := next(rows, None)):
+                held.append(row)
+                size += 64 + sum(map(len, filter(None, row[2:])))
+            yield dict(zip(kinds, map(pa.array, zip(*held), kinds.values()), strict=True))
+
+    trial = chunks()
+    held = list(islice(trial, _CHUNKS_HELD))
+    return chunks() if deque(trial, maxlen=1) else held
+
+
+def _sheet_rows(
+    book: ZipFile,
+    sheets: Sequence[str] | None,
+    header_row: int,
+    headers: Sequence[str],
+    needed: Sequence[str],
+) -> Iterator[tuple]:
     parts, strings = _workbook_parts(book)
     if not parts:
         raise Incomplete("no sheet")
     sheets = list(parts)[:1] if sheets is None else sheets
-    _require(sheets, parts, "no sheet")
+    require(sheets, parts, "no sheet")
     for sheet in sheets:
         rows = dropwhile(lambda row: row[0] < header_row, _filled_rows(book, parts[sheet], strings))
         number, cells = next(rows, (None, {}))
         found = {text: place for place, text in reversed(cells.items()) if number == header_row}
-        _require(headers, found, f"sheet '{sheet}' has no header")
+        require(needed, found, f"sheet '{sheet}' has no header")
         places = [found[header] for header in headers]
         for number, cells in rows:
             yield sheet, number, *map(cells.get, places)
 
 
-def unpack(content: bytes | None, unpacker: Unpacker) -> tuple[str, str | None, list[Cells]]:
-    """The status of a file, what is wrong with it, and its rows. A faulty file has none."""
-    if not content:
-        return "empty", "no content", []
-    try:
-        with ZipFile(io.BytesIO(content)) as container:
-            return "ok", None, list(unpacker(container))
-    except Incomplete as fault:
-        return "incomplete", str(fault), []
-    except _DAMAGE as fault:
-        return "damaged", f"{type(fault).__name__}: {fault}", []
-
-
-def unpack_batches(
-    batches: Iterator[pa.RecordBatch], unpacker: Unpacker, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Turn (file id, path, content) into one row with the file's status, then its data rows."""
-    no_cells = (None,) * (len(schema) - 4)
-    output, size = [], 0
-    for batch in batches:
-        for file_id, path, content in zip(*batch.to_pydict().values(), strict=True):
-            status, detail, rows = unpack(content, unpacker)
-            output.append((file_id, path, status, detail, *no_cells))
-            output.extend((file_id, path, None, None, *cells) for cells in rows)
-            size += len(content or b"")
-            if size >= _FLUSH_BYTES:
-                yield _to_batch(output, schema)
-                output, size = [], 0
-    if output:
-        yield _to_batch(output, schema)
-
-
-def _to_batch(rows: list[Cells], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
-
-
-def _require(needed: Sequence[str], present: Sequence[str] | dict, complaint: str) -> None:
-    absent = [f"'{name}'" for name in needed if name not in present]
-    if absent:
-        raise Incomplete(f"{complaint} {', '.join(absent)}")
-
-
 def _workbook_parts(book: ZipFile) -> tuple[dict[str, str], list[str]]:
     """The member that holds each sheet, in tab order, and the workbook's shared strings."""
     members, strings = {}, []

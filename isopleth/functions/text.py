@@ -1,21 +1,10 @@
-"""Decoding and splitting the content of text files that is held in a column.
-
-``spark.read.csv`` wants paths and one header for all of them. Landed files each have their own
-header and need their record numbers kept, so they are split with string functions instead.
-"""
+"""Text that is held in a column."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A CSV field: an optional quoted stretch, in which quotes are doubled, then plain characters.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text without a byte order mark; null unless they are valid UTF-8."""
@@ -24,52 +13,6 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(body.cast("string"))
 
 
-def utf16_or_latin1_text(content: Column) -> Column:
-    """Bytes as UTF-16 after a byte order mark, else as Latin-1; null for broken UTF-16.
-
-    ``decode`` fails the job on broken input, so the bytes are first checked for whole code units
-    and paired surrogates.
-    """
-    one_char_per_byte = F.decode(content, "ISO-8859-1")
-    little_endian = r"\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
-    big_endian = r"\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+"
-    has_mark = F.substring(content, 1, 2).isin(b"\xff\xfe", b"\xfe\xff")
-    whole_units = F.length(content) % 2 == 0
-    no_surrogates = r"[^\xd8-\xdf]*+"
-    form = rf"(?s)\A(?:{no_surrogates}|{little_endian}|{big_endian})\z"
-    well_formed = whole_units & one_char_per_byte.rlike(form)
-    return F.when(~has_mark, one_char_per_byte).when(well_formed, F.decode(content, "UTF-16"))
-
-
-def split_at(text: Column, separator: str) -> Column:
-    """Split at a literal separator, keeping empty pieces."""
-    return F.split(text, re.escape(separator))
-
-
-def csv_records(text: Column) -> Column:
-    """The records of CSV text. Line breaks inside quotes stay, and blank lines are no records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def csv_header(text: Column) -> Column:
-    """The column names in the first record of CSV text."""
-    return F.transform(csv_fields(F.regexp_extract(text, _RECORD, 0)), unquote)
-
-
-def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record as written. Only those that are used need ``unquote``."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
 def empty_to_null(text: Column) -> Column:
     """Treat an empty field as a missing one."""
     return F.nullif(text, F.lit(""))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a CSV field stands for."""
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.deliveries import readers
+from isopleth.deliveries import readers, releases
 from isopleth.deliveries.audit import audit_files
-from isopleth.deliveries.formats import Csv, Field, year_cells
+from isopleth.deliveries.formats import NAMED, Csv, Field, data_rows, wide_cells, year_cells
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.deliveries.landing import land_files, landing_report
 from isopleth.deliveries.promotion import promote
@@ -19,6 +21,16 @@ from isopleth.sources.disasters import summarise_disasters
 from isopleth.storage.folders import work_folder
 from isopleth.storage.tables import overwrite_table
 
+_PANEL_MEASURES = (
+    "population",
+    "co2",
+    "co2_per_capita",
+    "coal_co2",
+    "fossil_electricity",
+    "renewables_electricity",
+    "solar_electricity",
+)
+
 
 def source_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store whether each delivery can be opened and has what its reader needs."""
@@ -34,7 +46,7 @@ def land_source_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 def promote_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build source tables from the newest deliveries, and tell how many rows each has."""
-    tables = promote(Sources(spark, data_dir).source_files, output or work_folder(spark, "sources"))
+    tables = promote(Sources(spark, data_dir).deliveries(), output or work_folder(spark, "sources"))
     sizes = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
     return union_tagged(sizes, "source").select("source", "row_count")
 
@@ -45,11 +57,11 @@ def temperature_series(spark: SparkSession, data_dir: str, output: str | None =
     return _accepted(readers.read_kind(files, "temperature_csv"), output)
 
 
-def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_bands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The error band around each anomaly, from the deliveries that state their uncertainty."""
     layout = Csv([*KINDS["temperature_csv"].fields, Field("Uncertainty", "margin", "double")])
     files = Sources(spark, data_dir).source_files
-    readings = readers.read_kind(files, "temperature_csv", layout=layout).rows
+    readings = _accepted(readers.read_kind(files, "temperature_csv", layout=layout), output)
     change, margin = F.col("temp_change"), F.col("margin")
     bounds = (change - margin).alias("low"), (change + margin).alias("high")
     return readings.select("file_id", "row_no", "year", *bounds)
@@ -80,7 +92,47 @@ def scan_panel_csv(spark: SparkSession, data_dir: str, output: str | None = None
 
 def drop_unnamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the delivered emissions files, except in index and blank-headed columns."""
-    return Csv().named_cells(spread(of_kind(Sources(spark, data_dir).source_files, "panel_csv")))
+    files = spread(of_kind(Sources(spark, data_dir).source_files, "panel_csv"))
+    cells = wide_cells(data_rows(Csv(wide=NAMED).decode(files)))
+    return cells.selectExpr("file_id", "row_no", "position", "header AS column_name", "cell")
+
+
+def panel_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    measures: Sequence[str] | None = _PANEL_MEASURES,
+    strict: bool = False,
+) -> DataFrame:
+    """The delivered emissions and energy files merged into one panel by country and year.
+
+    With ``measures=None`` it has all that any file has. If ``strict``, an absent measure fails.
+    """
+    panels = releases.read_panels(Sources(spark, data_dir).deliveries())
+    return releases.merge_panels([_accepted(part, output) for part in panels], measures, strict)
+
+
+def projections_from_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None, member: str | None = None
+) -> DataFrame:
+    """The zipped population projections as one table by location, variant and year."""
+    files = Sources(spark, data_dir).release_files
+    return _accepted(releases.read_projections(files, member), output)
+
+
+def scan_income_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The economies and their income groups in each delivered classification workbook."""
+    return _accepted(releases.read_income_lists(Sources(spark, data_dir).release_files), output)
+
+
+def scan_indicator_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The delivered year-wide exports of development series, one row per record and year."""
+    files = Sources(spark, data_dir).release_files
+    return _accepted(releases.read_indicator_exports(files), output)
 
 
 def scan_outlook_release(
@@ -109,7 +161,7 @@ def index_archive_history(
 ) -> DataFrame:
     """The scores of all years in the delivered index archives, in long form."""
     files, keys = Sources(spark, data_dir).source_files, ["member_path", "row_no", "iso_code"]
-    records = _accepted(readers.read_kind(files, "index_zip", *keys, "years", "cells"), output)
+    records = _accepted(readers.read_kind(files, "index_zip", *keys, "headers", "cells"), output)
     score = parse_decimal("cell").alias("score")
     return year_cells(records).select("file_id", *keys, "year", score)
 

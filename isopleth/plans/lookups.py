@@ -21,7 +21,7 @@ from isopleth.sources.disasters import (
     is_climate_event,
     summarise_disasters,
 )
-from isopleth.sources.geometries import attach_shapes, first_shapes
+from isopleth.sources.geometries import attach_shapes
 from isopleth.sources.panel import panel_measures
 
 # The column in which each source spells out country names.
@@ -82,7 +82,7 @@ def attach_geometries(spark: SparkSession, data_dir: str, since: int = 2000) ->
     sources = Sources(spark, data_dir)
     events = sources.disasters.where(is_climate_event(since))
     counts = group_sum_count(events, ["iso_code", "disaster_type"], count_as="events")
-    return attach_shapes(counts, first_shapes(sources.geometries)).select(*counts.columns, "geom")
+    return attach_shapes(counts, sources.geometries, grouped=True).select(*counts.columns, "geom")
 
 
 def per_capita(spark: SparkSession, data_dir: str) -> DataFrame:

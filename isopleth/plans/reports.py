@@ -10,7 +10,9 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isopleth.deliveries.kinds import files_in_folder
 from isopleth.reports import publish
 from isopleth.reports.changes import changed_figures
 from isopleth.sources.catalog import Sources
@@ -26,6 +28,24 @@ def publish_reports(
     return publish.publication_status(spark, output).drop("published")
 
 
+def refresh_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Refresh the reports from the publishers' own files, and give control totals per column.
+
+    The files come from the delivery tables, or from a ``landing`` folder with a folder per kind.
+    """
+    output = output or work_folder(spark, "reports")
+    files = files_in_folder(spark, landing) if landing else None
+    outputs = publish.refresh_from_files(spark, data_dir, output, files, **options)
+    entries = publish.update_log(spark, output).agg(F.count("*")).scalar()
+    return publish.describe_outputs(outputs).withColumn("log_entries", entries)
+
+
 def report_temperature(
     spark: SparkSession, data_dir: str, output: str | None = None, **options: Any
 ) -> DataFrame:
@@ -90,7 +110,7 @@ def report_population_growth(
 
 
 def report_changes(spark: SparkSession, data_dir: str, since: str = "2022-12-01") -> DataFrame:
-    """The published country figures that differ from those of a refresh at an earlier time."""
+    """The cells of the eight reports that differ from those of a refresh at an earlier time."""
     earlier = publish.SharedSources(spark, data_dir, as_of=since)
     return changed_figures(earlier, publish.SharedSources(spark, data_dir))
 

@@ -154,5 +154,5 @@ def map_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world map with each country's latest percent of forest."""
-    shapes = geometries.first_shapes(Sources(spark, data_dir).geometries)
-    return geometries.attach_shapes(indicator_series(spark, data_dir), shapes)
+    shapes = Sources(spark, data_dir).geometries
+    return geometries.attach_shapes(indicator_series(spark, data_dir), shapes, grouped=True)

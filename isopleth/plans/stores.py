@@ -24,7 +24,14 @@ from isopleth.sources.disasters import (
     is_climate_event,
     summarise_disasters,
 )
-from isopleth.sources.indicators import CELL, CELL_KEY, SERIES, load_series, store_series
+from isopleth.sources.indicators import (
+    CELL,
+    CELL_KEY,
+    SERIES,
+    current_values,
+    load_series,
+    store_series,
+)
 from isopleth.storage.csv_files import write_csv
 from isopleth.storage.folders import work_folder
 from isopleth.storage.tables import overwrite_partitions, overwrite_table
@@ -93,8 +100,7 @@ def indicator_revision_history(
 
 def indicators_as_of(spark: SparkSession, data_dir: str, moment: str = "2022-12-01") -> DataFrame:
     """The indicator cells as an earlier refresh saw them, to reproduce what it published."""
-    history = revisions.cell_history(Sources(spark, data_dir).indicators)
-    return revisions.cells_as_of(history, moment).select(*CELL, "value")
+    return current_values(Sources(spark, data_dir, as_of=moment).indicators)
 
 
 def latest_value_changes(

@@ -2,42 +2,48 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.operators.cleaning import drop_missing
-from isopleth.operators.reshape import pivot_strict, union_tagged, unpivot_measures
-from isopleth.reports.publish import CLIMATE_EVENTS, ENERGY_ACCESS, FOREST_COVER
+from isopleth.functions.columns import column
+from isopleth.functions.text import empty_to_null
+from isopleth.operators.reshape import union_all, unpivot_measures
+from isopleth.reports.publish import REFRESHED, Report
+from isopleth.session import side_by_side
 from isopleth.sources.catalog import Sources
-
-# The country figures that come from the register and the weekly fetches, by report.
-_FIGURES = (
-    (CLIMATE_EVENTS, ["total_affected", "events", "total_affected_per_capita"]),
-    (ENERGY_ACCESS, ["cooking", "electricity", "population"]),
-    (FOREST_COVER, ["year", "value"]),
-)
-_CELL = ["report", "iso_code", "disaster_type", "figure"]
+from isopleth.storage.folders import stage, work_folder
 
 
 def changed_figures(earlier: Sources, later: Sources) -> DataFrame:
-    """Each figure that is ``added``, ``removed`` or ``revised`` between two states of the sources.
+    """Each cell of the refreshed reports that two states of the sources fill differently.
 
-    A figure is named by its report, country and column, and for climate events by its hazard.
+    A cell is named by its ``report``, the ``row_key`` of its row as JSON, and its column as
+    ``figure``. Its ``old`` and ``new`` values are text, and the ``change`` is ``added``,
+    ``removed`` or ``revised``.
     """
-    both = union_tagged({"old": _figures(earlier), "new": _figures(later)}, "state")
-    old, new = F.col("old"), F.col("new")
+    jobs = {report.name: partial(_changes, report, earlier, later) for report in REFRESHED}
+    with side_by_side(later.spark, jobs) as changes:
+        return union_all(part.result() for part in changes.values())
+
+
+def _changes(report: Report, earlier: Sources, later: Sources) -> DataFrame:
+    old, new = F.max("old"), F.max("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
     return (
-        pivot_strict(both, _CELL, "state", "amount", ["old", "new"])
-        .where(~old.eqNullSafe(new))
-        .withColumn("change", change)
+        union_all([_cells(report, earlier, "old"), _cells(report, later, "new")])
+        .groupBy(F.lit(report.name).alias("report"), "row_key", "figure")
+        .agg(old.alias("old"), new.alias("new"), change.alias("change"))
+        .where("NOT old <=> new")
+        .transform(stage, "changes")
     )
 
 
-def _figures(sources: Sources) -> DataFrame:
-    parts = {}
-    for report, figures in _FIGURES:
-        table = report.chart(*map(sources.read, report.inputs))
-        keys = [name for name in _CELL if name in table.columns]
-        parts[report.name] = unpivot_measures(table, keys, figures, "figure", "amount")
-    return drop_missing(union_tagged(parts, "report"), "amount")
+def _cells(report: Report, sources: Sources, value: str) -> DataFrame:
+    options = {} if report.shows_key else {"with_key": True}
+    table = report.rows(sources, work_folder(sources.spark, "rejected"), **options)
+    texts = (empty_to_null(column(name).cast("string")).alias(name) for name in table.columns)
+    keyed = table.select(F.to_json(F.struct(*report.key)).alias("row_key"), *texts)
+    shown = table.columns if report.shows_key else table.drop(*report.key).columns
+    return unpivot_measures(keyed, "row_key", shown, "figure", value)

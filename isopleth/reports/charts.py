@@ -39,7 +39,7 @@ from isopleth.operators.reshape import pivot_strict, unpivot_measures
 from isopleth.sources.adaptation import check_members, complete_scores
 from isopleth.sources.debt import LOW_RISK, latest_debt_ratings
 from isopleth.sources.disasters import is_climate_event
-from isopleth.sources.geometries import attach_shapes, first_shapes
+from isopleth.sources.geometries import attach_shapes, map_outline
 from isopleth.sources.income import latest_income_levels
 from isopleth.sources.indicators import SERIES, latest_population, latest_series, latest_values
 from isopleth.sources.minerals import TRANSITION_MINERALS, locate_producers, producer_lines
@@ -98,12 +98,13 @@ def adaptation_ranking(
     indicators: DataFrame,
     strict: bool = False,
     blank: Literal["row", "label"] = "row",
+    with_key: bool = False,
 ) -> DataFrame:
     """Countries ranked by adaptation score, with the groups that the chart highlights.
 
     A country at low or moderate risk of debt distress becomes an empty row at the end, as in the
     published chart; ``blank="label"`` clears only its rating instead. Index members that do not
-    line up are logged, or fail the report if it is ``strict``.
+    line up are logged, or fail the report if it is ``strict``. ``with_key`` adds ``iso_code``.
     """
     if blank not in ("row", "label"):
         raise ValueError(f"blank must be 'row' or 'label', not {blank!r}")
@@ -114,6 +115,7 @@ def adaptation_ranking(
             latest_population(indicators),
             latest_income_levels(income_groups),
             latest_debt_ratings(debt_grid, countries),
+            grouped=True,
         )
         .transform(add_country_attributes, countries)
         .transform(highlight_category, "income_level", "Low income", "low_income")
@@ -125,6 +127,7 @@ def adaptation_ranking(
     labelled = recode_values(rows, labels, "debt_distress").drop("income_level")
     ranked = ordinal_rank(labelled, [descending("gain"), ascending("iso_code")])
     return ranked.orderBy("rank").select(
+        *["iso_code"] * with_key,
         round_half_even("gain", 1).alias("gain"),
         "vulnerability",
         "readiness",
@@ -153,8 +156,8 @@ def energy_access(indicators: DataFrame, outlook: DataFrame, countries: DataFram
     access = latest_values(indicators, ["cooking", "electricity", "population"])
     return (
         access.where(F.coalesce("cooking", "electricity").isNotNull())
-        .transform(join_countries, countries)
-        .transform(add_gdp, outlook, per_capita=True)
+        .transform(join_countries, countries, grouped=True)
+        .transform(add_gdp, outlook, per_capita=True, grouped=True)
         .orderBy("iso_code")
         .select(
             "iso_code",
@@ -213,22 +216,31 @@ def forest_cover(
     continent: str = "Africa",
 ) -> DataFrame:
     """The map of a continent with each country's latest percent of forest."""
-    shapes = filter_countries(first_shapes(geometries), countries, values=[continent])
-    forest = attach_shapes(latest_series(indicators, SERIES["forest"]), shapes)
+    chosen = countries.where(F.col("continent") == continent)
+    outline = join_countries(map_outline(geometries), chosen, {}, grouped=True)
+    cover = latest_series(indicators, SERIES["forest"])
+    forest = attach_shapes(cover, geometries, outline=outline, grouped=True)
     mapped = forest.select("geom", "iso_code", "country_name", "year", "value")
     return tag_members(mapped, "iso_code", congo_basin, "congo_basin")
 
 
 def mineral_producers(
-    minerals: DataFrame, countries: DataFrame, names: Sequence[str] = TRANSITION_MINERALS
+    minerals: DataFrame,
+    countries: DataFrame,
+    names: Sequence[str] = TRANSITION_MINERALS,
+    with_key: bool = False,
 ) -> DataFrame:
-    """Who produces these minerals, with code and continent, in the order of the list."""
+    """Who produces these minerals, with code and continent, in the order of the list.
+
+    ``with_key`` adds the ``seq`` of each line.
+    """
+    shown = ["country", "unit", "prod_2020", "share_pct", "mineral", "iso_code", "continent"]
     return (
         locate_producers(producer_lines(minerals, names), countries)
         .transform(add_country_attributes, countries, {"continent": "continent"})
         .transform(fill_missing, {"iso_code": NOT_FOUND})
         .orderBy(F.array_position(F.lit(list(names)), F.col("mineral")), "seq")
-        .select("country", "unit", "prod_2020", "share_pct", "mineral", "iso_code", "continent")
+        .select(*["seq"] * with_key, *shown)
     )
 
 

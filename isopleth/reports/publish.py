@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from isopleth.deliveries.promotion import promote
 from isopleth.deliveries.readers import read_temperatures
-from isopleth.functions.columns import select_required
+from isopleth.functions.columns import column, select_required
+from isopleth.functions.text import empty_to_null
 from isopleth.operators.latest import most_recent_observation
-from isopleth.operators.reshape import union_all
+from isopleth.operators.reshape import union_all, union_tagged
 from isopleth.reports import charts
 from isopleth.session import side_by_side
 from isopleth.sources.catalog import Sources
 from isopleth.sources.indicators import RECENCY, SERIES, select_series
-from isopleth.storage.csv_files import append_csv, count_records, read_csv, write_csv
-from isopleth.storage.folders import checkpoint, is_complete, stage
+from isopleth.storage.csv_files import append_csv, count_records, draft_csv, read_csv, write_csv
+from isopleth.storage.folders import Draft, is_complete, stage
 
 # The columns that reports read from each source. Measures and years are checked where used.
 _NEEDED = {
@@ -42,11 +46,17 @@ _LOG, _LOG_SCHEMA = "updates", "logged_at timestamp"
 
 @dataclass(frozen=True)
 class Report:
-    """A chart's table: the name of its output, its function, and the sources that it takes."""
+    """A chart's table: the name of its output, its function, and the sources that it takes.
+
+    ``key`` identifies a row from one refresh to the next. A chart that does not show its key adds
+    it when it is called ``with_key``.
+    """
 
     name: str
     chart: Callable[..., DataFrame]
     inputs: Sequence[str]
+    key: Sequence[str]
+    shows_key: bool = True
 
     def rows(
         self, sources: Sources, output: str, legend_headers: bool = False, **options: Any
@@ -63,24 +73,45 @@ class Report:
         return write_csv(self.rows(sources, output, **options), output, self.name)
 
 
-TEMPERATURE = Report("temperature_change", charts.temperature_change, ["source_files"])
+TEMPERATURE = Report(
+    "temperature_change", charts.temperature_change, ["source_files"], key=["path", "row_no"]
+)
 CLIMATE_EVENTS = Report(
-    "climate_events_africa", charts.climate_events, ["disasters", "indicators", "countries"]
+    "climate_events_africa",
+    charts.climate_events,
+    ["disasters", "indicators", "countries"],
+    key=["iso_code", "disaster_type"],
 )
 ADAPTATION_RANKING = Report(
     "gain",
     charts.adaptation_ranking,
     ["index_scores", "countries", "income_groups", "debt_grid", "indicators"],
+    key=["iso_code"],
+    shows_key=False,
+)
+CO2_BY_CONTINENT = Report(
+    "co2_per_capita_continent", charts.co2_by_continent, ["country_panel"], key=["year"]
 )
-CO2_BY_CONTINENT = Report("co2_per_capita_continent", charts.co2_by_continent, ["country_panel"])
 ENERGY_ACCESS = Report(
-    "electricity_cooking", charts.energy_access, ["indicators", "outlook", "countries"]
+    "electricity_cooking",
+    charts.energy_access,
+    ["indicators", "outlook", "countries"],
+    key=["iso_code"],
+)
+RENEWABLES = Report(
+    "renewables_v_fossil",
+    charts.renewables,
+    ["country_panel", "countries"],
+    key=["iso_code", "country", "variable"],
+)
+MINERALS = Report(
+    "minerals", charts.mineral_producers, ["minerals", "countries"], key=["seq"], shows_key=False
+)
+FOREST_COVER = Report(
+    "forest_area", charts.forest_cover, ["geometries", "indicators", "countries"], key=["iso_code"]
 )
-RENEWABLES = Report("renewables_v_fossil", charts.renewables, ["country_panel", "countries"])
-MINERALS = Report("minerals", charts.mineral_producers, ["minerals", "countries"])
-FOREST_COVER = Report("forest_area", charts.forest_cover, ["geometries", "indicators", "countries"])
 POPULATION_GROWTH = Report(
-    "population_growth", charts.population_growth, ["projections", "countries"]
+    "population_growth", charts.population_growth, ["projections", "countries"], key=["location"]
 )
 
 # What a refresh writes, in this order. Projections rarely change, so growth is written on demand.
@@ -119,31 +150,79 @@ def refresh(
     spark: SparkSession,
     data_dir: str,
     output: str,
-    locations: Mapping[str, str] | None = None,
+    locations: Mapping[str, str | DataFrame] | None = None,
     as_of: str | None = None,
     options: Mapping[str, Mapping[str, Any]] | None = None,
-) -> None:
-    """Compute the reports side by side, write them in order, and add the time to the update log.
+) -> dict[str, DataFrame]:
+    """Write the reports side by side, publish them in order, and add the time to the update log.
 
-    The first failure in that order raises ``ReportFailed``. Earlier outputs then stay written,
-    later ones are untouched and nothing is logged; running again needs no cleanup. ``locations``
-    and ``as_of`` are those of ``Sources``, and ``options`` holds chart options by report name.
+    Returns the outputs as read back. The first failure in that order raises ``ReportFailed``.
+    Earlier outputs then stay published, the others are untouched and nothing is logged; running
+    again needs no cleanup. ``locations`` and ``as_of`` are those of ``Sources``, and ``options``
+    holds chart options by report name.
     """
     options = options or {}
     if strangers := options.keys() - {report.name for report in REFRESHED}:
         raise ValueError(f"options for reports that are not refreshed: {sorted(strangers)}")
     sources = SharedSources(spark, data_dir, locations, as_of)
 
-    def compute(report: Report) -> DataFrame:
-        return checkpoint(report.rows(sources, output, **options.get(report.name, {})))
+    def write(report: Report) -> tuple[Draft, StructType]:
+        rows = report.rows(sources, output, **options.get(report.name, {}))
+        return draft_csv(rows, output, report.name), rows.schema
 
-    with side_by_side(spark, {r.name: partial(compute, r) for r in REFRESHED}) as tables:
-        for name, table in tables.items():
+    published = {}
+    with side_by_side(spark, {r.name: partial(write, r) for r in REFRESHED}) as drafts:
+        for name, written in drafts.items():
             try:
-                write_csv(table.result(), output, name)
+                draft, schema = written.result()
+                draft.publish()
             except Exception as cause:
                 raise ReportFailed(name, cause) from cause
+            published[name] = read_csv(spark, draft.target, schema)
     append_csv(spark.sql("SELECT current_timestamp() AS logged_at"), output, _LOG)
+    return published
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    files: DataFrame | None = None,
+    locations: Mapping[str, str] | None = None,
+    options: Mapping[str, Mapping[str, Any]] | None = None,
+) -> dict[str, DataFrame]:
+    """Promote the deliveries to source tables in the output folder, and ``refresh`` from those.
+
+    Only ``countries`` and ``debt_grid`` are used as they are. The deliveries are ``files``, such as
+    those of ``files_in_folder``, or else the two delivery tables.
+    """
+    files = Sources(spark, data_dir, locations).deliveries() if files is None else files
+    tables = {**(locations or {}), **promote(files, output), "source_files": files}
+    return refresh(spark, data_dir, output, tables, options=options)
+
+
+def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Control totals for each ``report`` and ``column_name``, by which a reader can check a copy.
+
+    ``filled`` counts the values that are neither null nor empty, and ``total`` adds up their
+    absolute values, or in a text column their lengths.
+    """
+
+    def totals(name: str, dtype: str) -> Column:
+        value = F.length(empty_to_null(column(name))) if dtype == "string" else column(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("filled"),
+            F.coalesce(F.sum(F.abs(value.cast("double"))), F.lit(0.0)).alias("total"),
+        )
+
+    def describe(table: DataFrame) -> DataFrame:
+        in_one_pass = table.agg(F.array(*starmap(totals, table.dtypes)).alias("totals"))
+        return in_one_pass.select(F.inline("totals"))
+
+    tagged = union_tagged({name: describe(table) for name, table in outputs.items()}, "report")
+    return tagged.select("report", *tagged.columns[:-1])
 
 
 def update_log(spark: SparkSession, output: str) -> DataFrame:

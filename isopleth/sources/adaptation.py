@@ -35,8 +35,13 @@ BASE_PATH = MEMBER_PATHS["gain"]
 
 
 def newest_scores(index_scores: DataFrame) -> DataFrame:
-    """The ``score`` of the release's last year per ``member_path`` and ``iso_code``."""
+    """The ``score`` of the release's last year per ``member_path`` and ``iso_code``.
+
+    A table that was merged from releases with different last years has it as ``newest_score``.
+    """
     require_columns(index_scores, ["member_path", "iso3"], "index_scores")
+    if "newest_score" in index_scores.columns:
+        return index_scores.selectExpr("member_path", "iso3 AS iso_code", "newest_score AS score")
     scores = latest_year_column(index_scores, ["member_path", "iso3"], "score")
     return scores.withColumnRenamed("iso3", "iso_code")
 

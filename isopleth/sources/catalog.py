@@ -1,4 +1,4 @@
-"""The twelve source tables and how to open them."""
+"""The thirteen source tables and how to open them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from isopleth.functions.instants import utc_instant
 from isopleth.functions.numbers import parse_decimal
 from isopleth.storage.csv_files import scan_csv
 
+_DELIVERY = "file_id bigint, kind string, path string, landed_at timestamp, content binary"
+
 # The fixed columns of each table. ``index_scores`` and ``outlook`` also have one column per year,
 # which jobs find from the stored schema.
 SCHEMAS = {
@@ -52,21 +54,31 @@ SCHEMAS = {
         "loc_id bigint, parent_id bigint, location string, variant string, year int, "
         "population_1jan double, median_age double"
     ),
-    "source_files": "file_id bigint, kind string, path string, landed_at timestamp, content binary",
+    "release_files": _DELIVERY,
+    "source_files": _DELIVERY,
 }
 
 # When each row arrived, for the tables that only ever gain rows.
-_ARRIVAL = {"disasters": "updated_at", "indicators": "fetched_at", "source_files": "landed_at"}
+_ARRIVAL = {
+    "disasters": "updated_at",
+    "indicators": "fetched_at",
+    "release_files": "landed_at",
+    "source_files": "landed_at",
+}
 
 # A backlog is worked off in micro-batches of about this much Parquet, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
 
+# By default a stream ignores files dated a week before the newest, as those of a backfill are.
+_ANY_FILE_AGE = "3650000d"
+
 
 class Sources:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
     Tables are attributes, as in ``Sources(spark, folder).disasters``, and are opened on first use.
-    ``locations`` gives other paths for single tables, which may also be headed ``.csv`` files.
+    ``locations`` gives other paths for single tables, which may also be headed ``.csv`` files or
+    DataFrames.
     ``as_of``, an ISO date or time, hides the records, fetches and deliveries that arrived later.
     """
 
@@ -74,7 +86,7 @@ class Sources:
         self,
         spark: SparkSession,
         folder: str,
-        locations: Mapping[str, str] | None = None,
+        locations: Mapping[str, str | DataFrame] | None = None,
         as_of: str | None = None,
     ):
         self.spark, self._as_of = spark, as_of
@@ -95,17 +107,26 @@ class Sources:
         require_columns(self._opened[name], needed, name)
         return self._opened[name]
 
+    def deliveries(self) -> DataFrame:
+        """The delivered files of all kinds. Ids are unique within a kind."""
+        names = [field.split()[0] for field in _DELIVERY.split(",")]
+        regular, releases = (self.read(table, names) for table in ("source_files", "release_files"))
+        return regular.select(*names).union(releases.select(*names))
+
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A table as a stream of its files, present and future, with the declared schema."""
         # A stream refuses the path of a single file, but takes a pattern that matches just that.
         parent, _, leaf = self._paths[name].rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
         return nan_to_null(reader.parquet(f"{parent}/{{{leaf}}}"))
 
     def _load(self, name: str) -> DataFrame:
         path = self._paths[name]
-        table = self._load_csv(name) if path.endswith(".csv") else self.spark.read.parquet(path)
+        if isinstance(path, DataFrame):
+            table = path
+        else:
+            table = self._load_csv(name) if path.endswith(".csv") else self.spark.read.parquet(path)
         if self._as_of and name in _ARRIVAL:
             table = table.where(column(_ARRIVAL[name]) <= utc_instant(self._as_of))
         return nan_to_null(table)

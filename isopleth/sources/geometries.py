@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from isopleth.functions.columns import select_required
+from isopleth.functions.columns import column, columns, select_required
 from isopleth.operators.cleaning import drop_missing
-from isopleth.operators.joins import null_safe_join
-from isopleth.operators.latest import dedupe_by_key
+from isopleth.operators.joins import lookup_join, rows_without
 from isopleth.operators.ranking import skip_rows
 
 
@@ -16,15 +16,32 @@ def shape_rows(geometries: DataFrame) -> DataFrame:
     return skip_rows(select_required(geometries, ["seq", "geom", "iso_code"], "geometries"), 1)
 
 
-def first_shapes(geometries: DataFrame) -> DataFrame:
-    """The first ``geom`` of each ``iso_code``."""
-    return dedupe_by_key(shape_rows(geometries), "iso_code", "seq").drop("seq")
+def map_outline(geometries: DataFrame) -> DataFrame:
+    """Each ``iso_code`` on the map, with the ``seq`` of its first shape. No shape is read."""
+    return shape_rows(geometries).groupBy("iso_code").agg(F.min("seq").alias("seq"))
 
 
-def attach_shapes(df: DataFrame, shapes: DataFrame, code_col: str = "iso_code") -> DataFrame:
-    """Join ``df`` onto a table with one shape per ``iso_code``.
+def attach_shapes(
+    df: DataFrame,
+    geometries: DataFrame,
+    code_col: str = "iso_code",
+    outline: DataFrame | None = None,
+    grouped: bool = False,
+) -> DataFrame:
+    """Join ``df`` onto the map, or onto a part of its ``map_outline``, and add each ``geom``.
 
     A map has to draw every country, so shapes without data stay, and data without a shape is lost.
+    Shapes are large, so they are fetched last. ``grouped`` says that ``df`` has only a few rows per
+    code; otherwise it is read twice, so that Spark can split a code with very many.
     """
-    outline = shapes.withColumnRenamed("iso_code", code_col)
-    return null_safe_join(outline, drop_missing(df, code_col), code_col, how="left")
+    outline = map_outline(geometries) if outline is None else outline
+    outline = outline.withColumnsRenamed({"iso_code": code_col, "seq": "_shape"})
+    if grouped:
+        placed = lookup_join(outline, df, code_col, grouped=True)
+    else:
+        codes = drop_missing(df.select(column(code_col)), code_col).distinct()
+        bare = rows_without(outline, codes, code_col)
+        placed = bare.unionByName(lookup_join(df, outline, code_col, how="inner"), True)
+    shapes = geometries.select(F.col("seq").alias("_shape"), "geom")
+    others = [name for name in placed.columns if name not in (code_col, "_shape")]
+    return placed.join(shapes, "_shape").select(*columns(["geom", code_col, *others]))

@@ -38,6 +38,11 @@ def observations(indicators: DataFrame) -> DataFrame:
     return drop_missing(indicators, ["iso_code", "value"])
 
 
+def current_values(indicators: DataFrame) -> DataFrame:
+    """The ``value`` that reports use for each cell: the last by ``seq`` that is not empty."""
+    return observations(indicators).groupBy(*CELL).agg(F.max_by("value", "seq").alias("value"))
+
+
 def latest_series(indicators: DataFrame, code: str, database: int = MAIN_DATABASE) -> DataFrame:
     """The newest observation of one series per economy, with the year in which it was made."""
     series = select_series(indicators, code, database)

@@ -9,7 +9,7 @@ from random import Random
 from isopleth.sources.adaptation import MEMBER_PATHS
 from isopleth.sources.catalog import SCHEMAS
 from isopleth.sources.indicators import SERIES
-from tests.files import odd_deliveries
+from tests.files import odd_deliveries, odd_releases
 from tests.support import at, save
 
 NAN = float("nan")
@@ -61,7 +61,7 @@ OUTLOOK_YEARS = [f"y{year}" for year in range(2008, 2028)]
 
 
 def write_all(folder: Path, seed: int, empty: bool = False) -> None:
-    """Write all twelve tables, or with ``empty`` just their columns."""
+    """Write all thirteen tables, or with ``empty`` just their columns."""
     years = {
         "index_scores": [f"{name} double" for name in INDEX_YEARS],
         "outlook": [f"{name} string" for name in OUTLOOK_YEARS],
@@ -180,4 +180,5 @@ def draw_all(seed: int) -> dict[str, list[dict]]:
         ),
         "geometries": numbered(30, geom=PLACES, iso_code=CODES),
         "source_files": odd_deliveries(),
+        "release_files": odd_releases(),
     }

@@ -14,6 +14,7 @@ from tests.support import at
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PROJECTIONS = "WPP2022_Demographic_Indicators_Medium.csv"
 ERROR_PAGE = b"<html><body>503 Service Unavailable</body></html>"
 
 
@@ -168,6 +169,43 @@ def odd_deliveries() -> list[dict]:
         ],
         "shapefile": [b"whatever"],
     }
+    return _with_broken_ones(sound)
+
+
+def odd_releases() -> list[dict]:
+    """The same for the kinds whose columns differ from file to file."""
+    panel = "year,country,,iso_code,co2,solar_electricity,Unnamed: 0\n"
+    panel += '2020,"Côte, ""d\'Or""",x,,NA,7,1\n'
+    export = 'id,"1999",2021,note,2020\r\nNA,"A, a",1e3,x,..\r\n\r\n,,-1\r\n'
+    economies = [
+        ["Income group", "Code"], ["Low income", "NER"], [], ["", "X"], [" High "], [None, "Y"]
+    ]
+    projected = "Time,Variant,LocID,Location,TPopulation1Jan\n"
+    projected += "2022,Medium,1,Aa,5\n2022,Medium,1,Ab,\n"
+    rows = _with_broken_ones(
+        {
+            "measures_csv": [
+                panel.encode(), b"iso_code,country,year\nQ,Only key,1\n,,2", b"country,year"
+            ],
+            "indicator_csv": [export.encode(), b"code,name,2020\nA,a,1", b"2020,2021,note\nA,a,1"],
+            "income_xlsx": [
+                workbook({"Notes": [], "List of economies": economies}),
+                workbook({"List of economies": [["Code", "Economy"]]}),
+            ],
+            "projection_zip": [
+                archive({PROJECTIONS: projected + "2050,Low,1,,3\nsoon,Low,1,Aa,3\n"}),
+                archive({PROJECTIONS: "LocID,Time\n1,2022\n"}),
+                archive({f"old/{PROJECTIONS}": projected}),
+            ],
+        }
+    )
+    exports = [row for row in rows if row["kind"] == "indicator_csv"]
+    for row in exports[:1] + exports[2:]:
+        row["path"] = row["path"].replace("/", "/2/SP.POP.TOTL/")
+    return rows
+
+
+def _with_broken_ones(sound: Mapping[str, Sequence[bytes]]) -> list[dict]:
     rows: list[dict] = []
     for kind, contents in sound.items():
         broken = [None, b"", ERROR_PAGE, contents[0][: len(contents[0]) // 2]]

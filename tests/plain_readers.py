@@ -12,6 +12,7 @@ from zipfile import BadZipFile, ZipFile
 
 from isopleth.sources.adaptation import MEMBER_PATHS
 from isopleth.sources.minerals import TRANSITION_MINERALS
+from tests.files import PROJECTIONS
 
 
 class Lacking(Exception):
@@ -144,6 +145,47 @@ def _minerals(content: bytes) -> list[tuple]:
     ]
 
 
+def _measures(content: bytes) -> list[dict]:
+    header, *data = records(content)
+    _need(["iso_code", "country", "year"], header)
+    rows = [{name: cell for name, cell in zip(header, r, strict=False) if cell} for r in data]
+    return [row | {"year": _integer(row.get("year"))} for row in rows]
+
+
+def _export(content: bytes) -> list[tuple]:
+    header, *data = records(content)
+    years = [
+        (n, int(name)) for n, name in enumerate(header[2:], 2) if re.fullmatch("[0-9]{4}", name)
+    ]
+    if not years:
+        raise Lacking
+    padded = [[cell or None for cell in record + [""] * len(header)] for record in data]
+    return [
+        (no, year, *r[:2], decimal(r[n])) for no, r in enumerate(padded, 1) for n, year in years
+    ]
+
+
+def _economies(content: bytes) -> list[tuple]:
+    _need(["List of economies"], sheets := _sheets(content))
+    sheet = sheets["List of economies"]
+    optional = {"?": "Economy", "!": "Region"} | sheet.get(1, {})
+    rows = _below(sheet | {1: optional}, 1, "Code", "Income group", "Economy", "Region")
+    return [tuple(cell or None for cell in row) for row in rows if row[2]]
+
+
+def _projections(content: bytes) -> list[tuple]:
+    zipped = ZipFile(io.BytesIO(content))
+    _need([PROJECTIONS], zipped.namelist())
+    header, *data = records(zipped.read(PROJECTIONS))
+    _need(["LocID", "Location", "Variant", "Time", "TPopulation1Jan"], header)
+    kinds = dict(LocID=_integer, ParentID=_integer, Location=str, Variant=str, Time=_integer)
+    kinds |= dict(TPopulation1Jan=decimal, MedianAgePop=decimal)
+    rows = (dict(zip(header, record, strict=False)) for record in data)
+    return [
+        tuple(read(r[name]) if r.get(name) else None for name, read in kinds.items()) for r in rows
+    ]
+
+
 def _shapes(content: bytes) -> list[tuple]:
     pairs = json.loads(content.decode("utf-8-sig"))
     if not (isinstance(pairs, list) and all(isinstance(p, list) and len(p) == 2 for p in pairs)):
@@ -159,4 +201,8 @@ READERS = {
     "disaster_xlsx": _disasters,
     "mineral_xlsx": _minerals,
     "geometry_json": _shapes,
+    "measures_csv": _measures,
+    "indicator_csv": _export,
+    "income_xlsx": _economies,
+    "projection_zip": _projections,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -49,6 +50,15 @@ def rows_of(folder: str, name: str) -> list[dict]:
     return [{k: None if _is_nan(v) else v for k, v in row.items()} for row in rows]
 
 
+def written(folder: Path, name: str) -> list[dict]:
+    """The records of an output in file name order, as another CSV reader sees them."""
+    records = []
+    for part in sorted((folder / name).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text)
+    return records
+
+
 def listed(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they come."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

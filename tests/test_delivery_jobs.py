@@ -10,8 +10,10 @@ import pytest
 
 from isopleth.plans import deliveries as jobs
 from isopleth.plans.reports import report_temperature
+from isopleth.plans.sources import economic_outlook
 from isopleth.plans.streams import stream_workbook_ingest
-from isopleth.sources.adaptation import BASE_PATH, MEMBER_PATHS
+from isopleth.sources.adaptation import BASE_PATH, MEMBER_PATHS, newest_scores
+from isopleth.sources.catalog import Sources
 from isopleth.sources.disasters import CLIMATE_HAZARDS
 from tests import plain_readers
 from tests.plain_readers import decimal
@@ -35,7 +37,16 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def files(folder):
-    landed = pq.read_table(f"{folder}/source_files.parquet").sort_by("file_id")
+    return read_plainly(f"{folder}/source_files.parquet")
+
+
+@pytest.fixture(scope="module")
+def releases(folder):
+    return read_plainly(f"{folder}/release_files.parquet")
+
+
+def read_plainly(path):
+    landed = pq.read_table(path).sort_by("file_id")
     rows = listed(landed.select(["file_id", "kind", "path", "content"]))
     newest = {(kind, path): file_id for file_id, kind, path, _ in rows}
     return [
@@ -65,19 +76,85 @@ def test_landing_stores_the_rows_of_accepted_files(spark, folder, files):
     assert_rows(jobs.land_source_files(spark, folder), expected)
 
 
-def test_promotion_keeps_the_rows_of_the_newest_files(spark, folder, files):
+def merged_panel(files, releases):
+    """The last known code and number under every header, by country and year."""
+    emissions = (f for f in of(files, "panel_csv", newest_only=True) if f.status == "ok")
+    panel = defaultdict(dict)
+    for file in [*emissions, *of(releases, "measures_csv", newest_only=True)]:
+        for row in plain_readers.read("measures_csv", file.content)[1]:
+            if None not in (key := (row.pop("country", None), row.pop("year"))):
+                cells = {n: cell if n == "iso_code" else decimal(cell) for n, cell in row.items()}
+                panel[key] |= {name: value for name, value in cells.items() if value is not None}
+    return panel
+
+
+def last_projections(releases):
+    rows = (row for file in of(releases, "projection_zip", newest_only=True) for row in file.rows)
+    return {(r[0], *r[3:5]): r for r in rows if None not in (r[0], *r[2:5])}.values()
+
+
+def export_cells(releases, newest_only=False):
+    return [
+        (file.id, row_no, year, int(series[1]), series[2], *rest)
+        for file in of(releases, "indicator_csv", newest_only)
+        if (series := re.search(r"/([0-9]+)/([^/]+)/[^/]+$", file.path))
+        for row_no, year, *rest in file.rows
+    ]
+
+
+def test_panels_complete_each_other(spark, folder, files, releases):
+    panel = merged_panel(files, releases)
+    usual, whole = (
+        jobs.panel_from_deliveries(spark, folder, **o) for o in ({}, {"measures": None})
+    )
+    for found in (usual, whole):
+        assert_rows(found, [(*key, *map(row.get, found.columns[2:])) for key, row in panel.items()])
+    named = {name for row in panel.values() for name in row if name and "Unnamed" not in name}
+    assert named <= set(whole.columns) and not {"", "Unnamed: 0"} & set(whole.columns)
+    with pytest.raises(ValueError, match="measure 'tidal'$"):
+        jobs.panel_from_deliveries(spark, folder, measures=["co2", "tidal"], strict=True)
+
+
+def test_projections_income_lists_and_exports(spark, folder, releases, tmp_path):
+    assert_rows(
+        jobs.projections_from_archives(spark, folder, str(tmp_path)), last_projections(releases)
+    )
+    rejected = pq.read_table(tmp_path / "rejected/projection_zip", columns=["file_id", "status"])
+    newest = of(releases, "projection_zip", newest_only=True)
+    assert_rows(rejected, [(f.id, f.status) for f in newest if f.status != "ok"])
+    economies = [(f.id, *row) for f in of(releases, "income_xlsx") for row in f.rows]
+    assert_rows(jobs.scan_income_workbooks(spark, folder), economies)
+    assert_rows(
+        jobs.scan_indicator_exports(spark, folder).drop("fetched_at"), export_cells(releases)
+    )
+
+
+def test_promotion_keeps_the_rows_of_the_newest_files(spark, folder, files, releases, tmp_path):
     def rows(kind):
-        return [row for file in of(files, kind, newest_only=True) for row in file.rows]
+        return [row for file in of(files + releases, kind, newest_only=True) for row in file.rows]
 
+    scores = {}
+    for file in of(files, "index_zip", newest_only=True):
+        own = {(path, r["ISO3"]): decimal(list(r.values())[-1]) for path, _, r in file.rows}
+        if set(Counter(path for path, _ in own).values()) == {len(file.rows) / len(MEMBER_PATHS)}:
+            scores |= own
     expected = {
-        "country_panel": len({row[2:4] for row in rows("panel_csv") if None not in row[2:4]}),
+        "country_panel": len(merged_panel(files, releases)),
         "disasters": len(rows("disaster_xlsx")),
-        "geometries": 1 + len(rows("geometry_json")),
-        "index_scores": len({(path, record["ISO3"]) for path, _, record in rows("index_zip")}),
+        "geometries": 1 + len({code for *_, code in rows("geometry_json")} - {None}),
+        "income_groups": len(rows("income_xlsx")),
+        "index_scores": len(scores),
+        "indicators": len(export_cells(releases, newest_only=True)),
         "minerals": len(rows("mineral_xlsx")),
         "outlook": len(rows("outlook_tsv")),
+        "projections": len(last_projections(releases)),
     }
-    assert_rows(jobs.promote_deliveries(spark, folder), expected.items())
+    assert_rows(jobs.promote_deliveries(spark, folder, str(tmp_path)), expected.items())
+    promoted = Sources(spark, str(tmp_path / "promoted"))
+    assert_rows(
+        newest_scores(promoted.index_scores), [(*key, score) for key, score in scores.items()]
+    )
+    assert "indicator_name" in economic_outlook(spark, str(tmp_path / "promoted")).columns
 
 
 def test_temperature_report_takes_the_newest_file_of_a_path(spark, folder, files, tmp_path):

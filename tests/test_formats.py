@@ -1,6 +1,10 @@
 """Layouts of a user's own, files in folders, and the finer points of workbooks."""
 
-from isopleth.deliveries import readers
+import io
+from functools import partial
+from zipfile import ZIP_DEFLATED, ZipFile
+
+from isopleth.deliveries import decoding, delimited, readers, workbooks
 from isopleth.deliveries.formats import (
     Field,
     Workbook,
@@ -79,3 +83,28 @@ def test_rejections_name_what_is_at_fault(table):
     books = table("source_files", deliveries("book", *contents))
     details = diagnoses(layout.decode(books)).select("detail")
     assert_rows(details, [("no sheet 'List'",), ("sheet 'List' has no header 'Code'",)])
+
+
+def test_a_member_beyond_two_gigabytes_is_read_in_small_chunks():
+    packed, lines = io.BytesIO(), (b"7," + b"x" * 2**16 + b"\n") * 256
+    with ZipFile(packed, "w", ZIP_DEFLATED, compresslevel=1) as zipped:
+        with zipped.open("big.csv", "w", force_zip64=True) as member:
+            member.writelines([b"n,note\n", *[lines] * 129])
+    selection = delimited.Selection({"note": "note"})
+    reader = partial(delimited.read_zipped_csv, members=["big.csv"], selection=selection)
+    status, _, chunks = decoding.examine(packed.getvalue(), reader)
+    sizes = [len(chunk["note"]) for chunk in chunks]
+    assert status == "ok" and sum(sizes) == 129 * 256 and max(sizes) <= 64
+
+
+def test_a_large_file_that_breaks_near_its_end_gives_no_rows(monkeypatch):
+    monkeypatch.setattr(workbooks, "CHUNK_BYTES", 100)
+    rows = "".join(f"<row><c><v>{n}</v></c></row>" for n in range(30_000))
+    read_book = partial(
+        workbooks.read_sheets, sheets=None, header_row=1, fields={"n": "0"}, needed=[]
+    )
+    assert sum(len(chunk["n"]) for chunk in read_book(workbook({"s": rows}))) == 29_999
+    assert decoding.examine(workbook({"s": rows + "<row>"}), read_book)[::2] == ("damaged", ())
+    read_zip = partial(delimited.read_zipped_csv, members="ab", selection=delimited.Selection({}))
+    broken = archive({"a": "n\n1\n", "b": b"1\n" * 2**22 + b"\xff"})
+    assert decoding.examine(broken, read_zip)[::2] == ("damaged", ())

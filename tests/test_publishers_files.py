@@ -1,18 +1,23 @@
 """From publishers' own files to the published reports."""
 
 import json
+import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from isopleth.deliveries.promotion import promote, read_income_groups, read_projections
-from isopleth.reports import charts, publish
-from isopleth.sources.catalog import Sources
-from isopleth.sources.income import latest_income_levels
+from isopleth.deliveries.kinds import files_in_folder
+from isopleth.deliveries.promotion import promote
+from isopleth.deliveries.releases import read_projections
+from isopleth.plans.reports import refresh_from_deliveries
+from isopleth.reports import charts
+from isopleth.sources.adaptation import MEMBER_PATHS
+from isopleth.sources.indicators import SERIES
 from isopleth.sources.minerals import TRANSITION_MINERALS
-from isopleth.sources.outlook import latest_gdp
 from isopleth.storage.csv_files import scan_csv
 from tests.files import archive, deliveries, disaster_book, index_archive, workbook
-from tests.support import assert_rows, listed
+from tests.support import assert_rows, listed, written
 
 # Made-up lookups, as a team might keep them by hand.
 LOOKUPS = {
@@ -20,63 +25,92 @@ LOOKUPS = {
         "iso3,iso_numeric,name_short,continent,name_pattern\n"
         'AAA,1,"Aa, Upper",Africa,upper aa\nBBB,2,Bb,Africa,\n'
     ),
-    "indicators": (
-        "seq,db_code,indicator,iso_code,country_name,year,value\n"
-        "1,2,SP.POP.TOTL,AAA,Aa,2021,1000\n2,2,SP.POP.TOTL,AAA,Aa,2022,NA\n"
-    ),
-    "income_groups": "seq,code,income_group\n1,AAA,Low income\n",
     "debt_grid": 'seq,c0,c2\n1,"Country\n1/",Risk\n2,Upper Aa,High\n',
 }
 
 
-def test_reports_run_on_promoted_deliveries(spark, table, tmp_path):
+def land(folder, files, first_day=1):
+    """Write files, each dated a day after the one before."""
+    for day, (name, content) in enumerate(files.items(), first_day):
+        (path := folder / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+        os.utime(path, (day * 86_400,) * 2)
+
+
+def test_a_whole_refresh_from_a_folder_of_files(spark, tmp_path):
     sheet = [[], ["Country", "unit", "Production 2020", "Share in %"], ["Bb", "t", 3, 75]]
     sheet += [["Upper Aa", "t", 1, 25], ["Total", "t", 4, 100]]
     panel = "iso_code,country,year,co2,co2_per_capita\n,Asia,1900,1,{}\n,,,,\n"
     release = "ISO\tWEO Subject Code\tCountry\t{}\r\nAAA\tNGDPDPC\tAa\t{}\r\n"
-    contents = {
-        "panel_csv": [panel.format(value).encode() for value in (0.1, 0.2)],
-        "disaster_xlsx": [disaster_book([2021, "Flood", "AAA", 20])] * 2,
-        "geometry_json": [json.dumps([["g", "c"], [g, "AAA"]]).encode() for g in ("old", "new")],
-        "index_zip": [index_archive(), b"cut off"],
-        "mineral_xlsx": [workbook(dict.fromkeys(TRANSITION_MINERALS, sheet))],
-        "outlook_tsv": [
-            release.format(*cells).encode() for cells in [("2020\t2021", "1\t2"), ("2021", "1,300")]
-        ],
+    values = {"population": 1000, "electricity": 40, "cooking": 10, "forest": 55}
+    files = {
+        "temperature_csv/global.csv": "Year,HadCRUT5 (degC)\n2020,0.9\n",
+        "panel_csv/b.csv": panel.format(0.1),
+        "panel_csv/a.csv": panel.format(0.2),
+        "measures_csv/energy.csv": (
+            "country,year,iso_code,fossil_electricity,renewables_electricity\nAa,2021,AAA,3,1\n"
+        ),
+        "disaster_xlsx/north.xlsx": disaster_book([2021, "Flood", "AAA", 20]),
+        "disaster_xlsx/south.xlsx": disaster_book(
+            [2021, "Flood", "BBB", 9], [2022, "Flood", "AAA", 20]
+        ),
+        "index_zip/2020.zip": index_archive(),
+        "index_zip/2021.zip": index_archive(
+            **dict.fromkeys(MEMBER_PATHS, "ISO3,Name,2021\nBBB,Bb,0.7")
+        ),
+        "index_zip/broken.zip": "cut off",
+        "income_xlsx/list.xlsx": workbook(
+            {"List of economies": [["Code", "Income group"], ["AAA", "Low income"], ["WLD"]]}
+        ),
+        "mineral_xlsx/all.xlsx": workbook(dict.fromkeys(TRANSITION_MINERALS, sheet)),
+        "outlook_tsv/april.txt": release.format("2020\t2021", "1\t2"),
+        "outlook_tsv/october.txt": release.format("2021", "1,300"),
     }
-    files = []
-    for kind, landed in contents.items():
-        files += deliveries(kind, *landed, first_id=len(files))
-    promote(table("source_files", files), str(tmp_path))
-    for name, text in LOOKUPS.items():
-        (tmp_path / f"{name}.csv").write_text(text)
+    for n in range(8):
+        files[f"geometry_json/{n}.json"] = json.dumps([["g", "c"], [f"shape {n}", "AAA"]])
+    for name, value in values.items():
+        files[f"indicator_csv/2/{SERIES[name]}/x.csv"] = f"id,name,2022,2021\nAAA,Aa,..,{value}\n"
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    land(landing, files)
+    land(tmp_path, {f"{name}.csv": text for name, text in LOOKUPS.items()})
     locations = {name: str(tmp_path / f"{name}.csv") for name in LOOKUPS}
-    sources = Sources(spark, str(tmp_path / "promoted"), locations)
+    totals = refresh_from_deliveries(spark, "", str(output), str(landing), locations=locations)
 
-    def rows(report, *names, **options):
-        return listed(report.rows(sources, str(tmp_path), **options).select(*names))
+    def rows(report, *names):
+        return [" ".join(record[name] for name in names) for record in written(output, report)]
 
-    assert rows(publish.CO2_BY_CONTINENT, "year", "asia") == [(1900, 0.2)]
-    assert rows(publish.CLIMATE_EVENTS, "events", "total_affected_per_capita") == [(2, 4.0)] * 2
-    assert rows(publish.FOREST_COVER, "iso_code", "geom") == [("AAA", "new")]
-    assert rows(publish.MINERALS, "iso_code", names=["Copper"]) == [("BBB",), ("AAA",)]
-    assert rows(publish.ADAPTATION_RANKING, "gain", "low_income", "debt_distress") == [
-        (0.2, "Low income", "High risk of debt distress")
+    assert rows("temperature_change", "year", "temp_change") == ["2020 0.9"]
+    assert rows("climate_events_africa", "events", "total_affected_per_capita") == ["2 4.0"] * 2
+    assert rows("gain", "gain", "low_income", "debt_distress") == [
+        "0.7  ",
+        "0.2 Low income High risk of debt distress",
     ]
-    assert_rows(latest_gdp(sources.outlook), [("AAA", None, None, 1300.0, 2021)])
+    assert rows("co2_per_capita_continent", "year", "asia") == ["1900 0.2"]
+    access = rows("electricity_cooking", "cooking", "electricity", "gdp_per_capita")
+    assert access == ["10.0 40.0 1300.0"]
+    assert rows("renewables_v_fossil", "share_renewables", "value") == ["25.0 3.0", "25.0 1.0"]
+    assert rows("minerals", "iso_code", "prod_2020") == ["BBB 3", "AAA 1"] * 7
+    assert rows("forest_area", "geom", "year", "value") == ["shape 7 2021 55.0"]
+    assert_rows(
+        totals.where("report = 'gain' AND column_name IN ('gain', 'low_income')").drop("report"),
+        [("gain", 2, 2, 0.9, 1), ("low_income", 2, 1, 10.0, 1)],
+    )
 
+    def records():
+        stored = spark.read.parquet(f"{output}/promoted/disasters.parquet")
+        return dict(listed(stored.select("record_id", "iso_code")))
 
-def test_income_groups_come_from_their_workbook(table):
-    rows = [["Economy", "Code", "Income group"], ["Aa", "AAA", "Low income"], ["World", "WLD"]]
-    book = workbook({"Notes": [], "List of economies": rows})
-    entries = read_income_groups(table("source_files", deliveries("income_xlsx", book))).rows
-    assert listed(latest_income_levels(entries)) == [("AAA", "Low income")]
+    before = records()
+    land(landing, {"disaster_xlsx/north.xlsx": disaster_book([2021, "Flood", "AAA", 30])}, 99)
+    promoted = promote(files_in_folder(spark, str(landing)), str(output))
+    assert records() == before
+    assert_rows(promoted["disasters"].select("total_affected"), [(30,), (9,), (20,)])
 
 
 def test_projections_come_from_their_archive(table):
     text = "LocID,Location,Variant,Time,TPopulation1Jan\n"
     text += "1,Aa,Medium,2022,2500\n1,Aa,Medium,2050,3750\n900,World,Medium,2022,9000\n"
-    files = table("source_files", deliveries("projections_zip", archive({"medium.csv": text})))
+    files = table("source_files", deliveries("projection_zip", archive({"medium.csv": text})))
     countries = table("countries", [dict(iso3="AAA", iso_numeric=1, name_short="Aa")])
     growth = charts.population_growth(read_projections(files, "medium.csv").rows, countries)
     assert listed(growth) == [("Aa", 2500.0, 3750.0, 50.0, 2, 4)]
@@ -89,3 +123,9 @@ def test_a_release_is_read_in_its_own_dialect(spark, tmp_path, encoding, unsplit
     dialect = {"sep": "\t", "encoding": encoding, "multiLine": unsplit}
     release = scan_csv(spark, str(path), {"2021": "double"}, **dialect)
     assert listed(release) == [("Île", 1.5, "n/a"), ("NA", None, None)]
+
+
+def test_files_whose_headers_differ_in_order_are_not_mixed_up(spark, tmp_path):
+    land(tmp_path, {"a.csv": "co2,year\n200,2\n", "b.csv": "year,co2\n2,200\n"})
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        scan_csv(spark, str(tmp_path), {}).collect()

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from isopleth.deliveries.readers import read_kind
 from isopleth.operators.enrich import per_capita
 from isopleth.operators.fuzzy import close_pairs
 from isopleth.operators.ranking import sort_missing_last
@@ -14,8 +15,9 @@ from isopleth.plans import analyses, deliveries, lookups, quality, reshaping, so
 from isopleth.reports import charts
 from isopleth.session import side_by_side
 from isopleth.sources.catalog import Sources
+from isopleth.sources.geometries import attach_shapes
 from isopleth.streaming.sinks import run
-from tests.support import settings
+from tests.support import assert_rows, listed, settings
 
 # Every table counts as too large to broadcast, and a partition of a few KB as oversized.
 AS_IF_LARGE = {
@@ -80,8 +82,34 @@ def test_top_k_cuts_each_group_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 20, Partial" in plan(analyses.worst_disasters_top_k(spark, sample_dir))
 
 
-def test_a_release_is_decoded_once_per_file(spark, sample_dir, plan):
-    assert plan(deliveries.scan_outlook_release(spark, sample_dir)).count("UTF-16,") == 1
+@pytest.mark.parametrize("kind", ["outlook_tsv", "panel_csv"])
+def test_neither_rows_nor_rejections_decode_the_files_again(spark, sample_dir, kind):
+    intake = read_kind(Sources(spark, sample_dir).source_files, kind)
+    assert "source_files" not in str(intake.rows.inputFiles() + intake.rejected.inputFiles())
+
+
+def test_shapes_are_read_once_and_cross_only_the_last_shuffle(spark, sample_dir, plan):
+    tables = Sources(spark, sample_dir)
+    with settings(spark, AS_IF_LARGE):
+        text = plan(charts.forest_cover(tables.geometries, tables.indicators, tables.countries))
+    assert text.count("geom:string") == 1
+    assert re.search(r"Join\S* \[(\w+)", text)[1] == "_shape"
+
+
+def test_raw_facts_get_the_same_map_as_grouped_ones(spark, awkward_dir):
+    tables = Sources(spark, awkward_dir)
+    facts = tables.disasters.select("iso_code", "record_id")
+    grouped = attach_shapes(facts, tables.geometries, grouped=True)
+    assert_rows(attach_shapes(facts, tables.geometries), listed(grouped))
+
+
+def test_the_income_fit_joins_its_stored_points(spark, sample_dir, plan):
+    assert sample_dir not in plan(analyses.access_income_fit(spark, sample_dir))
+
+
+def test_rows_without_a_code_are_left_in_the_scan(spark, sample_dir, plan):
+    text = plan(lookups.filter_countries(spark, sample_dir))
+    assert re.search(r"disasters.parquet.*PushedFilters: .*IsNotNull\(iso_code\)", text)
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,12 @@
 """What the reports write, in which order, and how a refresh fails and recovers."""
 
-import csv
-from pathlib import Path
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
-from isopleth.plans.reports import publish_reports, report_population_growth
+from isopleth.plans.reports import publish_reports, report_changes, report_population_growth
+from isopleth.plans.stores import indicators_as_of
 from isopleth.reports import charts
 from isopleth.reports.publish import (
     CLIMATE_EVENTS,
@@ -17,22 +17,14 @@ from isopleth.reports.publish import (
 )
 from isopleth.sources.adaptation import MEMBER_PATHS, check_members
 from isopleth.sources.catalog import Sources
+from isopleth.sources.indicators import SERIES
 from isopleth.sources.minerals import TRANSITION_MINERALS
 from tests.awkward_tables import COUNTRIES
-from tests.support import assert_rows, listed, save, settings
+from tests.support import assert_rows, listed, save, settings, written
 
 SCORES = "member_path string, iso3 string, y2020 double, y2021 double"
 
 
-def written(folder: Path, name: str) -> list[dict]:
-    """The records of an output in file name order, as another CSV reader sees them."""
-    records = []
-    for part in sorted((folder / name).glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as text:
-            records += csv.DictReader(text)
-    return records
-
-
 @pytest.fixture
 def countries(table):
     return table("countries", COUNTRIES)
@@ -63,6 +55,53 @@ def test_a_refresh_writes_what_a_report_alone_does(spark, sample_dir, published,
     assert sorted(alone, key=str) == sorted(refreshed, key=str)
 
 
+@pytest.fixture(scope="module")
+def published_earlier(spark, sample_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("earlier")
+    refresh(spark, sample_dir, str(output), as_of="2022-12-01")
+    return output
+
+
+def test_the_changes_are_those_between_two_real_refreshes(
+    spark, sample_dir, published, published_earlier
+):
+    def plain(text):
+        try:
+            return float(text)
+        except (TypeError, ValueError):
+            return text
+
+    def cells(output):
+        # Rows of the reports that hide their key keep their places between these two refreshes.
+        return {
+            (report.name, name, *(row.get(key, place) for key in report.key)): plain(text)
+            for report in REFRESHED
+            for place, row in enumerate(written(output, report.name))
+            for name, text in row.items()
+            if text
+        }
+
+    old, new = cells(published_earlier), cells(published[0])
+    differing = [
+        (*key[:2], old.get(key), new.get(key)) for key in old | new if old.get(key) != new.get(key)
+    ]
+    found = listed(report_changes(spark, sample_dir).select("report", "figure", "old", "new"))
+    assert Counter((*row[:2], *map(plain, row[2:])) for row in found) == Counter(differing)
+    assert {"gain", "temperature_change"} <= {row[0] for row in found}
+
+
+def test_the_cells_as_of_a_date_are_those_that_its_refresh_used(
+    spark, sample_dir, published_earlier
+):
+    cells = indicators_as_of(spark, sample_dir).where("db_code = 2").orderBy("year").collect()
+    newest = {(cell.indicator, cell.iso_code): cell.value for cell in cells}
+    shown = [("forest_area", "value", "forest")]
+    shown += [("electricity_cooking", name, name) for name in ("cooking", "population")]
+    for report, name, series in shown:
+        for row in written(published_earlier, report):
+            assert newest.get((SERIES[series], row["iso_code"]), -1) == float(row[name] or -1)
+
+
 ORDERS = {
     "temperature_change": lambda r: (r["path"], int(r["row_no"])),
     "climate_events_africa": lambda r: (r["disaster_type"] == "Total", *r.values()),

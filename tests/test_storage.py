@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.landing import land_files, landed_rows, landing_report
+from isopleth.plans.quality import validate_disasters
 from isopleth.plans.stores import sorted_csv_export, unified_long_panel
 from isopleth.sources.indicators import load_series, store_series
 from isopleth.storage.csv_files import count_records, write_csv
 from isopleth.storage.folders import shared_root, stage
-from isopleth.storage.tables import KeyedTable
+from isopleth.storage.tables import BatchTable, KeyedTable, overwrite_table
+from tests import awkward_tables
 from tests.files import deliveries
 from tests.support import assert_rows, at, listed, settings
 
@@ -67,17 +69,55 @@ def test_one_series_is_rewritten_and_loaded_without_the_others(spark, table, tmp
     assert_rows(loaded("ABSENT"), [])
 
 
-def test_merges_are_laid_over_snapshots(spark, table, tmp_path):
-    schema = table("k int, v int", []).schema
-    stored, states = KeyedTable(spark, str(tmp_path), schema, "k", snapshot_every=2), [{}]
-    for batch in range(6):
-        changes = {batch: batch, batch // 2: None, 99: batch}
+def test_merges_are_laid_over_snapshots_and_storage_stays_bounded(spark, table, tmp_path):
+    schema, folder = table("k int, v int", []).schema, tmp_path / "a table"
+    stored, state = KeyedTable(spark, str(folder), schema, "k", snapshot_every=4, buckets=2), {}
+    for batch in range(50):
+        before, changes = state, {batch: batch, batch // 2: None, 99: batch}
         stored.merge(table("k int, v int", changes.items()), stored.next_batch())
-        states.append(states[-1] | changes)
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
-    for batch, state in enumerate(states):
-        assert_rows(stored.read(before=batch), state.items())
-    assert_rows(stored.read(keys_of=table("k int", [(99,), (7,)])), [(99, 5)])
+        state = before | changes
+        assert len(list(folder.rglob("*.parquet"))) <= 10
+        assert len(list(folder.rglob("batch=*"))) <= 14
+        if batch in (1, 4, 5, 49):
+            assert_rows(stored.read(before=batch), before.items())
+            assert_rows(KeyedTable(spark, str(folder), schema, "k").read(), state.items())
+    assert_rows(stored.read(keys_of=table("k bigint", [(99,), (77,)])), [(99, 49)])
+
+
+def test_small_loads_open_and_compact_only_their_own_bucket(spark, tmp_path):
+    rows, one = spark.range(100), spark.range(7, 8)
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, "id", snapshot_every=2, buckets=8)
+    stored.merge(rows, 0)
+    first_files = set(tmp_path.rglob("*.parquet"))
+    assert len(first_files) == 8 and len(stored.read(keys_of=one).inputFiles()) == 1
+    for batch in (1, 2):
+        stored.merge(one, batch)
+    assert len(first_files & set(tmp_path.rglob("*.parquet"))) == 7
+    assert len(list(tmp_path.glob("*/snapshots/*/*/*.parquet"))) == 1
+    assert_rows(stored.read(), listed(rows))
+
+
+@pytest.mark.parametrize("write", [write_csv, overwrite_table])
+def test_a_write_that_fails_leaves_the_old_output_readable(spark, tmp_path, write):
+    old = write(spark.range(3), str(tmp_path), "out")
+    with pytest.raises(PySparkException, match="disk full"):
+        write(spark.range(3).where(F.raise_error("disk full").isNull()), str(tmp_path), "out")
+    assert_rows(old, [(0,), (1,), (2,)])
+
+
+def test_an_output_from_an_earlier_run_is_set_aside_and_not_removed(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/earlier.csv").write_text("id\n9\n")
+    for _ in range(2):
+        assert_rows(write_csv(spark.range(1), str(tmp_path), "out"), [(0,)])
+    assert [path.name for path in tmp_path.glob("_replaced/*/*")] == ["earlier.csv"]
+
+
+def test_a_clean_register_still_has_a_quarantine_to_read(spark, tmp_path):
+    awkward_tables.write_all(tmp_path, seed=0, empty=True)
+    validate_disasters(spark, str(tmp_path), str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "checked_disasters/quarantined=true"))
+    assert quarantine.isEmpty() and "rules" in quarantine.columns
 
 
 def test_merges_count_even_where_completion_marks_are_switched_off(spark, tmp_path):
@@ -122,6 +162,23 @@ def test_landing_skips_finished_files_and_redoes_a_stopped_batch(table, tmp_path
     assert listed(rejected) == [(2, "no header 'HadCRUT5 (degC)'")]
 
 
+def test_landing_that_stops_within_a_kind_keeps_its_committed_slices(table, tmp_path, monkeypatch):
+    kind, write = "temperature_csv", BatchTable.write
+    files = deliveries(kind, *[b"Year,HadCRUT5 (degC)\n2000,0.5\n"] * 6)
+
+    def stop_at_the_third_slice(self, rows, batch):
+        if batch == 2:
+            raise OSError("stopped")
+        write(self, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(BatchTable, "write", stop_at_the_third_slice)
+        land_files(table("source_files", files), str(tmp_path), slice_files=2)
+    emptied = table("source_files", [file | {"content": None} for file in files])
+    report = landing_report(land_files(emptied, str(tmp_path), slice_files=2))
+    assert_rows(report.select("file_id", "rows_landed"), [(n, int(n <= 4)) for n in range(1, 7)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     root = Path(shared_root(spark).removeprefix("file:"))
     assert all(root.as_uri() in path for path in stage(spark.range(3)).inputFiles())
@@ -133,3 +190,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
     assert shared_root(named) == "hdfs:///work"
+    named.conf["spark.checkpoint.dir"] = "file:/mnt/work"
+    with pytest.raises(RuntimeError, match="local to one machine"):
+        shared_root(named)
+    named.conf["spark.isopleth.sharedMount"] = "true"
+    assert shared_root(named) == "file:/mnt/work"

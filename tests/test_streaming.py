@@ -1,5 +1,6 @@
 """Streams whose rows arrive shuffled, in several files, with a crash and restarts between them."""
 
+import os
 import time
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -17,14 +18,19 @@ from isopleth.streaming.deliveries import ingest
 from isopleth.streaming.disasters import raise_alerts
 from tests.awkward_tables import draw_all
 from tests.files import deliveries, disaster_book
-from tests.support import assert_matches_sql, assert_rows, listed, rows_of, save
+from tests.support import assert_matches_sql, assert_rows, at, listed, rows_of, save
 
 TABLES = draw_all(seed=2)
 
 
+def backdate(path, months):
+    """Date a file as a copy that keeps modification times would."""
+    os.utime(path, (time.time() - months * 30 * 86_400,) * 2)
+
+
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
-    """Run a job after each third of a source has arrived.
+    """Run a job after each third of a source has arrived, each dated a month before the last.
 
     The second run dies once it has written to the ``last_table`` but before Spark commits the
     batch, so the third has to repeat that batch.
@@ -37,6 +43,7 @@ def replay(spark, tmp_path, monkeypatch):
 
         def arrive(part):
             save(data / f"{source}.parquet/{part}.parquet", source, TABLES[source][part::3])
+            backdate(data / f"{source}.parquet/{part}.parquet", months=part)
             return job(spark, str(data), output)
 
         def write_and_die(self, rows, batch):
@@ -110,6 +117,34 @@ def test_an_alert_is_raised_in_the_batch_that_reaches_the_threshold(spark, table
         assert listed(raise_alerts(stream, *context, str(tmp_path / "output"))) == expected
 
 
+def test_a_late_or_lowered_population_raises_the_alert_without_new_records(spark, tmp_path):
+    flood = dict(record_id=1, year=2021, disaster_type="Flood", total_affected=50)
+    people = dict(db_code=2, indicator="SP.POP.TOTL", year=2021)
+    save(tmp_path / "countries.parquet", "countries", TABLES["countries"])
+    floods = [flood | {"iso_code": code} for code in ("NER", "KEN")]
+    save(tmp_path / "disasters.parquet", "disasters", floods)
+    fetches = [("KEN", 1e6, []), ("NER", 100.0, ["NER"]), ("KEN", 1e3, ["NER", "KEN"])]
+    for seq, (code, value, expected) in enumerate(fetches):
+        fetched = people | dict(seq=seq, iso_code=code, value=value)
+        save(tmp_path / f"indicators.parquet/{seq}.parquet", "indicators", [fetched])
+        alerts = streams.stream_climate_alerts(spark, str(tmp_path), str(tmp_path / "output"))
+        assert_rows(alerts.select("iso_code"), zip(expected))
+
+
+def test_a_batch_of_versions_opens_only_the_files_of_its_own_days(spark, tmp_path):
+    versions = [dict(record_id=year, updated_at=at(f"{year}-06-01")) for year in (2019, 2020, 2021)]
+    save(tmp_path / "countries.parquet", "countries", TABLES["countries"])
+    save(tmp_path / "disasters.parquet/0.parquet", "disasters", versions)
+    streams.stream_disaster_dedup(spark, str(tmp_path), str(tmp_path / "output"))
+    middle = sorted((tmp_path / "output/versions").rglob("*.parquet"))[1]
+    content = middle.read_bytes()
+    middle.write_bytes(b"made unreadable for this test")
+    save(tmp_path / "disasters.parquet/1.parquet", "disasters", versions[::2])
+    streams.stream_disaster_dedup(spark, str(tmp_path), str(tmp_path / "output"))
+    middle.write_bytes(content)
+    assert spark.read.parquet(str(tmp_path / "output/versions")).count() == 3
+
+
 def test_each_workbook_is_ingested_once_and_a_bad_one_is_set_aside(spark, tmp_path):
     books = [disaster_book([2020 + n, "Flood", "NER", n]) for n in range(3)]
     files = deliveries("disaster_xlsx", books[0], books[1][:99], books[2])
@@ -117,6 +152,7 @@ def test_each_workbook_is_ingested_once_and_a_bad_one_is_set_aside(spark, tmp_pa
         for file in landed:
             part = tmp_path / f"source_files.parquet/{file['file_id']}.parquet"
             save(part, "source_files", [file])
+            backdate(part, months=file["file_id"])
         stream = Sources(spark, str(tmp_path)).stream("source_files", bytes_per_batch=1)
         stored = ingest(stream, "disaster_xlsx", str(tmp_path / "output"))
     assert_rows(
