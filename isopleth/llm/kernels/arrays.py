@@ -42,21 +42,36 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, in the order of the keys, and each item's number among them."""
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(heads) - 1
-    return order[heads], numbers
-
-
-def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted value is among the keys, and the places of those that are."""
-    places = np.searchsorted(sorted_keys, wanted)
-    found = places < len(sorted_keys)
-    found[found] = sorted_keys[places[found]] == wanted[found]
-    return found, places[found]
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts signed 64-bit hashes, and the sorted hashes.
+
+    Sorting their high bits with the places in the low ones is several times quicker than an
+    indirect sort, and leaves next to nothing to put right.
+    """
+    low = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        rest = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(rest), ordered.take(rest)
+    return order, ordered
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, in sorted order, and each item's number among them."""
+    order, ordered = sort_hashes(hashes)
+    heads = run_heads(ordered)
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return order.compress(heads), numbers
+
+
+def find(sorted_hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the wanted hashes that are among the sorted ones, and their places there."""
+    order, wanted = sort_hashes(wanted if len(sorted_hashes) else wanted[:0])
+    places = np.searchsorted(sorted_hashes, wanted)
+    found = sorted_hashes.take(places, mode="clip") == wanted
+    return order.compress(found), places.compress(found)
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

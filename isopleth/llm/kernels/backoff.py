@@ -7,15 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from isopleth.llm.kernels.arrays import distinct, find, mix
-from isopleth.llm.kernels.words import chain
+from isopleth.llm.kernels.arrays import distinct, find
 
 RELIABLE_ABOVE = 5  # Greater counts are not discounted.
 
+_MULTIPLIER, _HALF = np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
+
 
 def good_turing(spectrum: Mapping[int, int]) -> list[float]:
     """What is left of the counts 0 to 5, given how many n-grams have each count.
@@ -39,10 +41,12 @@ def discounted(counts: np.ndarray, left: list[float]) -> np.ndarray:
 
 def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
     """The hashes of each row's last word, last two words and so on."""
-    keys = [np.zeros(len(grams), np.uint64)]
+    keys, key = [], _MULTIPLIER
     for words in grams.T[::-1]:
-        keys.append(chain(keys[-1], words))
-    return [key.view(np.int64) for key in keys[1:]]
+        key = (key ^ (key >> _HALF)) + words
+        key *= _MULTIPLIER
+        keys.append(key.view(np.int64))
+    return keys
 
 
 @dataclass(frozen=True)
@@ -72,16 +76,32 @@ class Layout:
         return np.min_scalar_type(self.words.sum())
 
     def count_of(self, ids: np.ndarray) -> np.ndarray:
-        return np.append(0, self.counts)[np.searchsorted(np.append(0, self.words.cumsum()), ids)]
+        counts, rare = self._commonest.take(ids, mode="clip"), ids >= len(self._commonest)
+        counts[rare] = self._steps(ids[rare])
+        return counts
 
     def parts_of(self, ids: np.ndarray) -> np.ndarray:
         """Over how many shards the words that follow each word are spread."""
-        return np.where(ids == 0, self.n_shards, 2 * self.count_of(ids) // self.shard_tokens + 1)
+        parts = 2 * self.counts // self.shard_tokens + 1
+        frequent = np.repeat(parts[parts > 1], self.words[parts > 1])
+        return np.concatenate([[self.n_shards], frequent, [1]]).take(ids, mode="clip")
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """The last two words decide, so an n-gram lies with all those that it backs off to."""
-        before, last = (mix(grams[:, n].astype(np.uint64)).view(np.int64) >> 1 for n in (-2, -1))
-        return (before + last % self.parts_of(grams[:, -2])) % self.n_shards
+
+        def pick(words: np.ndarray, choices: np.ndarray | int) -> np.ndarray:
+            return ((words * _MULTIPLIER) >> _HALF).view(np.int64) * choices >> 32
+
+        before, last = grams[:, -2], grams[:, -1]
+        shards = pick(before, self.n_shards) + pick(last, self.parts_of(before))
+        return shards - self.n_shards * (shards >= self.n_shards)
+
+    @cached_property
+    def _commonest(self) -> np.ndarray:
+        return self._steps(np.arange(min(self.words.sum() + 1, 2**16)))
+
+    def _steps(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(0, self.counts)[np.searchsorted(np.append(0, self.words.cumsum()), ids)]
 
 
 class Level(NamedTuple):
@@ -166,25 +186,28 @@ class Shard:
     def __init__(
         self, estimator: Estimator, grams, counts, weights, spread: tuple[np.ndarray, ...]
     ):
-        self._unigrams, self._spread, self._levels = estimator.unigrams, spread, []
+        self._unigrams, self._levels = estimator.unigrams, []
         for level, left in zip(levels(grams, counts), estimator.discounts[1:], strict=True):
             each = discounted(level.counts, left)
             divisors = divisor(level.per_context(level.counts), level.per_context(each))
             own, weights = np.split(weights, [len(divisors)])
-            self._levels.append((level.keys, each, (level.context_keys, divisors, own)))
+            # Of equal keys the first is found, so a spread context hides this shard's part of it.
+            contexts = list(map(np.append, spread, (level.context_keys, divisors, own)))
+            order = np.argsort(contexts[0], kind="stable")
+            self._levels.append((level.keys, each, *(values.take(order) for values in contexts)))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last word after the words before it."""
         if grams.shape[1] == 1:
             return self._unigrams(grams[:, 0])
-        keys, kept, contexts = self._levels[grams.shape[1] - 2]
+        keys, kept, context_keys, all_divisors, all_weights = self._levels[grams.shape[1] - 2]
         divisors, weights = np.ones((2, len(grams)))
-        wanted = suffix_keys(grams[:, :-1])[-1]
-        for context_keys, their_divisors, their_weights in (contexts, self._spread):
-            known, places = find(context_keys, wanted)
-            divisors[known], weights[known] = their_divisors[places], their_weights[places]
+        known, places = find(context_keys, suffix_keys(grams[:, :-1])[-1])
+        divisors[known], weights[known] = all_divisors.take(places), all_weights.take(places)
         seen, places = find(keys, suffix_keys(grams)[-1])
-        result = np.empty(len(grams))
-        result[seen] = kept[places] / divisors[seen]
-        result[~seen] = weights[~seen] * self.probabilities(grams[~seen, 1:])
+        result = np.zeros(len(grams))
+        result[seen] = kept.take(places) / divisors.take(seen)
+        unseen = np.flatnonzero(result == 0)
+        shorter = self.probabilities(grams.take(unseen, axis=0)[:, 1:])
+        result[unseen] = weights.take(unseen) * shorter
         return result

@@ -24,7 +24,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isopleth.llm.frames import KEY, KEY_SCHEMA, arrow_schema, keyed, settle, spread
@@ -35,6 +35,7 @@ from isopleth.llm.kernels.words import split_words
 from isopleth.operators.joins import null_safe_join
 from isopleth.operators.ranking import ordinal_rank
 from isopleth.operators.reshape import union_all
+from isopleth.storage.folders import discard
 from isopleth.storage.tables import overwrite_table
 
 Rows = Iterator[dict]
@@ -43,7 +44,8 @@ _END = 0  # In place of a word's hash, for the token that ends a text.
 _BLOCK_BYTES = 2**23
 _SCORING_PASSES = 2  # Each asks its share of the shards, so its shuffle takes that share of disk.
 _TABLES = ("vocabulary", "ngrams", "backoffs", "spread_contexts")
-_DOCUMENT = f"{KEY_SCHEMA}, doc_id long, n_tokens long"
+_DOCUMENT = f"{KEY_SCHEMA}, doc_id long"
+_MEMBERS = f"docs array<struct<{_DOCUMENT}, training boolean, n_tokens long>>"
 _TALLY = "context long, shorter long, total double, kept double, shorter_kept double"
 
 
@@ -65,11 +67,53 @@ def fit(docs: DataFrame, order: int = 3, shard_tokens: int = 400_000) -> KatzMod
     a null text has only that. With no rows at all, every token is unknown and has probability 1.
     ``shard_tokens`` bounds the memory of a task and does not change the probabilities.
     """
+    model, blocks = _fit(_tokenise(docs, F.lit(True)), order, shard_tokens)
+    discard(blocks)
+    return model
+
+
+def score(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """For every row: its key, ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    ``score`` is the log10 probability of the whole text and its end, with all unknown words as one
+    class. ``base_score`` is the same under add-one unigrams. A null text is scored as an empty one.
+    """
+    blocks = _tokenise(docs, F.lit(False))
+    return _score(_encode(blocks, model.vocabulary, model.estimator.layout), model)
+
+
+def fit_and_score(
+    docs: DataFrame, training: Column, order: int = 3, shard_tokens: int = 400_000
+) -> tuple[KatzModel, DataFrame]:
+    """``fit`` on the rows that meet ``training`` and ``score`` all rows, reading them only once."""
+    model, blocks = _fit(_tokenise(docs, training), order, shard_tokens)
+    return model, _score(blocks, model)
+
+
+def save(model: KatzModel, folder: str) -> None:
+    """Store a model beyond the end of this application, replacing one in the same folder."""
+    for name in _TABLES:
+        overwrite_table(getattr(model, name), folder, name)
+    settings = json.dumps(asdict(model.estimator), default=np.ndarray.tolist)
+    overwrite_table(
+        model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings"
+    )
+
+
+def load(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that ``save`` stored."""
+    settings = json.loads(spark.read.parquet(f"{folder}/settings").first()[0])
+    steps = {name: np.array(settings["layout"][name], np.int64) for name in ("counts", "words")}
+    estimator = Estimator(Layout(**settings["layout"] | steps), settings["discounts"])
+    return KatzModel(estimator, *(spark.read.parquet(f"{folder}/{name}") for name in _TABLES))
+
+
+def _fit(blocks: DataFrame, order: int, shard_tokens: int) -> tuple[KatzModel, DataFrame]:
+    """The model of the blocks' training texts, and the blocks in its word ids."""
     if order < 2:
         raise ValueError("order must be at least 2")
-    blocks = _tokenise(docs)
-    totals = blocks.select(F.inline(F.arrays_zip("words", "times"))).groupBy("words")
-    totals = totals.agg(F.sum("times").alias("count")).withColumnRenamed("words", "word")
+    totals = blocks.select(F.inline(F.arrays_zip("words", "times"))).where("times > 0")
+    totals = totals.groupBy(F.col("words").alias("word")).agg(F.sum("times").alias("count"))
     vocabulary, layout = _number_words(settle(totals, "words"), order, shard_tokens)
     blocks = _encode(blocks, vocabulary, layout)
 
@@ -77,24 +121,18 @@ def fit(docs: DataFrame, order: int = 3, shard_tokens: int = 400_000) -> KatzMod
     packets = _map_rows(blocks, partial(_count_packets, layout=layout), table)
     packets = packets.repartition(layout.n_shards, "shard").sortWithinPartitions("shard")
     ngrams = _map_rows(packets, partial(_merge, layout=layout), f"{table}, spectrum array<long>")
-    ngrams = settle(ngrams, "ngrams", replaces=[blocks])
+    ngrams = settle(ngrams, "ngrams")
     estimator = Estimator(layout, _discounts(ngrams, layout))
 
     weighed = f"shard long, weights binary, partial array<struct<{_TALLY}>>"
     weighed = settle(_map_rows(ngrams, partial(_weigh, estimator=estimator), weighed), "tallies")
     contexts = _complete(weighed.select(F.inline("partial")))
     backoffs = settle(weighed.drop("partial"), "backoffs", replaces=[weighed])
-    return KatzModel(estimator, vocabulary, ngrams.drop("spectrum"), backoffs, contexts)
-
+    return KatzModel(estimator, vocabulary, ngrams.drop("spectrum"), backoffs, contexts), blocks
 
-def score(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """For every row: its key, ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the log10 probability of the whole text and its end, with all unknown words as one
-    class. ``base_score`` is the same under add-one unigrams. A null text is scored as an empty one.
-    """
+def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
     layout = model.estimator.layout
-    blocks = _encode(_tokenise(docs), model.vocabulary, layout)
     # Shards are copied when there is more text to score than they were made from.
     n_tokens = blocks.select(F.inline("docs")).agg(F.sum("n_tokens")).first()[0] or 0
     copies = max(1, round(n_tokens / (layout.n_shards * layout.shard_tokens)))
@@ -122,30 +160,12 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     scores = _map_rows(
         returned.sortWithinPartitions("block", F.asc_nulls_first("shard")),
         partial(_add_up, layout=layout),
-        f"{_DOCUMENT}, n_known long, base_score double, score double",
+        f"{_DOCUMENT}, n_tokens long, n_known long, base_score double, score double",
     )
     return settle(scores, "scores", replaces=[blocks, contexts, *answers])
 
 
-def save(model: KatzModel, folder: str) -> None:
-    """Store a model beyond the end of this application, replacing one in the same folder."""
-    for name in _TABLES:
-        overwrite_table(getattr(model, name), folder, name)
-    settings = json.dumps(asdict(model.estimator), default=np.ndarray.tolist)
-    overwrite_table(
-        model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings"
-    )
-
-
-def load(spark: SparkSession, folder: str) -> KatzModel:
-    """The model that ``save`` stored."""
-    settings = json.loads(spark.read.parquet(f"{folder}/settings").first()[0])
-    steps = {name: np.array(settings["layout"][name], np.int64) for name in ("counts", "words")}
-    estimator = Estimator(Layout(**settings["layout"] | steps), settings["discounts"])
-    return KatzModel(estimator, *(spark.read.parquet(f"{folder}/{name}") for name in _TABLES))
-
-
-def _tokenise(docs: DataFrame) -> DataFrame:
+def _tokenise(docs: DataFrame, training: Column) -> DataFrame:
     """Blocks of documents, each with its own ``words`` and its ``tokens`` as places among them."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +176,19 @@ def _tokenise(docs: DataFrame) -> DataFrame:
             coded = pc.dictionary_encode(np.insert(hashes, np.cumsum(counts), _END))
             tokens, size = coded.indices.to_numpy(), [len(coded.dictionary)]
             members = batch.drop_columns("text").append_column("n_tokens", pa.array(counts + 1))
+            learnt = tokens.compress(np.repeat(np.asarray(batch["training"]), counts + 1))
             yield pa.record_batch(
                 {
                     "docs": arrays.list_column(members.to_struct_array(), [len(batch)]),
                     "words": arrays.list_column(coded.dictionary, size),
-                    "times": arrays.list_column(np.bincount(tokens), size),
+                    "times": arrays.list_column(np.bincount(learnt, minlength=size[0]), size),
                     "tokens": [pack(tokens)],
                 }
             )
 
-    texts = keyed(spread(docs.select("doc_id", "text")), F.col("doc_id").cast("long"), "text")
-    schema = f"docs array<struct<{_DOCUMENT}>>, words array<long>, times array<long>, tokens binary"
+    texts = spread(docs.select("doc_id", "text", training.eqNullSafe(True).alias("training")))
+    texts = keyed(texts, F.col("doc_id").cast("long"), "training", "text")
+    schema = f"{_MEMBERS}, words array<long>, times array<long>, tokens binary"
     blocks = texts.mapInArrow(to_blocks, schema)
     return settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
@@ -182,22 +204,23 @@ def _number_words(totals: DataFrame, order: int, shard_tokens: int) -> tuple[Dat
 
 def _encode(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFrame:
     """Turn each block's tokens into ids. Only its distinct words are joined to the vocabulary."""
+    n_ids = int(layout.words.sum()) + 1
 
     def translate(rows: Rows) -> Rows:
         for row in rows:
             tokens = unpack(row["tokens"], np.int32)
             ids = np.zeros(tokens.max() + 1, layout.id_type)
             if row["known"] is not None:
-                places, known = (field.to_numpy() for field in row["known"].flatten())
+                places, known = np.divmod(row["known"].to_numpy(), n_ids)
                 ids[places] = known
             members = arrays.list_column(row["docs"], [len(row["docs"])])
             yield {"block": [row["block"]], "docs": members, "tokens": [pack(ids[tokens])]}
 
     used = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = used.join(vocabulary, "word").groupBy("block")
-    known = known.agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    entry = F.expr(f"place * {n_ids}L + id")  # One number is far cheaper to gather than a struct.
+    known = used.join(vocabulary, "word").groupBy("block").agg(F.collect_list(entry).alias("known"))
     joined = blocks.select("block", "docs", "tokens").join(known, "block", "left")
-    schema = f"block long, docs array<struct<{_DOCUMENT}>>, tokens binary"
+    schema = f"block long, {_MEMBERS}, tokens binary"
     return settle(_map_rows(joined, translate, schema), "encoded", replaces=[blocks])
 
 
@@ -232,7 +255,7 @@ def _grams(block: dict, layout: Layout) -> np.ndarray:
     lengths = block["docs"].field("n_tokens").to_numpy()
     padded = np.insert(tokens, arrays.offsets_of(lengths)[:-1].repeat(history), layout.boundary)
     starts = arrays.ranges(arrays.offsets_of(lengths + history)[:-1], lengths)
-    return np.column_stack([padded[starts + n] for n in range(layout.order)])
+    return np.column_stack([padded[n:].take(starts) for n in range(layout.order)])
 
 
 def _by_shard(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, list]:
@@ -241,13 +264,14 @@ def _by_shard(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray
     grams = grams.take(rows, axis=0)
     placed = np.sort(layout.shard_of(grams) << 32 | np.arange(len(grams)))
     heads = np.flatnonzero(arrays.run_heads(placed >> 32))
-    members = np.split(placed & 0xFFFFFFFF, heads[1:])
+    members = np.split(placed & 0xFFFFFFFF, heads)[1:]
     return grams, numbers, list(zip(placed[heads] >> 32, members, strict=True))
 
 
 def _count_packets(blocks: Rows, layout: Layout) -> Rows:
     for block in blocks:
-        grams, numbers, shards = _by_shard(_grams(block, layout), layout)
+        learnt = np.repeat(*(np.asarray(block["docs"].field(n)) for n in ("training", "n_tokens")))
+        grams, numbers, shards = _by_shard(_grams(block, layout).compress(learnt, axis=0), layout)
         counts = np.bincount(numbers)
         yield {
             "shard": [shard for shard, _ in shards],
@@ -293,7 +317,7 @@ def _wanted(blocks: Rows, layout: Layout) -> Rows:
     """The spread contexts that each shard will be asked about."""
     for block in blocks:
         grams = _grams(block, layout)
-        grams = grams[(layout.parts_of(grams[:, -2]) > 1) & (grams[:, -2] != 0)]
+        grams = grams.compress((layout.parts_of(grams[:, -2]) > 1) & (grams[:, -2] != 0), axis=0)
         shards = layout.shard_of(grams)
         for contexts in backoff.suffix_keys(grams[:, :-1]):
             rows, _ = arrays.distinct(contexts + shards)
@@ -302,8 +326,10 @@ def _wanted(blocks: Rows, layout: Layout) -> Rows:
 
 def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
     for block in blocks:
-        grams, _, shards = _by_shard(_grams(block, layout), layout)
-        asked = {shard: rows for shard, rows in shards if shard % passes == turn}
+        grams = _grams(block, layout)
+        in_turn = (np.arange(layout.n_shards) % passes == turn).take(layout.shard_of(grams))
+        grams, _, shards = _by_shard(grams.compress(in_turn, axis=0), layout)
+        asked = dict(shards)
         yield {
             "block": [block["block"]] * len(asked),
             "shard": list(asked),
@@ -312,21 +338,26 @@ def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
 
 
 def _answer(mail: Rows, estimator: Estimator) -> Rows:
+    """Each shard's parts arrive first, and then its questions, which are answered in bulk."""
     layout, nothing = estimator.layout, pack(np.zeros(0))
-    for _, group in groupby(mail, lambda row: (row["shard"], row["copy"])):
-        parts, shard = dict.fromkeys(("grams", "counts", "weights"), nothing), None
-        for row in group:
-            if row["block"] is None:
-                parts |= {name: part for name, part in row.items() if part is not None}
-                continue
-            shard = shard or _open_shard(parts, estimator)
-            found = shard.probabilities(unpack(row["question"], layout.id_type, layout.order))
-            answer = pack(np.log10(found).astype(np.float32))
-            yield {"block": [row["block"]], "shard": [row["shard"]], "answer": [answer]}
+    for _, rows in groupby(mail, lambda row: (row["shard"], row["copy"])):
+        parts = dict.fromkeys(("grams", "counts", "weights"), nothing)
+        while (row := next(rows, None)) and row["block"] is None:
+            parts |= {name: part for name, part in row.items() if part is not None}
+        shard, number = row and _open_shard(parts, estimator), row and row["shard"]
+        while row:
+            asked, size = {}, 0
+            while row and size < layout.shard_tokens:
+                asked[row["block"]] = grams = unpack(row["question"], layout.id_type, layout.order)
+                row, size = next(rows, None), size + len(grams)
+            logs = np.log10(shard.probabilities(np.concatenate(list(asked.values()))))
+            answers = np.split(logs.astype(np.float32), np.cumsum([*map(len, asked.values())])[:-1])
+            yield dict(block=[*asked], shard=[number] * len(asked), answer=[*map(pack, answers)])
 
 
 def _open_shard(parts: dict, estimator: Estimator) -> backoff.Shard:
-    contexts = parts["spread"].sort(by="context").flatten() if "spread" in parts else [[], [], []]
+    none = np.zeros((3, 0), np.int64)
+    contexts = parts["spread"].sort(by="context").flatten() if "spread" in parts else none
     grams, counts = _counts_of(parts, estimator.layout)
     weights = unpack(parts["weights"], np.float32)
     return backoff.Shard(estimator, grams, counts, weights, tuple(map(np.asarray, contexts)))
@@ -347,7 +378,9 @@ def _add_up(returned: Rows, layout: Layout) -> Rows:
         }
         members = {name: block["docs"].field(name) for name in (*KEY, "doc_id", "n_tokens")}
         starts = arrays.offsets_of(members["n_tokens"].to_numpy())[:-1]
-        yield members | {name: np.add.reduceat(t[numbers], starts) for name, t in terms.items()}
+        yield members | {
+            name: np.add.reduceat(t.take(numbers), starts) for name, t in terms.items()
+        }
 
 
 def _map_rows(df: DataFrame, step: Callable[[Rows], Rows], schema: str) -> DataFrame:

@@ -73,8 +73,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of the corpus."""
     documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(7, 2)
-    model = language_model.fit(documents.where(~held_out))
-    return language_model.score(documents, model).select(
+    model, scores = language_model.fit_and_score(documents, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

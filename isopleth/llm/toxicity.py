@@ -167,8 +167,7 @@ def _descend(model, rows, counts, toxic, importance, steps, random, rate=0.1, de
         errors = (predicted - toxic[batch]) * importance[batch]
         pull = np.repeat(errors, counts[batch]) * values
         slopes = [pull, *(pull * (np.repeat(sums, counts[batch], axis=0) - vectors).T)]
-        firsts, numbers = arrays.distinct(used)
-        touched = used[firsts]
+        touched, numbers = np.unique(used, return_inverse=True)
         for parameter, square, slope in zip(parameters, squares, slopes, strict=True):
             gradient = np.bincount(numbers, slope) + decay * parameter[touched]
             square[touched] += gradient**2
