@@ -16,6 +16,11 @@ from isopleth.llm.kernels.arrays import distinct, find
 
 RELIABLE_ABOVE = 5  # Greater counts are not discounted.
 
+# The sums from which a context's weight follows: its counts, what discounting leaves of them, and
+# what the same words have left under the ``shorter`` context.
+SUMS = ("total", "kept", "shorter_kept")
+TALLY = np.dtype([("context", "i8"), ("shorter", "i8"), *((name, "f8") for name in SUMS)])
+
 _MULTIPLIER, _HALF = np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
 
@@ -96,6 +101,10 @@ class Layout:
         shards = pick(before, self.n_shards) + pick(last, self.parts_of(before))
         return shards - self.n_shards * (shards >= self.n_shards)
 
+    def bucket_of(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the tallies of spread contexts are totalled and kept."""
+        return (contexts >> 16) % (self.n_shards // 4 + 1)
+
     @cached_property
     def _commonest(self) -> np.ndarray:
         return self._steps(np.arange(min(self.words.sum() + 1, 2**16)))
@@ -134,9 +143,19 @@ def divisor(total, kept):
     return total + (kept == total)
 
 
-def backoff_weight(kept, own_divisor, shorter_kept, shorter_divisor):
+def backoff_weights(tallies: np.ndarray, shorter_divisors: np.ndarray) -> np.ndarray:
     """The mass that discounting freed, over the shorter context's mass on the same unseen words."""
-    return (1 - kept / own_divisor) / (1 - shorter_kept / shorter_divisor)
+    freed = 1 - tallies["kept"] / divisor(tallies["total"], tallies["kept"])
+    return freed / (1 - tallies["shorter_kept"] / shorter_divisors)
+
+
+def add_tallies(tallies: np.ndarray) -> np.ndarray:
+    """One tally per context, in the order of their keys."""
+    rows, numbers = distinct(tallies["context"])
+    whole = tallies[rows]
+    for name in SUMS:
+        whole[name] = np.bincount(numbers, tallies[name])
+    return whole
 
 
 @dataclass(frozen=True)
@@ -154,39 +173,39 @@ class Estimator:
         known = discounted(layout.count_of(ids), self.discounts[0])
         return np.where(ids == 0, total - kept, known) / total
 
-    def tally(self, grams: np.ndarray, counts: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-        """For each level, the sums and the weight of every context in a shard.
+    def weigh(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The backoff weights of a shard's contexts, level by level, and its partial tallies.
 
-        A context that ends in a spread word is ``partial``: other shards hold the rest of its sums.
+        A context that ends in a spread word has no weight yet, as other shards hold part of its
+        sums.
         """
         shorter_kept, shorter_divisor = self.unigrams(grams[:, -1]), np.ones(len(grams))
-        shorter_key = np.zeros(len(grams), np.int64)
+        shorter_key, weights, unfinished = np.zeros(len(grams), np.int64), [], []
         for level, left in zip(levels(grams, counts), self.discounts[1:], strict=True):
             each, rows = discounted(level.counts, left), level.context_rows
-            total, kept = level.per_context(level.counts), level.per_context(each)
-            below = level.per_context(shorter_kept[level.rows])
-            own_divisor = divisor(total, kept)
-            yield {
-                "partial": self.layout.parts_of(grams[rows, -2]) > 1,
-                "weight": backoff_weight(kept, own_divisor, below, shorter_divisor[rows]),
-                "context": level.context_keys,
-                "shorter": shorter_key[rows],
-                "total": total,
-                "kept": kept,
-                "shorter_kept": below,
-            }
-            context = level.context_of[level.of_row]
-            shorter_kept, shorter_divisor = each[level.of_row], own_divisor[context]
-            shorter_key = level.context_keys[context]
+            sums = list(map(level.per_context, (level.counts, each, shorter_kept[level.rows])))
+            tallies = np.rec.fromarrays([level.context_keys, shorter_key[rows], *sums], TALLY)
+            is_spread = self.layout.parts_of(grams[rows, -2]) > 1
+            weights.append(np.where(is_spread, 1, backoff_weights(tallies, shorter_divisor[rows])))
+            unfinished.append(tallies.compress(is_spread))
+            context = level.context_of.take(level.of_row)
+            shorter_kept, shorter_divisor = each.take(
+                level.of_row
+            ), divisor(*sums[:2]).take(context)
+            shorter_key = level.context_keys.take(context)
+        return np.concatenate(weights).astype(np.float32), np.concatenate(unfinished)
 
 
 class Shard:
-    """One shard's counts and weights, and the spread contexts that it is asked about."""
+    """One shard's counts and weights, with the whole tallies of the spread contexts it needs."""
 
-    def __init__(
-        self, estimator: Estimator, grams, counts, weights, spread: tuple[np.ndarray, ...]
-    ):
+    def __init__(self, estimator: Estimator, grams, counts, weights, tallies: np.ndarray):
         self._unigrams, self._levels = estimator.unigrams, []
+        tallies = tallies.take(distinct(tallies["context"])[0])
+        whole, shorter = divisor(tallies["total"], tallies["kept"]), np.ones(len(tallies))
+        longer, places = find(tallies["context"], tallies["shorter"])
+        shorter[longer] = whole[places]
+        spread = tallies["context"], whole, backoff_weights(tallies, shorter)
         for level, left in zip(levels(grams, counts), estimator.discounts[1:], strict=True):
             each = discounted(level.counts, left)
             divisors = divisor(level.per_context(level.counts), level.per_context(each))

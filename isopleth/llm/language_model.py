@@ -6,7 +6,7 @@ block. N-grams are sharded by the word before the last, which puts a context, al
 and all its shorter forms in one shard, where its backoff weight is worked out exactly.
 
 A word that is too frequent for one shard is spread over several by the word that follows it. The
-contexts that end in such a word are totalled across shards in an ordinary table.
+contexts that end in such a word are totalled across shards in a table of their own.
 
 Scoring goes the same way: blocks send their distinct n-grams to the shards, the shards run the
 recursion, and the answers return to the blocks. Nothing is pruned, and no task holds the whole
@@ -46,7 +46,6 @@ _SCORING_PASSES = 2  # Each asks its share of the shards, so its shuffle takes t
 _TABLES = ("vocabulary", "ngrams", "backoffs", "spread_contexts")
 _DOCUMENT = f"{KEY_SCHEMA}, doc_id long"
 _MEMBERS = f"docs array<struct<{_DOCUMENT}, training boolean, n_tokens long>>"
-_TALLY = "context long, shorter long, total double, kept double, shorter_kept double"
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,7 @@ class KatzModel:
     vocabulary: DataFrame  # The ``id`` of each ``word``, which is a 64-bit hash.
     ngrams: DataFrame  # Per ``shard``, its packed ``grams`` and ``counts``.
     backoffs: DataFrame  # Per ``shard``, the packed ``weights`` of its contexts.
-    spread_contexts: DataFrame  # The ``divisor`` and ``weight`` of each ``context`` across shards.
+    spread_contexts: DataFrame  # Per ``bucket``, the packed ``tallies`` of spread contexts.
 
 
 def fit(docs: DataFrame, order: int = 3, shard_tokens: int = 400_000) -> KatzModel:
@@ -124,9 +123,10 @@ def _fit(blocks: DataFrame, order: int, shard_tokens: int) -> tuple[KatzModel, D
     ngrams = settle(ngrams, "ngrams")
     estimator = Estimator(layout, _discounts(ngrams, layout))
 
-    weighed = f"shard long, weights binary, partial array<struct<{_TALLY}>>"
+    weighed = "shard long, weights binary, partial array<struct<bucket: long, tallies: binary>>"
     weighed = settle(_map_rows(ngrams, partial(_weigh, estimator=estimator), weighed), "tallies")
-    contexts = _complete(weighed.select(F.inline("partial")))
+    parts = weighed.select(F.inline("partial")).repartition("bucket").sortWithinPartitions("bucket")
+    contexts = settle(_map_rows(parts, _total, "bucket long, tallies binary"), "contexts")
     backoffs = settle(weighed.drop("partial"), "backoffs", replaces=[weighed])
     return KatzModel(estimator, vocabulary, ngrams.drop("spectrum"), backoffs, contexts), blocks
 
@@ -137,19 +137,27 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
     n_tokens = blocks.select(F.inline("docs")).agg(F.sum("n_tokens")).first()[0] or 0
     copies = max(1, round(n_tokens / (layout.n_shards * layout.shard_tokens)))
 
-    wanted = _map_rows(blocks, partial(_wanted, layout=layout), "shard long, context long")
-    found = wanted.distinct().join(model.spread_contexts, "context").groupBy("shard")
-    listed = F.collect_list(F.struct("context", "divisor", "weight")).alias("spread")
-    parts = [model.ngrams, model.backoffs, contexts := settle(found.agg(listed), "asked")]
     each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    parts = [part.withColumn("copy", each_copy) for part in parts]
+    own_copy = F.pmod(F.hash("block"), F.lit(copies))
+
+    wanted = _map_rows(
+        blocks, partial(_want, layout=layout), "block long, bucket long, wanted binary"
+    )
+    requests = union_all(
+        [model.spread_contexts.withColumn("copy", each_copy), wanted.withColumn("copy", own_copy)]
+    )
+    requests = requests.repartition("bucket", "copy").sortWithinPartitions(
+        "bucket", "copy", "block"
+    )
+    contexts = settle(_map_rows(requests, _look_up, "shard long, copy int, spread binary"), "asked")
+    parts = [part.withColumn("copy", each_copy) for part in (model.ngrams, model.backoffs)]
 
     answers, packet = [], "block long, shard long"
     for turn in range(passes := min(_SCORING_PASSES, layout.n_shards)):
         ask = partial(_ask, layout=layout, turn=turn, passes=passes)
         mail = _map_rows(blocks, ask, f"{packet}, question binary")
-        mail = mail.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-        for part in parts:
+        mail = mail.withColumn("copy", own_copy)
+        for part in [*parts, contexts]:
             mail = mail.unionByName(part.where(f"shard % {passes} = {turn}"), True)
         mail = mail.repartition(-(-layout.n_shards * copies // passes), "shard", "copy")
         mail = mail.sortWithinPartitions("shard", "copy", F.asc_nulls_first("block"))
@@ -235,20 +243,6 @@ def _discounts(ngrams: DataFrame, layout: Layout) -> list[list[float]]:
     return [backoff.good_turing(spectrum) for spectrum in spectra]
 
 
-def _complete(partial_tallies: DataFrame) -> DataFrame:
-    """Total the contexts that span shards, and weigh them against their shorter contexts."""
-    sums = (F.sum(name).alias(name) for name in ("total", "kept", "shorter_kept"))
-    whole = partial_tallies.groupBy("context", "shorter").agg(*sums)
-    whole = settle(whole.withColumn("divisor", F.expr("total + int(kept = total)")), "totals")
-    shorter = whole.selectExpr("context AS shorter", "divisor AS shorter_divisor")
-    weight = backoff.backoff_weight(
-        *map(F.col, ("kept", "divisor", "shorter_kept")), F.coalesce("shorter_divisor", F.lit(1))
-    )
-    weighed = null_safe_join(whole, shorter, "shorter", how="left")
-    weighed = weighed.select("context", "divisor", weight.cast("float").alias("weight"))
-    return settle(weighed, "contexts", replaces=[whole])
-
-
 def _grams(block: dict, layout: Layout) -> np.ndarray:
     """The n-gram that ends in each token. A text's end token also pads the start of the next."""
     tokens, history = unpack(block["tokens"], layout.id_type), layout.order - 1
@@ -258,26 +252,30 @@ def _grams(block: dict, layout: Layout) -> np.ndarray:
     return np.column_stack([padded[n:].take(starts) for n in range(layout.order)])
 
 
-def _by_shard(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, list]:
+def _places_by(targets: np.ndarray) -> dict[int, np.ndarray]:
+    """For each target in ascending order, the places that have it."""
+    placed = np.sort(targets << 32 | np.arange(len(targets)))
+    heads = np.flatnonzero(arrays.run_heads(placed >> 32))
+    return dict(zip(placed[heads] >> 32, np.split(placed & 0xFFFFFFFF, heads)[1:], strict=True))
+
+
+def _packets(values: np.ndarray, places: dict[int, np.ndarray]) -> list[bytes]:
+    return [pack(values.take(rows, axis=0)) for rows in places.values()]
+
+
+def _by_shard(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, dict]:
     """The distinct n-grams, each token's number among them, and their numbers per shard."""
     rows, numbers = arrays.distinct(backoff.suffix_keys(grams)[-1])
     grams = grams.take(rows, axis=0)
-    placed = np.sort(layout.shard_of(grams) << 32 | np.arange(len(grams)))
-    heads = np.flatnonzero(arrays.run_heads(placed >> 32))
-    members = np.split(placed & 0xFFFFFFFF, heads)[1:]
-    return grams, numbers, list(zip(placed[heads] >> 32, members, strict=True))
+    return grams, numbers, _places_by(layout.shard_of(grams))
 
 
 def _count_packets(blocks: Rows, layout: Layout) -> Rows:
     for block in blocks:
         learnt = np.repeat(*(np.asarray(block["docs"].field(n)) for n in ("training", "n_tokens")))
         grams, numbers, shards = _by_shard(_grams(block, layout).compress(learnt, axis=0), layout)
-        counts = np.bincount(numbers)
-        yield {
-            "shard": [shard for shard, _ in shards],
-            "grams": [pack(grams.take(rows, axis=0)) for _, rows in shards],
-            "counts": [pack(counts[rows]) for _, rows in shards],
-        }
+        counts = _packets(np.bincount(numbers), shards)
+        yield {"shard": list(shards), "grams": _packets(grams, shards), "counts": counts}
 
 
 def _counts_of(row: dict, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
@@ -300,28 +298,42 @@ def _merge(packets: Rows, layout: Layout) -> Rows:
 
 def _weigh(shards: Rows, estimator: Estimator) -> Rows:
     for row in shards:
-        weights, unfinished = [], []
-        for tally in estimator.tally(*_counts_of(row, estimator.layout)):
-            is_partial = tally.pop("partial")
-            weights.append(np.where(is_partial, 1, tally.pop("weight")).astype(np.float32))
-            unfinished.append(arrays.struct_column(**{k: v[is_partial] for k, v in tally.items()}))
-        unfinished = pa.concat_arrays(unfinished)
-        yield {
-            "shard": [row["shard"]],
-            "weights": [pack(np.concatenate(weights))],
-            "partial": arrays.list_column(unfinished, [len(unfinished)]),
-        }
+        weights, tallies = estimator.weigh(*_counts_of(row, estimator.layout))
+        buckets = _places_by(estimator.layout.bucket_of(tallies["context"]))
+        unfinished = list(zip(buckets, _packets(tallies, buckets), strict=True))
+        yield {"shard": [row["shard"]], "weights": [pack(weights)], "partial": [unfinished]}
 
 
-def _wanted(blocks: Rows, layout: Layout) -> Rows:
-    """The spread contexts that each shard will be asked about."""
+def _total(parts: Rows) -> Rows:
+    for bucket, group in groupby(parts, lambda row: row["bucket"]):
+        tallies = np.concatenate([unpack(row["tallies"], backoff.TALLY) for row in group])
+        yield {"bucket": [bucket], "tallies": [pack(backoff.add_tallies(tallies))]}
+
+
+def _want(blocks: Rows, layout: Layout) -> Rows:
+    """The spread contexts that each shard will be asked about, for the buckets that keep them."""
     for block in blocks:
         grams = _grams(block, layout)
         grams = grams.compress((layout.parts_of(grams[:, -2]) > 1) & (grams[:, -2] != 0), axis=0)
-        shards = layout.shard_of(grams)
-        for contexts in backoff.suffix_keys(grams[:, :-1]):
-            rows, _ = arrays.distinct(contexts + shards)
-            yield {"shard": shards[rows], "context": contexts[rows]}
+        contexts = np.concatenate(backoff.suffix_keys(grams[:, :-1]))
+        wanted = np.column_stack([contexts, np.tile(layout.shard_of(grams), layout.order - 1)])
+        wanted = wanted.take(arrays.distinct(wanted[:, 0] + (wanted[:, 1] << 32))[0], axis=0)
+        buckets = _places_by(layout.bucket_of(wanted[:, 0]))
+        sender = [block["block"]] * len(buckets)
+        yield {"block": sender, "bucket": list(buckets), "wanted": _packets(wanted, buckets)}
+
+
+def _look_up(requests: Rows) -> Rows:
+    """Send each shard the tallies that it needs. A bucket's own row comes before its requests."""
+    for (_, copy), (stored, *asking) in groupby(requests, lambda row: (row["bucket"], row["copy"])):
+        if stored["tallies"] and asking:
+            tallies = unpack(stored["tallies"], backoff.TALLY)
+            wanted = np.concatenate([unpack(row["wanted"], np.int64, 2) for row in asking])
+            wanted = wanted.take(arrays.distinct(wanted[:, 0] + (wanted[:, 1] << 32))[0], axis=0)
+            known, places = arrays.find(tallies["context"], wanted[:, 0])
+            shards = _places_by(wanted[known, 1])
+            found = _packets(tallies.take(places), shards)
+            yield {"shard": list(shards), "copy": [copy] * len(shards), "spread": found}
 
 
 def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
@@ -329,21 +341,17 @@ def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
         grams = _grams(block, layout)
         in_turn = (np.arange(layout.n_shards) % passes == turn).take(layout.shard_of(grams))
         grams, _, shards = _by_shard(grams.compress(in_turn, axis=0), layout)
-        asked = dict(shards)
-        yield {
-            "block": [block["block"]] * len(asked),
-            "shard": list(asked),
-            "question": [pack(grams.take(rows, axis=0)) for rows in asked.values()],
-        }
+        sender = [block["block"]] * len(shards)
+        yield {"block": sender, "shard": list(shards), "question": _packets(grams, shards)}
 
 
 def _answer(mail: Rows, estimator: Estimator) -> Rows:
     """Each shard's parts arrive first, and then its questions, which are answered in bulk."""
-    layout, nothing = estimator.layout, pack(np.zeros(0))
+    layout = estimator.layout
     for _, rows in groupby(mail, lambda row: (row["shard"], row["copy"])):
-        parts = dict.fromkeys(("grams", "counts", "weights"), nothing)
+        parts = []
         while (row := next(rows, None)) and row["block"] is None:
-            parts |= {name: part for name, part in row.items() if part is not None}
+            parts.append(row)
         shard, number = row and _open_shard(parts, estimator), row and row["shard"]
         while row:
             asked, size = {}, 0
@@ -355,12 +363,14 @@ def _answer(mail: Rows, estimator: Estimator) -> Rows:
             yield dict(block=[*asked], shard=[number] * len(asked), answer=[*map(pack, answers)])
 
 
-def _open_shard(parts: dict, estimator: Estimator) -> backoff.Shard:
-    none = np.zeros((3, 0), np.int64)
-    contexts = parts["spread"].sort(by="context").flatten() if "spread" in parts else none
-    grams, counts = _counts_of(parts, estimator.layout)
-    weights = unpack(parts["weights"], np.float32)
-    return backoff.Shard(estimator, grams, counts, weights, tuple(map(np.asarray, contexts)))
+def _open_shard(parts: list[dict], estimator: Estimator) -> backoff.Shard:
+    def gather(name: str, dtype: np.dtype, *shape: int) -> np.ndarray:
+        found = [unpack(row[name], dtype, *shape) for row in parts if row[name]]
+        return np.concatenate([np.zeros((0, *shape), dtype), *found])
+
+    grams = gather("grams", estimator.layout.id_type, estimator.layout.order)
+    counts, weights = gather("counts", np.int64), gather("weights", np.float32)
+    return backoff.Shard(estimator, grams, counts, weights, gather("spread", backoff.TALLY))
 
 
 def _add_up(returned: Rows, layout: Layout) -> Rows:
@@ -368,7 +378,7 @@ def _add_up(returned: Rows, layout: Layout) -> Rows:
     for _, (block, *answers) in groupby(returned, lambda row: row["block"]):
         grams, numbers, shards = _by_shard(_grams(block, layout), layout)
         logs = np.empty(len(grams))
-        for (_, rows), row in zip(shards, answers, strict=True):
+        for rows, row in zip(shards.values(), answers, strict=True):
             logs[rows] = unpack(row["answer"], np.float32)
         counts = layout.count_of(grams[:, -1])
         terms = {
