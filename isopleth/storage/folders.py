@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WATCHED: ContextVar[list[DataFrame]] = ContextVar("staged")
 # The folders that this process has made. The library removes no others.
 _OWN: set[str] = set()
 
@@ -65,9 +69,20 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     filesystem.deleteOnExit(path)
     table = spark.read.schema(df.schema).parquet(folder)
     _STAGED[table] = folder
+    _WATCHED.get([]).append(table)
     return table
 
 
+@contextmanager
+def staged_tables() -> Iterator[list[DataFrame]]:
+    """Collect the tables that this thread stages within a block, so that they can be freed."""
+    scope = _WATCHED.set(tables := [])
+    try:
+        yield tables
+    finally:
+        _WATCHED.reset(scope)
+
+
 def discard(table: DataFrame) -> None:
     """Free a table that ``stage`` returned. It cannot be read again."""
     path, filesystem = _locate(table.sparkSession, _STAGED[table])
