@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextvars import ContextVar
 from functools import wraps
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from isopleth.functions.columns import columns
-from isopleth.storage.folders import discard, stage
+from isopleth.storage.folders import discard, stage, staged_tables
 
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id long, key_hash long"
@@ -22,9 +21,9 @@ LAST_ID = 2**63 - 1
 
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_SETTLED: ContextVar[list[DataFrame]] = ContextVar("settled")
 
 
 def document_key() -> dict[str, Column]:
@@ -93,7 +92,6 @@ def settle(df: DataFrame, label: str, replaces: Sequence[DataFrame] = ()) -> Dat
             settings.set(*setting)
     for earlier in replaces:
         discard(earlier)
-    _SETTLED.get([]).append(table)
     return table
 
 
@@ -102,11 +100,8 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(*args, **options) -> DataFrame:
-        scope = _SETTLED.set(tables := [])
-        try:
+        with staged_tables() as tables:
             result = operator(*args, **options)
-        finally:
-            _SETTLED.reset(scope)
         return settle(result, operator.__name__.strip("_"), replaces=tables)
 
     return run

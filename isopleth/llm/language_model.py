@@ -32,17 +32,16 @@ from isopleth.llm.kernels import arrays, backoff
 from isopleth.llm.kernels.arrays import pack, unpack
 from isopleth.llm.kernels.backoff import Estimator, Layout
 from isopleth.llm.kernels.words import split_words
-from isopleth.operators.joins import null_safe_join
 from isopleth.operators.ranking import ordinal_rank
 from isopleth.operators.reshape import union_all
-from isopleth.storage.folders import discard
+from isopleth.storage.folders import discard, staged_tables
 from isopleth.storage.tables import overwrite_table
 
 Rows = Iterator[dict]
 
 _END = 0  # In place of a word's hash, for the token that ends a text.
 _BLOCK_BYTES = 2**23
-_SCORING_PASSES = 2  # Each asks its share of the shards, so its shuffle takes that share of disk.
+_MOST_PASSES = 4  # Each moves its share of the data, so its shuffle takes that share of the disk.
 _TABLES = ("vocabulary", "ngrams", "backoffs", "spread_contexts")
 _DOCUMENT = f"{KEY_SCHEMA}, doc_id long"
 _MEMBERS = f"docs array<struct<{_DOCUMENT}, training boolean, n_tokens long>>"
@@ -153,7 +152,7 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
     parts = [part.withColumn("copy", each_copy) for part in (model.ngrams, model.backoffs)]
 
     answers, packet = [], "block long, shard long"
-    for turn in range(passes := min(_SCORING_PASSES, layout.n_shards)):
+    for turn in range(passes := min(_MOST_PASSES, layout.n_shards // 16 + 1)):
         ask = partial(_ask, layout=layout, turn=turn, passes=passes)
         mail = _map_rows(blocks, ask, f"{packet}, question binary")
         mail = mail.withColumn("copy", own_copy)
@@ -164,13 +163,19 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
         answer = partial(_answer, estimator=model.estimator)
         answers.append(settle(_map_rows(mail, answer, f"{packet}, answer binary"), "answers"))
 
-    returned = blocks.unionByName(union_all(answers), True).repartition("block")
-    scores = _map_rows(
-        returned.sortWithinPartitions("block", F.asc_nulls_first("shard")),
-        partial(_add_up, layout=layout),
-        f"{_DOCUMENT}, n_tokens long, n_known long, base_score double, score double",
-    )
-    return settle(scores, "scores", replaces=[blocks, contexts, *answers])
+    discard(contexts)
+    scores, result = [], f"{
+        _DOCUMENT
+    }, n_tokens long, n_known long, base_score double, score double"
+    for turn in range(passes := (passes + 1) // 2):
+        returned = union_all([blocks, *answers]).where(f"pmod(xxhash64(block), {passes}) = {turn}")
+        returned = returned.repartition("block").sortWithinPartitions("block", "shard")
+        scores.append(
+            settle(_map_rows(returned, partial(_add_up, layout=layout), result), "scores")
+        )
+    for table in (blocks, *answers):
+        discard(table)
+    return union_all(scores)
 
 
 def _tokenise(docs: DataFrame, training: Column) -> DataFrame:
@@ -204,8 +209,9 @@ def _tokenise(docs: DataFrame, training: Column) -> DataFrame:
 def _number_words(totals: DataFrame, order: int, shard_tokens: int) -> tuple[DataFrame, Layout]:
     spectrum = totals.groupBy("count").agg(F.count("*")).collect()
     counts, words = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 2).T
-    ranked = ordinal_rank(totals, [F.desc("count"), F.asc("word")], name="id")
-    vocabulary = settle(ranked.select("word", "id"), "vocabulary", replaces=[totals])
+    with staged_tables() as sorts:
+        ranked = ordinal_rank(totals, [F.desc("count"), F.asc("word")], name="id")
+    vocabulary = settle(ranked.select("word", "id"), "vocabulary", replaces=[totals, *sorts])
     end = vocabulary.where(F.col("word") == _END).first()
     return vocabulary, Layout(order, shard_tokens, end["id"] if end else 0, counts, words)
 
