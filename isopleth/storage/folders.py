@@ -47,14 +47,6 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/isopleth/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once onto shared storage, keeping its partitions and their order."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table on shared storage.
 
