@@ -8,7 +8,7 @@ Repetition alone cannot see a reader's comment or a fresh advert, and would cut
 articles share. So markup is heeded where a page has any: declared furniture goes, and inside the
 article a block is boilerplate only if most of the host's pages have it.
 
-A large host is dealt at random into shards of about a thousand pages, each with its own suffix
+A large host is dealt at random into shards of a few hundred pages, each with its own suffix
 array. A template shows in every one of them, and no task holds more than one.
 """
 
@@ -39,7 +39,11 @@ _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.7, 5
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 8, min_pages: int = 2, shard_bytes: int = 2**22
+    pages: DataFrame,
+    min_tokens: int = 8,
+    min_pages: int = 2,
+    shard_pages: int = 400,
+    shard_bytes: int = 2**22,
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_boilerplate_chars``.
 
@@ -49,7 +53,8 @@ def extract_main_text(
     without a host are treated as one more host. Blocks are joined by one line feed.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    parts = F.floor(F.sum(F.octet_length("html")) / shard_bytes) + 1
+    fullness = F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / shard_pages
+    parts = F.ceil(F.greatest(*fullness))
     large = settle(hosted.groupBy("host").agg(parts.alias("parts")).where("parts > 1"), "hosts")
     extract = partial(_extract, min_tokens=min_tokens, min_pages=min_pages, size=shard_bytes)
     schema = hosted.select("page_id", "url").schema.toDDL()
