@@ -15,9 +15,9 @@ from isopleth.session import get_session
 from isopleth.storage.tables import overwrite_table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one."""
-    parser, jobs = _parser(), all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """List the jobs, by default those in ``plans``, or run one."""
+    parser, jobs = _parser(), jobs or all_jobs()
     given = parser.parse_args(arguments)
     if given.command == "list":
         for name, job in jobs.items():

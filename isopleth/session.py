@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that is changed for now: the values that open blocks replaced.
+_SUSPENDED: dict[tuple[SparkSession, str], list[str]] = {}
+_SUSPENDING = Lock()
+
 
 def get_session(
     app_name: str = "isopleth",
@@ -41,6 +46,21 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. If blocks overlap in threads, the last to end restores them."""
+    with _SUSPENDING:
+        for name, value in values.items():
+            _SUSPENDED.setdefault((spark, name), []).append(spark.conf.get(name))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SUSPENDING:
+            for name in values:
+                spark.conf.set(name, _SUSPENDED[spark, name].pop())
+
+
 @contextmanager
 def side_by_side(
     spark: SparkSession, jobs: Mapping[Any, Callable[[], Any]]
