@@ -5,8 +5,9 @@ stream, long substrings that occur more than once lie side by side, so one scan
 distinct pages each occurs. Blocks that such substrings cover are boilerplate; unique runs are kept.
 
 Repetition alone cannot see a reader's comment or a fresh advert, and would cut a paragraph that two
-articles share. So markup is heeded where a page has any: declared furniture goes, and inside the
-article a block is boilerplate only if most of the host's pages have it.
+articles share. So markup is heeded too: declared furniture goes, unique runs stay only around the
+container that has the most of them, and in that container a block is boilerplate only if most of
+the host's pages have it.
 
 A large host is dealt at random into shards of a few hundred pages, each with its own suffix
 array. A template shows in every one of them, and no task holds more than one.
@@ -36,6 +37,8 @@ Page = tuple[markup.Block, ...]
 
 _COVERED_SHARE = 0.8  # Of a block's tokens, so that a date or counter in it changes nothing.
 _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.7, 5
+# In choosing the heart of a page, what text counts for if it is repeated, or under a main heading.
+_REPEATED_WEIGHT, _TITLED_WEIGHT = 0.25, 8
 
 
 def extract_main_text(
@@ -93,7 +96,7 @@ def _extract(batches: Batches, min_tokens: int, min_pages: int, size: int) -> Ba
 
 def _cover(shards: np.ndarray, pages: tuple[Page, ...], length: int, min_pages: int) -> list[list]:
     """For all blocks in order, whether each is covered by repeated and by site-wide substrings."""
-    streams = [f"<{b.element}> {b.text} </{b.element}>" for page in pages for b in page]
+    streams = [f"{block.tags} {block.text}" for page in pages for block in page]
     if not streams:
         return [[], []]
     tokens = split_words(pa.array(streams, pa.string()))
@@ -121,26 +124,41 @@ def _cover(shards: np.ndarray, pages: tuple[Page, ...], length: int, min_pages:
 
 def _choose(page: Page, cover: list[tuple[bool, bool]]) -> tuple[str, int]:
     """A page's main text, and how many characters of repeated text were left out of it."""
-    judged = [(block, *flags) for block, flags in zip(page, cover, strict=True)]
-    content = [entry for entry in judged if entry[0].zone != markup.FURNITURE]
-    best_zone = max((block.zone for block, *_ in content), default=None)
-    content = [entry for entry in content if entry[0].zone == best_zone]
-
-    # Where no article is declared, it is the container with the most text of the page's own.
-    mass = Counter()
-    for block, repeated, site_wide in content:
-        mass[block.container] += 0 if site_wide else len(block.text) * (0.1 if repeated else 1)
-    heart = max(mass, key=mass.get, default=None)
+    zone = max([markup.BURIED_ARTICLE, *(block.zone for block in page)])
+    repeated, site_wide = ({n for n, flags in enumerate(cover) if flags[kind]} for kind in (0, 1))
+    content = {
+        n: block
+        for n, block in enumerate(page)
+        if block.zone == zone and (zone == markup.ARTICLE or not block.is_link)
+    }
     # An article that is mostly site-wide is not a template but a story with many copies.
-    shared = sum(len(block.text) * (1 if site_wide else -4) for block, _, site_wide in content)
-    syndicated = best_zone == markup.ARTICLE and shared > 0
-
-    kept = [
-        (block, repeated)
-        for block, repeated, site_wide in content
-        if syndicated
-        or not (site_wide if best_zone == markup.ARTICLE or block.container == heart else repeated)
-    ]
-    covered = sum(len(block.text) for block, repeated, _ in judged if repeated)
-    spared = sum(len(block.text) for block, repeated in kept if repeated)
-    return "\n".join(block.text for block, _ in kept), covered - spared
+    sizes = {n: len(block.text) for n, block in content.items()}
+    if zone == markup.ARTICLE and sum(sizes.get(n, 0) for n in site_wide) > sum(sizes.values()) / 2:
+        site_wide = set()
+
+    mass, titled = Counter(), set()
+    for n in sorted(content.keys() - site_wide):
+        mass[page[n].container] += sizes[n] * (_REPEATED_WEIGHT if n in repeated else 1)
+        if "<h1" in page[n].tags:
+            titled.add(page[n].container)
+    kept = set()
+    if mass:
+        heart = max(mass, key=lambda held: mass[held] * (_TITLED_WEIGHT if held in titled else 1))
+        inside = {n for n, block in content.items() if block.container == heart}
+        kept = (inside - site_wide) | _unique_around(page, inside, content.keys() - repeated)
+    text = "\n".join(page[n].text for n in sorted(kept))
+    return text, sum(len(page[n].text) for n in repeated - kept)
+
+
+def _unique_around(page: Page, inside: set[int], unique: set[int]) -> set[int]:
+    """The unique blocks that lead up to the heart, lie within it, or continue it."""
+    first, last = min(inside), max(inside)
+    heart = page[first].container
+    while first and (first - 1 in unique or page[first].floor >= heart.depth):
+        first -= 1
+    for block in page[last + 1 :]:
+        in_parent = block.floor == block.container.depth == heart.depth - 1 and last + 1 in unique
+        if block.floor < heart.depth and not in_parent:
+            break
+        last += 1
+    return {n for n in unique if first <= n <= last or page[n].container.path == heart.path}

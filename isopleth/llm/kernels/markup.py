@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Where a block stands, from the least to the most likely to be the main text. A buried article is
-# one inside furniture: usually a comment, but the main text if that furniture was never closed.
+# one inside furniture or another article: a comment, unless that furniture was never closed.
 FURNITURE, BURIED_ARTICLE, UNMARKED, MAIN, ARTICLE = range(5)
 
 _MARKUP = re.compile(
@@ -19,6 +20,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LABEL = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_CLASS = re.compile(r"""\sclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _HIDDEN = re.compile(
     r"""display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"]|"[^"]*")*?\shidden\b"""
 )
@@ -44,59 +46,105 @@ _FURNITURE_WORDS = set(
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_]\S*")
 
 
+class Container(NamedTuple):
+    """An element that holds paragraphs. An article is one container, whatever is nested in it."""
+
+    number: int
+    depth: int
+    path: int  # A checksum of the names and classes of the element and its ancestors.
+
+
 class Block(NamedTuple):
     """A run of text between two tags that break a line."""
 
     text: str
     zone: int
-    element: str  # The name of the innermost element.
-    container: int  # Equal for the paragraphs of one container.
+    container: Container
+    is_link: bool  # Whether most of the text is inside links.
+    tags: str  # The tags since the block before, as tokens.
+    floor: int  # How many elements have stayed open since the block before.
 
 
-def split_blocks(html: str | None) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    pieces = _MARKUP.split(html or "")
-    blocks, pending = [], [pieces[0]]
-    stack, open_count = [Block("", UNMARKED, "", 0)], Counter()
+class _Element(NamedTuple):
+    name: str
+    zone: int
+    container: Container
 
-    def end_block() -> None:
-        if text := " ".join("".join(map(unescape, pending)).split()):
-            blocks.append(Block(text, *stack[-1][1:]))
-        pending.clear()
 
+def split_blocks(html: str | None) -> list[Block]:
+    """The non-empty blocks in page order, with references decoded and white space collapsed."""
+    pieces, page = _MARKUP.split(html or ""), _Page()
+    page.add_text(pieces[0])
     for at in range(2, len(pieces), 5):
         closing, name, attributes, text = pieces[at : at + 4]
         name = name and name.lower()
-        if closing and open_count[name]:
-            end_block()
-            while (closed := stack.pop().element) != name:
-                open_count[closed] -= 1
-            open_count[name] -= 1
+        if name == "a":
+            page.in_link = not closing
         elif name and name not in _INLINE:
-            end_block()
-            if not (closing or name in _VOID or attributes.endswith("/")):
-                if name in _PARAGRAPHS and stack[-1].element in ("p", name) and name != "ul":
-                    open_count[stack.pop().element] -= 1
-                container = stack[-1].container if name in _PARAGRAPHS else at
-                stack.append(Block("", _zone(name, attributes, stack), name, container))
-                open_count[name] += 1
-        pending.append(text)
-    end_block()
-    return blocks
-
-
-def _zone(name: str, attributes: str, stack: list[Block]) -> int:
+            page.end_block()
+            if closing:
+                page.close(name)
+            elif name not in _VOID and not attributes.endswith("/"):
+                page.open(name, attributes, at)
+        page.add_text(text)
+    page.end_block()
+    return page.blocks
+
+
+class _Page:
+    """The open elements at one point of a page, and the blocks before it."""
+
+    def __init__(self):
+        self.blocks, self.in_link = [], False
+        self._stack, self._open = [_Element("", UNMARKED, Container(0, 1, 0))], Counter()
+        self._texts, self._tags, self._linked, self._floor = [], [], 0, 1
+
+    def add_text(self, text: str) -> None:
+        self._texts.append(text)
+        self._linked += self.in_link and len(text.strip())
+
+    def end_block(self) -> None:
+        if text := " ".join("".join(map(unescape, self._texts)).split()):
+            _, zone, container = self._stack[-1]
+            is_link, tags = self._linked > 0.7 * len(text), " ".join(self._tags)
+            self.blocks.append(Block(text, zone, container, is_link, tags, self._floor))
+            self._tags, self._floor = [], len(self._stack)
+        self._texts, self._linked = [], 0
+
+    def open(self, name: str, attributes: str, number: int) -> None:
+        inner = self._stack[-1].name
+        if inner == "p" or (inner == name and name in ("li", "dd", "dt", "td", "tr")):
+            self.close(inner)
+        token = "".join(f"<{name}{''.join(_CLASS.findall(attributes))}>".split())
+        _, around, container = self._stack[-1]
+        if name not in _PARAGRAPHS and around not in (ARTICLE, BURIED_ARTICLE):
+            container = Container(
+                number, len(self._stack) + 1, crc32(token.encode(), container.path)
+            )
+        self._stack.append(_Element(name, _zone(name, attributes, self._stack), container))
+        self._open[name] += 1
+        self._tags.append(token)
+
+    def close(self, name: str) -> None:
+        while self._open[name]:
+            self._open[closed := self._stack.pop().name] -= 1
+            self._tags.append(f"</{closed}>")
+            self._floor, self.in_link = min(self._floor, len(self._stack)), False
+            if closed == name:
+                break
+
+
+def _zone(name: str, attributes: str, stack: list[_Element]) -> int:
     around = stack[-1].zone
     if name in ("html", "body"):
         return around
     labels = " ".join(label.strip("\"'") for label in _LABEL.findall(attributes))
     words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))))
+    is_furniture = name in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _HIDDEN.search(attributes)
+    if name == "article":
+        return ARTICLE if around in (UNMARKED, MAIN) and not is_furniture else BURIED_ARTICLE
     if name == "main" or labels == "main":
         return max(around, MAIN)
-    if name in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _HIDDEN.search(attributes):
-        return FURNITURE
-    if name == "article":
-        return ARTICLE if around >= UNMARKED else BURIED_ARTICLE
-    if name in _HEADINGS and stack[-1].element == "header" and stack[-2].zone == ARTICLE:
-        return ARTICLE
-    return around
+    if name in _HEADINGS and stack[-1].name == "header" and stack[-2].zone >= MAIN:
+        return stack[-2].zone
+    return FURNITURE if is_furniture else around

@@ -44,6 +44,21 @@ def test_repetition_alone_finds_a_template_that_no_markup_declares(table, shard_
     assert_rows(found.select("page_id", "text"), [*expected, (-1, notice)])
 
 
+def test_unmarked_comments_and_link_lists_go_and_all_sections_stay(table):
+    random, rows, expected = Random(0), [], []
+    for n in range(12):
+        title, first, caption, second, teaser, *comments = (prose(random, 20) for _ in range(9))
+        replies = "".join(f"<div class=c><p>{text}</p></div>" for text in comments)
+        html = (
+            f"<div class=x><a href=/{n}>{teaser}</a></div><div class=y><h1>{title}</h1>"
+            f"<div class=s><p>{first} {first}</p><div>{caption}</div></div><div>Buy now</div>"
+            f"<div class=s><p>{second}</p></div></div><div class=z><h3>Replies</h3>{replies}</div>"
+        )
+        rows.append((n, "//a.example", html))
+        expected.append((n, f"{title}\n{first} {first}\n{caption}\n{second}"))
+    assert_rows(extract_main_text(table(PAGES, rows)).select("page_id", "text"), expected)
+
+
 def test_a_site_wide_line_leaves_the_article_but_a_much_copied_story_stays(table):
     random = Random(0)
     plea, story, texts = prose(random, 12), prose(random, 40), [prose(random, 40) for _ in range(9)]
