@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from isopleth.functions.columns import columns
+from isopleth.session import temporary_settings
 from isopleth.storage.folders import discard, stage, staged_tables
 
 KEY = ["key_id", "key_hash"]
@@ -81,15 +82,8 @@ def settle(df: DataFrame, label: str, replaces: Sequence[DataFrame] = ()) -> Dat
     Later steps read the table, so they survive the loss of any executor, and a long job holds the
     shuffle files of only one step at a time. ``replaces`` are settled tables that may now go.
     """
-    settings = df.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_SETTLING}
-    try:
-        for setting in _WHILE_SETTLING.items():
-            settings.set(*setting)
+    with temporary_settings(df.sparkSession, _WHILE_SETTLING):
         table = stage(df, label)
-    finally:
-        for setting in before.items():
-            settings.set(*setting)
     for earlier in replaces:
         discard(earlier)
     return table

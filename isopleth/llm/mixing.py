@@ -34,6 +34,7 @@ def mix_sources(
     size: Column | None = None,
     exponent: float = 0.7,
     seed: int = 0,
+    keep_unused: bool = False,
 ) -> DataFrame:
     """The documents of the mix, once per appearance, to be read by ``slot`` and ``stream_offset``.
 
@@ -45,7 +46,8 @@ def mix_sources(
 
     A document is never cut: it goes with the ``block`` in which it starts. That block's ``release``
     and ``deadline`` and the source's ``target_weight`` come along. A null or empty text has size 1,
-    a null source is a source like any other, and repeated rows stay together at one offset.
+    a null source is a source like any other, and repeated rows stay together at one offset. With
+    ``keep_unused``, the rows that the mix does not reach are returned too, with a null slot.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
@@ -85,7 +87,8 @@ def mix_sources(
         f"((block + 1) * {period} + share - 1) DIV share AS deadline",
         f"share / {period} AS target_weight",
     )
-    return attach(docs, placed.where(F.col("slot") < slots), "inner", also=["source"])
+    how = "left" if keep_unused else "inner"
+    return attach(docs, placed.where(F.col("slot") < slots), how, also=["source"])
 
 
 def schedule_period(shares: DataFrame, period: int) -> DataFrame:

@@ -21,6 +21,19 @@ from isopleth.llm import (
 from isopleth.llm.spans import bytes_outside
 from isopleth.storage.folders import work_folder
 
+__all__ = [
+    "archived_pages",
+    "benchmark_overlap",
+    "likelihood_scores",
+    "main_texts",
+    "near_copy_groups",
+    "predicted_languages",
+    "quality_verdicts",
+    "repeated_substrings",
+    "source_mix",
+    "toxicity_scores",
+]
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
@@ -28,9 +41,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reading order of a mix as long as the corpus, in which large sources weigh less."""
+    """Every document's slots, if any, in a mix as long as the corpus that tempers large sources."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(documents).drop("text")
+    return mixing.mix_sources(documents, keep_unused=True).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

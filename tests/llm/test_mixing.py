@@ -33,8 +33,9 @@ def test_every_prefix_is_within_one_block_of_the_weights(table):
 
 def test_streams_have_no_gaps_however_they_are_partitioned(spark, sample_dir, sample_texts):
     mix = listed(queries.source_mix(spark, sample_dir).select("source", "stream_offset", "doc_id"))
+    assert {doc_id for *_, doc_id in mix} == set(sample_texts)
     reached = Counter()
-    for source, offset, doc_id in sorted(mix):
+    for source, offset, doc_id in sorted(row for row in mix if row[1] is not None):
         assert offset == reached[source]
         reached[source] += len(sample_texts[doc_id].encode())
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
