@@ -31,7 +31,8 @@ class Selection:
     """Which columns to take from a file, whatever their order in it.
 
     ``fields`` maps output names to a header or a position; an absent one is null. The other columns
-    whose header fully matches ``wide`` come as two lists per record, ``headers`` and ``cells``.
+    whose header fully matches ``wide`` come as two lists per record, ``headers`` and ``cells``,
+    beside the ``last_header`` and ``last_cell`` of the file's last column.
     """
 
     fields: Mapping[str, str | int]
@@ -138,4 +139,5 @@ def _columns(records, header: list[str], places: dict[str, int], wide: list[int]
         chunk["headers"] = pa.ListArray.from_arrays(starts, names)
         chunk["cells"] = pa.ListArray.from_arrays(starts, take(wide))
         chunk["last_header"] = pa.repeat(header[-1], len(records))
+        chunk["last_cell"] = take([len(header) - 1])
     return chunk

@@ -37,7 +37,7 @@ YEARS = "[0-9]{4}"
 NAMED = "(?s)(?!.*Unnamed).+"
 
 _TEXT = pa.string()
-_WIDE = {"headers": pa.list_(_TEXT), "cells": pa.list_(_TEXT), "last_header": _TEXT}
+WIDE = dict(headers=pa.list_(_TEXT), cells=pa.list_(_TEXT), last_header=_TEXT, last_cell=_TEXT)
 
 
 def diagnoses(decoded: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def wide_cells(rows: DataFrame) -> DataFrame:
     """Turn wide rows into a row per ``header`` and ``cell``, with its ``position`` from 1."""
     long = rows.select("*", F.posexplode("headers").alias("position", "header"))
     placed = {"cell": F.col("cells")[F.col("position")], "position": F.col("position") + 1}
-    return long.withColumns(placed).drop(*_WIDE)
+    return long.withColumns(placed).drop(*WIDE)
 
 
 def year_cells(rows: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ class Tabular(Format):
         schema = pa.schema(
             {"file_id": pa.int64(), **dict.fromkeys(DIAGNOSIS[1:], _TEXT), **self._place()}
             | {field.name: _TEXT for field in self.fields}
-            | (_WIDE if getattr(self, "wide", None) else {})
+            | (WIDE if getattr(self, "wide", None) else {})
         )
         decode = partial(decoding.decode_batches, reader=self._reader(), schema=schema)
         contents = files.select("file_id", "path", "content")

@@ -50,11 +50,7 @@ KINDS: dict[str, Format] = {
     ),
     "index_zip": ZippedCsv(
         list(MEMBER_PATHS.values()),
-        [
-            Field("ISO3", "iso_code", needed=False),
-            Field("Name", "name", needed=False),
-            Field(-1, "last_cell"),
-        ],
+        [Field("ISO3", "iso_code", needed=False), Field("Name", "name", needed=False)],
         wide=YEARS,
     ),
     "disaster_xlsx": Workbook(

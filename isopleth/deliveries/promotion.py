@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.deliveries import readers, releases
-from isopleth.deliveries.formats import cell_under, wide_headers
+from isopleth.deliveries.formats import WIDE, cell_under, wide_headers
 from isopleth.deliveries.kinds import of_kind
 from isopleth.functions.numbers import parse_decimal
 from isopleth.operators.cleaning import drop_missing
@@ -109,7 +109,7 @@ def _outlook(files: DataFrame, folder: str) -> DataFrame:
     years = wide_headers(lines) or [str(TARGET_YEAR)]
     wide = lines.withColumns({f"y{year}": cell_under(year) for year in years})
     named = wide.withColumnsRenamed({"iso_code": "iso", "indicator": "subject_code"})
-    return _in_file_order(named.drop("headers", "cells", "last_header"), "line_no")
+    return _in_file_order(named.drop(*WIDE), "line_no")
 
 
 def _projections(files: DataFrame, folder: str) -> DataFrame:

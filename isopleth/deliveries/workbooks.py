@@ -65,7 +65,7 @@ def _sheet_rows(
         number, cells = next(rows, (None, {}))
         found = {text: place for place, text in reversed(cells.items()) if number == header_row}
         require(needed, found, f"sheet '{sheet}' has no header")
-        places = [found[header] for header in headers]
+        places = [found.get(header) for header in headers]
         for number, cells in rows:
             yield sheet, number, *map(cells.get, places)
 

@@ -178,7 +178,7 @@ def _projections(content: bytes) -> list[tuple]:
     _need([PROJECTIONS], zipped.namelist())
     header, *data = records(zipped.read(PROJECTIONS))
     _need(["LocID", "Location", "Variant", "Time", "TPopulation1Jan"], header)
-    kinds = dict(LocID=_integer, ParentID=_integer, Location=str, Variant=str, Time=_integer)
+    kinds = dict(LocID=_whole, ParentID=_whole, Location=str, Variant=str, Time=_integer)
     kinds |= dict(TPopulation1Jan=decimal, MedianAgePop=decimal)
     rows = (dict(zip(header, record, strict=False)) for record in data)
     return [
