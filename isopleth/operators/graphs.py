@@ -30,21 +30,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
     pass that finds at most ``edges_per_task`` edges left is the last.
     """
+
+    def to_stars(links: DataFrame, attempt: int) -> DataFrame:
+        hashed = links.select("a", "b", *(F.xxhash64(end, F.lit(attempt)) for end in ("a", "b")))
+        tie = partial(stars.local_stars, edges_at_once=edges_per_task)
+        return stage(hashed.mapInArrow(tie, links.schema), "stars")
+
     merges = []
     for attempt in count():
-        edges = stage(_simple(edges), "edges")
-        hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(attempt)) for end in ("a", "b")))
-        to_stars = partial(stars.local_stars, edges_at_once=edges_per_task)
+        edges = stage(_without_loops(edges), "edges")
         if edges.count() <= edges_per_task:
             break
-        edges = stage(hashed.mapInArrow(to_stars, edges.schema), "stars")
+        edges = to_stars(edges.distinct(), attempt)
         lowest = F.min(F.struct(F.xxhash64("b", F.lit(attempt)), "b"))["b"].alias("component")
         merges.append(edges.groupBy(F.col("a").alias("node")).agg(lowest))
         for end in ("a", "b"):
             edges = lookup_join(edges, merges[-1], end, "node").withColumn(end, F.col("component"))
 
-    remainder = hashed.coalesce(1).mapInArrow(to_stars, edges.schema)
-    labels = stage(remainder.toDF("node", "component"), "components")
+    labels = to_stars(edges.coalesce(1), attempt).toDF("node", "component")
     for merge in reversed(merges):
         onward = lookup_join(merge, labels.toDF("component", "final"), "component")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
@@ -130,7 +133,7 @@ def _combine(loads: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each link once, without loops."""
+def _without_loops(edges: DataFrame) -> DataFrame:
+    """The links between different nodes, with the smaller node first."""
     linked = edges.where(F.col("a") != F.col("b"))
-    return linked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return linked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
