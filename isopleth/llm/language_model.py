@@ -44,6 +44,8 @@ _BLOCK_BYTES = 2**23
 _MOST_PASSES = 4  # Each moves its share of the data, so its shuffle takes that share of the disk.
 _TABLES = ("vocabulary", "ngrams", "backoffs", "spread_contexts")
 _DOCUMENT = f"{KEY_SCHEMA}, doc_id long"
+_REPLY = "block long, shard long, answer binary"
+_SCORES = f"{_DOCUMENT}, n_tokens long, n_known long, base_score double, score double"
 _MEMBERS = f"docs array<struct<{_DOCUMENT}, training boolean, n_tokens long>>"
 
 
@@ -136,48 +138,45 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
     n_tokens = blocks.select(F.inline("docs")).agg(F.sum("n_tokens")).first()[0] or 0
     copies = max(1, round(n_tokens / (layout.n_shards * layout.shard_tokens)))
 
-    each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    own_copy = F.pmod(F.hash("block"), F.lit(copies))
+    def copied(table: DataFrame) -> DataFrame:
+        return table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
-    wanted = _map_rows(
-        blocks, partial(_want, layout=layout), "block long, bucket long, wanted binary"
-    )
-    requests = union_all(
-        [model.spread_contexts.withColumn("copy", each_copy), wanted.withColumn("copy", own_copy)]
-    )
-    requests = requests.repartition("bucket", "copy").sortWithinPartitions(
-        "bucket", "copy", "block"
-    )
-    contexts = settle(_map_rows(requests, _look_up, "shard long, copy int, spread binary"), "asked")
-    parts = [part.withColumn("copy", each_copy) for part in (model.ngrams, model.backoffs)]
+    def sent(step: Callable, content: str, **options) -> DataFrame:
+        schema = f"block long, shard long, {content} binary"
+        packets = _map_rows(blocks, partial(step, layout=layout, **options), schema)
+        return packets.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
 
-    answers, packet = [], "block long, shard long"
+    contexts = _fetch_contexts(sent(_want, "wanted"), copied(model.spread_contexts), layout)
+    parts, answers = [copied(model.ngrams), copied(model.backoffs), contexts], []
     for turn in range(passes := min(_MOST_PASSES, layout.n_shards // 16 + 1)):
-        ask = partial(_ask, layout=layout, turn=turn, passes=passes)
-        mail = _map_rows(blocks, ask, f"{packet}, question binary")
-        mail = mail.withColumn("copy", own_copy)
-        for part in [*parts, contexts]:
-            mail = mail.unionByName(part.where(f"shard % {passes} = {turn}"), True)
+        asked = (part.where(f"shard % {passes} = {turn}") for part in parts)
+        mail = union_all([sent(_ask, "question", turn=turn, passes=passes), *asked])
         mail = mail.repartition(-(-layout.n_shards * copies // passes), "shard", "copy")
-        mail = mail.sortWithinPartitions("shard", "copy", F.asc_nulls_first("block"))
         answer = partial(_answer, estimator=model.estimator)
-        answers.append(settle(_map_rows(mail, answer, f"{packet}, answer binary"), "answers"))
-
+        replies = _map_rows(mail.sortWithinPartitions("shard", "copy", "block"), answer, _REPLY)
+        answers.append(settle(replies, "answers"))
     discard(contexts)
-    scores, result = [], f"{
-        _DOCUMENT
-    }, n_tokens long, n_known long, base_score double, score double"
+
+    scores, add_up = [], partial(_add_up, layout=layout)
     for turn in range(passes := (passes + 1) // 2):
         returned = union_all([blocks, *answers]).where(f"pmod(xxhash64(block), {passes}) = {turn}")
         returned = returned.repartition("block").sortWithinPartitions("block", "shard")
-        scores.append(
-            settle(_map_rows(returned, partial(_add_up, layout=layout), result), "scores")
-        )
+        scores.append(settle(_map_rows(returned, add_up, _SCORES), "scores"))
     for table in (blocks, *answers):
         discard(table)
     return union_all(scores)
 
 
+def _fetch_contexts(wanted: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """The tallies that each shard needs. It asks for each once, however many blocks want it."""
+    wanted = wanted.repartition("shard", "copy").sortWithinPartitions("shard", "copy")
+    schema = "bucket long, shard long, copy int, wanted binary"
+    requests = union_all([stored, _map_rows(wanted, partial(_request, layout=layout), schema)])
+    requests = requests.repartition("bucket", "copy")
+    requests = requests.sortWithinPartitions("bucket", "copy", "shard")
+    return settle(_map_rows(requests, _look_up, "shard long, copy int, spread binary"), "fetched")
+
+
 def _tokenise(docs: DataFrame, training: Column) -> DataFrame:
     """Blocks of documents, each with its own ``words`` and its ``tokens`` as places among them."""
 
@@ -317,29 +316,39 @@ def _total(parts: Rows) -> Rows:
 
 
 def _want(blocks: Rows, layout: Layout) -> Rows:
-    """The spread contexts that each shard will be asked about, for the buckets that keep them."""
+    """The spread contexts that each block will ask each shard about."""
     for block in blocks:
         grams = _grams(block, layout)
         grams = grams.compress((layout.parts_of(grams[:, -2]) > 1) & (grams[:, -2] != 0), axis=0)
         contexts = np.concatenate(backoff.suffix_keys(grams[:, :-1]))
-        wanted = np.column_stack([contexts, np.tile(layout.shard_of(grams), layout.order - 1)])
-        wanted = wanted.take(arrays.distinct(wanted[:, 0] + (wanted[:, 1] << 32))[0], axis=0)
-        buckets = _places_by(layout.bucket_of(wanted[:, 0]))
-        sender = [block["block"]] * len(buckets)
-        yield {"block": sender, "bucket": list(buckets), "wanted": _packets(wanted, buckets)}
+        targets = np.tile(layout.shard_of(grams), layout.order - 1)
+        rows, _ = arrays.distinct(contexts + (targets << 32))
+        shards = _places_by(targets[rows])
+        sender = [block["block"]] * len(shards)
+        yield {"block": sender, "shard": list(shards), "wanted": _packets(contexts[rows], shards)}
+
+
+def _request(wishes: Rows, layout: Layout) -> Rows:
+    for (shard, copy), group in groupby(wishes, lambda row: (row["shard"], row["copy"])):
+        contexts = np.concatenate([unpack(row["wanted"], np.int64) for row in group])
+        contexts = contexts.take(arrays.distinct(contexts)[0])
+        buckets = _places_by(layout.bucket_of(contexts))
+        sender = {"shard": [shard] * len(buckets), "copy": [copy] * len(buckets)}
+        yield sender | {"bucket": list(buckets), "wanted": _packets(contexts, buckets)}
 
 
 def _look_up(requests: Rows) -> Rows:
-    """Send each shard the tallies that it needs. A bucket's own row comes before its requests."""
+    """A bucket's own row comes before the requests to it. Without one, it knows no context."""
     for (_, copy), (stored, *asking) in groupby(requests, lambda row: (row["bucket"], row["copy"])):
-        if stored["tallies"] and asking:
+        if stored["tallies"]:
             tallies = unpack(stored["tallies"], backoff.TALLY)
-            wanted = np.concatenate([unpack(row["wanted"], np.int64, 2) for row in asking])
-            wanted = wanted.take(arrays.distinct(wanted[:, 0] + (wanted[:, 1] << 32))[0], axis=0)
-            known, places = arrays.find(tallies["context"], wanted[:, 0])
-            shards = _places_by(wanted[known, 1])
-            found = _packets(tallies.take(places), shards)
-            yield {"shard": list(shards), "copy": [copy] * len(shards), "spread": found}
+            keys = np.ascontiguousarray(tallies["context"])
+            places = (arrays.find(keys, unpack(row["wanted"], np.int64))[1] for row in asking)
+            yield {
+                "shard": [row["shard"] for row in asking],
+                "copy": [copy] * len(asking),
+                "spread": [pack(tallies.take(found)) for found in places],
+            }
 
 
 def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
