@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 from typing import BinaryIO
 from zipfile import ZipFile
 
@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from isopleth.deliveries.decoding import CHUNK_BYTES, Chunk, Incomplete, require
 
 _UTF8 = "utf-8-sig"
-_RECORDS_BETWEEN_CHECKS = 32
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class Selection:
     wide: str | None = None
     needs_wide: bool = False
 
-    def locate(self, header: list[str]) -> Callable[[list[list[str]]], Chunk]:
+    def locate(self, header: list[str]) -> Callable[[pa.ListArray], Chunk]:
         """Check a header, and return the function that takes the columns out of its records."""
         require(self.needed, header, "no header")
         first = {name: place for place, name in reversed(list(enumerate(header)))}
@@ -79,26 +78,44 @@ def read_lines(content: bytes, selection: Selection, separator: str, end: str) -
     """
     encoding = "utf-16" if content[:2] in (b"\xff\xfe", b"\xfe\xff") else "latin-1"
     text = _checked_text(partial(io.BytesIO, content), encoding, end)
-    lines = (line.removesuffix(end).split(separator) for line in text)
-    header = next(lines, [])
+    header = text.readline().removesuffix(end).split(separator)
     take = selection.locate(header)
-    full = ((n, fields) for n, fields in enumerate(lines, 2) if len(fields) == len(header))
-    chunks = (zip(*chunk, strict=True) for chunk in _bounded(full, text))
-    return (take(rows) | {"line_no": pa.array(numbers, pa.int32())} for numbers, rows in chunks)
+
+    def chunks(done: int = 1) -> Iterator[Chunk]:
+        for block in _blocks(text):
+            lines = pc.split_pattern(_split(block.removesuffix(end), end), separator)
+            full = np.flatnonzero(lines.value_lengths().to_numpy() == len(header))
+            yield take(lines.take(full)) | {"line_no": pa.array(done + 1 + full, pa.int32())}
+            done += len(lines)
+
+    return chunks()
 
 
 def _csv_chunks(open_bytes: Callable[[], BinaryIO], selection: Selection) -> Iterator[Chunk]:
     csv.field_size_limit(2**31 - 1)
     text = _checked_text(open_bytes, _UTF8, "")
-    records = filter(None, csv.reader(text))
-    take = selection.locate(next(records, []))
+    following_lines = iter(text.readline, "")
+    take = selection.locate(next(filter(None, csv.reader(following_lines)), []))
+
+    def chunks(done: int = 0) -> Iterator[Chunk]:
+        for block in _blocks(text):
+            records = _csv_records(block, following_lines)
+            numbers = np.arange(done + 1, (done := done + len(records)) + 1)
+            yield take(records) | {"row_no": pa.array(numbers, pa.int32())}
 
-    def numbered(done: int = 0) -> Iterator[Chunk]:
-        for chunk in _bounded(records, text):
-            numbers = np.arange(done + 1, (done := done + len(chunk)) + 1)
-            yield take(chunk) | {"row_no": pa.array(numbers, pa.int32())}
+    return chunks()
 
-    return numbered()
+
+def _csv_records(block: str, following_lines: Iterator[str]) -> pa.ListArray:
+    """The records that start in a block. A quoted field may run on into the lines after it."""
+    if '"' not in block:
+        lines = _split(block.replace("\r", "\n"), "\n")
+        return pc.split_pattern(lines.filter(pc.not_equal(lines, "")), ",")
+    own_lines, records = io.StringIO(block, newline=""), []
+    parser = csv.reader(chain(own_lines, following_lines))
+    while own_lines.tell() < len(block):
+        records.append(next(parser))
+    return pa.array(list(filter(None, records)), pa.list_(pa.string()))
 
 
 def _checked_text(open_bytes: Callable[[], BinaryIO], encoding: str, end: str) -> io.TextIOWrapper:
@@ -109,23 +126,21 @@ def _checked_text(open_bytes: Callable[[], BinaryIO], encoding: str, end: str) -
     return io.TextIOWrapper(open_bytes(), encoding, newline=end)
 
 
-def _bounded(records: Iterator, text: io.TextIOWrapper) -> Iterator[list]:
-    """Gather records into lists that each stand for about a chunk of their text."""
-    chunk, limit = [], CHUNK_BYTES
-    while some := list(islice(records, _RECORDS_BETWEEN_CHECKS)):
-        chunk += some
-        if text.buffer.tell() >= limit:
-            yield chunk
-            chunk, limit = [], text.buffer.tell() + CHUNK_BYTES
-    if chunk:
-        yield chunk
+def _blocks(text: io.TextIOWrapper) -> Iterator[str]:
+    """Whole lines, about a chunk at a time."""
+    return iter(lambda: text.read(CHUNK_BYTES) + text.readline(), "")
+
+
+def _split(text: str, separator: str) -> pa.Array:
+    return pc.split_pattern(pa.array([text]), separator).values
 
 
-def _columns(records, header: list[str], places: dict[str, int], wide: list[int] | None) -> Chunk:
+def _columns(
+    records: pa.ListArray, header: list[str], places: dict[str, int], wide: list[int] | None
+) -> Chunk:
     """Empty and absent cells are null."""
-    table = pa.array(records, pa.list_(pa.string()))
-    cells = pc.if_else(pc.equal(table.values, ""), None, table.values)
-    offsets = table.offsets.to_numpy()[:, None]
+    cells = pc.if_else(pc.equal(records.values, ""), None, records.values)
+    offsets = records.offsets.to_numpy()[:, None]
 
     def take(columns: list[int]) -> pa.Array:
         wanted = offsets[:-1] + np.array(columns, int)

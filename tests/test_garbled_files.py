@@ -6,6 +6,7 @@ from zipfile import ZipFile
 
 import pytest
 
+from isopleth.deliveries import delimited
 from isopleth.deliveries.formats import data_rows, diagnoses
 from isopleth.deliveries.kinds import KINDS
 from tests import plain_readers
@@ -64,3 +65,23 @@ def test_every_garbled_container_gets_a_diagnosis(table, kind, content):
     decoded = KINDS[kind].decode(table("source_files", deliveries(kind, *contents)))
     statuses = [row[2] for row in listed(decoded) if row[2]]
     assert len(statuses) == len(contents) and {"ok", "damaged"} <= set(statuses)
+
+
+@pytest.mark.parametrize("block_size", [1, 7])
+def test_records_are_the_same_wherever_a_block_of_text_ends(monkeypatch, block_size):
+    monkeypatch.setattr(delimited, "CHUNK_BYTES", block_size)
+    random, second = Random(0), delimited.Selection({"b": "b"})
+
+    def cells(chunks, number):
+        return [pair for c in chunks for pair in zip(c[number].to_pylist(), c["b"].to_pylist())]
+
+    for _ in range(300):
+        text = "a,b\r\n" + "".join(random.choices([*'x,,"\r\n', "\r\n"], k=40))
+        records = plain_readers.records(text.encode())[1:]
+        expected = [(n, [*record, ""][1] or None) for n, record in enumerate(records, 1)]
+        assert cells(delimited.read_csv(text.encode(), second), "row_no") == expected
+        lines = enumerate((line.split(",") for line in text.split("\r\n")[1:]), 2)
+        expected = [(n, fields[1] or None) for n, fields in lines if len(fields) == 2]
+        assert cells(
+            delimited.read_lines(text.encode(), second, ",", "\r\n"), "line_no"
+        ) == expected
