@@ -18,8 +18,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import KEY, KEY_SCHEMA, arrow_schema, keyed, settle, spread
+from isopleth.llm import ngram_steps
+from isopleth.llm.frames import KEY_SCHEMA, arrow_schema, keyed, settle, spread
 from isopleth.llm.kernels import arrays, backoff
 from isopleth.llm.kernels.arrays import pack, unpack
 from isopleth.llm.kernels.backoff import Estimator, Layout
 from isopleth.llm.kernels.words import split_words
+from isopleth.llm.ngram_steps import Rows
 from isopleth.operators.ranking import ordinal_rank
 from isopleth.operators.reshape import union_all
 from isopleth.storage.folders import discard, staged_tables
 from isopleth.storage.tables import overwrite_table
 
-Rows = Iterator[dict]
-
 _END = 0  # In place of a word's hash, for the token that ends a text.
 _BLOCK_BYTES = 2**23
 _MOST_PASSES = 4  # Each moves its share of the data, so its shuffle takes that share of the disk.
@@ -95,9 +93,8 @@ def save(model: KatzModel, folder: str) -> None:
     for name in _TABLES:
         overwrite_table(getattr(model, name), folder, name)
     settings = json.dumps(asdict(model.estimator), default=np.ndarray.tolist)
-    overwrite_table(
-        model.ngrams.sparkSession.sql("SELECT ? AS json", [settings]), folder, "settings"
-    )
+    one_row = model.ngrams.sparkSession.sql("SELECT ? AS json", [settings])
+    overwrite_table(one_row, folder, "settings")
 
 
 def load(spark: SparkSession, folder: str) -> KatzModel:
@@ -118,16 +115,16 @@ def _fit(blocks: DataFrame, order: int, shard_tokens: int) -> tuple[KatzModel, D
     blocks = _encode(blocks, vocabulary, layout)
 
     table = "shard long, grams binary, counts binary"
-    packets = _map_rows(blocks, partial(_count_packets, layout=layout), table)
+    packets = _map_rows(blocks, ngram_steps.count, table, layout=layout)
     packets = packets.repartition(layout.n_shards, "shard").sortWithinPartitions("shard")
-    ngrams = _map_rows(packets, partial(_merge, layout=layout), f"{table}, spectrum array<long>")
+    ngrams = _map_rows(packets, ngram_steps.merge, f"{table}, spectrum array<long>", layout=layout)
     ngrams = settle(ngrams, "ngrams")
     estimator = Estimator(layout, _discounts(ngrams, layout))
 
-    weighed = "shard long, weights binary, partial array<struct<bucket: long, tallies: binary>>"
-    weighed = settle(_map_rows(ngrams, partial(_weigh, estimator=estimator), weighed), "tallies")
+    schema = "shard long, weights binary, partial array<struct<bucket: long, tallies: binary>>"
+    weighed = settle(_map_rows(ngrams, ngram_steps.weigh, schema, estimator=estimator), "tallies")
     parts = weighed.select(F.inline("partial")).repartition("bucket").sortWithinPartitions("bucket")
-    contexts = settle(_map_rows(parts, _total, "bucket long, tallies binary"), "contexts")
+    contexts = settle(_map_rows(parts, ngram_steps.total, "bucket long, tallies binary"), "spread")
     backoffs = settle(weighed.drop("partial"), "backoffs", replaces=[weighed])
     return KatzModel(estimator, vocabulary, ngrams.drop("spectrum"), backoffs, contexts), blocks
 
@@ -143,25 +140,26 @@ def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
 
     def sent(step: Callable, content: str, **options) -> DataFrame:
         schema = f"block long, shard long, {content} binary"
-        packets = _map_rows(blocks, partial(step, layout=layout, **options), schema)
+        packets = _map_rows(blocks, step, schema, layout=layout, **options)
         return packets.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
 
-    contexts = _fetch_contexts(sent(_want, "wanted"), copied(model.spread_contexts), layout)
+    wanted = sent(ngram_steps.want, "wanted")
+    contexts = _fetch_contexts(wanted, copied(model.spread_contexts), layout)
     parts, answers = [copied(model.ngrams), copied(model.backoffs), contexts], []
     for turn in range(passes := min(_MOST_PASSES, layout.n_shards // 16 + 1)):
         asked = (part.where(f"shard % {passes} = {turn}") for part in parts)
-        mail = union_all([sent(_ask, "question", turn=turn, passes=passes), *asked])
+        mail = union_all([sent(ngram_steps.ask, "question", turn=turn, passes=passes), *asked])
         mail = mail.repartition(-(-layout.n_shards * copies // passes), "shard", "copy")
-        answer = partial(_answer, estimator=model.estimator)
-        replies = _map_rows(mail.sortWithinPartitions("shard", "copy", "block"), answer, _REPLY)
+        mail = mail.sortWithinPartitions("shard", "copy", "block")
+        replies = _map_rows(mail, ngram_steps.answer, _REPLY, estimator=model.estimator)
         answers.append(settle(replies, "answers"))
     discard(contexts)
 
-    scores, add_up = [], partial(_add_up, layout=layout)
+    scores = []
     for turn in range(passes := (passes + 1) // 2):
-        returned = union_all([blocks, *answers]).where(f"pmod(xxhash64(block), {passes}) = {turn}")
-        returned = returned.repartition("block").sortWithinPartitions("block", "shard")
-        scores.append(settle(_map_rows(returned, add_up, _SCORES), "scores"))
+        own = union_all([blocks, *answers]).where(f"pmod(xxhash64(block), {passes}) = {turn}")
+        own = own.repartition("block").sortWithinPartitions("block", "shard")
+        scores.append(settle(_map_rows(own, ngram_steps.add_up, _SCORES, layout=layout), "scores"))
     for table in (blocks, *answers):
         discard(table)
     return union_all(scores)
@@ -171,10 +169,10 @@ def _fetch_contexts(wanted: DataFrame, stored: DataFrame, layout: Layout) -> Dat
     """The tallies that each shard needs. It asks for each once, however many blocks want it."""
     wanted = wanted.repartition("shard", "copy").sortWithinPartitions("shard", "copy")
     schema = "bucket long, shard long, copy int, wanted binary"
-    requests = union_all([stored, _map_rows(wanted, partial(_request, layout=layout), schema)])
-    requests = requests.repartition("bucket", "copy")
-    requests = requests.sortWithinPartitions("bucket", "copy", "shard")
-    return settle(_map_rows(requests, _look_up, "shard long, copy int, spread binary"), "fetched")
+    mail = union_all([stored, _map_rows(wanted, ngram_steps.request, schema, layout=layout)])
+    mail = mail.repartition("bucket", "copy").sortWithinPartitions("bucket", "copy", "shard")
+    fetched = _map_rows(mail, ngram_steps.look_up, "shard long, copy int, spread binary")
+    return settle(fetched, "fetched")
 
 
 def _tokenise(docs: DataFrame, training: Column) -> DataFrame:
@@ -248,167 +246,7 @@ def _discounts(ngrams: DataFrame, layout: Layout) -> list[list[float]]:
     return [backoff.good_turing(spectrum) for spectrum in spectra]
 
 
-def _grams(block: dict, layout: Layout) -> np.ndarray:
-    """The n-gram that ends in each token. A text's end token also pads the start of the next."""
-    tokens, history = unpack(block["tokens"], layout.id_type), layout.order - 1
-    lengths = block["docs"].field("n_tokens").to_numpy()
-    padded = np.insert(tokens, arrays.offsets_of(lengths)[:-1].repeat(history), layout.boundary)
-    starts = arrays.ranges(arrays.offsets_of(lengths + history)[:-1], lengths)
-    return np.column_stack([padded[n:].take(starts) for n in range(layout.order)])
-
-
-def _places_by(targets: np.ndarray) -> dict[int, np.ndarray]:
-    """For each target in ascending order, the places that have it."""
-    placed = np.sort(targets << 32 | np.arange(len(targets)))
-    heads = np.flatnonzero(arrays.run_heads(placed >> 32))
-    return dict(zip(placed[heads] >> 32, np.split(placed & 0xFFFFFFFF, heads)[1:], strict=True))
-
-
-def _packets(values: np.ndarray, places: dict[int, np.ndarray]) -> list[bytes]:
-    return [pack(values.take(rows, axis=0)) for rows in places.values()]
-
-
-def _by_shard(grams: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, dict]:
-    """The distinct n-grams, each token's number among them, and their numbers per shard."""
-    rows, numbers = arrays.distinct(backoff.suffix_keys(grams)[-1])
-    grams = grams.take(rows, axis=0)
-    return grams, numbers, _places_by(layout.shard_of(grams))
-
-
-def _count_packets(blocks: Rows, layout: Layout) -> Rows:
-    for block in blocks:
-        learnt = np.repeat(*(np.asarray(block["docs"].field(n)) for n in ("training", "n_tokens")))
-        grams, numbers, shards = _by_shard(_grams(block, layout).compress(learnt, axis=0), layout)
-        counts = _packets(np.bincount(numbers), shards)
-        yield {"shard": list(shards), "grams": _packets(grams, shards), "counts": counts}
-
-
-def _counts_of(row: dict, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(row["grams"], layout.id_type, layout.order), unpack(row["counts"], np.int64)
-
-
-def _merge(packets: Rows, layout: Layout) -> Rows:
-    for shard, group in groupby(packets, lambda row: row["shard"]):
-        grams, counts = map(np.concatenate, zip(*(_counts_of(row, layout) for row in group)))
-        rows, numbers = arrays.distinct(backoff.suffix_keys(grams)[-1])
-        counts = np.bincount(numbers, counts).astype(np.int64)
-        # Any order would do, but this one compresses well.
-        order = np.argsort(grams[rows, -2].astype(np.uint64) << np.uint64(32) | grams[rows, -1])
-        grams, counts = grams.take(rows[order], axis=0), counts[order]
-        bins = backoff.RELIABLE_ABOVE + 2
-        rare = (level.counts[level.counts < bins] for level in backoff.levels(grams, counts))
-        spectrum = np.concatenate([np.bincount(level, minlength=bins) for level in rare])
-        yield dict(shard=[shard], grams=[pack(grams)], counts=[pack(counts)], spectrum=[spectrum])
-
-
-def _weigh(shards: Rows, estimator: Estimator) -> Rows:
-    for row in shards:
-        weights, tallies = estimator.weigh(*_counts_of(row, estimator.layout))
-        buckets = _places_by(estimator.layout.bucket_of(tallies["context"]))
-        unfinished = list(zip(buckets, _packets(tallies, buckets), strict=True))
-        yield {"shard": [row["shard"]], "weights": [pack(weights)], "partial": [unfinished]}
-
-
-def _total(parts: Rows) -> Rows:
-    for bucket, group in groupby(parts, lambda row: row["bucket"]):
-        tallies = np.concatenate([unpack(row["tallies"], backoff.TALLY) for row in group])
-        yield {"bucket": [bucket], "tallies": [pack(backoff.add_tallies(tallies))]}
-
-
-def _want(blocks: Rows, layout: Layout) -> Rows:
-    """The spread contexts that each block will ask each shard about."""
-    for block in blocks:
-        grams = _grams(block, layout)
-        grams = grams.compress((layout.parts_of(grams[:, -2]) > 1) & (grams[:, -2] != 0), axis=0)
-        contexts = np.concatenate(backoff.suffix_keys(grams[:, :-1]))
-        targets = np.tile(layout.shard_of(grams), layout.order - 1)
-        rows, _ = arrays.distinct(contexts + (targets << 32))
-        shards = _places_by(targets[rows])
-        sender = [block["block"]] * len(shards)
-        yield {"block": sender, "shard": list(shards), "wanted": _packets(contexts[rows], shards)}
-
-
-def _request(wishes: Rows, layout: Layout) -> Rows:
-    for (shard, copy), group in groupby(wishes, lambda row: (row["shard"], row["copy"])):
-        contexts = np.concatenate([unpack(row["wanted"], np.int64) for row in group])
-        contexts = contexts.take(arrays.distinct(contexts)[0])
-        buckets = _places_by(layout.bucket_of(contexts))
-        sender = {"shard": [shard] * len(buckets), "copy": [copy] * len(buckets)}
-        yield sender | {"bucket": list(buckets), "wanted": _packets(contexts, buckets)}
-
-
-def _look_up(requests: Rows) -> Rows:
-    """A bucket's own row comes before the requests to it. Without one, it knows no context."""
-    for (_, copy), (stored, *asking) in groupby(requests, lambda row: (row["bucket"], row["copy"])):
-        if stored["tallies"]:
-            tallies = unpack(stored["tallies"], backoff.TALLY)
-            keys = np.ascontiguousarray(tallies["context"])
-            places = (arrays.find(keys, unpack(row["wanted"], np.int64))[1] for row in asking)
-            yield {
-                "shard": [row["shard"] for row in asking],
-                "copy": [copy] * len(asking),
-                "spread": [pack(tallies.take(found)) for found in places],
-            }
-
-
-def _ask(blocks: Rows, layout: Layout, turn: int, passes: int) -> Rows:
-    for block in blocks:
-        grams = _grams(block, layout)
-        in_turn = (np.arange(layout.n_shards) % passes == turn).take(layout.shard_of(grams))
-        grams, _, shards = _by_shard(grams.compress(in_turn, axis=0), layout)
-        sender = [block["block"]] * len(shards)
-        yield {"block": sender, "shard": list(shards), "question": _packets(grams, shards)}
-
-
-def _answer(mail: Rows, estimator: Estimator) -> Rows:
-    """Each shard's parts arrive first, and then its questions, which are answered in bulk."""
-    layout = estimator.layout
-    for _, rows in groupby(mail, lambda row: (row["shard"], row["copy"])):
-        parts = []
-        while (row := next(rows, None)) and row["block"] is None:
-            parts.append(row)
-        shard, number = row and _open_shard(parts, estimator), row and row["shard"]
-        while row:
-            asked, size = {}, 0
-            while row and size < layout.shard_tokens:
-                asked[row["block"]] = grams = unpack(row["question"], layout.id_type, layout.order)
-                row, size = next(rows, None), size + len(grams)
-            logs = np.log10(shard.probabilities(np.concatenate(list(asked.values()))))
-            answers = np.split(logs.astype(np.float32), np.cumsum([*map(len, asked.values())])[:-1])
-            yield dict(block=[*asked], shard=[number] * len(asked), answer=[*map(pack, answers)])
-
-
-def _open_shard(parts: list[dict], estimator: Estimator) -> backoff.Shard:
-    def gather(name: str, dtype: np.dtype, *shape: int) -> np.ndarray:
-        found = [unpack(row[name], dtype, *shape) for row in parts if row[name]]
-        return np.concatenate([np.zeros((0, *shape), dtype), *found])
-
-    grams = gather("grams", estimator.layout.id_type, estimator.layout.order)
-    counts, weights = gather("counts", np.int64), gather("weights", np.float32)
-    return backoff.Shard(estimator, grams, counts, weights, gather("spread", backoff.TALLY))
-
-
-def _add_up(returned: Rows, layout: Layout) -> Rows:
-    outcomes = layout.n_tokens + int(layout.words.sum()) + 1
-    for _, (block, *answers) in groupby(returned, lambda row: row["block"]):
-        grams, numbers, shards = _by_shard(_grams(block, layout), layout)
-        logs = np.empty(len(grams))
-        for rows, row in zip(shards.values(), answers, strict=True):
-            logs[rows] = unpack(row["answer"], np.float32)
-        counts = layout.count_of(grams[:, -1])
-        terms = {
-            "n_known": np.sign(counts),
-            "base_score": np.log10((counts + 1) / outcomes),
-            "score": logs,
-        }
-        members = {name: block["docs"].field(name) for name in (*KEY, "doc_id", "n_tokens")}
-        starts = arrays.offsets_of(members["n_tokens"].to_numpy())[:-1]
-        yield members | {
-            name: np.add.reduceat(t.take(numbers), starts) for name, t in terms.items()
-        }
-
-
-def _map_rows(df: DataFrame, step: Callable[[Rows], Rows], schema: str) -> DataFrame:
+def _map_rows(df: DataFrame, step: Callable[..., Rows], schema: str, **options) -> DataFrame:
     """Run a step over a table of few, large rows. It gets rows, and yields lists of columns."""
     fields = arrow_schema(schema)
 
@@ -421,6 +259,6 @@ def _map_rows(df: DataFrame, step: Callable[[Rows], Rows], schema: str) -> DataF
             for batch in batches
             for n in range(len(batch))
         )
-        return (pa.record_batch(made, schema=fields) for made in step(rows))
+        return (pa.record_batch(made, schema=fields) for made in step(rows, **options))
 
     return df.mapInArrow(run, schema)
