@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, fresh_name, keyed, settle, spread
+from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, fresh_name, keyed, settle, spread, without
 from isopleth.llm.kernels import arrays
 from isopleth.llm.kernels.fm_index import FMIndex
 from isopleth.llm.kernels.words import ALPHANUMERIC, split_words
@@ -109,7 +109,7 @@ def mark_overlap(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that are not contaminated, unchanged."""
     contaminated = find_overlap(docs, benchmark, **options).where("contaminated").select(*KEY)
-    return attach(docs, settle(contaminated, "contaminated"), "left_anti")
+    return without(docs, settle(contaminated, "contaminated"))
 
 
 def cut_overlap(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

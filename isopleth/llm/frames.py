@@ -20,6 +20,7 @@ KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id long, key_hash long"
 LAST_ID = 2**63 - 1
 
+_MOST_BROADCAST_KEYS = 1_000_000
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -63,6 +64,17 @@ def attach(
     return joined.drop(*ours.values(), *theirs.values())
 
 
+def without(docs: DataFrame, unwanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows whose key is not in a settled table.
+
+    The keys are counted. Up to a million are broadcast, which leaves all texts where they are, and
+    more are joined by a shuffle.
+    """
+    keys = unwanted.select(*KEY, *also)
+    few = keys.count() <= _MOST_BROADCAST_KEYS
+    return attach(docs, F.broadcast(keys) if few else keys, "left_anti", also)
+
+
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same name."""
     holder = fresh_name()

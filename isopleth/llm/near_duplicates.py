@@ -87,7 +87,7 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row of each component of ``group_near_copies``: that of the smallest id."""
     rows = group_near_copies(docs, **options).groupBy(*KEY, "is_first").count()
     exceptions = settle(rows.where(~F.col("is_first") | (F.col("count") > 1)), "copies")
-    single = attach(docs, exceptions.select(*KEY), "left_anti")
+    single = frames.without(docs, exceptions)
     repeated = settle(exceptions.where("is_first").select(*KEY), "repeated")
 
     turn = frames.fresh_name()

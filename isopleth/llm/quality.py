@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import KEY, attach, keyed, settle, spread
+from isopleth.llm.frames import KEY, keyed, settle, spread, without
 from isopleth.operators.joins import null_safe_join
 
 GROUP = ["lang", "source"]
@@ -160,7 +160,7 @@ def judge(
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``judge`` keeps, unchanged."""
     rejected = judge(docs, **options).where(~F.col("kept")).select(*KEY, *GROUP)
-    return attach(docs, settle(rejected.distinct(), "rejected"), "left_anti", also=GROUP)
+    return without(docs, settle(rejected.distinct(), "rejected"), also=GROUP)
 
 
 def _quartiles(sketches: DataFrame, by: list[str], name: str) -> DataFrame:
