@@ -92,18 +92,24 @@ def _search_patterns(names: DataFrame, patterns: DataFrame, max_inline: int) ->
 
 
 def _search_in_blocks(names: DataFrame, patterns: DataFrame, block_size: int) -> DataFrame:
-    """Send each name to every block of patterns, for dimensions with too many to inline."""
+    """Send each name to every block of patterns, for dimensions with too many to inline.
+
+    Blocks are few, so each is copied into many lanes, over which the names are spread.
+    """
+    lanes = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_count = patterns.count() // block_size + 1
     blocks = patterns.groupBy(F.pmod(F.hash("iso3"), F.lit(block_count)).alias("_block")).agg(
         F.collect_list(F.struct(*patterns.columns)).alias("_patterns")
     )
+    blocks = blocks.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     visits = (
         drop_missing(names.select("_name"), "_name")
         .distinct()
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+        .withColumn("_lane", F.pmod(F.hash("_name"), F.lit(lanes)))
     )
     found = (
-        lookup_join(visits, blocks, "_block", how="inner")
+        lookup_join(visits, blocks, ["_block", "_lane"], how="inner")
         .select("_name", F.explode(_matching_codes(F.col("_patterns"))).alias("iso3"))
         .groupBy("_name")
         .agg(F.count("*").alias("_found"), F.min("iso3").alias("_found_code"))
