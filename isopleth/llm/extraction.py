@@ -35,7 +35,7 @@ from isopleth.operators.joins import null_safe_join
 Batches = Iterator[pa.RecordBatch]
 Page = tuple[markup.Block, ...]
 
-_COVERED_SHARE = 0.8  # Of a block's tokens, so that a date or counter in it changes nothing.
+_COVERED_SHARE = 0.8  # Of a block's words, so that a date or counter in it changes nothing.
 _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.7, 5
 # In choosing the heart of a page, what text counts for if it is repeated, or under a main heading.
 _REPEATED_WEIGHT, _TITLED_WEIGHT = 0.25, 8
@@ -96,11 +96,11 @@ def _extract(batches: Batches, min_tokens: int, min_pages: int, size: int) -> Ba
 
 def _cover(shards: np.ndarray, pages: tuple[Page, ...], length: int, min_pages: int) -> list[list]:
     """For all blocks in order, whether each is covered by repeated and by site-wide substrings."""
-    streams = [f"{block.tags} {block.text}" for page in pages for block in page]
+    streams = [part for page in pages for block in page for part in (block.tags, block.text)]
     if not streams:
         return [[], []]
     tokens = split_words(pa.array(streams, pa.string()))
-    page_of = np.repeat(arrays.owners_of(list(map(len, pages))), tokens.counts)
+    page_of = np.repeat(arrays.owners_of([2 * len(page) for page in pages]), tokens.counts)
     text = np.append(arrays.distinct(tokens.hashes().view(np.int64) ^ shards[page_of])[1] + 1, 0)
     suffixes = doubling_sort(text := text.astype(np.int32))
 
@@ -117,8 +117,8 @@ def _cover(shards: np.ndarray, pages: tuple[Page, ...], length: int, min_pages:
     for needed in (min_pages, most[page_of[starts]]):
         frequent = starts[seen_on >= needed]
         covered = arrays.covered(len(page_of), frequent, frequent + length)
-        per_block = np.add.reduceat(covered, arrays.offsets_of(tokens.counts)[:-1], dtype=np.int64)
-        verdicts.append((per_block >= _COVERED_SHARE * tokens.counts).tolist())
+        per_part = np.diff(arrays.offsets_of(covered)[arrays.offsets_of(tokens.counts)])
+        verdicts.append((per_part >= _COVERED_SHARE * tokens.counts)[1::2].tolist())
     return verdicts
 
 

@@ -68,6 +68,14 @@ def test_a_site_wide_line_leaves_the_article_but_a_much_copied_story_stays(table
     assert_rows(found, [*enumerate(texts), *enumerate([story] * 9)])
 
 
+def test_a_short_title_is_not_lost_in_the_tags_before_it(table):
+    rows = [
+        (n, "//a.example", "<div>" * 20 + f"<article><h1>T{n}</h1>x{n} y{n} z") for n in range(9)
+    ]
+    found = extract_main_text(table(PAGES, rows)).select("text")
+    assert_rows(found, [(f"T{n}\nx{n} y{n} z",) for n in range(9)])
+
+
 def test_odd_rows_and_broken_markup(table):
     long = prose(Random(0), 200_000)
     cases = {
