@@ -1,34 +1,35 @@
 """Extracting the main text of web pages, by finding what the pages of a host repeat.
 
-The pages of a host are brought together and their tokens concatenated. In the suffix array of that
-stream, long substrings that occur more than once lie side by side, so one scan tells on how many
-distinct pages each occurs. Blocks that such substrings cover are boilerplate; unique runs are kept.
+Distinct pages are dealt into shards and their tokens concatenated. In the suffix array of such a
+stream, equal windows of tokens lie side by side, so one scan tells on how many pages each occurs.
+The counts of all shards are summed by a hash of host and window, and sent back. Every page is thus
+judged against its whole host, though no task holds one. Blocks that repeated windows cover are
+boilerplate; unique runs are kept.
 
 Repetition alone cannot see a reader's comment or a fresh advert, and would cut a paragraph that two
 articles share. So markup is heeded too: declared furniture goes, unique runs stay only around the
 container that has the most of them, and in that container a block is boilerplate only if most of
 the host's pages have it.
-
-A large host is dealt at random into shards of a few hundred pages, each with its own suffix
-array. A template shows in every one of them, and no task holds more than one.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import settle
+from isopleth.llm.frames import settle, settled, spread
 from isopleth.llm.kernels import arrays, markup
 from isopleth.llm.kernels.suffixes import doubling_sort, permuted_lcp
-from isopleth.llm.kernels.words import split_words
+from isopleth.llm.kernels.words import chain, split_words
 from isopleth.llm.urls import host_of
 from isopleth.operators.joins import null_safe_join
 
@@ -40,6 +41,21 @@ _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.7, 5
 # In choosing the heart of a page, what text counts for if it is repeated, or under a main heading.
 _REPEATED_WEIGHT, _TITLED_WEIGHT = 0.25, 8
 
+_WAVE_SHARE, _LEAST_WAVE_SHARDS = 0.25, 4
+# Every shard sends a packet to every bucket, so many shards share fewer buckets.
+_SHARDS_PER_BUCKET, _FEW_BUCKETS = 8, 64
+_PACKETS = "shard long, bucket long, hashes binary, counts binary"
+
+
+class _Windows(NamedTuple):
+    """The tokens of a shard's pages end to end, and the windows that lie within one page."""
+
+    tokens: np.ndarray  # Hashes, which differ from host to host.
+    counts: np.ndarray  # How many tokens each block has in its tags, and then in its text.
+    starts: np.ndarray
+    pages: np.ndarray
+    hashes: np.ndarray
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -54,72 +70,186 @@ def extract_main_text(
     distinct pages; the last column counts what was removed with such cover. Pages with the same
     blocks count once and get the same text. A null or empty page gives an empty text, and pages
     without a host are treated as one more host. Blocks are joined by one line feed.
+    ``shard_pages`` and ``shard_bytes`` size the work of a task and do not change the result.
     """
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    fullness = F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / shard_pages
-    parts = F.ceil(F.greatest(*fullness))
-    large = settle(hosted.groupBy("host").agg(parts.alias("parts")).where("parts > 1"), "hosts")
-    extract = partial(_extract, min_tokens=min_tokens, min_pages=min_pages, size=shard_bytes)
+    host, key = F.xxhash64(host_of("url")).alias("host"), F.xxhash64("html").alias("key")
+    hosted = pages.select("page_id", "url", "html", host, key)
+    covers = [
+        _covers(spread(hosted.where(wave)), min_tokens, min_pages, shard_pages, shard_bytes)
+        for wave in _waves(hosted, shard_bytes)
+    ]
     schema = hosted.select("page_id", "url").schema.toDDL()
+    extract = partial(_extract, size=shard_bytes)
     return (
-        null_safe_join(hosted, large, "host", how="left")
-        .select("page_id", "url", "html", _shard().alias("shard"))
-        .repartition("shard")
-        .sortWithinPartitions("shard")
+        null_safe_join(spread(hosted), reduce(DataFrame.union, covers), ["host", "key"], how="left")
+        .select("page_id", "url", "html", "cover")
         .mapInArrow(extract, f"{schema}, text string, n_boilerplate_chars long")
         .selectExpr("page_id", "url", "text", "bigint(length(text)) n_chars", "n_boilerplate_chars")
     )
 
 
-def _shard() -> Column:
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
-    return F.xxhash64("host", part)
+def _waves(hosted: DataFrame, shard_bytes: int) -> list[Column]:
+    """Conditions that divide the hosts into sets to be counted one after another.
+
+    The hashes of all windows outweigh the pages, so only those of one wave are on disk at a time.
+    No host is divided. One that fills half a wave gets its own, and there are at most seven such.
+    """
+    sizes = settle(hosted.groupBy("host").agg(F.sum(F.octet_length("html")).alias("size")), "hosts")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    wave_bytes = max(_WAVE_SHARE * total, _LEAST_WAVE_SHARDS * shard_bytes)
+    if total <= wave_bytes:
+        return [F.lit(True)]
+    large, host = dict(sizes.where(F.col("size") > wave_bytes / 2).collect()), F.col("host")
+    shared = max(math.ceil((total - sum(large.values())) / wave_bytes), 1)
+    others = [~host.isin(list(large)) & (F.pmod(host, shared) == n) for n in range(shared)]
+    return [*(host == one for one in large), *others]
+
+
+@settled
+def _covers(
+    hosted: DataFrame, length: int, min_pages: int, shard_pages: int, shard_bytes: int
+) -> DataFrame:
+    """For each ``host`` and ``key``, the ``cover`` of the page's blocks."""
+    parsed = hosted.select("host", "key", "html").mapInArrow(
+        partial(_parse, size=shard_bytes), "host long, key long, form long, parts array<string>"
+    )
+    parsed = settle(parsed, "parsed")
+    forms = settle(parsed.select("host", "key", "form").distinct(), "forms")
+    distinct = parsed.drop("key").dropDuplicates(["host", "form"])
+    distinct = distinct.withColumn("size", F.octet_length(F.concat_ws(" ", "parts")))
+    distinct = settle(distinct, "pages", replaces=[parsed])
+
+    count, size = distinct.agg(F.count("*"), F.sum("size")).first()
+    shards = math.ceil(max(count / shard_pages, (size or 0) / shard_bytes, 1))
+    buckets = max(math.ceil(shards / _SHARDS_PER_BUCKET), min(shards, _FEW_BUCKETS))
+    dealt = distinct.drop("size").withColumn("shard", F.pmod(F.xxhash64("host", "form"), shards))
+    count_windows = partial(_count_windows, length=length, buckets=buckets)
+    counts = _grouped(dealt, "shard").mapInArrow(count_windows, _PACKETS)
+    sum_counts = partial(_sum_counts, least=min(min_pages, _SITE_WIDE_PAGES))
+    totals = settle(_grouped(counts, "bucket").mapInArrow(sum_counts, _PACKETS), "totals")
+
+    hosts = settle(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    together = null_safe_join(dealt, hosts, "host").unionByName(totals, allowMissingColumns=True)
+    cover = partial(_cover, length=length, min_pages=min_pages)
+    covers = _grouped(together, "shard").mapInArrow(cover, "host long, form long, cover binary")
+    return null_safe_join(forms, covers, ["host", "form"]).select("host", "key", "cover")
+
 
+def _grouped(df: DataFrame, key: str) -> DataFrame:
+    return df.repartition(key).sortWithinPartitions(key)
 
-def _extract(batches: Batches, min_tokens: int, min_pages: int, size: int) -> Batches:
-    # Small hosts share a suffix array. Only masses of one repeated row can overfill a shard.
-    for batch in arrays.whole_groups(batches, "shard", rows=100, max_bytes=8 * size):
-        numbers: dict[tuple[int, Page], int] = {}
-        of_row = [
-            numbers.setdefault((shard, tuple(markup.split_blocks(html))), len(numbers))
-            for shard, html in zip(*batch.select(["shard", "html"]).to_pydict().values())
-        ]
-        shards, pages = zip(*numbers, strict=True)
-        cover = zip(*_cover(np.array(shards), pages, min_tokens, min_pages), strict=True)
-        texts, removed = zip(*(_choose(page, list(islice(cover, len(page)))) for page in pages))
+
+def _parse(batches: Batches, size: int) -> Batches:
+    """Each page's ``form``, a hash of its blocks, and their tags and texts in turn as ``parts``."""
+    for batch in arrays.shards(batches, "html", size):
+        pages = [markup.split_blocks(html) for html in batch["html"].to_pylist()]
+        forms = b"".join(blake2b(repr(page).encode(), digest_size=8).digest() for page in pages)
+        parts = [[part for block in page for part in (block.tags, block.text)] for page in pages]
         yield (
-            batch.select(["page_id", "url"])
-            .append_column("text", pa.array(texts, pa.string()).take(of_row))
-            .append_column("n_boilerplate_chars", pa.array(removed, pa.int64()).take(of_row))
+            batch.select(["host", "key"])
+            .append_column("form", pa.array(np.frombuffer(forms, np.int64)))
+            .append_column("parts", pa.array(parts, pa.list_(pa.string())))
         )
 
 
-def _cover(shards: np.ndarray, pages: tuple[Page, ...], length: int, min_pages: int) -> list[list]:
-    """For all blocks in order, whether each is covered by repeated and by site-wide substrings."""
-    streams = [part for page in pages for block in page for part in (block.tags, block.text)]
-    if not streams:
-        return [[], []]
-    tokens = split_words(pa.array(streams, pa.string()))
-    page_of = np.repeat(arrays.owners_of([2 * len(page) for page in pages]), tokens.counts)
-    text = np.append(arrays.distinct(tokens.hashes().view(np.int64) ^ shards[page_of])[1] + 1, 0)
-    suffixes = doubling_sort(text := text.astype(np.int32))
-
-    group_of = np.empty(len(text), np.int64)
-    group_of[suffixes] = np.cumsum(permuted_lcp(text, suffixes)[suffixes] < length)
+def _windows(pages: pa.RecordBatch, length: int) -> _Windows:
+    parts, parts_per_page = arrays.items_of(pages["parts"])
+    words = split_words(parts)
+    page_of = np.repeat(arrays.owners_of(parts_per_page), words.counts)
+    tokens = words.hashes() ^ pages["host"].to_numpy().view(np.uint64)[page_of]
     last_pages = page_of[length - 1 :]
     starts = np.flatnonzero(page_of[: len(last_pages)] == last_pages)
-    sightings = np.sort(group_of[starts] << 32 | page_of[starts])
-    seen_on = np.bincount(sightings[arrays.run_heads(sightings)] >> 32)[group_of[starts]]
-
-    shard_of = arrays.distinct(shards)[1]
-    most = np.maximum(_SITE_WIDE_SHARE * np.bincount(shard_of)[shard_of], _SITE_WIDE_PAGES)
-    verdicts = []
-    for needed in (min_pages, most[page_of[starts]]):
-        frequent = starts[seen_on >= needed]
-        covered = arrays.covered(len(page_of), frequent, frequent + length)
-        per_part = np.diff(arrays.offsets_of(covered)[arrays.offsets_of(tokens.counts)])
-        verdicts.append((per_part >= _COVERED_SHARE * tokens.counts)[1::2].tolist())
-    return verdicts
+    hashes = reduce(chain, (tokens[n : n + len(last_pages)] for n in range(length))).view(np.int64)
+    return _Windows(tokens.view(np.int64), words.counts, starts, page_of[starts], hashes[starts])
+
+
+def _count_windows(batches: Batches, length: int, buckets: int) -> Batches:
+    """On how many of a shard's pages each window is, in one packet for each bucket of hashes."""
+    for batch in arrays.whole_groups(batches, "shard"):
+        windows = _windows(batch, length)
+        if not len(windows.starts):
+            continue
+        text = np.append(arrays.distinct(windows.tokens)[1] + 1, 0).astype(np.int32)
+        suffixes = doubling_sort(text)
+        group_of = np.empty(len(text), np.int64)
+        group_of[suffixes] = np.cumsum(permuted_lcp(text, suffixes)[suffixes] < length)
+        groups = group_of[windows.starts]
+        sightings = np.sort(groups << 32 | windows.pages)
+        seen_on = np.bincount(sightings[arrays.run_heads(sightings)] >> 32)
+
+        hashes = np.empty(len(seen_on), np.int64)
+        hashes[groups] = windows.hashes
+        order, hashes = arrays.sort_hashes(hashes[seen_on > 0])
+        shard_of = np.full(len(hashes), batch["shard"][0].as_py())
+        bucket_of = ((hashes >> 32) + 2**31) * buckets >> 32
+        yield _packets(shard_of, bucket_of, hashes, seen_on[seen_on > 0][order])
+
+
+def _sum_counts(batches: Batches, least: int) -> Batches:
+    """Answer each packet with the totals of its windows that are on ``least`` pages or more."""
+    for batch in arrays.whole_groups(batches, "bucket"):
+        hashes, counts, packet_of = _contents(batch)
+        numbers = arrays.distinct(hashes)[1]
+        totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+        if len(found := np.flatnonzero(totals >= least)):
+            senders = (batch[name].to_numpy()[packet_of[found]] for name in ("shard", "bucket"))
+            yield _packets(*senders, hashes[found], totals[found])
+
+
+def _packets(
+    shard_of: np.ndarray, bucket_of: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each run of windows with the same shard and bucket."""
+    heads = np.flatnonzero(arrays.run_heads(shard_of, bucket_of))
+    packed = {
+        name: pa.array(map(arrays.pack, np.split(values, heads[1:])), pa.binary())
+        for name, values in (("hashes", hashes), ("counts", counts))
+    }
+    return pa.record_batch({"shard": shard_of[heads], "bucket": bucket_of[heads], **packed})
+
+
+def _contents(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and counts of all packets end to end, and the packet that each came from."""
+    hashes, counts = (
+        [arrays.unpack(cell, np.int64) for cell in packets[name].to_pylist()]
+        or [np.empty(0, np.int64)]
+        for name in ("hashes", "counts")
+    )
+    return np.concatenate(hashes), np.concatenate(counts), arrays.owners_of(list(map(len, hashes)))
+
+
+def _cover(batches: Batches, length: int, min_pages: int) -> Batches:
+    """For each block of each page, whether it is covered by repeated and by site-wide windows."""
+    for batch in arrays.whole_groups(batches, "shard"):
+        pages, packets = (batch.filter(batch[name].is_valid()) for name in ("form", "bucket"))
+        windows = _windows(pages, length)
+        hashes, totals, _ = _contents(packets)
+        order, hashes = arrays.sort_hashes(hashes)
+        found, places = arrays.find(hashes, windows.hashes)
+        starts, seen_on = windows.starts[found], totals[order[places]]
+
+        most = np.maximum(_SITE_WIDE_SHARE * pages["host_pages"].to_numpy(), _SITE_WIDE_PAGES)
+        verdicts = []
+        for needed in (min_pages, most[windows.pages[found]]):
+            frequent = starts[seen_on >= needed]
+            covered = arrays.covered(len(windows.tokens), frequent, frequent + length)
+            per_part = np.diff(arrays.offsets_of(covered)[arrays.offsets_of(windows.counts)])
+            verdicts.append((per_part >= _COVERED_SHARE * windows.counts)[1::2])
+        offsets = arrays.offsets_of(arrays.items_of(pages["parts"])[1] // 2)
+        cover = arrays.binary_column(np.column_stack(verdicts), offsets)
+        yield pages.select(["host", "form"]).append_column("cover", cover)
+
+
+def _extract(batches: Batches, size: int) -> Batches:
+    for batch in arrays.shards(batches, "html", size):
+        pages = (tuple(markup.split_blocks(html)) for html in batch["html"].to_pylist())
+        covers = (list(zip(flags[::2], flags[1::2])) for flags in batch["cover"].to_pylist())
+        texts, removed = zip(*map(_choose, pages, covers))
+        yield (
+            batch.select(["page_id", "url"])
+            .append_column("text", pa.array(texts, pa.string()))
+            .append_column("n_boilerplate_chars", pa.array(removed, pa.int64()))
+        )
 
 
 def _choose(page: Page, cover: list[tuple[bool, bool]]) -> tuple[str, int]:

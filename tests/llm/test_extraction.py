@@ -68,6 +68,31 @@ def test_a_site_wide_line_leaves_the_article_but_a_much_copied_story_stays(table
     assert_rows(found, [*enumerate(texts), *enumerate([story] * 9)])
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_pages": 2}, {"shard_bytes": 500}])
+def test_repeats_are_counted_over_the_whole_host_whatever_the_shards(table, sizes):
+    random = Random(0)
+    advert, plea, lead = (prose(random, 12) for _ in range(3))
+    rows, expected = [], []
+
+    def add(host, html, text, removed):
+        expected.append((len(rows), text, removed))
+        rows.append((len(rows), f"//{host}.example/{len(rows)}", html))
+
+    for n in range(30):
+        text, rare = prose(random, 40), advert * (n < 2)
+        add("rare", f"<div>{rare}</div><div><p>{text}</div>", text, len(rare))
+        add("wide", f"<article><p>{text}<p>{plea}", text, len(plea))
+    # Neither another host nor a page with the same blocks makes a text a repeat.
+    add("other", f"<div>{advert}</div><div><p>{text}</div>", f"{advert}\n{text}", 0)
+    text = prose(random, 40)
+    for n in range(20):
+        twin = f"<!-- {n // 2} --><div>{lead}</div><div><p>{text}</div>"
+        add("wide", twin, f"{lead}\n{text}", 0)
+    add("blank", None, "", 0)
+    found = extract_main_text(table(PAGES, rows), **sizes)
+    assert_rows(found.select("page_id", "text", "n_boilerplate_chars"), expected)
+
+
 def test_a_short_title_is_not_lost_in_the_tags_before_it(table):
     rows = [
         (n, "//a.example", "<div>" * 20 + f"<article><h1>T{n}</h1>x{n} y{n} z") for n in range(9)
