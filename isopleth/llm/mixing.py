@@ -7,7 +7,8 @@ the released block with the earliest deadline meets all deadlines, so after any
 source is less than one block away from ``w * t``.
 
 Weights are whole-number shares, so the schedule repeats after as many slots as the shares add up
-to. One such period is worked out, and every document finds its slot in it by arithmetic and a join.
+to. It is worked out to the end of that period or of the mix, whichever comes first, and every
+document finds its slot in it by arithmetic and a join.
 Everything here is built from Spark's own functions.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from isopleth.operators.joins import null_safe_join
 
 MAX_PERIOD = 100_000
 
+_FRAME = 62  # Slots that are given out together, as the bits of one number.
+_FRAMES_PER_LEG = 1024
+
 
 def mix_sources(
     docs: DataFrame,
@@ -62,15 +67,14 @@ def mix_sources(
     shares = settle(shares, "shares")
 
     period, corpus_size = (n or 1 for n in shares.agg(F.sum("share"), F.sum("length")).first())
-    if period > MAX_PERIOD:
+    if weights is not None and period > MAX_PERIOD:
         raise ValueError(f"the weights repeat only after {period} slots; round or group them")
     slots = -(-(corpus_size if total_size is None else total_size) // block_size)
 
-    # Both tables have at most MAX_PERIOD rows.
-    timetable = F.broadcast(settle(schedule_period(shares, period), "timetable"))
-    longest = f"(({slots}L * share) DIV {period} + 1) * {block_size}"
+    timetable = settle(schedule(shares, period, max(min(period, slots), 1)), "timetable")
+    longest = f"(({slots}BD * share) DIV {period} + 1) * {block_size}"
     blocks = (
-        null_safe_join(streams, F.broadcast(shares), "source")
+        null_safe_join(streams, shares, "source")
         .withColumn("epoch", F.explode(F.expr(f"sequence(0L, ({longest}) DIV length)")))
         .withColumn("stream_offset", F.expr("epoch * length + start"))
         .withColumn("block", F.expr(f"stream_offset DIV {block_size}"))
@@ -79,58 +83,86 @@ def mix_sources(
     placed = null_safe_join(blocks, timetable, ["source", "turn"]).selectExpr(
         *KEY,
         "source",
-        f"block DIV share * {period} + slot AS slot",
+        f"try_add(try_multiply(block DIV share, {period}), slot) AS slot",
         "stream_offset",
         "epoch",
         "block",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        *_release_and_deadline("block", period),
         f"share / {period} AS target_weight",
     )
     how = "left" if keep_unused else "inner"
     return attach(docs, placed.where(F.col("slot") < slots), how, also=["source"])
 
 
-def schedule_period(shares: DataFrame, period: int) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each source within one period, by earliest deadline first.
+def schedule(shares: DataFrame, period: int, slots: int) -> DataFrame:
+    """The ``source`` and ``turn`` of each ``slot`` below ``slots``, by earliest deadline first.
 
-    Sources with the same share have the same releases and deadlines and simply take turns, so the
-    scheduler tracks only the distinct shares, of which there are at most ``sqrt(2 * period)``. Of
-    blocks that are due together, the larger share goes first, and then the smaller source name.
+    Of blocks that are due together, the larger share goes first, and then the smaller source name.
+    The slots are worked through in legs, each of which hands its waiting blocks to the next, so no
+    row holds more than one leg and about one block of each source.
     """
-    tiers = shares.groupBy("share").agg(F.count("*").alias("members"))
-    idle = F.struct("share", "members", F.lit(0).cast("long").alias("served"))
-    start = tiers.agg(F.collect_list(idle).alias("tiers")).where(F.size("tiers") > 0)
-
-    def serve(state: Column, slot: Column) -> Column:
-        def urgency(tier: Column) -> Column:
-            block = F.floor(tier["served"] / tier["members"])
-            deadline = F.ceil((block + 1) * period / tier["share"])
-            released = F.floor(block * period / tier["share"]) <= slot
-            return F.when(released, F.struct(deadline, -tier["share"], tier.alias("tier")))
-
-        def advance(chosen: Column) -> Column:
-            def count_turn(tier: Column) -> Column:
-                served = tier["served"] + (tier["share"] == chosen["share"]).cast("long")
-                return tier.withField("served", served)
-
-            tiers = F.transform(state["tiers"], count_turn)
-            return F.struct(tiers.alias("tiers"), F.array_append(state["log"], chosen).alias("log"))
-
-        most_urgent = F.array_min(F.transform(state["tiers"], urgency))["tier"]
-        return F.transform(F.array(most_urgent), advance)[0]
-
-    nothing_served = F.struct("tiers", F.slice("tiers", 1, 0).alias("log"))
-    log = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_served, serve)["log"]
-    turns = start.select(F.posexplode_outer(log).alias("slot", "tier")).selectExpr(
-        "slot",
-        "tier.share",
-        "tier.served % tier.members AS member",
-        "tier.served DIV tier.members AS turn",
+    spark, sources = shares.sparkSession, max(shares.count(), 1)
+    rank = F.row_number().over(Window.orderBy(F.desc("share"), "source")) - 1
+    ranked = shares.select("source", "share", rank.alias("rank"))
+    turn = f"explode(sequence(0L, ({slots}BD * share - 1) DIV {period})) AS turn"
+    blocks = (
+        ranked.selectExpr("rank", "share", turn)
+        .selectExpr("rank", f"turn * {sources} + rank id", *_release_and_deadline("turn", period))
+        .selectExpr(f"release DIV {_FRAME} frame", "struct(deadline, rank, release, id) block")
     )
-    member = F.row_number().over(Window.partitionBy("share").orderBy("source")) - 1
-    members = shares.select("source", "share", member.alias("member"))
-    return turns.join(members, ["share", "member"]).select("source", "turn", "slot")
+    n_frames = -(-slots // _FRAME)
+    frames = blocks.unionByName(spark.range(n_frames).toDF("frame"), allowMissingColumns=True)
+    frames = settle(frames.groupBy("frame").agg(F.collect_list("block").alias("new")), "frames")
+
+    legs, waiting = [], frames.where("frame = 0").select(F.slice("new", 1, 0).alias("waiting"))
+    start = F.struct("waiting", F.array().cast("array<long>").alias("log"))
+    for first in range(0, n_frames, _FRAMES_PER_LEG):
+        leg = frames.where(F.col("frame").between(first, first + _FRAMES_PER_LEG - 1))
+        leg = leg.agg(F.sort_array(F.collect_list(F.struct("frame", "new"))).alias("frames"))
+        leg = leg.crossJoin(waiting).select(F.aggregate("frames", start, _serve).alias("state"))
+        leg = settle(leg, "leg")
+        waiting = leg.select("state.waiting")
+        log = leg.select(F.posexplode("state.log").alias("slot", "id"))
+        legs.append(log.selectExpr(f"slot + {first * _FRAME}L AS slot", "id"))
+    turns = reduce(DataFrame.union, legs).where(F.col("slot") < slots)
+    turns = turns.selectExpr(f"id % {sources} AS rank", f"id DIV {sources} AS turn", "slot")
+    return turns.join(ranked, "rank").select("source", "turn", "slot")
+
+
+def _release_and_deadline(block: str, period: int) -> list[str]:
+    """The products are decimals, since they can outgrow 64 bits."""
+    return [
+        f"{block} * {period}BD DIV share AS release",
+        f"(({block} + 1) * {period}BD + share - 1) DIV share AS deadline",
+    ]
+
+
+def _serve(state: Column, frame: Column) -> Column:
+    """Fill a frame: most urgent first, each block takes the first free slot from its release."""
+
+    def place(taken: Column, block: Column) -> Column:
+        early = F.greatest(block["release"] - frame["frame"] * _FRAME, F.lit(0)).cast("int")
+        usable = taken["free"].bitwiseAND(F.call_function("shiftleft", F.expr("-1L"), early))
+        bit = usable.bitwiseAND(-usable)
+        placed = F.struct(
+            (taken["free"] - bit).alias("free"),
+            F.array_append(taken["bits"], bit).alias("bits"),
+            F.array_append(taken["ids"], block["id"]).alias("ids"),
+        )
+        return F.when(usable != 0, placed).otherwise(taken)
+
+    def advance(taken: Column) -> Column:
+        released = F.concat(state["waiting"], frame["new"])
+        waiting = F.filter(released, lambda block: ~F.array_contains(taken["ids"], block["id"]))
+        served = F.sort_array(F.map_entries(F.map_from_arrays(taken["bits"], taken["ids"])))
+        log = F.concat(state["log"], served["value"])
+        return F.struct(F.sort_array(waiting).alias("waiting"), log.alias("log"))
+
+    # All waiting blocks are released, so only a frame's worth of the most urgent can get a slot.
+    queue = F.sort_array(F.concat(F.slice(state["waiting"], 1, _FRAME), frame["new"]))
+    none = F.array().cast("array<long>")
+    empty = F.struct(F.lit(2**_FRAME - 1).alias("free"), none.alias("bits"), none.alias("ids"))
+    return F.aggregate(queue, empty, place, advance)
 
 
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
@@ -153,10 +185,11 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
     return settle(placed.selectExpr(*KEY, "source", "size", "base + within AS start"), "streams")
 
 
-def _tempered_shares(lengths: DataFrame, exponent: float, resolution: int = 1000) -> DataFrame:
+def _tempered_shares(lengths: DataFrame, exponent: float) -> DataFrame:
+    """Shares as fine as a 64-bit sum allows, so that the smallest source keeps its weight too."""
     weight = F.pow("length", F.lit(exponent))
-    share = F.round(resolution * weight / lengths.agg(F.sum(weight)).scalar()).cast("long")
-    return lengths.withColumn("share", F.greatest(share, F.lit(1)))
+    scale = lengths.agg(2**62 / F.count("*") / F.max(weight)).scalar()
+    return lengths.withColumn("share", F.ceil(weight * scale))
 
 
 def _exact_shares(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:

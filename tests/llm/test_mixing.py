@@ -31,6 +31,31 @@ def test_every_prefix_is_within_one_block_of_the_weights(table):
     assert len({(row.source, row.epoch, row.doc_id) for row in placed}) == 60
 
 
+def test_a_long_tail_of_sources_keeps_its_default_weights(table):
+    sizes = {"large": 40_000, "medium": 25_000, **{f"small{n}": 1 + n % 3 for n in range(300)}}
+    rows = [dict(doc_id=n, source=name, text="x") for name, n in sizes.items()]
+    docs = table(DOCUMENTS, rows).withColumn("doc_id", F.explode(F.expr("sequence(1, doc_id)")))
+    placed = mix_sources(docs, block_size=1).orderBy("slot").collect()
+    total = sum(size**0.7 for size in sizes.values())
+    weights = {name: size**0.7 / total for name, size in sizes.items()}
+    assert {row.source: row.target_weight for row in placed} == pytest.approx(weights, rel=1e-9)
+    assert [row.slot for row in placed] == list(range(sum(sizes.values())))
+    served = Counter()
+    for row in placed:
+        assert row.release <= row.slot < row.deadline
+        assert weights[row.source] * row.slot - served[row.source] < 1
+        served[row.source] += 1
+        assert served[row.source] - weights[row.source] * (row.slot + 1) < 1
+    assert all(abs(served[name] - weights[name] * len(placed)) < 1 for name in sizes)
+
+
+def test_many_equal_sources_take_turns(table):
+    names = [f"{n:03}" for n in range(200)]
+    docs = table(DOCUMENTS, [dict(doc_id=1, text="x", source=name) for name in names])
+    mix = mix_sources(docs, block_size=1, total_size=500)
+    assert_rows(mix.select("slot", "source"), [(n, names[n % 200]) for n in range(500)])
+
+
 def test_streams_have_no_gaps_however_they_are_partitioned(spark, sample_dir, sample_texts):
     mix = listed(queries.source_mix(spark, sample_dir).select("source", "stream_offset", "doc_id"))
     assert {doc_id for *_, doc_id in mix} == set(sample_texts)
