@@ -34,7 +34,8 @@ class Signal(NamedTuple):
     """A non-negative ratio of the measures that marks a text as poor when it is unusual."""
 
     formula: str
-    # The quartiles count as at least this far apart, since most good texts score exactly zero.
+    # The quartiles count as at least this far apart, since most good texts score exactly zero,
+    # unless nearly all texts of the group lie closer together than this.
     least_spread: float
     two_sided: bool = False
 
@@ -104,9 +105,13 @@ def thresholds(
 ) -> DataFrame:
     """For each group, a map of ``fences`` from signal to its ``low`` and ``high`` cutoff.
 
-    The fences stand ``reach`` interquartile ranges outside the quartiles. A group with fewer than
-    ``min_docs`` texts takes the merged sketch of its language, or failing that of the whole corpus.
-    A null language or source is a value like any other.
+    The fences stand ``reach`` spreads outside the quartiles. The spread is the interquartile range.
+    Where that is below the signal's ``least_spread``, it is the range from the 1st to the 99th
+    percentile, but at most ``least_spread``, or the poor texts in the tails would widen their own
+    fences. If that range is zero too, the sketch shows no scale and ``least_spread`` is taken.
+
+    A group with fewer than ``min_docs`` texts takes the merged sketch of its language, or failing
+    that of the whole corpus. A null language or source is a value like any other.
     """
     levels = {"own": GROUP, "language": ["lang"], "corpus": []}
     found = _quartiles(sketches, GROUP, "own")
@@ -120,7 +125,9 @@ def thresholds(
         values = [getattr(signal, field) for signal in signals.values()]
         return F.map_from_arrays(F.lit(list(signals)), F.lit(values))[F.col("signal")]
 
-    margin = reach * F.greatest(quartiles["upper"] - quartiles["lower"], setting("least_spread"))
+    extent = quartiles["top"] - quartiles["bottom"]
+    least = F.least(F.when(extent > 0, extent), setting("least_spread"))
+    margin = reach * F.greatest(quartiles["upper"] - quartiles["lower"], least)
     fence = F.struct(
         F.when(setting("two_sided"), quartiles["lower"] - margin).otherwise(0.0).alias("low"),
         (quartiles["upper"] + margin).alias("high"),
@@ -168,8 +175,10 @@ def _quartiles(sketches: DataFrame, by: list[str], name: str) -> DataFrame:
     share = F.sum("count").over(one_sketch.orderBy("value")) / F.sum("count").over(one_sketch)
     summary = F.struct(
         F.sum("count").alias("docs"),
+        F.min(F.when(F.col("share") >= 0.01, F.col("value"))).alias("bottom"),
         F.min(F.when(F.col("share") >= 0.25, F.col("value"))).alias("lower"),
         F.min(F.when(F.col("share") >= 0.75, F.col("value"))).alias("upper"),
+        F.min(F.when(F.col("share") >= 0.99, F.col("value"))).alias("top"),
     )
     ranked = merge_sketches(sketches, by).withColumn("share", share)
     return ranked.groupBy(*by, "signal").agg(summary.alias(name))

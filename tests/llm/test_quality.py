@@ -46,6 +46,18 @@ def test_one_text_is_usual_in_one_source_and_an_outlier_in_others(table):
     assert_rows(kept, listed(with_clashes(table(DOCUMENTS, good))))
 
 
+def test_the_tail_of_a_mostly_zero_signal_tightens_its_fence_but_junk_does_not_widen_it(table):
+    random = Random(0)
+
+    def row(source, symbols):
+        return dict(doc_id=symbols, text=prose(random, 100) + "#" * symbols, source=source)
+
+    tails = {"tidy": [1] * 10 + [8], "littered": [50] * 10 + [8], "bare": [1]}
+    rows = [row(source, n) for source, tail in tails.items() for n in [0] * 150 + tail]
+    rejected = quality.judge(table(DOCUMENTS, rows)).where("NOT kept")
+    assert_rows(rejected.select("source", "n_symbols"), [("tidy", 8), *[("littered", 50)] * 10])
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole_and_hold_its_quartiles(table):
     random = Random(0)
     texts = [prose(random, 12) for _ in range(400)]
