@@ -70,9 +70,12 @@ def without(docs: DataFrame, unwanted: DataFrame, also: Sequence[str] = ()) -> D
     The keys are counted. Up to a million are broadcast, which leaves all texts where they are, and
     more are joined by a shuffle.
     """
-    keys = unwanted.select(*KEY, *also)
-    few = keys.count() <= _MOST_BROADCAST_KEYS
-    return attach(docs, F.broadcast(keys) if few else keys, "left_anti", also)
+    return attach(docs, _counted_keys(unwanted, also), "left_anti", also)
+
+
+def within(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in a settled table, found in the same way as by ``without``."""
+    return attach(docs, _counted_keys(wanted), "left_semi")
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
@@ -120,3 +123,8 @@ def spread(df: DataFrame) -> DataFrame:
     part_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     small = 2**20 < int(str(plan.stats().sizeInBytes())) < part_bytes
     return df.repartition(cores) if small and len(df.inputFiles()) < cores else df
+
+
+def _counted_keys(table: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    keys = table.select(*KEY, *also)
+    return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else keys

@@ -10,11 +10,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from isopleth.llm.kernels.arrays import bytes_of, run_heads
-from isopleth.llm.kernels.words import eight_bytes, hash_slices
+from isopleth.llm.kernels.arrays import bytes_of, mix, run_heads
 
-_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
-_POSITION_BITS = np.uint64(2**32 - 1)
+_MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOWS_AT_ONCE = 2**15  # Few enough for the passes to stay in the processor's cache.
 _MERGED_WINDOWS = 256
 
@@ -25,13 +23,24 @@ def anchored_pieces(texts: pa.Array, length: int, width: int) -> tuple[np.ndarra
     Returns each run's row, its first window's offset, its number of windows, its anchor's hash and
     how often that anchor occurs in it.
     """
+    return flanked_pieces(texts, length, width)[:-2]
+
+
+def flanked_pieces(texts: pa.Array, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """The ``anchored_pieces``, then hashes of the bytes before and after each run's first anchor.
+
+    At least half of the rest of a window lies on one side of its anchor. So two occurrences of an
+    anchor can only be in equal windows if they agree in one of these flanks.
+    """
     data, offsets = bytes_of(texts)
     n_windows = max(0, len(data) - length + 1)
+    position_mask = np.uint32(2 ** (_WINDOWS_AT_ONCE + length).bit_length() - 1)
     found = [np.zeros((2, 0), np.int64)]
     for first in range(0, n_windows, _WINDOWS_AT_ONCE):
-        chosen = _minimizers(data[first : first + _WINDOWS_AT_ONCE + length - 1], length, width)
-        changes = np.flatnonzero(run_heads(chosen))
-        found.append(first + np.stack([changes, (chosen[changes] & _POSITION_BITS).view(np.int64)]))
+        part = data[first : first + _WINDOWS_AT_ONCE + length - 1]
+        chosen = _minimizers(part, length, width, position_mask)
+        changes = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
+        found.append(first + np.array([changes, chosen.take(changes) & position_mask]))
     starts, places = np.concatenate(found, axis=1)
     changed = run_heads(places)
     starts, places = starts[changed], places[changed]
@@ -41,24 +50,41 @@ def anchored_pieces(texts: pa.Array, length: int, width: int) -> tuple[np.ndarra
     starts = np.maximum(starts, offsets[rows])
     real = starts < ends
     rows, windows, starts = rows[real], (ends - starts)[real], (starts - offsets[rows])[real]
-    anchors = hash_slices(data, places[real], np.full(len(rows), width)).view(np.int64)
+    flank = (length - width + 1) // 2
+    padded, places = np.pad(data, (flank, flank + 8)), places[real] + flank
+    anchors = _hashes(padded, places, width)
 
     # In periodic text the same anchor comes again at every period.
     heads = np.flatnonzero(run_heads(rows, anchors, starts // _MERGED_WINDOWS))
     times = np.diff(heads, append=len(rows)).astype(np.int32)
-    return rows[heads], starts[heads], np.add.reduceat(windows, heads), anchors[heads], times
+    runs = rows[heads], starts[heads], np.add.reduceat(windows, heads), anchors[heads], times
+    return *runs, *(_hashes(padded, places[heads] + side, flank) for side in (-flank, width))
 
 
-def _minimizers(data: np.ndarray, length: int, width: int) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash the ``size`` bytes at each start. At least eight more must follow them."""
+    count = size // 8 + 1
+    slices = np.ndarray(max(0, len(data) - 8 * count + 1), f"V{8 * count}", data, strides=(1,))
+    limbs = slices[starts].view("<u8").reshape(-1, count)
+    limbs[:, -1] &= np.uint64(256 ** (size % 8) - 1)
+    limbs ^= limbs >> np.uint64(32)
+    return mix(limbs @ (mix(np.arange(1, count + 1, dtype=np.uint64)) | 1)).view(np.int64)
+
+
+def _minimizers(data: np.ndarray, length: int, width: int, position_mask: np.uint32) -> np.ndarray:
     """For each window, the high bits of its lowest hash above that substring's position."""
 
     def join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return ((left ^ (left >> np.uint64(29))) + right) * _MULTIPLIER
-
-    known = min(width, 8)
-    hashes = eight_bytes(data)[: len(data) - known + 1] << np.uint64(64 - 8 * known)
-    hashes = _widen(hashes * _MULTIPLIER, known, width, join)
-    placed = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+        joined = left >> np.uint32(15)
+        joined ^= left
+        joined *= _MULTIPLIER
+        joined += right
+        return joined
+
+    placed = _widen(data.astype(np.uint32), 1, width, join)
+    placed *= _MULTIPLIER
+    placed &= ~position_mask
+    placed |= np.arange(len(placed), dtype=np.uint32)
     return _widen(placed, 1, length - width + 1, np.minimum)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from isopleth.llm.kernels.arrays import offsets_of, run_heads
+from isopleth.llm.kernels.arrays import offsets_of, ranges, run_heads
 from isopleth.llm.kernels.words import eight_bytes
 
 
@@ -95,7 +95,8 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
     """Sort the wanted suffixes, given the sorted ``seeds`` that follow their runs.
 
     Every suffix that the scan passes appends its left neighbour to that symbol's bucket. All slots
-    up to the first empty one are final, so they are passed in one vectorised step.
+    up to the first empty one are final, so they are passed in one vectorised step. A bucket that
+    only waits for its own suffixes is filled at once, or a long run would take a step per symbol.
     """
     alphabet, seed_symbols = int(symbols.max()) + 1, symbols.take(seeds)
     wanted_before = offsets_of(np.bincount(symbols.compress(wanted), minlength=alphabet))
@@ -106,12 +107,20 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
     if wanted[-1]:  # Nothing follows the final zero that could induce it.
         queue[free[symbols[-1]]] = len(symbols) - 1
     induces = np.append(False, wanted[:-1])
+    run_starts = np.maximum.accumulate(np.arange(len(symbols), dtype=np.int32) * run_heads(symbols))
     done, lookahead = 0, 64
     while done < len(queue):
         stretch = queue[done : done + lookahead]
         if stretch[gap := stretch.argmin()] < 0:
             stretch = stretch[:gap]
         done, lookahead = done + len(stretch), 4 * len(stretch) + 512
+        if free[symbols[stretch[0]]] == done:
+            lengths = stretch - run_starts.take(stretch)
+            depths = ranges(np.ones_like(lengths), lengths)
+            rest = (np.repeat(stretch, lengths) - depths).take(np.argsort(depths, kind="stable"))
+            queue[done : done + len(rest)] = rest
+            done += len(rest)
+            stretch = (stretch - lengths).take(np.argsort(lengths, kind="stable"))
         induced = stretch.compress(induces.take(stretch)) - 1
         turns = counting[: len(induced)]
         ordered = np.left_shift(symbols.take(induced), 32, dtype=np.int64) | turns

@@ -4,12 +4,16 @@ A suffix array sees only its own shard, so text is dealt to shards by content. E
 ``length`` bytes has an anchor, its substring of lowest hash, and neighbouring windows with the same
 anchor form a piece. Equal windows have equal anchors and therefore meet in one shard:
 
-1. Pieces whose anchor occurs nowhere else cannot repeat, and their text is never moved.
-2. Identical pieces are combined into the earliest, so a passage in a billion documents is one row.
-3. An anchor that still has too many different pieces is replaced by longer anchors.
-4. Each shard is sorted by induction. Its common prefixes group the equal windows, and the earliest
-   of each group is the first occurrence in the corpus.
-5. Every window of a moved piece that is not such a first occurrence is removed.
+1. A copy of a whole earlier text repeats from end to end, and is not cut into pieces.
+2. A piece cannot repeat unless its anchor occurs again with the same bytes on one side. The text of
+   the others is never moved, however many short phrases a large corpus shares by chance.
+3. Identical pieces are combined into the earliest. Those of a frequent anchor are combined before
+   they meet, so a passage in a billion documents is one row.
+4. An anchor that still has too many different pieces is replaced by longer anchors.
+5. Each shard is sorted by induction. Its common prefixes group the equal windows, and the earliest
+   of each group is the first occurrence in the corpus. A piece that is left with the only
+   occurrence of its anchor has nothing to be sorted against: all its windows are first.
+6. Every window of a moved piece that is not such a first occurrence is removed.
 
 Hashes only decide where bytes are compared, so the result is exact.
 """
@@ -17,32 +21,49 @@ Hashes only decide where bytes are compared, so the result is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.llm.frames import KEY, KEY_SCHEMA, attach, fresh_name, keyed, settle, settled, spread
+from isopleth.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    arrow_schema,
+    attach,
+    fresh_name,
+    keyed,
+    settle,
+    settled,
+    spread,
+    within,
+    without,
+)
 from isopleth.llm.kernels import arrays
-from isopleth.llm.kernels.anchors import anchored_pieces
+from isopleth.llm.kernels.anchors import anchored_pieces, flanked_pieces
 from isopleth.llm.kernels.suffixes import induced_sort, permuted_lcp
+from isopleth.llm.packets import PACKET, Batches, Lanes, blocks
 from isopleth.llm.spans import SPANS, text_outside
 from isopleth.operators.joins import rows_with, rows_without
 from isopleth.operators.reshape import union_all
 
-Batches = Iterator[pa.RecordBatch]
-
 # Anchor lengths as shares of the window. With the last, an anchor is a whole window.
 _ANCHOR_SHARES = (0.32, 0.66, 1.0)
 _PIECES_PER_SHARD = 8_000
 _TEXT_BYTES_AT_ONCE = 2**21
+_TEXT_BYTES_PER_LANE = 2**24
+_LEAST_LANES = 256
 
-# A run is ``windows`` windows of a document, the first of which begins at byte ``start``.
-_RUN = f"{KEY_SCHEMA}, start int, windows int"
-_PIECE = f"anchor long, {KEY_SCHEMA}, start int, piece binary"
+# A run is ``windows`` windows of a document, the first of which begins at byte ``start``. It is
+# ``periodic`` if its anchor occurs in it more than once.
+_WINDOWS = "start int, windows int"
+_RUN = f"{KEY_SCHEMA}, {_WINDOWS}"
+_ANCHOR = "anchor long, periodic boolean"
+_SHARED = f"{_WINDOWS}, {_ANCHOR}, frequent boolean"
+_PIECE = f"{_ANCHOR}, {KEY_SCHEMA}, start int, piece binary"
 
 
 @settled
@@ -57,25 +78,26 @@ def find_repeats(docs: DataFrame, length: int = 100, pieces_per_anchor: int = 1_
     if length < 1:
         raise ValueError("length must be at least 1")
     widths = sorted({math.ceil(length * share) for share in _ANCHOR_SHARES})
-    texts = docs.select("doc_id", "text")
-    candidates = _runs_with_shared_anchors(texts, length, widths[0])
-
-    carriers = keyed(attach(texts, candidates, "inner"), "text", "runs")
-    pieces = _combine(carriers.mapInArrow(partial(_cut_pieces, length=length), _PIECE))
-    pieces = _split_crowded(pieces, length, widths[1:], pieces_per_anchor)
-
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = (
-        pieces.repartition(shards, "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_first_occurrences, length=length), _RUN)
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
+    sizes = settle(keyed(texts, F.octet_length("text").alias("size")), "sizes")
+    copies = _later_copies(texts, sizes)
+    originals = without(spread(texts), copies)
+
+    lanes = max(
+        _LEAST_LANES,
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        (sizes.agg(F.sum("size")).first()[0] or 0) // _TEXT_BYTES_PER_LANE,
     )
+    candidates = _runs_with_shared_anchors(originals, length, widths[0], pieces_per_anchor, lanes)
+    carriers = settle(keyed(attach(texts, candidates, "inner"), "text", "runs"), "carriers")
+    firsts = _first_runs(carriers, length, widths[1:], pieces_per_anchor, lanes)
     repeats = candidates.join(firsts, KEY, "left").mapInArrow(
         partial(_repeated_spans, length=length), f"{KEY_SCHEMA}, repeats {SPANS}"
     )
-    return repeats.where(F.size("repeats") > 0)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+    return union_all(
+        [repeats.where(F.size("repeats") > 0), copies.select(*KEY, whole.alias("repeats"))]
+    )
 
 
 def mark_repeats(docs: DataFrame, **options) -> DataFrame:
@@ -100,25 +122,102 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 @settled
-def _runs_with_shared_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
+def _later_copies(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The key and ``size`` of each document whose whole text an earlier one has."""
+    hashes = sizes.groupBy("key_hash").agg((F.min("key_id") < F.max("key_id")).alias("shared"))
+    alike = settle(rows_with(sizes, hashes.where("shared"), "key_hash").distinct(), "alike")
+    compared = keyed(within(texts, alike), "text").groupBy("key_hash", "text")
+    return alike.join(compared.agg(F.min("key_id").alias("key_id")), KEY, "left_anti")
+
+
+@settled
+def _runs_with_shared_anchors(
+    texts: DataFrame, length: int, width: int, limit: int, lanes: int
+) -> DataFrame:
+    """Each document's ``runs`` that may repeat, ``frequent`` if over ``limit`` share the anchor."""
+    run = f"{KEY_SCHEMA}, {_SHARED}"
+    by_anchor = Lanes(arrow_schema(f"{run}, before int, after int"), "anchor", lanes)
+    by_document = Lanes(arrow_schema(run), "key_hash", lanes)
+
     def anchor_runs(batches: Batches) -> Batches:
         for batch in arrays.shards(batches, "text", _TEXT_BYTES_AT_ONCE):
-            rows, starts, windows, anchors, times = anchored_pieces(batch["text"], length, width)
-            yield _runs(batch, rows, starts, windows, anchor=anchors, times=times)
+            *runs, anchors, times, before, after = flanked_pieces(batch["text"], length, width)
+            flanks = {"before": before.astype(np.int32), "after": after.astype(np.int32)}
+            yield _runs(batch, *runs, anchor=anchors, periodic=times > 1, **flanks)
+
+    def send(batches: Batches) -> Batches:
+        for runs in blocks(anchor_runs(batches)):
+            examples, numbers = arrays.distinct(runs["anchor"].to_numpy())
+            frequent = (np.bincount(numbers) > limit).take(numbers)
+            # One run tells its lane that an anchor is frequent. The others would only crowd it.
+            aside = frequent.copy()
+            aside[examples] = False
+            dealt = np.where(aside, np.arange(len(runs)) % lanes, by_anchor.of(runs))
+            yield by_anchor.address(runs.append_column("frequent", pa.array(frequent)), dealt)
+
+    def shared(batches: Batches) -> Batches:
+        for runs in batches:
+            anchors = runs["anchor"].to_numpy()
+            examples, numbers = arrays.distinct(anchors)
+            frequent, periodic = (
+                np.bincount(numbers, _flags(runs[flag])) > 0 for flag in ("frequent", "periodic")
+            )
+            # These anchors have further occurrences whose flanks are not here.
+            again = (frequent | periodic).take(numbers)
+            for flank in ("before", "after"):
+                _, contexts = arrays.distinct(anchors ^ runs[flank].to_numpy().astype(int) << 32)
+                again |= np.bincount(contexts).take(contexts) > 1
+            frequent |= np.bincount(numbers.compress(again), minlength=len(examples)) > limit
+            marks = pa.array(frequent.take(numbers))
+            yield runs.drop_columns("frequent").append_column("frequent", marks).filter(again)
+
+    sent = keyed(texts, "text").mapInArrow(send, PACKET)
+    returned = by_anchor.deliver(sent, lambda runs: by_document.pack(shared(runs)), PACKET)
+    return _listed(returned, by_document, "runs", _SHARED)
+
+
+def _first_runs(
+    carriers: DataFrame, length: int, widths: list[int], limit: int, lanes: int
+) -> DataFrame:
+    """Each document's ``firsts``: the parts of its shared runs that occur nowhere earlier."""
+    by_anchor = Lanes(arrow_schema(_PIECE), "anchor", lanes)
+    by_document = Lanes(arrow_schema(_RUN), "key_hash", lanes)
+    cut = partial(_cut_pieces, length=length)
+
+    rare = carriers.mapInArrow(lambda rows: by_anchor.pack(cut(rows, frequent=False)), PACKET)
+    frequent = carriers.where(F.array_contains("runs.frequent", True))
+    frequent = _combine(frequent.mapInArrow(partial(cut, frequent=True), _PIECE))
+    frequent = _split_crowded(frequent, length, widths, limit).mapInArrow(by_anchor.pack, PACKET)
+    returned = by_anchor.deliver(
+        union_all([rare, frequent]),
+        lambda pieces: by_document.pack(_first_occurrences(pieces, length)),
+        PACKET,
+    )
+    return _listed(returned, by_document, "firsts", _WINDOWS)
 
-    runs = keyed(spread(texts), "text").mapInArrow(anchor_runs, f"{_RUN}, anchor long, times int")
-    runs = settle(runs, "anchors")
-    shared = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
-    listed = F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")
-    return rows_with(runs, settle(shared, "shared"), "anchor").groupBy(*KEY).agg(listed)
+
+def _listed(packets: DataFrame, by_document: Lanes, name: str, fields: str) -> DataFrame:
+    """One row for each document, with the list of its distinct runs."""
+
+    def collect(batches: Batches) -> Batches:
+        for runs in batches:
+            order = _corpus_order(runs)
+            places = (runs[part].to_numpy().take(order) for part in (*KEY, "start"))
+            runs = runs.take(order.compress(arrays.run_heads(*places)))
+            heads = np.flatnonzero(arrays.run_heads(*(runs[part].to_numpy() for part in KEY)))
+            items, counts = runs.drop_columns(KEY), np.diff(heads, append=len(runs))
+            lists = arrays.list_column(items.to_struct_array(), counts)
+            yield runs.select(KEY).take(heads).append_column(name, lists)
+
+    return by_document.deliver(packets, collect, f"{KEY_SCHEMA}, {name} array<struct<{fields}>>")
 
 
 @settled
 def _combine(pieces: DataFrame) -> DataFrame:
     # In the order in which they were cut, pieces overlap and take little room.
-    pieces = settle(pieces, "pieces")
-    earliest = pieces.groupBy("anchor", "piece").agg(F.min(F.struct(*KEY, "start")).alias("at"))
-    return earliest.select("anchor", "at.*", "piece")
+    alike = settle(pieces, "pieces").groupBy("anchor", "periodic", "piece")
+    earliest = alike.agg(F.min(F.struct(*KEY, "start")).alias("at"))
+    return earliest.select("anchor", "periodic", "at.*", "piece")
 
 
 def _split_crowded(pieces: DataFrame, length: int, widths: list[int], limit: int) -> DataFrame:
@@ -133,57 +232,78 @@ def _split_crowded(pieces: DataFrame, length: int, widths: list[int], limit: int
     return union_all([*finished, pieces])
 
 
-def _cut_pieces(batches: Batches, length: int) -> Batches:
+def _cut_pieces(batches: Batches, length: int, frequent: bool) -> Batches:
     for batch in arrays.shards(batches, "text", _TEXT_BYTES_AT_ONCE):
         runs, counts = arrays.items_of(batch["runs"])
-        starts, windows, anchors = (field.to_numpy() for field in runs.flatten())
-        rows = arrays.owners_of(counts)
-        yield from _pieces(batch, "text", rows, starts, windows + length - 1, anchors, starts)
+        wanted = _flags(runs.field("frequent")) == frequent
+        starts, windows, anchors, periodic, _ = runs.filter(wanted).flatten()
+        rows = arrays.owners_of(counts).compress(wanted)
+        starts, sizes = starts.to_numpy(), windows.to_numpy() + length - 1
+        yield from _pieces(batch, "text", rows, starts, sizes, anchors, periodic, starts)
 
 
 def _anchor_again(batches: Batches, length: int, width: int) -> Batches:
     for batch in arrays.shards(batches, "piece", _TEXT_BYTES_AT_ONCE):
-        rows, starts, windows, anchors, _ = anchored_pieces(batch["piece"], length, width)
-        in_document = batch["start"].to_numpy()[rows] + starts
-        yield from _pieces(batch, "piece", rows, starts, windows + length - 1, anchors, in_document)
+        rows, starts, windows, anchors, times = anchored_pieces(batch["piece"], length, width)
+        in_document, sizes = batch["start"].to_numpy()[rows] + starts, windows + length - 1
+        yield from _pieces(batch, "piece", rows, starts, sizes, anchors, times > 1, in_document)
 
 
-def _pieces(batch, column, rows, starts, sizes, anchors, in_document) -> Batches:
+def _pieces(batch, column, rows, starts, sizes, anchors, periodic, in_document) -> Batches:
     data, offsets = arrays.bytes_of(batch[column])
     for first in range(0, len(rows), _PIECES_PER_SHARD):
         part = slice(first, first + _PIECES_PER_SHARD)
-        content = data[arrays.ranges(offsets[rows[part]] + starts[part], sizes[part])]
+        begins, lengths = offsets[rows[part]] + starts[part], sizes[part].astype(np.int64)
+        content = pa.LargeListViewArray.from_arrays(begins, lengths, data).flatten().to_numpy()
         yield pa.record_batch(
             {
                 "anchor": anchors[part],
+                "periodic": periodic[part],
                 **{name: batch[name].take(rows[part]) for name in KEY},
                 "start": in_document[part].astype(np.int32),
-                "piece": arrays.binary_column(content, arrays.offsets_of(sizes[part])),
+                "piece": arrays.binary_column(content, arrays.offsets_of(lengths)),
             }
         )
 
 
 def _first_occurrences(batches: Batches, length: int) -> Batches:
-    for shard in arrays.whole_groups(batches, "anchor", _PIECES_PER_SHARD):
-        # In corpus order, the earliest of equal windows is the one with the smallest position.
-        shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-        data, offsets = arrays.bytes_of(shard["piece"])
-        text = np.zeros(len(data) + 1, np.min_scalar_type(int(data.max()) + 1))
-        np.add(data, 1, out=text[:-1], dtype=text.dtype)
-        suffixes = induced_sort(text)
-        group_starts = np.flatnonzero((permuted_lcp(text, suffixes) < length)[suffixes])
-
-        # A window that runs into the next piece does not count; it is moved to the final zero.
-        inside = arrays.covered(len(text), offsets[:-1], offsets[1:] - length + 1)
-        positions = np.where(inside[suffixes], suffixes, len(data))
-        is_first = np.zeros(len(text), bool)
-        is_first[np.minimum.reduceat(positions, group_starts)] = True
-
-        firsts = np.flatnonzero(is_first[:-1])
-        rows = arrays.owners_of(np.diff(np.searchsorted(firsts, offsets)))
-        heads = np.flatnonzero(arrays.run_heads(rows, firsts - np.arange(len(firsts))))
-        starts = firsts[heads] - offsets[rows[heads]] + shard["start"].to_numpy()[rows[heads]]
-        yield _runs(shard, rows[heads], starts, np.diff(heads, append=len(firsts)))
+    """The runs of windows that occur nowhere earlier, from batches that split no anchor."""
+    for pieces in batches:
+        order = _corpus_order(pieces)
+        contents = pieces["piece"].dictionary_encode().indices.to_numpy()
+        earliest = order.take(np.unique(contents.take(order), return_index=True)[1])
+        by_anchor, anchors = arrays.sort_hashes(pieces["anchor"].to_numpy().take(earliest))
+        pieces = pieces.take(earliest.take(by_anchor))
+
+        # Equal windows have their anchor at one offset, so those around one occurrence all differ.
+        heads = arrays.run_heads(anchors)
+        alone = heads & np.roll(heads, -1) & ~_flags(pieces["periodic"])
+        rows, sizes = np.flatnonzero(alone), pc.binary_length(pieces["piece"]).to_numpy()
+        yield _runs(pieces, rows, pieces["start"].to_numpy()[rows], sizes[rows] - length + 1)
+        for shard in arrays.whole_groups([pieces.filter(~alone)], "anchor", _PIECES_PER_SHARD):
+            yield _firsts_by_suffixes(shard, length)
+
+
+def _firsts_by_suffixes(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    # In corpus order, the earliest of equal windows is the one with the smallest position.
+    shard = shard.take(_corpus_order(shard))
+    data, offsets = arrays.bytes_of(shard["piece"])
+    text = np.zeros(len(data) + 1, np.min_scalar_type(int(data.max()) + 1))
+    np.add(data, 1, out=text[:-1], dtype=text.dtype)
+    suffixes = induced_sort(text)
+    group_starts = np.flatnonzero((permuted_lcp(text, suffixes) < length)[suffixes])
+
+    # A window that runs into the next piece does not count; it is moved to the final zero.
+    inside = arrays.covered(len(text), offsets[:-1], offsets[1:] - length + 1)
+    positions = np.where(inside[suffixes], suffixes, len(data))
+    is_first = np.zeros(len(text), bool)
+    is_first[np.minimum.reduceat(positions, group_starts)] = True
+
+    firsts = np.flatnonzero(is_first[:-1])
+    rows = arrays.owners_of(np.diff(np.searchsorted(firsts, offsets)))
+    heads = np.flatnonzero(arrays.run_heads(rows, firsts - np.arange(len(firsts))))
+    starts = firsts[heads] - offsets[rows[heads]] + shard["start"].to_numpy()[rows[heads]]
+    return _runs(shard, rows[heads], starts, np.diff(heads, append=len(firsts)))
 
 
 def _repeated_spans(batches: Batches, length: int) -> Batches:
@@ -213,3 +333,11 @@ def _runs(batch: pa.RecordBatch, rows, starts, windows, **more) -> pa.RecordBatc
             **more,
         }
     )
+
+
+def _corpus_order(runs: pa.RecordBatch) -> np.ndarray:
+    return pc.sort_indices(runs, [(name, "ascending") for name in (*KEY, "start")]).to_numpy()
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)

@@ -1,5 +1,6 @@
 """The steps inside a task, against brute force on many random inputs."""
 
+from cProfile import Profile
 from itertools import chain, pairwise
 from os.path import commonprefix
 from random import Random
@@ -38,6 +39,15 @@ def test_suffixes_and_their_common_prefixes(dtype):
         assert permuted_lcp(text, np.array(order))[order[1:]].tolist() == shared
 
 
+def test_long_runs_of_a_symbol_are_sorted_in_few_steps():
+    random = np.random.default_rng(0)
+    text = np.append(np.repeat(random.integers(1, 5, 40), random.integers(1, 5000, 40)), 0)
+    with Profile() as profile:
+        suffixes = induced_sort(text)
+    assert np.array_equal(suffixes, doubling_sort(text))
+    assert sum(entry.callcount for entry in profile.getstats()) < 30_000
+
+
 def test_the_index_locates_every_occurrence_of_a_phrase():
     random = Random(1)
     for symbols in random_texts(40):

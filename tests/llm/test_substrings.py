@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from isopleth.llm import queries
+from isopleth.llm import queries, substrings
+from isopleth.llm.kernels.suffixes import induced_sort
 from isopleth.llm.substrings import mark_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, TEXTS, prose, with_clashes
@@ -54,3 +55,43 @@ def test_cutting_keeps_whole_characters_and_drops_only_what_it_empties(table):
 
 def test_an_empty_table_has_no_repeats(table):
     assert listed(remove_repeats(table(DOCUMENTS, []))) == []
+
+
+def _repeats(docs, **options):
+    marked = mark_repeats(docs, **options)
+    return {row.doc_id: list(map(tuple, row.repeats)) for row in marked.collect()}
+
+
+def test_suffixes_are_sorted_only_where_different_pieces_may_share_a_window(
+    spark, table, monkeypatch
+):
+    sorted_bytes = spark.sparkContext.accumulator(0)
+
+    def counted_sort(text):
+        sorted_bytes.add(len(text))
+        return induced_sort(text)
+
+    def noise(size):
+        return random.randbytes(size // 2).hex()
+
+    random = Random(0)
+    passage, phrase, whole = noise(20_000), noise(56), noise(20_000)
+    texts = [whole, whole, *(noise(200) + shared + noise(200) for shared in [passage, phrase] * 2)]
+    by_id = dict(enumerate([*texts, *(noise(80) + phrase + noise(80) for _ in range(300))]))
+    monkeypatch.setattr(substrings, "induced_sort", counted_sort)
+    assert _repeats(table(TEXTS, by_id.items())) == brute_force.repeated_spans(by_id, 100)
+    assert 0 < sorted_bytes.value < 3_000
+
+
+@pytest.mark.parametrize(("length", "pieces_per_anchor"), [(1, 3), (9, 1000), (31, 4)])
+def test_copies_edits_and_periods_in_rows_that_come_twice(table, length, pieces_per_anchor):
+    random = Random(length)
+    texts = [prose(random, 60, "a b c") + prose(random, 3) * 20 for _ in range(10)]
+    for _ in range(150):
+        text = random.choice(texts)
+        cut = random.randrange(len(text))
+        texts.append(text[:cut] + random.choice(["", "é", text[cut : cut + 40]]) + text[cut:])
+    by_id = dict(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
+    docs = table(TEXTS, [*by_id.items(), *list(by_id.items())[::3]]).repartition(3)
+    found = _repeats(docs, length=length, pieces_per_anchor=pieces_per_anchor)
+    assert found == brute_force.repeated_spans(by_id, length)
