@@ -22,6 +22,8 @@ Reader = Callable[[bytes], Iterable[Chunk]]
 
 # About how much decoded data a chunk holds.
 CHUNK_BYTES = 2**21
+# The columns of a small file take far more memory than their data, so such pieces are counted too.
+_PIECES_HELD = 256
 
 # What a cut-off, garbled or encrypted file makes the standard library raise.
 _DAMAGE = (
@@ -86,7 +88,8 @@ def decode_batches(
     held, size = [], 0
     for piece in pieces():
         held.append(piece)
-        if (size := size + piece.get_total_buffer_size()) >= CHUNK_BYTES:
+        size += piece.get_total_buffer_size()
+        if size >= CHUNK_BYTES or len(held) >= _PIECES_HELD:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +26,7 @@ from isopleth.deliveries import decoding, delimited, workbooks
 from isopleth.functions.columns import column
 from isopleth.functions.numbers import parse_as, parse_whole_number
 from isopleth.functions.text import empty_to_null, utf8_text
+from isopleth.session import temporary_settings
 
 for module in (decoding, delimited, workbooks):
     cloudpickle.register_pickle_by_value(module)
@@ -40,6 +42,12 @@ _TEXT = pa.string()
 WIDE = dict(headers=pa.list_(_TEXT), cells=pa.list_(_TEXT), last_header=_TEXT, last_cell=_TEXT)
 
 
+def few_files_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand a reader about a chunk of files at a time, or one larger file."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(decoding.CHUNK_BYTES)}
+    return temporary_settings(spark, limit)
+
+
 def diagnoses(decoded: DataFrame) -> DataFrame:
     """One row per file, with its ``status`` and ``detail``."""
     return decoded.where(F.col("status").isNotNull()).select(*DIAGNOSIS)

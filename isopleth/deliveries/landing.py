@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isopleth.deliveries.audit import UNKNOWN_KIND
-from isopleth.deliveries.formats import DIAGNOSIS, OK
+from isopleth.deliveries.formats import DIAGNOSIS, OK, few_files_at_once
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.operators.reshape import union_all
 from isopleth.session import side_by_side
@@ -62,7 +62,8 @@ def _land_kind(files: DataFrame, folder: str, slice_files: int, kind: str) -> Da
     pending = own.join(table.read().where(F.col("section") != "rows"), "file_id", "left_anti")
     for low, high in _id_ranges(pending, slice_files):
         in_slice = pending.where(F.col("file_id").between(low, high))
-        table.write(_decode(in_slice, kind), table.next_batch())
+        with few_files_at_once(files.sparkSession):
+            table.write(_decode(in_slice, kind), table.next_batch())
     return table.read()
 
 

@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isopleth.deliveries.formats import DIAGNOSIS, OK, Format, data_rows, diagnoses, year_cells
+from isopleth.deliveries.formats import (
+    DIAGNOSIS,
+    OK,
+    Format,
+    data_rows,
+    diagnoses,
+    few_files_at_once,
+    year_cells,
+)
 from isopleth.deliveries.kinds import KINDS, RELEASE_KINDS, newest_per_path, of_kind, spread
 from isopleth.functions.numbers import parse_decimal, parse_integer
 from isopleth.operators.cleaning import drop_missing, exclude_label
@@ -49,7 +57,8 @@ def read_kind(
     decoded = file_format.decode(spread(files))
     if needed:
         decoded = decoded.select(*DIAGNOSIS, *needed)
-    decoded = stage(decoded, kind)
+    with few_files_at_once(files.sparkSession):
+        decoded = stage(decoded, kind)
     return Intake(kind, data_rows(decoded), diagnoses(decoded).where(F.col("status") != OK))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from isopleth.deliveries import readers, releases
 from isopleth.deliveries.audit import audit_files
-from isopleth.deliveries.formats import NAMED, Csv, Field, data_rows, wide_cells, year_cells
-from isopleth.deliveries.kinds import KINDS, of_kind, spread
+from isopleth.deliveries.formats import NAMED, Csv, Field, few_files_at_once, wide_cells, year_cells
+from isopleth.deliveries.kinds import KINDS
 from isopleth.deliveries.landing import land_files, landing_report
 from isopleth.deliveries.promotion import promote
 from isopleth.functions.numbers import parse_decimal, parse_number_lenient
@@ -35,7 +35,8 @@ _PANEL_MEASURES = (
 def source_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store whether each delivery can be opened and has what its reader needs."""
     audit = audit_files(Sources(spark, data_dir).source_files)
-    return overwrite_table(audit, output or work_folder(spark, "audit"), "source_file_audit")
+    with few_files_at_once(spark):
+        return overwrite_table(audit, output or work_folder(spark, "audit"), "source_file_audit")
 
 
 def land_source_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,8 +93,8 @@ def scan_panel_csv(spark: SparkSession, data_dir: str, output: str | None = None
 
 def drop_unnamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the delivered emissions files, except in index and blank-headed columns."""
-    files = spread(of_kind(Sources(spark, data_dir).source_files, "panel_csv"))
-    cells = wide_cells(data_rows(Csv(wide=NAMED).decode(files)))
+    files = Sources(spark, data_dir).source_files
+    cells = wide_cells(readers.read_kind(files, "panel_csv", layout=Csv(wide=NAMED)).rows)
     return cells.selectExpr("file_id", "row_no", "position", "header AS column_name", "cell")
 
 

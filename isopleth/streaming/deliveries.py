@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from isopleth.deliveries.formats import few_files_at_once
 from isopleth.deliveries.kinds import KINDS, of_kind, spread
 from isopleth.deliveries.landing import with_section
 from isopleth.streaming.sinks import run
@@ -18,5 +19,6 @@ def ingest(files: DataFrame, kind: str, folder: str, every: str | None = None) -
     decoded = with_section(KINDS[kind].decode(spread(of_kind(files, kind))))
     path = f"{folder}/{kind}"
     sink = decoded.writeStream.format("parquet").option("path", path).partitionBy("section")
-    run(sink, folder, every)
+    with few_files_at_once(files.sparkSession):
+        run(sink, folder, every)
     return files.sparkSession.read.schema(decoded.schema).parquet(path)
